@@ -1,0 +1,183 @@
+"""A small market, entirely made up for the tests, that is lopsided and dirty on purpose.
+
+One product holds over a third of the ticks, one instant a burst of trades and one trade hundreds
+of copies. Numbers are null, NaN, infinite, zero or negative; symbols are misspelt; JSON is broken.
+Times fall on window and delivery boundaries.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import random
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+from tests.builders import BAR_SECONDS, bar, record, table_of
+from tickwright.operators.feed import TICKER_FIELDS
+from tickwright.schemas import TICK_NUMBERS
+from tickwright.sources.datasets import DATASETS, dataset_path
+
+MIDNIGHT = datetime(2026, 1, 1, tzinfo=timezone.utc)
+WORTH = {"ORV": 1, "AAA": 100, "BBB": 20, "ÇÇÇ": 4, "DDD": 0.5, "EEE": 7, "FFF": 3, "XXX": 2, "YYY": 9}
+PAIRS = (
+    *("AAA-ORV", "BBB-ORV", "AAA-BBB", "BBB-AAA", "ÇÇÇ-BBB", "ÇÇÇ-AAA"),
+    *("DDD-ÇÇÇ", "DDD-EEE", "FFF-EEE", "XXX-YYY", "ORV-ORV"),
+)
+ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -1.0)
+BROKEN_JSON = (None, "", "null", "[1]", "not json", '{"type": "ticker", "price": 1', '{"type": "ticker"} x')
+
+
+def _time(seconds: float) -> datetime:
+    return MIDNIGHT + timedelta(seconds=seconds)
+
+
+def _fair_price(pair: str) -> float:
+    base, quote = pair.split("-")
+    return WORTH[base] / WORTH[quote]
+
+
+def _ticks(rng: random.Random) -> list[dict]:
+    def trade(pair: str, second: float) -> dict:
+        steps = rng.choice((0, 0, 0, 1, -1, 2, -2, 3, 24, -40))
+        price = _fair_price(pair) * (1 + steps / 1024)
+        half = price * rng.choice((0, 2**-11, 2**-11, 2**-11, 2**-9, 2**-6, 0.04, 0.08))
+        lean = rng.choice((0, 0, half, -half))
+        delay = rng.choice((0.25, 0.5, 1, 2, 2, 4.9, 9, 29, 30, -3, -30, 60, 400, 700))
+        day = {"open_24h": _fair_price(pair), "high_24h": price * 2, "low_24h": price / 2}
+        return day | {
+            "product_id": pair,
+            "price": price,
+            "bid": price - half + lean,
+            "ask": price + half + lean,
+            "volume_24h": second % 86_400 + rng.randrange(400),
+            "event_time": _time(second),
+            "ingestion_time": _time(second + delay),
+        }
+
+    seconds = [rng.randrange(-1800, 1800) / 2 for _ in range(1400)]
+    seconds += [day * 86_400 + rng.uniform(-400, 400) for day in (-1, 1) for _ in range(60)]
+    ticks = [trade(rng.choice((*PAIRS, *PAIRS[:1] * 5)), second) for second in seconds]
+    ticks += [trade("AAA-ORV", 300) | {"price": 100 + n / 300} for n in range(200)]
+    ticks += [trade("AAA-BBB", cut - 1) | {"ingestion_time": _time(cut)} for cut in (-150, 150, 450)]
+    ticks += [ticks[-1]] * 300
+    for original in rng.sample(ticks, 150):
+        later = original["ingestion_time"] + timedelta(seconds=rng.choice((0, 1, 20)))
+        ticks.append(original | {"ingestion_time": later, "ask": original["bid"] * rng.choice((1, 1.2))})
+    for place in rng.sample(range(len(ticks)), 260):
+        pair = ticks[place]["product_id"]
+        spellings = (None, "", "  ", pair.lower(), f" {pair} ", f"{pair}\t", f"{pair}-X", "-ORV")
+        defects = [{rng.choice(TICK_NUMBERS): rng.choice(ODD_NUMBERS)}] * 4
+        defects += [{"product_id": rng.choice(spellings)}] * 2 + [{"event_time": None}]
+        ticks[place] = ticks[place] | rng.choice(defects)
+    rng.shuffle(ticks)
+    return ticks
+
+
+def _log(rng: random.Random, ticks: list[dict]) -> list[dict]:
+    records, offset = [], 0
+    for tick in ticks:
+        offset += rng.choice((1,) * 30 + (2, 500))
+        records.append(record(tick, log_partition=offset // 20_000, log_offset=offset))
+    broken = [b"\xff\xfe", *(text if text is None else text.encode() for text in BROKEN_JSON)]
+    for damaged in rng.sample(records, 60):
+        damaged["record_value"] = rng.choice(broken)
+    return records
+
+
+def _feed(rng: random.Random, ticks: list[dict]) -> list[dict]:
+    def payload(tick: dict) -> str | None:
+        fields = {sent: tick[name] for sent, name in TICKER_FIELDS.items()}
+        as_text = {name: json.dumps(value) for name, value in fields.items() if isinstance(value, float)}
+        oddities = ({"price": " 1e2 "}, {"price": "1,5"}, {"time": ""}, {"time": "soon"}, {"new": [1]})
+        sound = json.dumps({"type": "ticker"} | fields | as_text, default=datetime.isoformat)
+        bare = json.dumps({"type": "ticker"} | fields | rng.choice(oddities), default=datetime.isoformat)
+        kind = rng.choice(("subscriptions", "error", "heartbeat", "Ticker", None))
+        control = json.dumps({"type": kind, "message": rng.choice(('too "slow"', None)), "reason": "→"})
+        return rng.choices((sound, bare, control, rng.choice(BROKEN_JSON)), (30, 6, 2, 1))[0]
+
+    return [
+        {"connection_id": min(n % 7, 2), "received_at": tick["ingestion_time"], "payload": payload(tick)}
+        for n, tick in enumerate(ticks)
+    ]
+
+
+def _bars(rng: random.Random, minutes: list[int], odd_numbers: tuple) -> list[dict]:
+    """Prices follow their assets, which trend and have calm and wild spells."""
+    bars, level, drift = [], dict.fromkeys(WORTH, 0.0), dict.fromkeys(WORTH, 0.0)
+    for minute in minutes:
+        for asset in WORTH:
+            drift[asset] = 0.4 * drift[asset] + rng.gauss(0, 0.004 if minute // 20 % 2 else 0.001)
+            level[asset] += drift[asset]
+        for place, pair in enumerate(PAIRS):
+            base, quote = pair.split("-")
+            price = _fair_price(pair) * math.exp(level[base] - level[quote])
+            for resolution, seconds in BAR_SECONDS.items():
+                if minute * 60 % seconds or rng.random() < 0.015 * place:
+                    continue
+                measures = {
+                    "min_price": price * (1 - rng.random() / 500),
+                    "max_price": price * (1 + rng.random() / 500),
+                    "tick_count": rng.randint(2, 4 + 60 // (1 + place)),
+                }
+                if rng.random() < 0.05:
+                    name = rng.choice(("avg_price", "min_price", "max_price", "total_volume"))
+                    measures[name] = rng.choice(odd_numbers)
+                bars.append(bar(_time(minute * 60), price, resolution, pair, **measures))
+    return bars
+
+
+def _history(rng: random.Random) -> list[dict]:
+    versions = []
+    for final in _bars(rng, [*range(-10, 40), *range(590, 730), *range(1435, 1445)], ODD_NUMBERS[1:]):
+        for ticks_to_come in rng.choice(((0,), (1, 0), (1, 0), (0, 0), (0, 1))):
+            emitted_at = final["emitted_at"] = final["emitted_at"] + timedelta(seconds=rng.choice((15, 25, 70)))
+            version = final | {
+                "batch_id": int(emitted_at.timestamp()),
+                "tick_count": final["tick_count"] - ticks_to_come,
+                "avg_price": final["avg_price"] * (1 + ticks_to_come / 1000),
+            }
+            versions += [version] * rng.choice((1, 1, 1, 2))
+    return versions
+
+
+def _serving(rng: random.Random, history: list[dict]) -> list[dict]:
+    older = _bars(rng, [*range(-1470, -1410), *range(-200, 5)], ODD_NUMBERS)
+    for damaged in rng.sample(older, 60):
+        damaged["tick_count"] = rng.choice((None, 0))
+    written = [row for row in history if row["emitted_at"] < _time(1380) and rng.random() < 0.8]
+    return list({(row["resolution"], row["doc_id"]): row for row in older + written}.values())
+
+
+def _requests(rng: random.Random) -> list[dict]:
+    requests = [
+        {
+            "request_id": number,
+            "viewer_id": min(number % 9, 3),
+            "requested_at": _time(rng.choice((0, 7200, 36_000, 50_400)) + rng.randrange(-40, 80) * 15),
+            "symbol": rng.choice((*PAIRS, *PAIRS[:1] * 8, "aaa-orv", None)),
+            "resolution": rng.choice(("1m", "1m", "1m", "5m", "15m", "1h", None)),
+        }
+        for number in range(600)
+    ]
+    return requests + rng.sample(requests, 30)
+
+
+def write_odd_market(folder: Path, seed: int = 1) -> str:
+    """Write all datasets into a folder and return its path."""
+    rng = random.Random(seed)
+    ticks, history = _ticks(rng), _history(rng)
+    datasets = {
+        "ticks": ticks,
+        "tick_log": _log(rng, ticks),
+        "feed_messages": _feed(rng, ticks),
+        "subscribed_products": [{"product_id": pair, "channel_name": "ticker"} for pair in PAIRS[:6]],
+        "serving_bars": _serving(rng, history),
+        "bar_history": history,
+        "chart_requests": _requests(rng),
+    }
+    for name, rows in datasets.items():
+        pq.write_table(table_of(DATASETS[name], rows), dataset_path(str(folder), name))
+    return str(folder)

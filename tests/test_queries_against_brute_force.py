@@ -1,0 +1,233 @@
+"""The ready-made queries that SQL cannot state, against plain loops and their error bounds."""
+
+import bisect
+import math
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from tests import brute_force
+from tests.brute_force import by_product
+from tests.compare import assert_same_rows, rows_of
+from tickwright.plans import bars, estimates, streams
+from tickwright.plans import market as series
+from tickwright.plans import sql_parts as sql
+
+SERVED = f"SELECT product_id, window_start_ts, price FROM {sql.minute_prices('serving_bars')}"
+ARCHIVED = f"SELECT product_id, window_start_ts, price FROM {sql.minute_prices(sql.FINAL_VERSIONS)}"
+RETURNS = f"SELECT * FROM {sql.minute_returns('serving_bars')}"
+OFFSET = "abs(epoch_us(ingestion_time) - epoch_us(event_time))"
+
+
+def checks(query):
+    return pytest.mark.parametrize("query", [query])
+
+
+@pytest.mark.parametrize(
+    ("query", "source", "compute"),
+    [
+        (
+            bars.range_bars,
+            f"SELECT product_id, event_time, tick_id, price FROM {sql.DISTINCT_TRADES}",
+            brute_force.range_bars,
+        ),
+        (
+            streams.stream_price_jump_alerts,
+            f"SELECT DISTINCT product_id, event_time, price FROM {sql.TRADES} WHERE {OFFSET} <= 3e7",
+            brute_force.jump_alerts,
+        ),
+        (series.trend_indicators, ARCHIVED, brute_force.trend_indicators),
+        (series.breakout_backtest, ARCHIVED, brute_force.breakout_trades),
+    ],
+    ids=["range_bars", "jump_alerts", "trend_indicators", "breakout_backtest"],
+)
+def test_sequential_query_equals_a_loop(market, result, source, compute):
+    inputs = by_product(rows_of(market.sql(source)))
+    expected = [(product, *row) for product, rows in inputs.items() for row in compute(rows)]
+    assert expected
+    assert_same_rows(result, expected)
+
+
+@checks(streams.stream_dedupe_ticks)
+def test_each_trade_is_emitted_once_as_one_of_its_copies(market, result):
+    columns = ", ".join(result.column_names)
+    copies = set(rows_of(market.sql(f"SELECT {columns} FROM {sql.TRADES} WHERE {OFFSET} <= 6e7")))
+    emitted = rows_of(result)
+    assert sorted(row[:3] for row in emitted) == sorted({row[:3] for row in copies})
+    by_id = {row[3]: row for row in copies}
+    assert_same_rows(emitted, [by_id[row[3]] for row in emitted])
+
+
+@checks(series.compress_price_series)
+def test_segments_cover_each_series_closely_and_are_fewest(market, result):
+    inputs, segments = by_product(rows_of(market.sql(SERVED))), by_product(rows_of(result))
+    assert segments.keys() == inputs.keys()
+    for product, remaining in inputs.items():
+        assert len(segments[product]) == brute_force.fewest_segments([p for _, p in remaining])
+        for first, last, count, level in segments[product]:
+            covered, remaining = remaining[:count], remaining[count:]
+            assert (first, last) == (covered[0][0], covered[-1][0])
+            assert all(abs(level / price - 1) <= 0.005 + 1e-12 for _, price in covered)
+        assert not remaining
+
+
+@checks(series.conversion_rates)
+def test_assets_are_valued_along_the_shortest_chain(market, result):
+    pairs = by_product(rows_of(market.sql(f"{SERVED} WHERE {sql.IS_PAIR}")))
+    newest = {pair: rows[-1][1] for pair, rows in pairs.items()}
+    assert_same_rows(result, brute_force.conversion_rates(newest))
+
+
+@checks(series.cheapest_conversion_routes)
+def test_routes_are_cheapest_and_their_steps_add_up(market, result):
+    usable = f"{sql.positive('bid', 'ask')} AND bid < ask AND {sql.IS_PAIR}"
+    quotes = f"SELECT product_id, event_time, tick_id, ln(ask / bid) / 2 FROM {sql.IDENTIFIED}"
+    links = {}
+    for pair, rows in by_product(rows_of(market.sql(f"{quotes} WHERE {usable}"))).items():
+        base, quote = pair.split("-")
+        links[base, quote] = links[quote, base] = min(rows[-1][2], links.get((base, quote), math.inf))
+    costs, routes = brute_force.least_costs(links, "ORV"), rows_of(result)
+    assert_same_rows([row[:2] for row in routes], {(asset, costs.get(asset)) for asset, _ in links})
+    for asset, cost, following in routes:
+        if asset == "ORV" or cost is None:
+            assert following is None
+        else:
+            assert cost == pytest.approx(costs[following] + links[asset, following], rel=1e-9)
+
+
+@checks(estimates.approx_latency_quantiles)
+def test_latency_quantiles_are_within_their_rank_error(market, result):
+    latency = "epoch_us(ingestion_time) - epoch_us(event_time)"
+    groups = by_product(rows_of(market.sql(f"SELECT unnest([product_id, NULL]), {latency} FROM {sql.IDENTIFIED}")))
+    assert Counter(row[:2] for row in rows_of(result)) == {(p, r): 1 for p in groups for r in (50, 90, 99)}
+    for product, rank, count, estimate in rows_of(result):
+        assert count == len(groups[product])
+        assert bisect.bisect_left(groups[product], (estimate,)) / count <= rank / 100 + 0.005
+        assert bisect.bisect_right(groups[product], (estimate,)) / count >= rank / 100 - 0.005
+
+
+@checks(estimates.approx_spread_rollup)
+def test_spread_percentiles_are_within_one_percent(market, result):
+    ordered = f"list({sql.SPREAD_PCT} ORDER BY {sql.SPREAD_PCT})"
+    exact = f"""
+        SELECT product_id, event_time::DATE, count(*),
+            {ordered}[(50 * count(*) + 99) // 100], {ordered}[(95 * count(*) + 99) // 100]
+        FROM {sql.TRADES} WHERE {sql.positive("bid", "ask")} AND bid <= ask GROUP BY 1, 2"""
+    assert_same_rows(result, market.sql(exact), tolerance=0.01)
+
+
+@checks(estimates.approx_distinct_ticks)
+def test_distinct_estimates_are_within_two_percent(market, result):
+    exact = f"""
+        SELECT grain, CASE WHEN grain <> 'all' THEN date_trunc(grain, ingestion_time) END,
+            count(*), count(DISTINCT (product_id, event_time, price))
+        FROM {sql.TRADES}, unnest(['hour', 'day', 'all']) grains(grain) GROUP BY 1, 2"""
+    truth = {row[:3]: row[3] for row in rows_of(market.sql(exact))}
+    assert_same_rows([row[:3] for row in rows_of(result)], truth)
+    for *period, count, estimate in rows_of(result):
+        assert estimate <= count
+        assert estimate == pytest.approx(truth[*period, count], rel=0.02, abs=3)
+
+
+@checks(estimates.approx_busy_price_levels)
+def test_busy_levels_are_those_above_the_share(market, result):
+    levels = market.sql(f"SELECT product_id, floor(100 * ln(price))::INT FROM {sql.TRADES}")
+    counts = Counter(rows_of(levels))
+    assert_same_rows(result, [(*key, n) for key, n in counts.items() if n * 500 >= counts.total()])
+
+
+@checks(estimates.fit_return_autoregression)
+def test_autoregression_equals_least_squares(market, result):
+    expected = []
+    for product, rows in by_product(rows_of(market.sql(RETURNS))).items():
+        known = dict(rows)
+        lagged = [[known.get(start - 60 * lag) for lag in range(3)] for start in known]
+        samples = np.array([row for row in lagged if None not in row]).reshape(-1, 3)
+        design = np.column_stack([np.ones(len(samples)), samples[:, 1:]])
+        if len(samples) >= 30 and np.linalg.matrix_rank(design) == 3:
+            weights, residual, *_ = np.linalg.lstsq(design, samples[:, 0])
+            expected.append((product, len(samples), *weights, math.sqrt(residual[0] / len(samples))))
+    assert expected
+    assert_same_rows(result, expected, tolerance=1e-7)
+
+
+@checks(estimates.fit_volatility_model)
+def test_volatility_fits_are_consistent_and_beat_a_fine_grid(market, result):
+    grouped = by_product(rows_of(market.sql(RETURNS)))
+    returns = {product: np.array([value for _, value in rows]) for product, rows in grouped.items()}
+    eligible = [product for product, values in returns.items() if len(values) >= 50 and values.any()]
+    assert sorted(result["product_id"].to_pylist()) == sorted(eligible)
+    total, share = np.meshgrid(1 - np.geomspace(0.001, 1, 120), np.linspace(0, 1, 120) ** 2)
+    for product, count, base, alpha, beta, *outcome in rows_of(result):
+        values = returns[product]
+        assert (count, base) == (len(values), pytest.approx(np.mean(values**2)))
+        assert alpha >= 0 and beta >= 0 and alpha + beta <= 0.999
+        assert outcome == pytest.approx(brute_force.garch(values, alpha, beta), rel=1e-9)
+        assert outcome[0] >= brute_force.garch(values, total * share, total * (1 - share))[0].max() - 0.1
+
+
+@checks(estimates.return_factors)
+def test_factors_are_the_leading_principal_components(market, result):
+    returns = market.sql(f"{RETURNS} QUALIFY count(*) OVER (PARTITION BY product_id) >= 30").to_pandas()
+    matrix = returns.pivot(index="start", columns="product_id", values="log_return").fillna(0)
+    variances, vectors = np.linalg.eigh(np.cov(matrix.T))
+    vectors *= np.sign(vectors.sum(axis=0))
+    expected = [
+        (product, factor, vectors[place, -factor], variances[-factor] / variances.sum())
+        for place, product in enumerate(matrix.columns)
+        for factor in (1, 2, 3)
+    ]
+    assert_same_rows(result, expected, tolerance=1e-6)
+
+
+@checks(estimates.cluster_market_regimes)
+def test_regimes_are_tight_and_numbered_by_activity(market, result):
+    features = f"""
+        SELECT product_id, window_start_ts, ln(tick_count), ln(1 + 10000 * (max_price / min_price - 1))
+        FROM serving_bars WHERE resolution = '5m' AND min_price <= max_price
+            AND {sql.positive("tick_count", "min_price", "max_price")}"""
+    assert_same_rows(result.drop_columns("regime"), market.sql(features))
+    found = result.to_pandas()
+    assert list(found.groupby("regime")["activity"].mean().sort_values().index) == [1, 2, 3, 4]
+    points = found[["activity", "swing"]].to_numpy()
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    assert brute_force.scatter(points, found["regime"].to_numpy()) <= 1.02 * brute_force.least_scatter(points, 4)
+
+
+@checks(estimates.predict_bar_direction)
+def test_direction_model_beats_the_base_rate_on_later_minutes(market, result):
+    examples = market.sql(f"""
+        SELECT product_id, window_start_ts, price >= lag(price) OVER series AS price_up
+        FROM {sql.minute_prices(sql.FINAL_VERSIONS)}
+        WINDOW series AS (PARTITION BY product_id ORDER BY start)
+        QUALIFY start - lag(start, 3) OVER series = 180""").to_pandas()
+    is_training = examples["window_start_ts"] < "2026-01-01T11:00:00"
+    assert_same_rows(result.drop_columns("prob_up"), examples[~is_training].itertuples(index=False))
+    outcome, probability = (result[name].to_numpy().astype(float) for name in ("price_up", "prob_up"))
+    assert ((0 <= probability) & (probability <= 1)).all()
+    base_rate = examples["price_up"][is_training].mean()
+    assert np.mean((probability - outcome) ** 2) <= 0.98 * np.mean((base_rate - outcome) ** 2)
+
+
+@checks(estimates.forecast_tick_load)
+def test_load_model_beats_repeating_the_last_minute(market, result):
+    later = market.sql(f"""
+        SELECT product_id, window_start_ts, tick_count, abs(tick_count - lag(tick_count) OVER series) AS miss
+        FROM {sql.FINAL_VERSIONS} WHERE resolution = '1m'
+        WINDOW series AS (PARTITION BY product_id ORDER BY window_start_ts)
+        QUALIFY {sql.BAR_START} - lag({sql.BAR_START}) OVER series = 60
+            AND window_start_ts >= '2026-01-01T11:00:00'""")
+    assert_same_rows(result.drop_columns("forecast_ticks"), later.drop_columns("miss"))
+    forecast = result["forecast_ticks"].to_numpy()
+    assert (np.isfinite(forecast) & (forecast >= 0)).all()
+    assert np.abs(forecast - result["tick_count"].to_numpy()).mean() <= 0.95 * later["miss"].to_numpy().mean()
+
+
+@checks(estimates.score_tick_anomalies)
+def test_every_usable_trade_gets_a_finite_anomaly_score(market, result):
+    usable = f"(SELECT * FROM {sql.TRADES} WHERE {sql.positive('bid', 'ask')} AND bid <= ask)"
+    expected = market.sql(f"SELECT tick_id FROM {sql.first_copies(usable, 'tick_id')}")
+    assert_same_rows(result.select(["tick_id"]), expected)
+    assert np.isfinite(result["anomaly_score"].to_numpy()).all()
+    assert result["is_anomaly"].to_numpy().mean() < 0.1

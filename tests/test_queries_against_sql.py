@@ -1,0 +1,14 @@
+"""Every ready-made query that SQL can state returns what DuckDB does."""
+
+import pytest
+
+from tests.compare import assert_same_rows
+from tickwright.plans.catalog import all_queries, sql_of
+
+
+@pytest.mark.parametrize("query", [query for query in all_queries().values() if sql_of(query)])
+def test_query_equals_its_sql(market, query, result):
+    expected = market.sql(sql_of(query))
+    assert expected.num_rows > 0
+    assert result.column_names == expected.column_names
+    assert_same_rows(result, expected)

@@ -1,0 +1,222 @@
+"""Run the ingest job, the bar jobs, store upkeep, dashboard views and ready-made queries."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickwright.config import (
+    MIN_SCORE,
+    QUALITY_TIERS,
+    RESOLUTIONS,
+    SUSPICIOUS_SPREAD_PCT,
+    QualityRules,
+    QualityTier,
+    Resolution,
+)
+from tickwright.jobs import bar_tables, maintenance, repair, republish
+from tickwright.operators import dashboard
+from tickwright.plans.catalog import all_queries
+from tickwright.schemas import FEED_MESSAGE, STORED_TICK, SUBSCRIPTION
+from tickwright.session import build_session
+from tickwright.sources.log import open_log
+from tickwright.sources.stores import BarStores, read_bars, serving_table
+from tickwright.streaming.ingest import FeedIngest
+from tickwright.streaming.live_bars import BarJob
+from tickwright.streaming.log_monitors import DeadLetters, LatestQuotes, RejectRates
+from tickwright.streaming.runtime import await_all
+
+Arguments = argparse.Namespace
+
+_VIEWS = {
+    "candles": dashboard.candles_view,
+    "snapshot": dashboard.snapshot_view,
+    "ladder": dashboard.ladder_view,
+}
+_MONITORS = {
+    "dead-letters": DeadLetters,
+    "latest-quotes": LatestQuotes,
+    "reject-rates": RejectRates,
+}
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Turn the exchange's raw frames into a tick log keyed by product."""
+    frames = spark.readStream.format(args.frames_format).schema(FEED_MESSAGE).load(args.frames)
+    products = args.products or spark.read.schema(SUBSCRIPTION).parquet(args.subscriptions)
+    job = FeedIngest(spark, args.state, products, open_log(spark, args.log))
+    await_all([job.start(frames, args.every)])
+
+
+def _stream_bars(spark: SparkSession, args: Arguments) -> None:
+    """Keep the serving and history stores up to date from a tick log."""
+    stores, log = BarStores.under(spark, args.stores), open_log(spark, args.log)
+    job = BarJob(stores.sink, args.state, args.resolutions, _rules(args))
+    if args.follow:
+        await_all(job.follow(log))
+    else:
+        job.catch_up(log.stream())
+
+
+def _monitor(spark: SparkSession, args: Arguments) -> None:
+    """Quarantine bad records, track latest quotes or watch reject rates on a tick log."""
+    job = _MONITORS[args.kind](spark, args.state)
+    await_all([job.start(open_log(spark, args.log).stream(), args.every)])
+
+
+def _build_bars(spark: SparkSession, args: Arguments) -> None:
+    """Write the serving store from stored raw ticks."""
+    serving = BarStores.under(spark, args.stores).serving
+    bar_tables.build_bar_tables(_ticks(spark, args), serving, args.resolutions, _rules(args))
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Recompute a range of dates in the history store from stored raw ticks."""
+    history, days = BarStores.under(spark, args.stores).history, (args.first_day, args.last_day)
+    bar_tables.backfill_history(_ticks(spark, args), history, *days, args.resolutions, _rules(args))
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Merge ticks that were turned away only for being slow into the served one-minute bars."""
+    serving = BarStores.under(spark, args.stores).serving
+    originals = repair.originals_table(spark, f"{args.stores}/originals")
+    repair.merge_delayed_ticks(_ticks(spark, args), serving, originals, _rules(args))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Reduce the history store to each bar's final version."""
+    maintenance.compact_history(BarStores.under(spark, args.stores).history, args.before)
+
+
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Write a new serving store from the history store, as it stood at a moment."""
+    versions = BarStores.under(spark, args.stores).history.read()
+    maintenance.restore_serving(versions, serving_table(spark, args.target), args.as_of)
+
+
+def _republish(spark: SparkSession, args: Arguments) -> None:
+    """Publish stored ticks to a log, in their order of arrival per product."""
+    republish.republish_ticks(_ticks(spark, args), open_log(spark, args.log), args.batch_id)
+
+
+def _view(spark: SparkSession, args: Arguments) -> None:
+    """Compute a dashboard view from the serving store."""
+    bars = read_bars(BarStores.under(spark, args.stores).serving, args.resolution)
+    if args.symbol is not None:
+        bars = dashboard.filter_symbol(bars, args.symbol)
+    _deliver(_VIEWS[args.kind](bars, args.as_of), args.output)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query on a folder of datasets."""
+    _deliver(all_queries()[args.name](spark, args.data), args.output)
+
+
+def _ticks(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(STORED_TICK).parquet(args.ticks)
+
+
+def _rules(args: Arguments) -> QualityRules:
+    return QualityRules(tuple(args.tiers), args.min_score, args.suspicious_spread_pct)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
+        result.show(truncate=False)
+    else:
+        result.write.parquet(output)
+
+
+def _tier(text: str) -> QualityTier:
+    score, latency, spread = text.split(":")
+    return QualityTier(int(score), int(latency), float(spread))
+
+
+def _resolution(text: str) -> Resolution:
+    standard = {resolution.label: resolution for resolution in RESOLUTIONS}
+    if text in standard:
+        return standard[text]
+    label, seconds, lateness, trigger = text.split(":")
+    return Resolution(label, int(seconds), int(lateness), int(trigger))
+
+
+# Options that several commands share.
+_OPTIONS = {
+    "--log": dict(required=True, help="a folder, or kafka://servers/topic"),
+    "--state": dict(required=True, help="the job's own folder, for checkpoints and side outputs"),
+    "--stores": dict(required=True, help="the folder that holds the serving and history stores"),
+    "--ticks": dict(required=True, help="raw ticks as Parquet"),
+    "--every": dict(type=float, metavar="SECONDS", help="keep running, with a batch this often"),
+    "--output": dict(help="a new folder for the result as Parquet; otherwise its start is printed"),
+    "--as-of": dict(type=datetime.fromisoformat, help="ISO 8601, in UTC by default; default now"),
+    "--resolutions": dict(
+        nargs="+",
+        type=_resolution,
+        default=RESOLUTIONS,
+        help="1m, 5m, 15m or LABEL:SECONDS:LATENESS:TRIGGER",
+    ),
+    "--tiers": dict(nargs="+", type=_tier, default=QUALITY_TIERS, help="SCORE:LATENCY:SPREAD_PCT"),
+    "--min-score": dict(type=int, default=MIN_SCORE),
+    "--suspicious-spread-pct": dict(type=float, default=SUSPICIOUS_SPREAD_PCT),
+}
+_GATE = ("--tiers", "--min-score", "--suspicious-spread-pct")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each sets ``run`` to its function, except ``list``."""
+    parser = argparse.ArgumentParser(prog="tickwright", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for option in options:
+            added.add_argument(option, **_OPTIONS[option])
+        added.set_defaults(run=run, as_of=datetime.now(timezone.utc))
+        return added
+
+    ingest = command("ingest", _ingest, "--log", "--state", "--every")
+    ingest.add_argument("--frames", required=True, help="the folder in which recorded frames land")
+    ingest.add_argument("--frames-format", default="parquet")
+    products = ingest.add_mutually_exclusive_group(required=True)
+    products.add_argument("--products", nargs="+")
+    products.add_argument("--subscriptions", help="the products as Parquet")
+
+    bars = command("stream-bars", _stream_bars, "--log", "--state", "--stores", "--resolutions", *_GATE)
+    bars.add_argument("--follow", action="store_true", help="run live, from the newest offsets")
+
+    command("monitor", _monitor, "--log", "--state", "--every").add_argument("kind", choices=_MONITORS)
+    command("build-bars", _build_bars, "--ticks", "--stores", "--resolutions", *_GATE)
+
+    backfill = command("backfill", _backfill, "--ticks", "--stores", "--resolutions", *_GATE)
+    backfill.add_argument("first_day", type=date.fromisoformat)
+    backfill.add_argument("last_day", type=date.fromisoformat)
+
+    command("repair", _repair, "--ticks", "--stores", *_GATE)
+    command("compact", _compact, "--stores").add_argument("--before", type=date.fromisoformat)
+    command("restore", _restore, "--stores", "--as-of").add_argument("--target", required=True)
+    command("republish", _republish, "--ticks", "--log").add_argument("--batch-id", type=int, default=0)
+
+    view = command("view", _view, "--stores", "--as-of", "--output")
+    view.add_argument("kind", choices=_VIEWS)
+    view.add_argument("--symbol")
+    view.add_argument("--resolution")
+
+    query = command("query", _query, "--output")
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--data", required=True, help="the folder that holds the datasets")
+
+    commands.add_parser("list", help="Describe the ready-made queries.").set_defaults(run=None)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
+    args = build_parser().parse_args(argv)
+    if args.run is None:
+        for name, query in all_queries().items():
+            print(f"{name:28}{query.__doc__}")
+    else:
+        args.run(spark or build_session(), args)

@@ -97,9 +97,10 @@ def _search_blocks(series: DataFrame, block_rows: int) -> DataFrame:
         return trials.append_column("block", pa.repeat(rows["block"][0], trials.num_rows))
 
     def score(plans: DataFrame) -> DataFrame:
+        addressed = plans.selectExpr("product_id AS to_product", "block AS to_block", "points")
         return (
             blocks.groupBy(*block_key)
-            .cogroup(plans.groupBy(*block_key))
+            .cogroup(addressed.groupBy("to_product", "to_block"))
             .applyInArrow(score_block, f"{_TRIAL}, block long")
             .groupBy("product_id", "x", "y", "alpha", "beta")
             .agg(F.sum("fit").alias("fit"), F.max_by("next_variance", "block").alias("next_variance"))

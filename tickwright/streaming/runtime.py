@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from tickwright.sources.stores import BatchSink
 _STREAMING = "spark.sql.streaming"
 _EXECUTION = "org.apache.spark.sql.execution.streaming"
 _POLL_SECONDS = 0.2
+_STARTING = threading.Lock()
 
 # State lives in RocksDB, so it can outgrow memory, and only its changes are uploaded per batch.
 _STATE_DEFAULTS = {
@@ -56,14 +58,15 @@ def start_query(
         required["spark.sql.shuffle.partitions"] = str(min(shuffle_width(spark), cores))
         if urlparse(checkpoint).scheme in ("", "file"):
             defaults |= _LOCAL_DISK_DEFAULTS
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
     if trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(trigger_seconds * 1000)} milliseconds")
-    with session_settings(spark, unset | required):
-        return writer.option("checkpointLocation", checkpoint).start()
+    with _STARTING:
+        unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+        with session_settings(spark, unset | required):
+            return writer.option("checkpointLocation", checkpoint).start()
 
 
 def updates_to(stream: DataFrame, sink: BatchSink) -> DataStreamWriter:
