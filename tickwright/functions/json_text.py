@@ -4,34 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from tickwright.schemas import BOOLEAN, schema_of
 
+# The first character of a JSON value tells its type. Any other begins a number.
+_TYPE_BY_LEAD = {
+    '"': "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+
 
 def parse_object(text: Column, shape: DataType) -> Column:
     """Read text that is exactly one JSON object into ``shape``; anything else gives null.
 
     A field that does not fit its type is null by itself. ``from_json`` stops at the first
-    closing brace, so the text is read inside an envelope whose last field is reached only if
-    the object is whole and nothing trails it.
+    closing brace, so the text is read as the one item of a list in an envelope, whose last field
+    is reached only if the object is whole and nothing trails it.
 
     The result is a one-row generator, to be selected under an alias. Filters are not pushed
     through a generator, so each text is parsed once rather than once per predicate.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"is_whole":true}')),
-        schema_of(body=shape, is_whole=BOOLEAN),
+        F.concat(F.lit('{"items":['), text, F.lit('],"is_whole":true}')),
+        schema_of(items=ArrayType(shape), is_whole=BOOLEAN),
         {"allowSingleQuotes": "false"},
     )
-    return F.explode(F.transform(F.array(envelope), lambda e: F.when(e["is_whole"], e["body"])))
+
+    def unwrap(read: Column) -> Column:
+        return F.when(read["is_whole"] & (F.size(read["items"]) == 1), read["items"][0])
+
+    return F.explode(F.transform(F.array(envelope), unwrap))
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     lead = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    by_lead = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-    lookup = F.create_map(*(F.lit(part) for entry in by_lead.items() for part in entry))
+    lookup = F.create_map(*(F.lit(part) for entry in _TYPE_BY_LEAD.items() for part in entry))
     return F.coalesce(F.try_element_at(lookup, lead), F.lit("number"))
 
 

@@ -20,12 +20,12 @@ BACKFILL_BATCH = -1
 
 def build_bar_tables(
     ticks: DataFrame,
-    serving: Table,
+    target: Table,
     resolutions: Sequence[Resolution] = RESOLUTIONS,
     rules: QualityRules = DEFAULT_RULES,
 ) -> None:
     """Write the bars of raw ticks, replacing what was stored for the dates they cover."""
-    serving.replace_partitions(ticks_to_bars(ticks, resolutions, rules))
+    target.replace_partitions(ticks_to_bars(ticks, resolutions, rules))
 
 
 def backfill_history(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from tickwright.config import DEFAULT_RULES, ONE_MINUTE, QualityRules
 from tickwright.functions.numbers import is_finite_positive
 from tickwright.operators.bars import bars, first_valid_copies, to_stored_bars
 from tickwright.operators.scoring import admit_ticks, with_latency
-from tickwright.schemas import BAR, BAR_KEY, BAR_LAYOUT, BAR_MEASURES, STRING, schema_of
+from tickwright.schemas import BAR, BAR_KEY, BAR_MEASURES, STRING, schema_of
 from tickwright.session import cached
-from tickwright.sources.stores import upsert_bars
+from tickwright.sources.stores import serving_table, upsert_bars
 from tickwright.sources.table import Table
 
 _ORIGINAL_BAR = schema_of(BAR, merge_action=STRING)
@@ -19,7 +21,7 @@ _ORIGINAL_BAR = schema_of(BAR, merge_action=STRING)
 
 def originals_table(spark: SparkSession, path: str) -> Table:
     """Where a repair notes how each bar stood before it was first repaired."""
-    return Table(spark, path, _ORIGINAL_BAR, BAR_LAYOUT)
+    return replace(serving_table(spark, path), schema=_ORIGINAL_BAR)
 
 
 def delayed_ticks(ticks: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -41,22 +43,26 @@ def merge_delayed_ticks(
     """
     key = list(BAR_KEY)
     with cached(to_stored_bars(bars(delayed_ticks(ticks, rules), ONE_MINUTE))) as delayed:
-        dates = serving.partitions_of(delayed)
-        first_repairs = delayed.join(originals.read_partitions(dates), key, "left_anti")
-        originals.append(_as_served(first_repairs, serving.read_partitions(dates)))
-
-        before = originals.read_partitions(dates).select(*key, F.struct(*BAR_MEASURES).alias("old"))
-        total_count = "(tick_count + coalesce(old.tick_count, 0))"
-        price_sum = "(avg_price * tick_count + old.avg_price * old.tick_count)"
-        combined = {
-            "avg_price": f"coalesce({price_sum} / {total_count}, avg_price)",
-            "min_price": "least(min_price, old.min_price)",
-            "max_price": "greatest(max_price, old.max_price)",
-            "tick_count": total_count,
-            "total_volume": "total_volume + coalesce(old.total_volume, 0)",
+        touched = serving.partitions_of(delayed)
+        first_repairs = delayed.join(originals.read_partitions(touched), key, "left_anti")
+        originals.append(_as_served(first_repairs, serving.read_partitions(touched)))
+        upsert_bars(_added_to(delayed, originals.read_partitions(touched)), serving)
+
+
+def _added_to(delayed: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each bar of delayed ticks combined with its original, whose measures may all be null."""
+    before = originals.select(*BAR_KEY, F.struct(*BAR_MEASURES).alias("old"))
+    tick_count = F.col("tick_count") + F.zeroifnull("old.tick_count")
+    price_sum = F.expr("avg_price * tick_count + old.avg_price * old.tick_count")
+    return delayed.join(before, list(BAR_KEY)).withColumns(
+        {
+            "avg_price": F.coalesce(price_sum / tick_count, "avg_price"),
+            "min_price": F.least("min_price", "old.min_price"),
+            "max_price": F.greatest("max_price", "old.max_price"),
+            "tick_count": tick_count,
+            "total_volume": F.col("total_volume") + F.zeroifnull("old.total_volume"),
         }
-        repaired = delayed.join(before, key).withColumns({n: F.expr(e) for n, e in combined.items()})
-        upsert_bars(repaired, serving)
+    )
 
 
 def _as_served(delayed: DataFrame, served: DataFrame) -> DataFrame:

@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 
 from tickwright.config import FIFTEEN_MINUTES, FIVE_MINUTES, ONE_MINUTE, Resolution
 from tickwright.functions.times import as_utc
+from tickwright.jobs.end_to_end import frames_to_candles
 from tickwright.operators.cleaning import clean_ticks
-from tickwright.operators.dashboard import candles_view
 from tickwright.plans.moments import DASHBOARD_NOW, RESTART_AT
 from tickwright.schemas import BAR_KEY, BAR_MEASURES, STORED_ARRIVAL_ORDER, TRADE_KEY
 from tickwright.session import scratch_dir
 from tickwright.sources.datasets import read_dataset, stream_dataset
 from tickwright.sources.log import FileLog
 from tickwright.sources.replay import replay_at_cuts
-from tickwright.sources.stores import BarStores, read_bars
+from tickwright.sources.stores import BarStores
 from tickwright.sources.table import batch_table
 from tickwright.streaming import dedupe, live_bars
-from tickwright.streaming.ingest import FeedIngest
 from tickwright.streaming.runtime import await_all, start_query, stop_all, updates_to
 
 _TRADE = ("tick_id", *TRADE_KEY)
@@ -126,9 +125,7 @@ def live_bars_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RE
 
 def feed_to_candles(spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_NOW) -> DataFrame:
     """The whole system: raw frames to a tick log, to stored bars, to one-minute chart candles."""
-    folder = scratch_dir(spark, "system")
-    log, stores = FileLog(spark, f"{folder}/log"), BarStores.under(spark, folder)
+    frames = stream_dataset(spark, data_dir, "feed_messages")
     products = read_dataset(spark, data_dir, "subscribed_products")
-    FeedIngest(spark, f"{folder}/ingest", products, log).drain(stream_dataset(spark, data_dir, "feed_messages"))
-    live_bars.BarJob(stores.sink, f"{folder}/checkpoints", [ONE_MINUTE]).catch_up(log.stream())
-    return candles_view(read_bars(stores.serving, ONE_MINUTE.label), as_of).drop("resolution")
+    candles = frames_to_candles(frames, products, scratch_dir(spark, "system"), as_of, [ONE_MINUTE])
+    return candles.drop("resolution")

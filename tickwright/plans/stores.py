@@ -38,9 +38,9 @@ def _copy_of_history(spark: SparkSession, data_dir: str) -> Table:
 
 def ticks_to_bar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored raw ticks into bar tables at three resolutions."""
-    serving = _new_stores(spark).serving
-    bar_tables.build_bar_tables(read_dataset(spark, data_dir, "ticks"), serving)
-    return serving.read()
+    target = stores.bar_table(spark, scratch_dir(spark, "bars"))
+    bar_tables.build_bar_tables(read_dataset(spark, data_dir, "ticks"), target)
+    return target.read()
 
 
 def read_bars(spark: SparkSession, data_dir: str, resolution: str = ONE_MINUTE.label) -> DataFrame:

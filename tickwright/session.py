@@ -45,6 +45,7 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a Python call site for every expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Three concurrent streams generate more classes than the default cache of 100 holds.

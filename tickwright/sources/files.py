@@ -26,11 +26,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def require_plain_path(path: str) -> None:
+    """Refuse a path that Spark would write to as it stands but read as a pattern."""
+    if re.search(r"[\\*?\[\]{}]", path):
+        raise ValueError(f"{path!r} holds characters that Spark reads as a pattern")
+
+
 def glob_of(folder: str, *names: str) -> str:
     """A pattern that matches just these entries of a folder.
 
     A file stream takes a plain path only for a folder that exists. It takes a pattern also for
     a single file, and for entries that are yet to appear.
     """
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.rstrip("/"))
-    return f"{literal_folder}/{{{','.join(names)}}}"
+    require_plain_path(folder)
+    return f"{folder.rstrip('/')}/{{{','.join(names)}}}"

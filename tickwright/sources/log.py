@@ -6,7 +6,7 @@ Both kinds give and take records with the columns of ``schemas.LOG_RECORD``.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +44,11 @@ class TickLog(Protocol):
 
 @dataclass(frozen=True)
 class FileLog:
-    """A log of Parquet files with one folder per published batch."""
+    """A log of Parquet files with one folder per published batch, and options for its readers."""
 
     spark: SparkSession
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def _table(self) -> Table:
@@ -61,17 +62,18 @@ class FileLog:
         """Everything published so far."""
         return self._table.read().drop("batch_id")
 
-    def stream(self, **options: str) -> DataFrame:
-        reader = self.spark.readStream.schema(LOG_RECORD).options(**options)
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(LOG_RECORD).options(**self.options)
         return reader.parquet(glob_of(self.path, "batch_id=*"))
 
     def tail(self, checkpoint_dir: str) -> DataFrame:
         """The offsets found at the first start are kept, so that a restart skips nothing more."""
         start = batch_table(self.spark, f"{checkpoint_dir}/start-offsets", _POSITION)
-        newest = self.read().groupBy("log_partition").agg(F.max("log_offset").alias("skipped_offset"))
-        start.write_once(newest, batch_id=0)
+        newest = F.max("log_offset").alias("skipped_offset")
+        start.write_once(self.read().groupBy("log_partition").agg(newest), batch_id=0)
+        tolerant = replace(self, options={"ignoreMissingFiles": "true", **self.options})
         return (
-            self.stream(ignoreMissingFiles="true")
+            tolerant.stream()
             .join(start.read(), "log_partition", "left")
             .where("skipped_offset IS NULL OR log_offset > skipped_offset")
             .select(*LOG_RECORD.names)
@@ -133,14 +135,16 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def open_log(spark: SparkSession, address: str) -> TickLog:
+def open_log(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> TickLog:
     """The log at ``kafka://servers/topic``, or else in the folder that ``address`` names."""
     if not address.startswith("kafka://"):
-        return FileLog(spark, address)
+        return FileLog(spark, address, options or {})
     servers, _, topic = address.removeprefix("kafka://").partition("/")
     if not (servers and topic):
         raise ValueError(f"expected kafka://servers/topic, not {address!r}")
-    return KafkaLog(spark, servers, topic)
+    return KafkaLog(spark, servers, topic, options or {})
 
 
 def publish_ticks(ticks: DataFrame, log: TickLog, batch_id: int = 0) -> None:

@@ -1,25 +1,40 @@
-"""The two bar stores. Serving holds each bar's latest version, history every version."""
+"""Where bars are kept. Serving holds each bar's latest version, history every version."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.config import Resolution
+from tickwright.functions.times import DAY, label_instant
 from tickwright.operators.bars import of_resolution
 from tickwright.schemas import BAR, BAR_LAYOUT, BAR_VERSION
-from tickwright.session import cached
+from tickwright.sources.sinks import BatchSink, fan_out
 from tickwright.sources.table import Table
 
-BatchSink = Callable[[DataFrame, int], None]
+# How many consecutive windows of a date share a partition of the serving store.
+BLOCK_WINDOWS = 120
+
+_FILE_ORDER = ("product_id", "window_start_ts")
+
+
+def bar_table(spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
+    """A table of finished bars, laid out by resolution and date and rewritten a date at a time."""
+    return Table(spark, path, BAR, BAR_LAYOUT, file_format, _FILE_ORDER)
 
 
 def serving_table(spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
-    """A store of one row per bar, laid out by resolution and date."""
-    return Table(spark, path, BAR, BAR_LAYOUT, file_format)
+    """A store of one row per bar that takes frequent upserts.
+
+    An upsert rewrites the partitions it touches. Each date is therefore split into blocks of
+    ``BLOCK_WINDOWS``, so that a live batch costs no more late in the day than early.
+    """
+    start = F.unix_seconds(label_instant("window_start_ts"))
+    length = F.unix_seconds(label_instant("window_end_ts")) - start
+    derived = {"block": F.floor(F.pmod(start, DAY) / (length * BLOCK_WINDOWS))}
+    return Table(spark, path, BAR, (*BAR_LAYOUT, "block"), file_format, _FILE_ORDER, derived)
 
 
 def history_table(spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
@@ -27,7 +42,7 @@ def history_table(spark: SparkSession, path: str, file_format: str = "parquet")
 
     Versions are cumulative, so adding them up counts ticks more than once.
     """
-    return Table(spark, path, BAR_VERSION, BAR_LAYOUT, file_format)
+    return Table(spark, path, BAR_VERSION, BAR_LAYOUT, file_format, _FILE_ORDER)
 
 
 def upsert_bars(bars: DataFrame, serving: Table) -> None:
@@ -48,38 +63,26 @@ def read_bars(store: Table, resolution: str | None = None) -> DataFrame:
     return store.read() if resolution is None else of_resolution(store.read(), resolution)
 
 
-def fan_out(*sinks: BatchSink) -> BatchSink:
-    """Send each micro-batch to the sinks in turn, computing it only once.
-
-    The writes share no transaction. After a failure the batch is repeated for all of them.
-    """
+def serving_sink(serving: Table) -> BatchSink:
+    """Upsert each micro-batch of changed bars. A repeated batch leaves the store as it was."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for sink in sinks:
-                sink(batch, batch_id)
+    def serve(bars: DataFrame, batch_id: int) -> None:
+        upsert_bars(bars, serving)
 
-    return write
+    return serve
 
 
-def connector_sink(
-    source: str,
-    target: str,
-    options: Mapping[str, str] | None = None,
-    partition_by: Sequence[str] = (),
-) -> BatchSink:
-    """Append each micro-batch through any Spark data source, such as a lakehouse table."""
+def history_sink(history: Table, resolution: Resolution) -> BatchSink:
+    """Append each micro-batch of one resolution's changed bars as versions.
 
-    def write(batch: DataFrame, _: int) -> None:
-        batch.write.save(target, source, "append", list(partition_by) or None, **(options or {}))
-
-    return write
+    A repeated batch repeats its rows under the same ``batch_id``, which readers count once.
+    """
 
+    def archive(bars: DataFrame, batch_id: int) -> None:
+        stamp = {"batch_id": F.lit(batch_id).cast("long"), "emitted_at": F.current_timestamp()}
+        append_bar_history(bars.withColumns(stamp), history, resolution.label)
 
-def search_index_sink(nodes: str, index: str) -> BatchSink:
-    """Upsert bars by ``doc_id`` into Elasticsearch. Its Spark connector must be installed."""
-    options = {"es.nodes": nodes, "es.mapping.id": "doc_id"}
-    return connector_sink("org.elasticsearch.spark.sql", index, options)
+    return archive
 
 
 @dataclass(frozen=True)
@@ -90,25 +93,13 @@ class BarStores:
     history: Table
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> BarStores:
+    def under(cls, spark: SparkSession, folder: str, history_format: str = "parquet") -> BarStores:
         """Both stores side by side in one folder."""
         return cls(
-            serving_table(spark, f"{folder}/serving", file_format),
-            history_table(spark, f"{folder}/history", file_format),
+            serving_table(spark, f"{folder}/serving"),
+            history_table(spark, f"{folder}/history", history_format),
         )
 
     def sink(self, resolution: Resolution) -> BatchSink:
-        """Write one resolution's changed bars to serving, then to history.
-
-        A repeated batch leaves serving as it was. In history it may repeat rows under the same
-        ``batch_id``, which every reader of versions counts once.
-        """
-
-        def serve(bars: DataFrame, _: int) -> None:
-            upsert_bars(bars, self.serving)
-
-        def archive(bars: DataFrame, batch_id: int) -> None:
-            stamp = {"batch_id": F.lit(batch_id).cast("long"), "emitted_at": F.current_timestamp()}
-            append_bar_history(bars.withColumns(stamp), self.history, resolution.label)
-
-        return fan_out(serve, archive)
+        """Write one resolution's changed bars to serving, then to history."""
+        return fan_out(serving_sink(self.serving), history_sink(self.history, resolution))

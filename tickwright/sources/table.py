@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tickwright.schemas import LONG, schema_of
 from tickwright.session import cached
-from tickwright.sources.files import exists
+from tickwright.sources.files import exists, require_plain_path
 
 Partition = Mapping[str, object]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Table:
     """Rows of a declared schema under ``path``, in one folder per partition.
 
-    Partition values are labels, dates and numbers; never null, and never free text. Stored rows
-    go away only when Spark's writer replaces a partition of this table with its new content.
-    That is not atomic for readers, and a partition must have one writer at a time.
+    Partition values are labels, dates and numbers; never null, and never free text. A partition
+    column is either in the schema or ``derived`` from it, in which case readers never see it.
+    Files are ordered by ``sort_by``, so that filters on those columns skip most of a file.
+
+    Stored rows go away only when Spark's writer replaces a partition with its new content. Old
+    files stay until all tasks have succeeded, so losing an executor is harmless. The swap is
+    not atomic for readers, and a partition must have one writer at a time.
     """
 
     spark: SparkSession
@@ -29,18 +34,22 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...]
     file_format: str = "parquet"
+    sort_by: tuple[str, ...] = ()
+    derived: Mapping[str, Column] = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         if not self.partition_by:
             raise ValueError("a table needs at least one partition column")
+        require_plain_path(self.path)
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
         return self._load([self.path] if exists(self.spark, self.path) else [])
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that the rows belong to. Their number follows the calendar, not the rows."""
-        return [row.asDict() for row in rows.select(*self.partition_by).distinct().collect()]
+        """The partitions that the rows belong to, whose number follows the calendar only."""
+        values = rows.withColumns(dict(self.derived)).select(*self.partition_by)
+        return [row.asDict() for row in values.distinct().collect()]
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of just these partitions, without listing any other."""
@@ -64,14 +73,21 @@ class Table:
 
     def write_once(self, rows: DataFrame, **partition: object) -> None:
         """Fill a partition unless that was done before, so that a retry shows no file twice."""
-        if not exists(self.spark, f"{self._folder(partition)}/_SUCCESS"):
+        if not self._is_written(partition):
             self.replace_partition(rows, **partition)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """A ``foreachBatch`` sink for a ``batch_table``: every batch is stored exactly once."""
-        self.write_once(rows, batch_id=batch_id)
+        """A ``foreachBatch`` sink for a ``batch_table``: every batch is stored exactly once.
+
+        A batch that is stored already is still computed, since that is what updates the state
+        of its query. Spark refuses to go on otherwise.
+        """
+        if self._is_written({"batch_id": batch_id}):
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.replace_partition(rows, batch_id=batch_id)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
         if not exists(self.spark, self.path):
             self.replace_partitions(combine(self._load([]), changes))
@@ -92,6 +108,9 @@ class Table:
 
         self.merge(rows, replace_by_key)
 
+    def _is_written(self, partition: Partition) -> bool:
+        return exists(self.spark, f"{self._folder(partition)}/_SUCCESS")
+
     def _folder(self, leading: Partition) -> str:
         names = self.partition_by[: len(leading)]
         return "/".join([self.path, *(f"{name}={leading[name]}" for name in names)])
@@ -103,11 +122,18 @@ class Table:
         return reader.option("basePath", self.path).load(folders).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame, fixed: Partition) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and splits a large one over many tasks."""
+        """A writer for rows whose ``fixed`` partition values are in the path already.
+
+        Rows for a single partition are written where they are, without a shuffle. Otherwise
+        rebalancing gives a small partition one file and splits a large one over many tasks.
+        """
         free = [name for name in self.partition_by if name not in fixed]
-        stored = rows.select(*(name for name in self.schema.names if name not in fixed))
-        writer = stored.hint("rebalance", *free).write.format(self.file_format)
-        return writer.partitionBy(*free) if free else writer
+        names = [name for name in (*self.schema.names, *self.derived) if name not in fixed]
+        stored = rows.withColumns(dict(self.derived)).select(*names)
+        if not free:
+            return stored.write.format(self.file_format)
+        arranged = stored.hint("rebalance", *free).sortWithinPartitions(*free, *self.sort_by)
+        return arranged.write.format(self.file_format).partitionBy(*free)
 
 
 def batch_table(spark: SparkSession, path: str, rows: StructType) -> Table:

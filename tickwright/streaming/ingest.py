@@ -19,7 +19,7 @@ from tickwright.operators.feed import (
 )
 from tickwright.schemas import LONG, STRING, TIMESTAMP, schema_of
 from tickwright.sources.log import TickLog, publish_ticks
-from tickwright.sources.stores import fan_out
+from tickwright.sources.sinks import fan_out
 from tickwright.sources.table import Table, batch_table
 from tickwright.streaming.runtime import StreamJob, updates_to
 

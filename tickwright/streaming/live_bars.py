@@ -15,7 +15,7 @@ from tickwright.operators.scoring import admit_ticks
 from tickwright.operators.wire import parse_ticks, stamp_ingestion
 from tickwright.schemas import LOG_ARRIVAL_ORDER
 from tickwright.sources.log import TickLog
-from tickwright.sources.stores import BatchSink
+from tickwright.sources.sinks import BatchSink
 from tickwright.streaming.dedupe import bound_lateness, dedupe_stream
 from tickwright.streaming.runtime import (
     AGGREGATE_AFTER_DEDUPE,

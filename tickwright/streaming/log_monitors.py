@@ -26,7 +26,7 @@ from tickwright.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from tickwright.sources.stores import fan_out
+from tickwright.sources.sinks import fan_out
 from tickwright.sources.table import Table, batch_table
 from tickwright.streaming.live_bars import valid_log_ticks
 from tickwright.streaming.runtime import StreamJob, updates_to

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickwright.session import is_local, session_settings, shuffle_width
-from tickwright.sources.stores import BatchSink
+from tickwright.sources.sinks import BatchSink
 
 _STREAMING = "spark.sql.streaming"
 _EXECUTION = "org.apache.spark.sql.execution.streaming"
@@ -20,9 +20,11 @@ _POLL_SECONDS = 0.2
 _STARTING = threading.Lock()
 
 # State lives in RocksDB, so it can outgrow memory, and only its changes are uploaded per batch.
+# Counting its rows for the progress report would cost a read before every write.
 _STATE_DEFAULTS = {
     f"{_STREAMING}.stateStore.providerClass": f"{_EXECUTION}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a local disk the default manager starts shell processes for every file it renames.
 _LOCAL_DISK_DEFAULTS = {
