@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickwright import schemas
+from tickwright.streaming.runtime import StreamJob
 
 NOON = datetime(2026, 3, 2, 12, tzinfo=timezone.utc)
 BAR_SECONDS = {"1m": 60, "5m": 300, "15m": 900}
@@ -112,9 +113,11 @@ class Inbox:
         return self.stream
 
 
-def forget_last_commit(checkpoint: Path) -> None:
-    """Put a test's checkpoint where a crash just after the last batch's writes would leave it."""
-    commits = checkpoint / "commits"
+def crash_and_resume(job: StreamJob, stream: DataFrame) -> DataFrame:
+    """Drain the stream as if the job died between its last batch's writes and that one's commit."""
+    job.drain(stream)
+    commits = Path(job.folder, "checkpoint", "commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
+    return job.drain(stream)

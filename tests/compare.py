@@ -60,3 +60,14 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         is_same = len(got) == len(wanted) and all(_is_same(*pair, tolerance) for pair in zip(got, wanted))
         assert is_same, f"{got} != {wanted} (of {len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def column_of(result: DataFrame, name: str, order_by: str | None = None) -> list:
+    """One column's values, in their own order or in that of another column."""
+    return result.orderBy(order_by or name).select(name).toArrow()[0].to_pylist()
+
+
+def only_row(result: DataFrame) -> dict:
+    """The values of a result that must have exactly one row."""
+    (row,) = result.toArrow().to_pylist()
+    return row

@@ -24,6 +24,25 @@ TINY_SIZES = {
     session.BROADCAST_ROWS.key: 2,
 }
 
+# A fixed heap of large pages avoids page faults, which are very slow on some virtual machines.
+# Tests run many short queries, which end before an optimising compiler would pay off.
+JVM_OPTIONS = (
+    "-Xms3g",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--sample", default="sf0.01", help="the folder of TEST_DATA_DIR to query")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(request: pytest.FixtureRequest) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -31,7 +50,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     started = session.build_session("tickwright-tests", "local[*]", settings)
     started.sparkContext.setLogLevel("OFF")
@@ -54,24 +74,27 @@ class Market:
 
     def start(self, query: Query) -> Future:
         if query not in self._runs:
-            self._runs[query] = self._pool.submit(lambda: query(self.spark, self.data_dir).toArrow())
+            self._runs[query] = self._pool.submit(self._run, query)
         return self._runs[query]
 
     def sql(self, statement: str) -> pa.Table:
         return duck(self.data_dir, statement)
 
+    def _run(self, query: Query) -> pa.Table:
+        return query(self.spark, self.data_dir).toArrow()
+
 
 @pytest.fixture(scope="session", params=["sample", "odd"])
 def market(request, spark: SparkSession, tmp_path_factory) -> Iterator[Market]:
     """The sample datasets at default sizes, then the made-up odd market at tiny sizes."""
     own_session = spark.newSession()
     if request.param == "sample":
-        data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+        data_dir = request.getfixturevalue("sample_dir")
     else:
         data_dir = write_odd_market(tmp_path_factory.mktemp("odd-market"))
         third = os.path.getsize(f"{data_dir}/ticks.parquet") // 3
-        replay = {session.REPLAY_BYTES_PER_CORE.key: third // spark.sparkContext.defaultParallelism + 1}
-        for key, value in (TINY_SIZES | replay).items():
+        per_core = third // spark.sparkContext.defaultParallelism + 1
+        for key, value in (TINY_SIZES | {session.REPLAY_BYTES_PER_CORE.key: per_core}).items():
             own_session.conf.set(key, str(value))
     with ThreadPoolExecutor(max_workers=6) as pool:
         chosen = Market(own_session, data_dir, pool)
