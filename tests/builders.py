@@ -13,12 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickwright import schemas
+from tickwright import schemas, session
+from tickwright.sources.datasets import DATASETS, dataset_path
 from tickwright.streaming.runtime import StreamJob
 
 NOON = datetime(2026, 3, 2, 12, tzinfo=timezone.utc)
 BAR_SECONDS = {"1m": 60, "5m": 300, "15m": 900}
 
+# Sizes at which a few thousand rows already take every path meant for huge inputs.
+TINY_SIZES = {
+    session.SLICE_ROWS.key: 40,
+    session.SLICE_MINUTES.key: 17,
+    session.BLOCK_ROWS.key: 150,
+    session.TILE_PRODUCTS.key: 4,
+    session.BROADCAST_ROWS.key: 2,
+}
+
 
 def at(seconds: float) -> datetime:
     """That many seconds after noon."""
@@ -86,6 +96,13 @@ def table_of(schema: StructType, rows: Iterable[dict], first_id: int = 0) -> pa.
     return pa.Table.from_pylist(numbered, to_arrow_schema(schema))
 
 
+def write_datasets(folder: Path, rows: dict[str, list[dict]]) -> str:
+    """Write every dataset into a folder, empty unless it has rows, and return the path."""
+    for name, schema in DATASETS.items():
+        pq.write_table(table_of(schema, rows.get(name, [])), dataset_path(str(folder), name))
+    return str(folder)
+
+
 def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(table_of(schema, rows), schema)
 

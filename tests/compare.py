@@ -24,6 +24,12 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` would print, which threads cannot capture side by side."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), mode)
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """Plain tuples, with timestamps as UTC datetimes whatever the machine's time zone."""
     if isinstance(result, DataFrame):

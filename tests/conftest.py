@@ -1,28 +1,15 @@
-"""One Spark session for all tests, and the two markets that every ready-made query is run on."""
+"""One Spark session for all tests, and the folder of sample datasets."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import duck
-from tests.odd_market import write_odd_market
+from tests.builders import TINY_SIZES
 from tickwright import session
-from tickwright.plans.catalog import Query
-
-# Sizes at which a few thousand rows already take every path meant for huge inputs.
-TINY_SIZES = {
-    session.SLICE_ROWS.key: 40,
-    session.SLICE_MINUTES.key: 17,
-    session.BLOCK_ROWS.key: 150,
-    session.TILE_PRODUCTS.key: 4,
-    session.BROADCAST_ROWS.key: 2,
-}
 
 # A fixed heap of large pages avoids page faults, which are very slow on some virtual machines.
 # Tests run many short queries, which end before an optimising compiler would pay off.
@@ -63,50 +50,3 @@ def spark() -> Iterator[SparkSession]:
 def tiny_sizes(spark: SparkSession) -> Iterator[None]:
     with session.session_settings(spark, TINY_SIZES):
         yield
-
-
-class Market:
-    """A folder of datasets. Small queries leave most cores idle, so they run side by side."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, pool: ThreadPoolExecutor) -> None:
-        self.spark, self.data_dir, self._pool = spark, data_dir, pool
-        self._runs: dict[Query, Future] = {}
-
-    def start(self, query: Query) -> Future:
-        if query not in self._runs:
-            self._runs[query] = self._pool.submit(self._run, query)
-        return self._runs[query]
-
-    def sql(self, statement: str) -> pa.Table:
-        return duck(self.data_dir, statement)
-
-    def _run(self, query: Query) -> pa.Table:
-        return query(self.spark, self.data_dir).toArrow()
-
-
-@pytest.fixture(scope="session", params=["sample", "odd"])
-def market(request, spark: SparkSession, tmp_path_factory) -> Iterator[Market]:
-    """The sample datasets at default sizes, then the made-up odd market at tiny sizes."""
-    own_session = spark.newSession()
-    if request.param == "sample":
-        data_dir = request.getfixturevalue("sample_dir")
-    else:
-        data_dir = write_odd_market(tmp_path_factory.mktemp("odd-market"))
-        third = os.path.getsize(f"{data_dir}/ticks.parquet") // 3
-        per_core = third // spark.sparkContext.defaultParallelism + 1
-        for key, value in (TINY_SIZES | {session.REPLAY_BYTES_PER_CORE.key: per_core}).items():
-            own_session.conf.set(key, str(value))
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        chosen = Market(own_session, data_dir, pool)
-        for item in request.session.items:
-            params = getattr(getattr(item, "callspec", None), "params", {})
-            if params.get("market") == request.param:
-                chosen.start(params["query"])
-        yield chosen
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture
-def result(market: Market, query: Query) -> pa.Table:
-    """What the test's query returns on the market."""
-    return market.start(query).result()

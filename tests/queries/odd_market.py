@@ -11,14 +11,10 @@ import json
 import math
 import random
 from datetime import datetime, timedelta, timezone
-from pathlib import Path
 
-import pyarrow.parquet as pq
-
-from tests.builders import BAR_SECONDS, bar, record, table_of
+from tests.builders import BAR_SECONDS, bar, record
 from tickwright.operators.feed import TICKER_FIELDS
 from tickwright.schemas import TICK_NUMBERS
-from tickwright.sources.datasets import DATASETS, dataset_path
 
 MIDNIGHT = datetime(2026, 1, 1, tzinfo=timezone.utc)
 WORTH = {"ORV": 1, "AAA": 100, "BBB": 20, "ÇÇÇ": 4, "DDD": 0.5, "EEE": 7, "FFF": 3, "XXX": 2, "YYY": 9}
@@ -165,11 +161,11 @@ def _requests(rng: random.Random) -> list[dict]:
     return requests + rng.sample(requests, 30)
 
 
-def write_odd_market(folder: Path, seed: int = 1) -> str:
-    """Write all datasets into a folder and return its path."""
+def odd_market(seed: int = 1) -> dict[str, list[dict]]:
+    """The rows of all datasets."""
     rng = random.Random(seed)
     ticks, history = _ticks(rng), _history(rng)
-    datasets = {
+    return {
         "ticks": ticks,
         "tick_log": _log(rng, ticks),
         "feed_messages": _feed(rng, ticks),
@@ -178,6 +174,3 @@ def write_odd_market(folder: Path, seed: int = 1) -> str:
         "bar_history": history,
         "chart_requests": _requests(rng),
     }
-    for name, rows in datasets.items():
-        pq.write_table(table_of(DATASETS[name], rows), dataset_path(str(folder), name))
-    return str(folder)

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tickwright.analytics.selection import MINUTES, minute_bars, sliced_minutes
 from tickwright.config import FIFTEEN_MINUTES, FIVE_MINUTES, ONE_MINUTE, Resolution
-from tickwright.functions.times import as_utc, label_instant, minute_instant, utc_label
+from tickwright.functions.times import (
+    HOUR,
+    as_utc,
+    label_instant,
+    minute_instant,
+    seconds_between,
+    utc_label,
+    window_start,
+)
 from tickwright.operators.bars import enclosing_windows, final_versions, last_written_versions
 from tickwright.scaling.series import Series, over_neighbours, with_row_number
 from tickwright.scaling.slices import SLICE
@@ -77,6 +85,34 @@ def resolution_consistency(
     )
 
 
+def bar_settling_report(history: DataFrame) -> DataFrame:
+    """Per resolution and hour, how often bars were written and how long they kept changing.
+
+    ``version_count`` against ``bar_count`` is what the publishing cadence costs, and
+    ``retried_count`` counts the rows that failed batches left twice. A bar settles with its last
+    version; ``max_settle_seconds`` is the longest that took from the end of a window, which is
+    how long a reader must wait before taking a bar as final.
+    """
+    settle_seconds = seconds_between(label_instant("window_end_ts"), "emitted_at")
+    hour_start = window_start(label_instant("window_start_ts"), HOUR).alias("hour_start")
+    return (
+        history.groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_distinct("batch_id").alias("versions"),
+            F.max(settle_seconds).alias("settle_seconds"),
+        )
+        .groupBy("resolution", hour_start)
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.sum("versions").alias("version_count"),
+            F.sum(F.col("rows") - F.col("versions")).alias("retried_count"),
+            F.count_if(F.col("settle_seconds") > 0).alias("changed_after_end_count"),
+            F.max("settle_seconds").alias("max_settle_seconds"),
+        )
+    )
+
+
 def bar_gaps(serving: DataFrame) -> DataFrame:
     """The stretches without a one-minute bar for a product, and how much of each was an outage.
 

@@ -1,4 +1,4 @@
-"""The health of what carries ticks: feed connections, the frames' shape and the log's offsets."""
+"""The health of what carries ticks: the feed's connections and frames, and the log's records."""
 
 from __future__ import annotations
 
@@ -8,7 +8,14 @@ from pyspark.sql.types import MapType, VariantType
 
 from tickwright.functions.json_text import json_type, parse_object, text_or_null
 from tickwright.functions.times import seconds_between
-from tickwright.operators.feed import TICKER_FIELDS, route_feed_messages
+from tickwright.operators.feed import (
+    TICKER_FIELDS,
+    feed_to_ticks,
+    is_complete,
+    route_feed_messages,
+    tickers,
+)
+from tickwright.operators.wire import parse_ticks
 from tickwright.scaling.series import Series, over_neighbours
 from tickwright.scaling.slices import SLICE, with_balanced_slices, with_fixed_slices
 from tickwright.schemas import STRING
@@ -40,6 +47,64 @@ def log_offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def log_key_audit(records: DataFrame) -> DataFrame:
+    """Per record key, its load and the two ways in which it can break per-product order.
+
+    A log keeps order only within a partition, so ``stray_count`` counts a key's records outside
+    its busiest partition. ``mismatch_count`` counts those whose value names another product.
+    Missing keys and keys that are not UTF-8 are counted together under null.
+    """
+    key = F.try_validate_utf8(F.col("record_key").cast("string"))
+    is_mismatch = F.isnotnull("product_id") & ~key.eqNullSafe(F.col("product_id"))
+    return (
+        parse_ticks(records)
+        .groupBy(key.alias("record_key"), "log_partition")
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(F.zeroifnull(F.length("record_value"))).alias("bytes"),
+            F.count_if(is_mismatch).alias("mismatches"),
+        )
+        .groupBy("record_key")
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.sum("bytes").alias("value_bytes"),
+            F.count("*").alias("partition_count"),
+            (F.sum("records") - F.max("records")).alias("stray_count"),
+            F.sum("mismatches").alias("mismatch_count"),
+        )
+    )
+
+
+def subscription_coverage(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """What the feed sends for each product, against what the ingest job is subscribed to.
+
+    The ``status`` is ``unsubscribed`` for a product that ingest ignores, ``silent`` for one that
+    never came, ``incomplete`` for one of which no ticker can be published, and else ``flowing``.
+    """
+    received = (
+        feed_to_ticks(tickers(route_feed_messages(messages)))
+        .where(F.isnotnull("product_id"))
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("ticker_count"),
+            F.count_if(is_complete()).alias("complete_count"),
+            F.max("received_at").alias("last_at"),
+        )
+    )
+    subscribed = subscriptions.select("product_id", F.lit(True).alias("is_subscribed")).distinct()
+    status = (
+        F.when(F.isnull("is_subscribed"), "unsubscribed")
+        .when(F.col("ticker_count") == 0, "silent")
+        .when(F.col("complete_count") == 0, "incomplete")
+        .otherwise("flowing")
+    )
+    return (
+        received.join(subscribed, "product_id", "full")
+        .fillna(0, ["ticker_count", "complete_count"])
+        .select("product_id", status.alias("status"), "ticker_count", "complete_count", "last_at")
+    )
+
+
 def feed_connection_health(messages: DataFrame) -> DataFrame:
     """Each connection's traffic, confirmation, last error and longest silence.
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickwright.functions.numbers import floor_div
 from tickwright.functions.times import (
     MICROS,
     MINUTE,
@@ -17,8 +18,8 @@ from tickwright.functions.times import (
 )
 from tickwright.operators.dashboard import CHART_KEY, LOOKBACK, is_drawable, price_direction
 from tickwright.scaling.asof import asof_join
-from tickwright.scaling.series import over_recent
-from tickwright.scaling.slices import with_balanced_slices
+from tickwright.scaling.series import Series, over_recent, with_running_max
+from tickwright.scaling.slices import with_balanced_slices, with_fixed_slices
 from tickwright.schemas import BAR_KEY
 from tickwright.session import SLICE_MINUTES, cut_lineage
 
@@ -105,6 +106,33 @@ def replay_viewer_prices(requests: DataFrame, history: DataFrame, span: timedelt
     )
 
 
+def viewer_sessions(requests: DataFrame, max_pause_seconds: int = 30) -> DataFrame:
+    """Each stretch in which a viewer kept polling, with no pause above ``max_pause_seconds``.
+
+    No such pause fits inside a cell of that length, so requests are first reduced to cells.
+    ``session_window`` would instead sort all requests of a viewer, or of a bot, in one task.
+    """
+    width = SLICE_MINUTES.get(requests.sparkSession)
+    series = Series(("viewer_id",), ("cell",))
+    cell = floor_div(F.unix_seconds("requested_at"), max_pause_seconds).alias("cell")
+    cells = requests.groupBy("viewer_id", cell).agg(
+        F.min("requested_at").alias("first_at"),
+        F.max("requested_at").alias("last_at"),
+        F.count_distinct("request_id").alias("requests"),
+    )
+
+    def pause(window: WindowSpec) -> dict[str, Column]:
+        return {"pause": seconds_between(F.lag("last_at").over(window), "first_at")}
+
+    paused = over_recent(cells, series.keys, "cell", pause, 1, width)
+    opening = F.when(F.isnull("pause") | (F.col("pause") > max_pause_seconds), F.col("first_at"))
+    return (
+        with_running_max(with_fixed_slices(paused, "cell", width), series, "started_at", opening)
+        .groupBy("viewer_id", "started_at")
+        .agg(F.max("last_at").alias("ended_at"), F.sum("requests").alias("request_count"))
+    )
+
+
 def revision_price_direction(history: DataFrame) -> DataFrame:
     """Each distinct bar version as an up or down move on the version before it in its chart."""
     versions = history.selectExpr(*BAR_KEY, "batch_id", "tick_count", "avg_price AS price")

@@ -129,3 +129,8 @@ def replay_viewer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_price_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every emitted bar version as an up or down move on the one before it."""
     return viewers.revision_price_direction(read_dataset(spark, data_dir, "bar_history"))
+
+
+def viewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each viewer had the dashboard open, and how many polls that cost the store."""
+    return viewers.viewer_sessions(read_dataset(spark, data_dir, "chart_requests"))

@@ -145,3 +145,18 @@ SELECT {BAR_KEY}, batch_id, avg_price AS price,
     (price < previous_price) IS NOT TRUE AS price_up
 FROM (SELECT DISTINCT * FROM bar_history)
 """
+
+VIEWER_SESSIONS = """
+WITH polls AS (
+    SELECT *, epoch_us(requested_at) - lag(epoch_us(requested_at)) OVER viewer AS pause
+    FROM (SELECT DISTINCT * FROM chart_requests)
+    WINDOW viewer AS (PARTITION BY viewer_id ORDER BY requested_at)
+), numbered AS (
+    SELECT *, count(*) FILTER (pause > 3e7) OVER viewer AS session FROM polls
+    WINDOW viewer AS (PARTITION BY viewer_id ORDER BY requested_at)
+)
+SELECT viewer_id, min(requested_at) AS started_at, max(requested_at) AS ended_at,
+    count(*) AS request_count
+FROM numbered
+GROUP BY viewer_id, session
+"""

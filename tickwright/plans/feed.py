@@ -79,3 +79,10 @@ def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that ticker frames really have."""
     return transport.feed_schema_drift(read_dataset(spark, data_dir, "feed_messages"))
+
+
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which subscribed products the feed does not deliver, and which it sends unasked."""
+    messages = read_dataset(spark, data_dir, "feed_messages")
+    subscriptions = read_dataset(spark, data_dir, "subscribed_products")
+    return transport.subscription_coverage(messages, subscriptions)

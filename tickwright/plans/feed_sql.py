@@ -91,3 +91,14 @@ FROM (
 )
 GROUP BY 1, 2
 """
+
+SUBSCRIPTION_COVERAGE = f"""
+SELECT product_id,
+    CASE WHEN count(channel_name) = 0 THEN 'unsubscribed' WHEN count(message_id) = 0 THEN 'silent'
+        WHEN bool_or({_IS_COMPLETE}) THEN 'flowing' ELSE 'incomplete' END AS status,
+    count(message_id) AS ticker_count, count(*) FILTER ({_IS_COMPLETE}) AS complete_count,
+    max(received_at) AS last_at
+FROM {FEED_TICKS} FULL JOIN subscribed_products USING (product_id)
+WHERE product_id IS NOT NULL
+GROUP BY product_id
+"""

@@ -69,6 +69,11 @@ def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return transport.log_offset_gaps(read_dataset(spark, data_dir, "tick_log"))
 
 
+def log_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's load, and its records that lie in another partition or name another product."""
+    return transport.log_key_audit(read_dataset(spark, data_dir, "tick_log"))
+
+
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable records, each with the first rule it breaks."""
     job = DeadLetters(spark, scratch_dir(spark, "dead-letters"))

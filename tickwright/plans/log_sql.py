@@ -34,6 +34,16 @@ WINDOW log AS (PARTITION BY log_partition ORDER BY log_offset)
 QUALIFY missing_count > 0
 """
 
+LOG_KEY_AUDIT = f"""
+SELECT try(decode(record_key)) AS record_key, count(*) AS record_count,
+    coalesce(sum(octet_length(tick_log.record_value)), 0)::BIGINT AS value_bytes,
+    count(DISTINCT log_partition) AS partition_count,
+    count(*) - list_max(map_values(histogram(log_partition)))::BIGINT AS stray_count,
+    count(product_id) FILTER (encode(product_id) IS DISTINCT FROM record_key) AS mismatch_count
+FROM tick_log JOIN {LOG_TICKS} USING (log_partition, log_offset)
+GROUP BY 1
+"""
+
 DEAD_LETTER_RECORDS = f"""
 SELECT log_partition, log_offset,
     CASE WHEN is_malformed THEN 'malformed' WHEN missing IS NOT NULL THEN 'missing_field'

@@ -148,3 +148,8 @@ def resolution_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a product has no one-minute bar, and how much of each was an outage."""
     return store_audits.bar_gaps(read_dataset(spark, data_dir, "serving_bars"))
+
+
+def bar_settling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often bars were written, and how long after their window they still changed."""
+    return store_audits.bar_settling_report(read_dataset(spark, data_dir, "bar_history"))

@@ -135,3 +135,15 @@ SELECT product_id, to_timestamp(opens) AS gap_start, to_timestamp(closes) AS gap
     ) AS outage_minutes
 FROM gaps
 """
+
+BAR_SETTLING_REPORT = f"""
+SELECT resolution, to_timestamp({BAR_START} // 3600 * 3600) AS hour_start,
+    count(DISTINCT doc_id) AS bar_count, count(DISTINCT (doc_id, batch_id)) AS version_count,
+    count(*) - version_count AS retried_count,
+    count(DISTINCT doc_id) FILTER (micros > 0) AS changed_after_end_count,
+    max(micros) / 1e6 AS max_settle_seconds
+FROM (
+    SELECT *, epoch_us(emitted_at) - epoch_us(window_end_ts::TIMESTAMP) AS micros FROM bar_history
+)
+GROUP BY 1, 2
+"""
