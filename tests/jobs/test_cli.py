@@ -64,7 +64,7 @@ def test_stored_ticks_can_be_watched_republished_and_monitored(spark, tmp_path,
     Inbox(spark, tmp_path / "ticks", STORED_TICK).deliver(tick(0), tick(0), tick(1, 101.0))
     run("watch unique-ticks --ticks ~/ticks --state ~/unique")
     assert UniqueTicks(spark, f"{tmp_path}/unique").result().count() == 2
-    run("republish --ticks ~/ticks --log ~/log")
+    run("republish --ticks ~/ticks --log ~/log --batch march")
     run("monitor latest-quotes --log ~/log --log-option maxFilesPerTrigger=8 --state ~/quotes")
     assert only_row(LatestQuotes(spark, f"{tmp_path}/quotes").result())["price"] == 101
 

@@ -1,13 +1,14 @@
 """Sliced operators equal the plain window over a whole series, wherever the cuts lie."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import at
-from tests.compare import assert_same_rows, column_of, rows_of
+from tests.compare import assert_same_rows, rows_of
 from tickwright.scaling import series
 from tickwright.scaling.asof import asof_join
 from tickwright.scaling.groups import lookup
@@ -72,18 +73,25 @@ def test_decayed_sums_equal_the_recursion(points, decay):
     assert_same_rows(found.select(*points.columns), expected)
 
 
-@pytest.mark.parametrize(
-    "position",
-    ["id", "id * id", "IF(id % 3 = 0, 500, id)", "IF(id = 0, -1000000000000, id)"],
-    ids=["even", "slowing", "a third at one instant", "one far outlier"],
-)
-def test_balanced_slices_stay_small_and_in_order(spark, position):
-    rows = spark.range(60_000).selectExpr("id", f"{position} AS position")
+BURSTS = {
+    "even": ("id", "0"),
+    "slowing": ("id * id", "0"),
+    "one far outlier": ("IF(id = 0, -1000000000000, id)", "0"),
+    "a third at one instant": ("IF(id % 3 = 0, 500, id)", "-id"),
+    "ties close together": ("IF(id % 3 = 0, 500, id)", "IF(id % 3 = 0, 1D / (1 + id), id)"),
+    "a third are copies": ("IF(id % 3 = 0, 500, id)", "IF(id % 3 = 0, 7, -id)"),
+    "few instants": ("id % 5", "id % 7"),
+}
+
+
+@pytest.mark.parametrize(("position", "tie"), BURSTS.values(), ids=BURSTS)
+def test_balanced_slices_stay_small_and_in_order(spark, position, tie):
+    rows = spark.range(60_000).selectExpr(f"{position} AS position", f"{tie} AS tie", "id")
     with session_settings(spark, {SLICE_ROWS.key: 1000}):
-        sliced = with_balanced_slices(rows, "position", "id")
-    numbers = sliced.orderBy("position", "id").toArrow()[SLICE].to_pylist()
+        sliced = with_balanced_slices(rows, rows.columns)
+    numbers = sliced.orderBy(*rows.columns).toArrow()[SLICE].to_pylist()
     assert numbers == sorted(numbers)
-    assert max(column_of(sliced.groupBy(SLICE).count(), "count")) <= 2000
+    assert max(Counter(numbers).values()) <= 2000
 
 
 def test_an_asof_join_answers_with_the_latest_fact_so_far(spark, tiny_sizes):
@@ -105,8 +113,8 @@ def test_an_asof_join_answers_with_the_latest_fact_so_far(spark, tiny_sizes):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("broadcast_rows", [1, 100], ids=["salted", "broadcast"])
+@pytest.mark.parametrize("broadcast_rows", [2, 100], ids=["salted", "broadcast"])
 def test_a_lookup_equals_a_join_on_both_sides_of_its_size_limit(spark, points, how, broadcast_rows):
     table = spark.createDataFrame([("dense", 1), ("single", 2), (None, 3)], "key string, code int")
-    with session_settings(spark, {BROADCAST_ROWS.key: broadcast_rows}):
+    with session_settings(spark, {BROADCAST_ROWS.key: broadcast_rows, SLICE_ROWS.key: 20}):
         assert_same_rows(lookup(points, table, ["key"], how), points.join(table, "key", how))

@@ -36,11 +36,25 @@ def test_a_batch_that_is_published_again_reaches_readers_once(spark, tmp_path):
 def test_a_tail_skips_the_backlog_at_its_first_start_only(spark, tmp_path):
     topic, state = log.FileLog(spark, str(tmp_path / "log")), str(tmp_path / "state")
     topic.publish(records(spark, 4, 5), 0)
+    # Made-up damage, which would fail any reader that opened the backlog.
+    (tmp_path / "log" / "batch=0" / "part-damaged.parquet").write_bytes(b"not parquet")
     assert new_values(topic.tail(state), "log_offset", tmp_path / "reader") == []
     topic.publish(records(spark, 9).union(records(spark, 0, log_partition=1)), 1)
     assert new_values(topic.tail(state), "log_offset", tmp_path / "reader") == [0, 9]
 
 
+def test_a_tail_of_a_new_log_skips_nothing(spark, tmp_path):
+    topic, state = log.FileLog(spark, str(tmp_path / "log")), str(tmp_path / "state")
+    assert new_values(topic.tail(state), "log_offset", tmp_path / "reader") == []
+    topic.publish(records(spark, 0), "first")
+    assert new_values(topic.tail(state), "log_offset", tmp_path / "reader") == [0]
+
+
+def test_a_batch_name_cannot_lead_out_of_the_log(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot name"):
+        log.FileLog(spark, str(tmp_path)).publish(records(spark, 0), "0/../..")
+
+
 def test_a_replay_delivers_a_tick_on_a_cut_with_the_later_ones(spark, tmp_path):
     ticks = tick_frame(spark, *(tick(second, delay=0) for second in (9, 10, 11, 40)))
     runs = replay_at_cuts(ticks, [at(10), at(20), at(30)])

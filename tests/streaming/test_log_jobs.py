@@ -22,6 +22,14 @@ def test_ingest_publishes_each_ticker_once_and_notes_the_rest(spark, tmp_path):
     )
 
 
+def test_two_ingest_jobs_can_share_a_log(spark, tmp_path):
+    frames, log = Inbox(spark, tmp_path / "in", FEED_MESSAGE), FileLog(spark, f"{tmp_path}/log")
+    frames.deliver(message(ticker(product_id="A")), message(ticker(product_id="B")))
+    for product in ("A", "B"):
+        FeedIngest(spark, str(tmp_path / product), [product], log).drain(frames.stream)
+    assert column_of(log.read(), "record_key") == [b"A", b"B"]
+
+
 def test_every_record_lands_in_exactly_one_table(spark, tmp_path, records):
     job = DeadLetters(spark, str(tmp_path))
     job.drain(records.deliver(record(tick()), record(tick(), record_value=b"\xff{")))

@@ -57,7 +57,7 @@ def price_jump_alerts(trades: DataFrame, rule: JumpRule = JumpRule()) -> DataFra
     verdict = F.col("was_raised") if "was_raised" in trades.columns else F.lit(None).cast("boolean")
     unique = trades.groupBy(*TRADE_KEY).agg(F.max(verdict).alias("was_raised"))
     compared = over_neighbours(
-        with_balanced_slices(unique, F.unix_micros("event_time"), "price", like=trades),
+        with_balanced_slices(unique, series.order, like=trades),
         series,
         lambda window: {
             "previous_price": F.lag("price").over(window),

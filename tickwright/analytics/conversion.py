@@ -11,7 +11,7 @@ from tickwright.functions.numbers import percent_change
 from tickwright.functions.symbols import base_asset, is_pair, quote_asset
 from tickwright.functions.times import minute_label, seconds_between
 from tickwright.scaling.asof import asof_join
-from tickwright.scaling.groups import first_by, last_by
+from tickwright.scaling.groups import first_by, last_by, lookup
 from tickwright.scaling.paths import best_routes, both_ways
 from tickwright.session import cut_lineage
 
@@ -88,7 +88,7 @@ def cross_rate_gaps(bars: DataFrame, limit_pct: float = 0.1) -> DataFrame:
         return prices.selectExpr(f"product_id AS {name}_leg", "minute", f"price AS {name}_price")
 
     return (
-        prices.join(triangles, "product_id")
+        lookup(prices, triangles, ["product_id"])
         .join(leg("first"), ["first_leg", "minute"])
         .join(leg("second"), ["second_leg", "minute"])
         .select(

@@ -18,7 +18,7 @@ from tickwright.analytics.selection import (
 )
 from tickwright.config import FIFTEEN_MINUTES, FIVE_MINUTES, QUALITY_TIERS, Resolution
 from tickwright.functions.numbers import floor_to
-from tickwright.functions.times import MICROS, window_start
+from tickwright.functions.times import MICROS, seconds_after, window_start
 from tickwright.operators.scoring import with_mid_price
 from tickwright.scaling.asof import asof_join
 from tickwright.scaling.series import earlier, over_neighbours, so_far
@@ -36,7 +36,7 @@ def time_weighted_quotes(
     """
     usable, begins = quotes(ticks), F.unix_micros("event_time")
     lives = over_neighbours(
-        with_balanced_slices(standing_quotes(usable), begins, like=usable),
+        with_balanced_slices(standing_quotes(usable), QUOTES.order, like=usable),
         QUOTES,
         lambda window: {"ends": F.least(F.lead(begins).over(window), begins + max_life_seconds * MICROS)},
         after=1,
@@ -108,17 +108,21 @@ def quote_drift_by_delay(ticks: DataFrame, delays: Sequence[int] = TIER_DELAYS)
     This is what acting on a tick of each latency tier costs. The quote in force after each
     delay is found by an as-of join, so the work does not grow with the quotes in between.
     """
+
+    def delayed(rows: DataFrame, seconds: Sequence[int]) -> DataFrame:
+        later = seconds_after("event_time", "delay_seconds")
+        repeated = rows.withColumn("delay_seconds", F.explode(F.lit(list(seconds))))
+        return repeated.withColumn("at", later)
+
     usable = quotes(ticks)
     standing = standing_quotes(usable).drop("spread")
-    delay = F.explode(F.lit(list(delays))).alias("delay_seconds")
-    later = F.timestamp_micros(F.unix_micros("event_time") + F.col("delay_seconds").cast("long") * MICROS)
     followed = asof_join(
-        standing.select("*", delay).withColumn("at", later),
+        delayed(standing, delays),
         standing.selectExpr("product_id", "event_time AS at", "struct(event_time, mid) AS follower"),
         QUOTES.keys,
         "at",
         "follower",
-        like=usable.select(F.col("event_time").alias("at"), "tick_id"),
+        like=delayed(usable, (0, *delays)).select("at", "product_id"),
     )
     drift = "IF(follower.event_time > event_time, abs(follower.mid / mid - 1) * 10000, NULL)"
     return (

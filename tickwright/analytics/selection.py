@@ -61,7 +61,7 @@ def distinct_trades(usable: DataFrame, *columns: str) -> DataFrame:
 def sliced_trades(usable: DataFrame, *columns: str) -> DataFrame:
     """``distinct_trades``, sliced for work in the order of ``TRADES``."""
     unique = distinct_trades(usable, *columns)
-    return with_balanced_slices(unique, F.unix_micros("event_time"), "tick_id", like=usable)
+    return with_balanced_slices(unique, TRADES.order, like=usable)
 
 
 def standing_quotes(usable: DataFrame) -> DataFrame:

@@ -143,8 +143,8 @@ def late_tick_audit(ticks: DataFrame, resolutions: Sequence[Resolution] = RESOLU
     """
     shortest, *longer = sorted({resolution.lateness_seconds for resolution in resolutions})
     timed = ticks.where("event_time IS NOT NULL").select("tick_id", "event_time", "ingestion_time")
-    sliced = with_balanced_slices(timed, F.unix_micros("ingestion_time"), F.unix_micros("event_time"))
-    arrivals = Series((), ("ingestion_time", "event_time"))
+    arrivals = Series((), ("ingestion_time", "event_time", "tick_id"))
+    sliced = with_balanced_slices(timed, arrivals.order)
     behind = seconds_between("event_time", "frontier")
     return (
         with_running_max(sliced, arrivals, "frontier", F.col("event_time"))

@@ -111,7 +111,7 @@ def feed_connection_health(messages: DataFrame) -> DataFrame:
     Slices of a connection are summarised first; the silences between them come from the summaries.
     """
     series = Series(("connection_id",), ("received_at", "message_id"))
-    sliced = with_balanced_slices(messages, F.unix_micros("received_at"), "message_id")
+    sliced = with_balanced_slices(messages, series.order)
     previous = F.lag("received_at").over(series.within_slice())
     error = F.when(F.col("route") == "error", F.struct(*series.order, "error_message"))
     summaries = (

@@ -18,6 +18,7 @@ from tickwright.functions.times import (
 )
 from tickwright.operators.dashboard import CHART_KEY, LOOKBACK, is_drawable, price_direction
 from tickwright.scaling.asof import asof_join
+from tickwright.scaling.groups import lookup
 from tickwright.scaling.series import Series, over_recent, with_running_max
 from tickwright.scaling.slices import with_balanced_slices, with_fixed_slices
 from tickwright.schemas import BAR_KEY
@@ -60,19 +61,16 @@ def answer_chart_requests(requests: DataFrame, serving: DataFrame, span: timedel
     timeline = stored.unionByName(asked.select(*question).distinct(), allowMissingColumns=True)
     width = 2 * SLICE_MINUTES.get(serving.sparkSession)
     answers = over_recent(timeline, CHART_KEY, "step", hits, 2 * minutes, width)
-    return (
-        asked.distinct()
-        .join(answers.where("bar IS NULL AND bar_count > 0"), question, "left")
-        .selectExpr(
-            "request_id",
-            "coalesce(bar_count, 0) AS bar_count",
-            "coalesce(candle_count, 0) AS candle_count",
-            "newest.window_start_ts",
-            "newest.avg_price AS price",
-            "newest.max_price AS high_price",
-            "newest.min_price AS low_price",
-            "newest.tick_count",
-        )
+    with_hits = answers.where("bar IS NULL AND bar_count > 0").drop("bar", "is_drawable")
+    return lookup(asked.distinct(), with_hits, question, "left").selectExpr(
+        "request_id",
+        "coalesce(bar_count, 0) AS bar_count",
+        "coalesce(candle_count, 0) AS candle_count",
+        "newest.window_start_ts",
+        "newest.avg_price AS price",
+        "newest.max_price AS high_price",
+        "newest.min_price AS low_price",
+        "newest.tick_count",
     )
 
 
@@ -100,8 +98,9 @@ def replay_viewer_prices(requests: DataFrame, history: DataFrame, span: timedelt
             seconds_between("version.emitted_at", "at").alias("age_seconds"),
         )
     )
-    sliced = with_balanced_slices(shown, F.unix_micros("at"), "request_id")
-    return price_direction(sliced, ("viewer_id", "product_id"), ("at", "request_id")).select(
+    order = ("at", "request_id")
+    moves = price_direction(with_balanced_slices(shown, order), ("viewer_id", "product_id"), order)
+    return moves.select(
         "request_id", "viewer_id", "window_start_ts", "price", "age_seconds", "price_up"
     )
 
@@ -135,7 +134,9 @@ def viewer_sessions(requests: DataFrame, max_pause_seconds: int = 30) -> DataFra
 
 def revision_price_direction(history: DataFrame) -> DataFrame:
     """Each distinct bar version as an up or down move on the version before it in its chart."""
-    versions = history.selectExpr(*BAR_KEY, "batch_id", "tick_count", "avg_price AS price")
-    start = F.unix_seconds(label_instant("window_start_ts"))
-    sliced = with_balanced_slices(versions.distinct(), start, "tick_count", like=versions)
-    return price_direction(sliced, CHART_KEY, ("window_start_ts", "tick_count", "batch_id")).drop("tick_count")
+    order = ("start", "tick_count", "batch_id")
+    versions = history.withColumn("start", label_instant("window_start_ts")).select(
+        *BAR_KEY, *order, F.col("avg_price").alias("price")
+    )
+    sliced = with_balanced_slices(versions.distinct(), order, like=versions)
+    return price_direction(sliced, CHART_KEY, order).drop("start", "tick_count")

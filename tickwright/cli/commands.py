@@ -179,10 +179,15 @@ def restore(spark: SparkSession, args: Namespace) -> None:
     maintenance.restore_serving(versions, serving_table(spark, args.target), args.as_of)
 
 
-@_command("republish", options.ticks, options.log, option("--batch-id", type=int, default=0))
+@_command(
+    "republish",
+    options.ticks,
+    options.log,
+    option("--batch", required=True, help="a name for these ticks that is new to the log"),
+)
 def republish_ticks(spark: SparkSession, args: Namespace) -> None:
     """Publish stored ticks to a log, in their order of arrival per product."""
-    republish.republish_ticks(_ticks(spark, args), _log(spark, args), args.batch_id)
+    republish.republish_ticks(_ticks(spark, args), _log(spark, args), args.batch)
 
 
 @_command(

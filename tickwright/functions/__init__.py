@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column by name or as an expression, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def literal_map(entries: Mapping[object, object]) -> Column:
+    """A constant map column."""
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from tickwright.functions import literal_map
 from tickwright.schemas import BOOLEAN, schema_of
 
 # The first character of a JSON value tells its type. Any other begins a number.
@@ -44,8 +45,7 @@ def parse_object(text: Column, shape: DataType) -> Column:
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     lead = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    lookup = F.create_map(*(F.lit(part) for entry in _TYPE_BY_LEAD.items() for part in entry))
-    return F.coalesce(F.try_element_at(lookup, lead), F.lit("number"))
+    return F.coalesce(F.try_element_at(literal_map(_TYPE_BY_LEAD), lead), F.lit("number"))
 
 
 def text_or_null(value: Column) -> Column:

@@ -89,6 +89,11 @@ def minute_label(minute: ColumnOrName) -> Column:
     return utc_label(minute_instant(minute))
 
 
+def seconds_after(instant: ColumnOrName, seconds: ColumnOrName) -> Column:
+    """The instant that many whole seconds later."""
+    return F.timestamp_micros(F.unix_micros(instant) + as_column(seconds).cast("long") * MICROS)
+
+
 def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Microseconds from one instant to another; negative if they are the other way about."""
     return F.unix_micros(later) - F.unix_micros(earlier)

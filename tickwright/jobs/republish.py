@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickwright.operators.feed import drop_incomplete
 from tickwright.scaling.series import Series, with_row_number
 from tickwright.scaling.slices import with_balanced_slices
 from tickwright.schemas import STORED_ARRIVAL_ORDER
-from tickwright.sources.log import TickLog, publish_ticks
+from tickwright.sources.log import BatchName, TickLog, publish_ticks
 
 
-def republish_ticks(ticks: DataFrame, log: TickLog, batch_id: int = 0) -> None:
+def republish_ticks(ticks: DataFrame, log: TickLog, batch: BatchName) -> None:
     """Publish the complete ticks exactly as stored, in their order of arrival per product.
 
     Each key is a log partition of its own, whose offsets count from 1, and records keep their
     original arrival time.
     """
-    sliced = with_balanced_slices(drop_incomplete(ticks), F.unix_micros("ingestion_time"), "tick_id")
+    sliced = with_balanced_slices(drop_incomplete(ticks), STORED_ARRIVAL_ORDER)
     numbered = with_row_number(sliced, Series(("product_id",), STORED_ARRIVAL_ORDER), "log_offset")
     position = ("xxhash64(product_id) AS log_partition", "ingestion_time AS appended_at")
-    publish_ticks(numbered.selectExpr("*", *position), log, batch_id)
+    publish_ticks(numbered.selectExpr("*", *position), log, batch)

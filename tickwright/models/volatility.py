@@ -49,7 +49,9 @@ def fit_volatility_model(bars: DataFrame, min_returns: int = 50) -> DataFrame:
         .agg(F.count("*").alias("return_count"), F.avg("square").alias("base_variance"))
         .where(f"return_count >= {min_returns} AND base_variance > 0")
     )
-    scaled = squares.join(products, "product_id").withColumn("square", F.expr("square / base_variance"))
+    scaled = lookup(squares, products, ["product_id"]).withColumn(
+        "square", F.col("square") / F.col("base_variance")
+    )
 
     is_long = F.col("return_count") > block_rows
     best = (

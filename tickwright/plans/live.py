@@ -93,7 +93,8 @@ def start_bar_query(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "bars")
     stores = BarStores.under(spark, folder)
     job = live_bars.BarJob(stores.sink, f"{folder}/checkpoints", [ONE_MINUTE])
-    queries = job.start(live_bars.valid_log_ticks(stream_dataset(spark, data_dir, "tick_log")), live=True)
+    ticks = live_bars.valid_log_ticks(stream_dataset(spark, data_dir, "tick_log"))
+    queries = job.start(ticks, live=True)
     try:
         for query in queries:
             query.processAllAvailable()

@@ -52,14 +52,14 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     target = log.FileLog(spark, scratch_dir(spark, "log"))
     ticks = drop_incomplete(read_dataset(spark, data_dir, "ticks"))
     position = ("0L AS log_partition", "tick_id AS log_offset", "ingestion_time AS appended_at")
-    log.publish_ticks(ticks.selectExpr("*", *position), target)
+    log.publish_ticks(ticks.selectExpr("*", *position), target, "ticks")
     return wire.parse_ticks(target.read()).selectExpr("log_offset", _KEY_AS_TEXT, *TICK_FIELDS)
 
 
 def replay_ticks_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored ticks in arrival order per product, and parse them back."""
     target = log.FileLog(spark, scratch_dir(spark, "log"))
-    republish_ticks(read_dataset(spark, data_dir, "ticks"), target)
+    republish_ticks(read_dataset(spark, data_dir, "ticks"), target, "ticks")
     parsed = wire.parse_ticks(target.read())
     return parsed.selectExpr(_KEY_AS_TEXT, "log_offset AS key_sequence", *TICK_FIELDS)
 

@@ -34,8 +34,9 @@ def asof_join(
     events = known.unionByName(asked, allowMissingColumns=True)
     if like is not None:
         like = like.withColumn("_turn", 2 * _turn(like.columns))
-    sliced = with_balanced_slices(events, F.unix_micros(at), "_turn", like)
-    answered = with_running_max(sliced, Series(tuple(keys), (at, "_turn")), fact, F.col(fact))
+    series = Series(tuple(keys), (at, "_turn"))
+    sliced = with_balanced_slices(events, series.order, like)
+    answered = with_running_max(sliced, series, fact, F.col(fact))
     return answered.where(F.col("_turn") >= _TURNS).select(*questions.columns, fact)
 
 

@@ -7,9 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.session import BROADCAST_ROWS, cut_lineage, shuffle_width
-
-MAX_SALTS = 256
+from tickwright.session import BROADCAST_ROWS, SLICE_ROWS, cut_lineage
 
 
 def _one_per_key(
@@ -44,17 +42,30 @@ def last_by(
     return _one_per_key(frame, keys, order_by, F.max, aggregates)
 
 
-def lookup(frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join each row to its key's one row in ``table``, as an inner or a left join.
+def lookup(
+    frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a ``table`` with few rows per key, from a frame with any number.
 
     The table is counted first. A small one is broadcast, so ``frame`` is not shuffled at all.
-    A large one is repeated under several salts, which spreads a hot key over as many tasks.
+    Otherwise the keys that have more than a slice's worth of rows are split under as many salts
+    as they need, and only their rows of the table are repeated.
     """
-    spark = frame.sparkSession
-    table = cut_lineage(table)
-    if table.count() <= BROADCAST_ROWS.get(spark):
-        return frame.join(F.broadcast(table), list(keys), how)
-    salts = min(shuffle_width(spark), MAX_SALTS)
-    salted = frame.withColumn("_salt", F.pmod(F.hash(*frame.columns), F.lit(salts)))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    spark, keys = frame.sparkSession, list(keys)
+    table, broadcast_rows = cut_lineage(table), BROADCAST_ROWS.get(spark)
+    if table.count() <= broadcast_rows:
+        return frame.join(F.broadcast(table), keys, how)
+
+    # Fewer than ``broadcast_rows`` keys can exceed this size, so their list is safe to broadcast.
+    sizes = cut_lineage(frame.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    share = sizes.agg(F.sum("_rows") / broadcast_rows).scalar()
+    salts = F.ceil(F.col("_rows") / F.greatest(share, F.lit(SLICE_ROWS.get(spark))))
+    hot = F.broadcast(sizes.select(*keys, salts.alias("_salts")).where("_salts > 1"))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        counted = rows.join(hot, keys, "left").fillna(1, "_salts")
+        return counted.withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(frame, F.pmod(F.xxhash64(*frame.columns), "_salts"))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -7,21 +7,26 @@ A slice number never falls along a series, which is all that the operators in ``
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions import ColumnOrName, as_column
+from tickwright.functions import ColumnOrName
 from tickwright.functions.numbers import floor_div
+from tickwright.schemas import TIMESTAMP
 from tickwright.session import SLICE_ROWS, shuffle_width
 
 SLICE = "_slice"
 
-# The distribution of rows along a series is described by this many quantiles at most.
-_QUANTILES = 256
+# Beyond this many slices they grow instead. That bounds the probes from which cuts are chosen,
+# and lets one double hold a row's ranks in all order columns.
+MAX_SLICES = 65_536
+MAX_ORDER_COLUMNS = 3
+_PROBES_PER_SLICE = 32
+_MIN_PROBES = 4_096
 
 
 def with_fixed_slices(frame: DataFrame, position: ColumnOrName, width: int) -> DataFrame:
@@ -30,63 +35,60 @@ def with_fixed_slices(frame: DataFrame, position: ColumnOrName, width: int) -> D
 
 
 def with_balanced_slices(
-    frame: DataFrame,
-    position: ColumnOrName,
-    tie_break: ColumnOrName | None = None,
-    like: DataFrame | None = None,
-    count: int | None = None,
+    frame: DataFrame, order: Sequence[str], like: DataFrame | None = None, count: int | None = None
 ) -> DataFrame:
     """Slice so that each slice holds about the same number of rows, however bursty they are.
 
-    ``position`` is the non-null whole number that orders the series, and ``tie_break`` the one
-    that orders rows at the same position. A narrow scan finds the quantiles of the position.
-    They delimit stretches of equal weight, which are divided evenly into as many slices as the
-    row count calls for. A position that fills stretches by itself is divided by the tie-break.
+    ``order`` names non-null timestamps or numbers. A cut may fall between rows that agree on
+    the leading ones, so even a single instant is divided. Cuts are chosen as ``orderBy`` chooses
+    its ranges, but they become constants of the plan: a row gets the same slice in every branch
+    that reads it and on every retry.
 
     ``like`` is measured instead of ``frame`` if given: a frame with about the same distribution
     that is cheaper to scan, such as the same rows before they were deduplicated. ``count`` asks
     for about that many slices instead of leaving their number to the session's settings.
     """
-    spark = frame.sparkSession
-    coordinates = {
-        "_position": as_column(position).cast("double"),
-        "_tie": F.lit(0.0) if tie_break is None else as_column(tie_break).cast("double"),
-    }
-    shares = _array(step / _QUANTILES for step in range(_QUANTILES))
-    profile = (frame if like is None else like).withColumns(coordinates)
-    rows, quantiles, first, last, least_tie, greatest_tie = profile.selectExpr(
-        "count(*)",
-        f"percentile_approx(_position, {shares}, {4 * _QUANTILES}) AS quantiles",
-        "min(_position)",
-        "max(_position)",
-        "min(_tie)",
-        "max(_tie)",
-    ).first()
-    if not rows:
+    if not 1 <= len(order) <= MAX_ORDER_COLUMNS:
+        raise ValueError(f"slices follow 1 to {MAX_ORDER_COLUMNS} columns, not {order}")
+    coordinates = [_coordinate(frame, name) for name in order]
+    cuts = _choose_cuts((frame if like is None else like).select(*coordinates), count)
+    if not len(cuts):
         return frame.withColumn(SLICE, F.lit(0).cast("long"))
+    if len(np.unique(cuts[:, 0])) == len(cuts):
+        return _with_rank(frame, SLICE, coordinates[0], cuts[:, 0])
 
+    # Rows and cuts alike get one number, with their rank in each column as its digits.
+    frame, places = frame.withColumn("_place", F.lit(0)), 0
+    for coordinate, values in zip(coordinates, cuts.T):
+        edges = np.union1d(values, np.nextafter(values, math.inf))
+        base = len(edges) + 1
+        frame = _with_rank(frame, "_digit", coordinate, edges)
+        frame = frame.withColumn("_place", F.col("_place") * base + F.col("_digit")).drop("_digit")
+        places = places * base + edges.searchsorted(values, "right")
+    return _with_rank(frame, SLICE, F.col("_place"), places).drop("_place")
+
+
+def _coordinate(frame: DataFrame, name: str) -> Column:
+    is_time = frame.schema[name].dataType == TIMESTAMP
+    return (F.unix_micros(name) if is_time else F.col(name)).cast("double").alias(name)
+
+
+def _choose_cuts(coordinates: DataFrame, count: int | None) -> np.ndarray:
+    """The distinct, ordered points at which the second and later slices begin."""
+    spark, rows = coordinates.sparkSession, coordinates.count()
     wanted = count or max(shuffle_width(spark), math.ceil(rows / SLICE_ROWS.get(spark)))
-    stride = max(1, _QUANTILES // wanted)
-    weights = Counter([first, *quantiles[stride::stride]])
-    starts = sorted({*weights, *(start + 1 for start, weight in weights.items() if weight > 1)})
-    widths = [max(end - start, 1) for start, end in zip(starts, [*starts[1:], last + 1])]
-    parts = [max(weights[start], 1) * math.ceil(wanted / weights.total()) for start in starts]
-
-    stretches = Bucketizer(
-        splits=[-math.inf, *starts, math.inf], inputCol="_position", outputCol="_stretch"
-    )
-    index = "(int(_stretch) - 1)"
-    tie_share = f"greatest(0, least(1, (_tie - {least_tie}D) / {greatest_tie - least_tie + 1}D))"
-    offset = f"_position - get({_array(starts)}, {index}) + {tie_share}"
-    progress = f"least(1, ({offset}) / get({_array(widths)}, {index}))"
-    part = f"coalesce(floor({progress} * get({_array(parts)}, {index})), 0)"
-    return (
-        stretches.transform(frame.withColumns(coordinates))
-        .withColumn(SLICE, F.expr(f"{index} * {max(parts) + 1}L + {part}"))
-        .drop(*coordinates, "_stretch")
-    )
-
-
-def _array(values: Iterable[float]) -> str:
-    """An SQL array of doubles. As text it takes one call into the JVM, not one per element."""
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+    slices = min(wanted, MAX_SLICES)
+    share = max(slices * _PROBES_PER_SLICE, _MIN_PROBES) / max(rows, 1)
+    probes = coordinates.sample(min(share, 1.0), seed=0).toArrow()
+    rising = [(name, "ascending") for name in probes.column_names]
+    ordered = np.column_stack(probes.sort_by(rising).columns)
+    picks = np.arange(1, slices) * len(ordered) // slices
+    return np.unique(ordered[picks[picks > 0]], axis=0)
+
+
+def _with_rank(frame: DataFrame, name: str, value: Column, edges: np.ndarray) -> DataFrame:
+    """Add how many of the rising ``edges`` are at or below ``value``, by binary search."""
+    splits = [-math.inf, *map(float, edges), math.inf]
+    search = Bucketizer(splits=splits, inputCol="_value", outputCol="_rank", handleInvalid="keep")
+    ranked = search.transform(frame.withColumn("_value", value))
+    return ranked.withColumn(name, F.col("_rank").cast("long")).drop("_value", "_rank")

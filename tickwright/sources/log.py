@@ -5,6 +5,7 @@ Both kinds give and take records with the columns of ``schemas.LOG_RECORD``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.operators.wire import encode_ticks
-from tickwright.schemas import LOG_RECORD, LONG, schema_of
-from tickwright.sources.files import glob_of
+from tickwright.schemas import LOG_RECORD, STRING, TIMESTAMP, schema_of
+from tickwright.sources.files import exists, glob_of
 from tickwright.sources.table import Table, batch_table
 
 # Producer settings under which an acknowledged record is neither lost, repeated nor reordered.
@@ -26,13 +27,16 @@ KAFKA_PRODUCER_OPTIONS = {
     "kafka.linger.ms": "10",
 }
 
-_POSITION = schema_of(log_partition=LONG, skipped_offset=LONG)
+# What tells a batch from all others in a log, whoever published them. A retry keeps the name.
+BatchName = str | int
+
+_FILE_TIME = "_metadata.file_modification_time"
 
 
 class TickLog(Protocol):
     """What the jobs need from a log."""
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
+    def publish(self, records: DataFrame, batch: BatchName) -> None:
         """Append one batch of records, keeping the order of ``log_offset`` within each key."""
 
     def stream(self) -> DataFrame:
@@ -52,32 +56,37 @@ class FileLog:
 
     @property
     def _table(self) -> Table:
-        return batch_table(self.spark, self.path, LOG_RECORD)
+        return Table(self.spark, self.path, schema_of(LOG_RECORD, batch=STRING), ("batch",))
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
-        """Publishing the same ``batch_id`` again adds nothing."""
-        self._table.write_batch(records, batch_id)
+    def publish(self, records: DataFrame, batch: BatchName) -> None:
+        """Publishing under the same name again adds nothing."""
+        if not re.fullmatch(r"[\w.-]+", str(batch), re.ASCII):
+            raise ValueError(f"{batch!r} cannot name the folder of a batch")
+        self._table.write_once(records, batch=batch)
 
     def read(self) -> DataFrame:
         """Everything published so far."""
-        return self._table.read().drop("batch_id")
+        return self._table.read().drop("batch")
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(LOG_RECORD).options(**self.options)
-        return reader.parquet(glob_of(self.path, "batch_id=*"))
+        return reader.parquet(glob_of(self.path, "batch=*"))
 
     def tail(self, checkpoint_dir: str) -> DataFrame:
-        """The offsets found at the first start are kept, so that a restart skips nothing more."""
-        start = batch_table(self.spark, f"{checkpoint_dir}/start-offsets", _POSITION)
-        newest = F.max("log_offset").alias("skipped_offset")
-        start.write_once(self.read().groupBy("log_partition").agg(newest), batch_id=0)
-        tolerant = replace(self, options={"ignoreMissingFiles": "true", **self.options})
-        return (
-            tolerant.stream()
-            .join(start.read(), "log_partition", "left")
-            .where("skipped_offset IS NULL OR log_offset > skipped_offset")
-            .select(*LOG_RECORD.names)
-        )
+        """Files as old as the newest at the first start are never opened. A restart skips no more."""
+        start = batch_table(self.spark, f"{checkpoint_dir}/start", schema_of(skipped=TIMESTAMP))
+        if start.read().isEmpty():
+            start.write_batch(self._newest_file_time(), batch_id=0)
+        skipped = start.read().select(F.unix_micros("skipped")).first()[0]
+        records = replace(self, options={"ignoreMissingFiles": "true", **self.options}).stream()
+        return records if skipped is None else records.where(F.unix_micros(_FILE_TIME) > skipped)
+
+    def _newest_file_time(self) -> DataFrame:
+        """One row with the time as ``skipped``, from the listing alone; null for an empty log."""
+        if not exists(self.spark, self.path):
+            return self.spark.sql("SELECT timestamp(NULL) AS skipped")
+        listing = self.spark.read.format("binaryFile").load(self.path)
+        return listing.agg(F.max("modificationTime").alias("skipped"))
 
 
 @dataclass(frozen=True)
@@ -104,7 +113,7 @@ class KafkaLog:
             **self.options,
         }
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
+    def publish(self, records: DataFrame, batch: BatchName) -> None:
         to_kafka_rows(records).write.format("kafka").options(**self.writer_options()).save()
 
     def stream(self) -> DataFrame:
@@ -147,6 +156,6 @@ def open_log(
     return KafkaLog(spark, servers, topic, options or {})
 
 
-def publish_ticks(ticks: DataFrame, log: TickLog, batch_id: int = 0) -> None:
+def publish_ticks(ticks: DataFrame, log: TickLog, batch: BatchName) -> None:
     """Publish ticks that have a ``log_partition``, a ``log_offset`` and an ``appended_at``."""
-    log.publish(encode_ticks(ticks).select(*LOG_RECORD.names), batch_id)
+    log.publish(encode_ticks(ticks).select(*LOG_RECORD.names), batch)

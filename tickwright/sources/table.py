@@ -23,6 +23,8 @@ class Table:
     Partition values are labels, dates and numbers; never null, and never free text. A partition
     column is either in the schema or ``derived`` from it, in which case readers never see it.
     Files are ordered by ``sort_by``, so that filters on those columns skip most of a file.
+    ``rebalance`` spends a shuffle on giving a small partition one file, while a large one is
+    still split over many tasks. Rows for a single partition are always written where they are.
 
     Stored rows go away only when Spark's writer replaces a partition with its new content. Old
     files stay until all tasks have succeeded, so losing an executor is harmless. The swap is
@@ -36,6 +38,7 @@ class Table:
     file_format: str = "parquet"
     sort_by: tuple[str, ...] = ()
     derived: Mapping[str, Column] = field(default_factory=dict, compare=False)
+    rebalance: bool = True
 
     def __post_init__(self) -> None:
         if not self.partition_by:
@@ -72,20 +75,19 @@ class Table:
         self._writer(rows, partition).mode("overwrite").save(self._folder(partition))
 
     def write_once(self, rows: DataFrame, **partition: object) -> None:
-        """Fill a partition unless that was done before, so that a retry shows no file twice."""
-        if not self._is_written(partition):
-            self.replace_partition(rows, **partition)
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """A ``foreachBatch`` sink for a ``batch_table``: every batch is stored exactly once.
+        """Fill a partition unless that was done before, so that a retry shows no file twice.
 
-        A batch that is stored already is still computed, since that is what updates the state
-        of its query. Spark refuses to go on otherwise.
+        The rows are computed either way. That is what updates the state of a streaming query,
+        and Spark refuses to go on without it.
         """
-        if self._is_written({"batch_id": batch_id}):
+        if exists(self.spark, f"{self._folder(partition)}/_SUCCESS"):
             rows.write.format("noop").mode("append").save()
         else:
-            self.replace_partition(rows, batch_id=batch_id)
+            self.replace_partition(rows, **partition)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """A ``foreachBatch`` sink for a ``batch_table``: every batch is stored exactly once."""
+        self.write_once(rows, batch_id=batch_id)
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
@@ -108,9 +110,6 @@ class Table:
 
         self.merge(rows, replace_by_key)
 
-    def _is_written(self, partition: Partition) -> bool:
-        return exists(self.spark, f"{self._folder(partition)}/_SUCCESS")
-
     def _folder(self, leading: Partition) -> str:
         names = self.partition_by[: len(leading)]
         return "/".join([self.path, *(f"{name}={leading[name]}" for name in names)])
@@ -122,17 +121,15 @@ class Table:
         return reader.option("basePath", self.path).load(folders).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame, fixed: Partition) -> DataFrameWriter:
-        """A writer for rows whose ``fixed`` partition values are in the path already.
-
-        Rows for a single partition are written where they are, without a shuffle. Otherwise
-        rebalancing gives a small partition one file and splits a large one over many tasks.
-        """
+        """A writer for rows whose ``fixed`` partition values are in the path already."""
         free = [name for name in self.partition_by if name not in fixed]
         names = [name for name in (*self.schema.names, *self.derived) if name not in fixed]
         stored = rows.withColumns(dict(self.derived)).select(*names)
         if not free:
             return stored.write.format(self.file_format)
-        arranged = stored.hint("rebalance", *free).sortWithinPartitions(*free, *self.sort_by)
+        if self.rebalance:
+            stored = stored.hint("rebalance", *free)
+        arranged = stored.sortWithinPartitions(*free, *self.sort_by)
         return arranged.write.format(self.file_format).partitionBy(*free)
 
 

@@ -21,7 +21,7 @@ from tickwright.schemas import LONG, STRING, TIMESTAMP, schema_of
 from tickwright.sources.log import TickLog, publish_ticks
 from tickwright.sources.sinks import fan_out
 from tickwright.sources.table import Table, batch_table
-from tickwright.streaming.runtime import StreamJob, updates_to
+from tickwright.streaming.runtime import StreamJob, batch_name, updates_to
 
 NOTICE = schema_of(
     message_id=LONG,
@@ -60,7 +60,7 @@ class FeedIngest(StreamJob):
         """Message ids are unique across connections, so they serve as offsets of one partition."""
         ticks = drop_incomplete(select_products(tickers(frames), self.products))
         position = ("0L AS log_partition", "message_id AS log_offset", "received_at AS appended_at")
-        publish_ticks(ticks.selectExpr("*", *position), self.log, batch_id)
+        publish_ticks(ticks.selectExpr("*", *position), self.log, batch_name(frames, batch_id))
 
     def _log_notices(self, frames: DataFrame, batch_id: int) -> None:
         control = frames.where("route IN ('subscriptions', 'error')").withColumnRenamed("route", "notice")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickwright.config import RESOLUTIONS, Resolution
-from tickwright.functions.times import MICROS
+from tickwright.functions import literal_map
+from tickwright.functions.times import seconds_between
 from tickwright.operators.cleaning import clean_ticks
 from tickwright.schemas import INT, LONG, STORED_TICK, STRING, TIMESTAMP, schema_of
 from tickwright.sources.table import Table
@@ -18,7 +19,9 @@ from tickwright.streaming.carry import Carry
 from tickwright.streaming.runtime import StreamJob, updates_to
 
 _LAYOUT = ("outcome", "resolution", "batch_id")
-_SORTED_TICK = schema_of(STORED_TICK, delivery=INT, outcome=STRING, resolution=STRING, batch_id=LONG)
+_SORTED_TICK = schema_of(
+    STORED_TICK, delivery=INT, outcome=STRING, resolution=STRING, batch_id=LONG
+)
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class LateTicks(StreamJob):
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, f"{self.folder}/ticks", _SORTED_TICK, _LAYOUT)
+        return Table(self.spark, f"{self.folder}/ticks", _SORTED_TICK, _LAYOUT, rebalance=False)
 
     @property
     def frontier(self) -> Carry:
@@ -44,17 +47,16 @@ class LateTicks(StreamJob):
 
     def apply_batch(self, ticks: DataFrame, batch_id: int) -> None:
         before = self.frontier.into(batch_id)
-        frontier = before.selectExpr("unix_millis(max(event_time)) * 1000").scalar()
-        allowances = F.create_map(
-            *(F.lit(part) for r in self.resolutions for part in (r.label, r.lateness_seconds * MICROS))
+        frontier = before.agg(F.timestamp_millis(F.unix_millis(F.max("event_time")))).scalar()
+        allowances = literal_map({each.label: each.lateness_seconds for each in self.resolutions})
+        is_late = seconds_between("event_time", frontier) >= F.col("allowance")
+        self.table.replace_partitions(
+            ticks.select("*", F.explode(allowances).alias("resolution", "allowance"))
+            .withColumn("outcome", F.when(is_late, "late").otherwise("admitted"))
+            .withColumn("batch_id", F.lit(batch_id))
         )
-        is_late = frontier - F.unix_micros("event_time") >= F.col("allowance")
-        sorted_ticks = ticks.select("*", F.explode(allowances).alias("resolution", "allowance")).withColumns(
-            {"outcome": F.when(is_late, "late").otherwise("admitted"), "batch_id": F.lit(batch_id)}
-        )
-        self.table.replace_partitions(sorted_ticks)
         seen = ticks.select("event_time").union(before)
-        self.frontier.leave(seen.selectExpr("max(event_time) AS event_time"), batch_id)
+        self.frontier.leave(seen.agg(F.max("event_time").alias("event_time")), batch_id)
 
     def result(self) -> DataFrame:
         late = self.table.read().where("outcome = 'late'")

@@ -15,7 +15,7 @@ from abc import abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -39,6 +39,14 @@ def _since(micros: int, column: str = "event_time") -> Column:
     return F.unix_micros(column) >= micros
 
 
+def _extent(batch: DataFrame, tail: DataFrame) -> Row:
+    """The oldest time of the batch, the newest of the tail and the newest of both, in microseconds."""
+    fresh = batch.select(F.unix_micros("event_time").alias("fresh"))
+    old = tail.select(F.unix_micros("event_time").alias("old"))
+    times = fresh.unionByName(old, allowMissingColumns=True)
+    return times.agg(F.min("fresh"), F.max("old"), F.max(F.coalesce("fresh", "old"))).first()
+
+
 @dataclass(frozen=True)
 class OrderedJob(StreamJob):
     """The bookkeeping of horizon, tail and table. Subclasses say what to compute and to keep."""
@@ -85,17 +93,11 @@ class OrderedJob(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         tail, disorder = self.tail.into(batch_id), 2 * self.max_offset_seconds * MICROS
-        times = batch.selectExpr("unix_micros(event_time) AS fresh", "NULL AS old").union(
-            tail.selectExpr("NULL", "unix_micros(event_time)")
-        )
-        oldest_fresh, settled_before, newest = times.selectExpr(
-            "min(fresh)", f"max(old) - {disorder}L", "greatest(max(fresh), max(old))"
-        ).first()
+        oldest_fresh, newest_before, newest = _extent(batch, tail)
         if oldest_fresh is None:
             self.tail.leave(tail, batch_id)
             return
-        if settled_before is None:
-            settled_before = oldest_fresh
+        settled_before = oldest_fresh if newest_before is None else newest_before - disorder
         if oldest_fresh < settled_before:
             self.out_of_order.write_batch(batch.where(~_since(settled_before)), batch_id)
 

@@ -76,6 +76,14 @@ def updates_to(stream: DataFrame, sink: BatchSink) -> DataStreamWriter:
     return stream.writeStream.outputMode("update").foreachBatch(sink)
 
 
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """Within a sink, a name for the micro-batch that a retry keeps and no other query uses."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id is None:
+        raise RuntimeError("only the sink of a running query can name its batch")
+    return f"{query_id}-{batch_id}"
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails or the wait is interrupted, stop the rest."""
     running = list(queries)
@@ -86,6 +94,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         stop_all(running)
 
 
+def await_first_batch(queries: Sequence[StreamingQuery]) -> None:
+    """Let live queries work through their first trigger, then stop them."""
+    try:
+        for query in queries:
+            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+                continue
+    finally:
+        stop_all(queries)
+
+
 def stop_all(queries: Iterable[StreamingQuery]) -> None:
     """Stop the queries. Their checkpoints let them resume later."""
     for query in queries:
