@@ -33,7 +33,9 @@ def test_planted_anomalies_are_found_by_each_products_own_habits(spark):
         quote = {"bid": price - half_spread, "ask": price + half_spread}
         return tick(second, price, rng.uniform(0.5, 1.5), product_id=product_id, **quote)
 
-    ticks = [usual(n, name, half) for name, half in (("TIGHT", 0.01), ("WIDE", 1)) for n in range(300)]
+    ticks = [
+        usual(n, name, half) for name, half in (("TIGHT", 0.01), ("WIDE", 1)) for n in range(300)
+    ]
     ticks[50] |= {"bid": 99.0, "ask": 101.0}
     ticks[100] |= {"ingestion_time": at(100 + 25)}
     ticks[150] |= {"price": 101.0}
@@ -46,7 +48,10 @@ def test_planted_anomalies_are_found_by_each_products_own_habits(spark):
 
 @pytest.mark.parametrize(
     ("model", "forecast"),
-    [(forecasts.predict_bar_direction, "prob_up"), (forecasts.forecast_tick_load, "forecast_ticks")],
+    [
+        (forecasts.predict_bar_direction, "prob_up"),
+        (forecasts.forecast_tick_load, "forecast_ticks"),
+    ],
 )
 def test_a_forecast_is_blind_to_its_own_bar_and_all_later_ones(spark, model, forecast):
     def until_the_change(future):
@@ -89,6 +94,8 @@ def test_a_single_product_is_its_own_factor(spark):
     ],
 )
 def test_few_distinct_bars_get_a_regime_each_however_close(spark, tick_counts, expected):
-    bars = [bar(at(300 * n), resolution="5m", tick_count=count) for n, count in enumerate(tick_counts)]
+    bars = [
+        bar(at(300 * n), resolution="5m", tick_count=count) for n, count in enumerate(tick_counts)
+    ]
     found = regimes.cluster_market_regimes(bar_frame(spark, *bars))
     assert column_of(found, "regime", "window_start_ts") == expected

@@ -26,7 +26,8 @@ def range_bars(trades: list[tuple]) -> Iterator[tuple]:
         is_closed = max(prices) >= min(prices) * 1.005
         if is_closed or place == len(trades):
             number += 1
-            yield number, times[0], time, prices[0], max(prices), min(prices), price, len(prices), is_closed
+            candle = prices[0], max(prices), min(prices), price
+            yield number, times[0], time, *candle, len(prices), is_closed
             times, prices = [], []
 
 

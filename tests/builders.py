@@ -68,7 +68,9 @@ def message(payload: str | None, second: float = 1) -> dict:
     return {"connection_id": 1, "received_at": at(second), "payload": payload}
 
 
-def bar(start: datetime, price: float = 100.0, resolution="1m", product_id="AAA-ORV", **changes) -> dict:
+def bar(
+    start: datetime, price: float = 100.0, resolution="1m", product_id="AAA-ORV", **changes
+) -> dict:
     """A stored bar, or its first version, whose prices span one unit either side of the mean."""
     return {
         "resolution": resolution,
@@ -125,7 +127,9 @@ class Inbox:
 
     def deliver(self, *rows: dict) -> DataFrame:
         """Add one file of rows and return the stream."""
-        pq.write_table(table_of(self.schema, rows, self.count), self.folder / f"{self.count}.parquet")
+        pq.write_table(
+            table_of(self.schema, rows, self.count), self.folder / f"{self.count}.parquet"
+        )
         self.count += len(rows)
         return self.stream
 

@@ -20,7 +20,8 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         for name in DATASETS:
             path = dataset_path(data_dir, name)
             if os.path.exists(path):
-                connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).to_view(name)
+                files = f"{path}/*.parquet" if os.path.isdir(path) else path
+                connection.read_parquet(files).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -49,8 +50,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _is_same(actual: object, expected: object, tolerance: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance * 1e-3)
+        is_close = math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance * 1e-3)
+        return is_close or (math.isnan(actual) and math.isnan(expected))
     return actual == expected
 
 
@@ -58,12 +59,16 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows equally often, in any order, with doubles equal up to a relative tolerance."""
 
     def plain(result) -> list[tuple]:
-        rows = (tuple(float(v) if isinstance(v, float) else v for v in row) for row in rows_of(result))
+        rows = (
+            tuple(float(v) if isinstance(v, float) else v for v in row) for row in rows_of(result)
+        )
         return sorted(rows, key=_sort_key)
 
     actual, expected = plain(actual), plain(expected)
     for got, wanted in zip(actual, expected):
-        is_same = len(got) == len(wanted) and all(_is_same(*pair, tolerance) for pair in zip(got, wanted))
+        is_same = len(got) == len(wanted) and all(
+            _is_same(*pair, tolerance) for pair in zip(got, wanted)
+        )
         assert is_same, f"{got} != {wanted} (of {len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 

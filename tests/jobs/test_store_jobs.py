@@ -90,7 +90,9 @@ def test_delayed_ticks_are_merged_once(spark, stores, originals):
     assert stores.serving.read().count() == 4
 
 
-def test_a_repair_that_failed_halfway_is_finished_by_the_next(spark, stores, originals, monkeypatch):
+def test_a_repair_that_failed_halfway_is_finished_by_the_next(
+    spark, stores, originals, monkeypatch
+):
     def fail(*_):
         raise ConnectionError("the store is away")
 

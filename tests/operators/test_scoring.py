@@ -11,7 +11,9 @@ from tickwright.operators import scoring
 
 
 def test_the_spread_is_measured_against_the_trade_price(spark):
-    scored = only_row(scoring.score_ticks(tick_frame(spark, tick(price=200.0, bid=99.0, ask=103.0))))
+    scored = only_row(
+        scoring.score_ticks(tick_frame(spark, tick(price=200.0, bid=99.0, ask=103.0)))
+    )
     assert (scored["spread"], scored["spread_pct"], scored["mid_price"]) == (4, 2, 101)
 
 
@@ -49,6 +51,8 @@ def test_other_rules_move_both_halves_of_the_gate(spark):
     assert column_of(scoring.admit_ticks(ticks, rules), "tick_id") == [0]
 
 
-@pytest.mark.parametrize(("min_score", "limit"), [(0, math.inf), (50, 30), (80, 10), (101, -math.inf)])
+@pytest.mark.parametrize(
+    ("min_score", "limit"), [(0, math.inf), (50, 30), (80, 10), (101, -math.inf)]
+)
 def test_the_latency_limit_follows_the_least_passing_tier(min_score, limit):
     assert QualityRules(min_score=min_score).latency_limit_seconds == limit

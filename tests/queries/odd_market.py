@@ -17,13 +17,17 @@ from tickwright.operators.feed import TICKER_FIELDS
 from tickwright.schemas import TICK_NUMBERS
 
 MIDNIGHT = datetime(2026, 1, 1, tzinfo=timezone.utc)
-WORTH = {"ORV": 1, "AAA": 100, "BBB": 20, "ÇÇÇ": 4, "DDD": 0.5, "EEE": 7, "FFF": 3, "XXX": 2, "YYY": 9}
+WORTH = {
+    "ORV": 1, "AAA": 100, "BBB": 20, "ÇÇÇ": 4, "DDD": 0.5, "EEE": 7, "FFF": 3, "XXX": 2, "YYY": 9
+}
 PAIRS = (
     *("AAA-ORV", "BBB-ORV", "AAA-BBB", "BBB-AAA", "ÇÇÇ-BBB", "ÇÇÇ-AAA"),
     *("DDD-ÇÇÇ", "DDD-EEE", "FFF-EEE", "XXX-YYY", "ORV-ORV"),
 )
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -1.0)
-BROKEN_JSON = (None, "", "null", "[1]", "not json", '{"type": "ticker", "price": 1', '{"type": "ticker"} x')
+BROKEN_JSON = (
+    None, "", "null", "[1]", "not json", '{"type": "ticker", "price": 1', '{"type": "ticker"} x'
+)
 
 
 def _time(seconds: float) -> datetime:
@@ -57,11 +61,15 @@ def _ticks(rng: random.Random) -> list[dict]:
     seconds += [day * 86_400 + rng.uniform(-400, 400) for day in (-1, 1) for _ in range(60)]
     ticks = [trade(rng.choice((*PAIRS, *PAIRS[:1] * 5)), second) for second in seconds]
     ticks += [trade("AAA-ORV", 300) | {"price": 100 + n / 300} for n in range(200)]
-    ticks += [trade("AAA-BBB", cut - 1) | {"ingestion_time": _time(cut)} for cut in (-150, 150, 450)]
+    ticks += [
+        trade("AAA-BBB", cut - 1) | {"ingestion_time": _time(cut)} for cut in (-150, 150, 450)
+    ]
     ticks += [ticks[-1]] * 300
     for original in rng.sample(ticks, 150):
         later = original["ingestion_time"] + timedelta(seconds=rng.choice((0, 1, 20)))
-        ticks.append(original | {"ingestion_time": later, "ask": original["bid"] * rng.choice((1, 1.2))})
+        ticks.append(
+            original | {"ingestion_time": later, "ask": original["bid"] * rng.choice((1, 1.2))}
+        )
     for place in rng.sample(range(len(ticks)), 260):
         pair = ticks[place]["product_id"]
         spellings = (None, "", "  ", pair.lower(), f" {pair} ", f"{pair}\t", f"{pair}-X", "-ORV")
@@ -86,16 +94,28 @@ def _log(rng: random.Random, ticks: list[dict]) -> list[dict]:
 def _feed(rng: random.Random, ticks: list[dict]) -> list[dict]:
     def payload(tick: dict) -> str | None:
         fields = {sent: tick[name] for sent, name in TICKER_FIELDS.items()}
-        as_text = {name: json.dumps(value) for name, value in fields.items() if isinstance(value, float)}
-        oddities = ({"price": " 1e2 "}, {"price": "1,5"}, {"time": ""}, {"time": "soon"}, {"new": [1]})
+        as_text = {
+            name: json.dumps(value) for name, value in fields.items() if isinstance(value, float)
+        }
+        oddities = (
+            {"price": " 1e2 "}, {"price": "1,5"}, {"time": ""}, {"time": "soon"}, {"new": [1]}
+        )
         sound = json.dumps({"type": "ticker"} | fields | as_text, default=datetime.isoformat)
-        bare = json.dumps({"type": "ticker"} | fields | rng.choice(oddities), default=datetime.isoformat)
+        bare = json.dumps(
+            {"type": "ticker"} | fields | rng.choice(oddities), default=datetime.isoformat
+        )
         kind = rng.choice(("subscriptions", "error", "heartbeat", "Ticker", None))
-        control = json.dumps({"type": kind, "message": rng.choice(('too "slow"', None)), "reason": "→"})
+        control = json.dumps(
+            {"type": kind, "message": rng.choice(('too "slow"', None)), "reason": "→"}
+        )
         return rng.choices((sound, bare, control, rng.choice(BROKEN_JSON)), (30, 6, 2, 1))[0]
 
     return [
-        {"connection_id": min(n % 7, 2), "received_at": tick["ingestion_time"], "payload": payload(tick)}
+        {
+            "connection_id": min(n % 7, 2),
+            "received_at": tick["ingestion_time"],
+            "payload": payload(tick),
+        }
         for n, tick in enumerate(ticks)
     ]
 
@@ -127,11 +147,12 @@ def _bars(rng: random.Random, minutes: list[int], odd_numbers: tuple) -> list[di
 
 def _history(rng: random.Random) -> list[dict]:
     versions = []
-    for final in _bars(rng, [*range(-10, 40), *range(590, 730), *range(1435, 1445)], ODD_NUMBERS[1:]):
+    minutes = [*range(-10, 40), *range(590, 730), *range(1435, 1445)]
+    for final in _bars(rng, minutes, ODD_NUMBERS[1:]):
         for ticks_to_come in rng.choice(((0,), (1, 0), (1, 0), (0, 0), (0, 1))):
-            emitted_at = final["emitted_at"] = final["emitted_at"] + timedelta(seconds=rng.choice((15, 25, 70)))
+            final["emitted_at"] += timedelta(seconds=rng.choice((15, 25, 70)))
             version = final | {
-                "batch_id": int(emitted_at.timestamp()),
+                "batch_id": int(final["emitted_at"].timestamp()),
                 "tick_count": final["tick_count"] - ticks_to_come,
                 "avg_price": final["avg_price"] * (1 + ticks_to_come / 1000),
             }
@@ -152,7 +173,9 @@ def _requests(rng: random.Random) -> list[dict]:
         {
             "request_id": number,
             "viewer_id": min(number % 9, 3),
-            "requested_at": _time(rng.choice((0, 7200, 36_000, 50_400)) + rng.randrange(-40, 80) * 15),
+            "requested_at": _time(
+                rng.choice((0, 7200, 36_000, 50_400)) + rng.randrange(-40, 80) * 15
+            ),
             "symbol": rng.choice((*PAIRS, *PAIRS[:1] * 8, "aaa-orv", None)),
             "resolution": rng.choice(("1m", "1m", "1m", "5m", "15m", "1h", None)),
         }
@@ -169,7 +192,9 @@ def odd_market(seed: int = 1) -> dict[str, list[dict]]:
         "ticks": ticks,
         "tick_log": _log(rng, ticks),
         "feed_messages": _feed(rng, ticks),
-        "subscribed_products": [{"product_id": pair, "channel_name": "ticker"} for pair in PAIRS[:6]],
+        "subscribed_products": [
+            {"product_id": pair, "channel_name": "ticker"} for pair in PAIRS[:6]
+        ],
         "serving_bars": _serving(rng, history),
         "bar_history": history,
         "chart_requests": _requests(rng),

@@ -18,6 +18,7 @@ SERVED = f"SELECT product_id, window_start_ts, price FROM {sql.minute_prices('se
 ARCHIVED = f"SELECT product_id, window_start_ts, price FROM {sql.minute_prices(sql.FINAL_VERSIONS)}"
 RETURNS = f"SELECT * FROM {sql.minute_returns('serving_bars')}"
 OFFSET = "abs(epoch_us(ingestion_time) - epoch_us(event_time))"
+PUNCTUAL = f"{sql.TRADES} WHERE {OFFSET} <= 3e7"
 
 
 def checks(query):
@@ -34,7 +35,7 @@ def checks(query):
         ),
         (
             streams.stream_price_jump_alerts,
-            f"SELECT DISTINCT product_id, event_time, price FROM {sql.TRADES} WHERE {OFFSET} <= 3e7",
+            f"SELECT DISTINCT product_id, event_time, price FROM {PUNCTUAL}",
             brute_force.jump_alerts,
         ),
         (series.trend_indicators, ARCHIVED, brute_force.trend_indicators),
@@ -86,7 +87,9 @@ def test_routes_are_cheapest_and_their_steps_add_up(market, result):
     links = {}
     for pair, rows in by_product(rows_of(market.sql(f"{quotes} WHERE {usable}"))).items():
         base, quote = pair.split("-")
-        links[base, quote] = links[quote, base] = min(rows[-1][2], links.get((base, quote), math.inf))
+        links[base, quote] = links[quote, base] = min(
+            rows[-1][2], links.get((base, quote), math.inf)
+        )
     costs, routes = brute_force.least_costs(links, "ORV"), rows_of(result)
     assert_same_rows([row[:2] for row in routes], {(asset, costs.get(asset)) for asset, _ in links})
     for asset, cost, following in routes:
@@ -99,8 +102,12 @@ def test_routes_are_cheapest_and_their_steps_add_up(market, result):
 @checks(estimates.approx_latency_quantiles)
 def test_latency_quantiles_are_within_their_rank_error(market, result):
     latency = "epoch_us(ingestion_time) - epoch_us(event_time)"
-    groups = by_product(rows_of(market.sql(f"SELECT unnest([product_id, NULL]), {latency} FROM {sql.IDENTIFIED}")))
-    assert Counter(row[:2] for row in rows_of(result)) == {(p, r): 1 for p in groups for r in (50, 90, 99)}
+    groups = by_product(
+        rows_of(market.sql(f"SELECT unnest([product_id, NULL]), {latency} FROM {sql.IDENTIFIED}"))
+    )
+    assert Counter(row[:2] for row in rows_of(result)) == {
+        (p, r): 1 for p in groups for r in (50, 90, 99)
+    }
     for product, rank, count, estimate in rows_of(result):
         assert count == len(groups[product])
         assert bisect.bisect_left(groups[product], (estimate,)) / count <= rank / 100 + 0.005
@@ -147,7 +154,9 @@ def test_autoregression_equals_least_squares(market, result):
         design = np.column_stack([np.ones(len(samples)), samples[:, 1:]])
         if len(samples) >= 30 and np.linalg.matrix_rank(design) == 3:
             weights, residual, *_ = np.linalg.lstsq(design, samples[:, 0])
-            expected.append((product, len(samples), *weights, math.sqrt(residual[0] / len(samples))))
+            expected.append(
+                (product, len(samples), *weights, math.sqrt(residual[0] / len(samples)))
+            )
     assert expected
     assert_same_rows(result, expected, tolerance=1e-7)
 
@@ -156,7 +165,9 @@ def test_autoregression_equals_least_squares(market, result):
 def test_volatility_fits_are_consistent_and_beat_a_fine_grid(market, result):
     grouped = by_product(rows_of(market.sql(RETURNS)))
     returns = {product: np.array([value for _, value in rows]) for product, rows in grouped.items()}
-    eligible = [product for product, values in returns.items() if len(values) >= 50 and values.any()]
+    eligible = [
+        product for product, values in returns.items() if len(values) >= 50 and values.any()
+    ]
     assert sorted(result["product_id"].to_pylist()) == sorted(eligible)
     total, share = np.meshgrid(1 - np.geomspace(0.001, 1, 120), np.linspace(0, 1, 120) ** 2)
     for product, count, base, alpha, beta, *outcome in rows_of(result):
@@ -164,12 +175,15 @@ def test_volatility_fits_are_consistent_and_beat_a_fine_grid(market, result):
         assert (count, base) == (len(values), pytest.approx(np.mean(values**2)))
         assert alpha >= 0 and beta >= 0 and alpha + beta <= 0.999
         assert outcome == pytest.approx(brute_force.garch(values, alpha, beta), rel=1e-9)
-        assert outcome[0] >= brute_force.garch(values, total * share, total * (1 - share))[0].max() - 0.1
+        on_grid, _ = brute_force.garch(values, total * share, total * (1 - share))
+        assert outcome[0] >= on_grid.max() - 0.1
 
 
 @checks(estimates.return_factors)
 def test_factors_are_the_leading_principal_components(market, result):
-    returns = market.sql(f"{RETURNS} QUALIFY count(*) OVER (PARTITION BY product_id) >= 30").to_pandas()
+    returns = market.sql(
+        f"{RETURNS} QUALIFY count(*) OVER (PARTITION BY product_id) >= 30"
+    ).to_pandas()
     matrix = returns.pivot(index="start", columns="product_id", values="log_return").fillna(0)
     variances, vectors = np.linalg.eigh(np.cov(matrix.T))
     vectors *= np.sign(vectors.sum(axis=0))
@@ -184,7 +198,8 @@ def test_factors_are_the_leading_principal_components(market, result):
 @checks(estimates.cluster_market_regimes)
 def test_regimes_are_tight_and_numbered_by_activity(market, result):
     features = f"""
-        SELECT product_id, window_start_ts, ln(tick_count), ln(1 + 10000 * (max_price / min_price - 1))
+        SELECT product_id, window_start_ts, ln(tick_count),
+            ln(1 + 10000 * (max_price / min_price - 1))
         FROM serving_bars WHERE resolution = '5m' AND min_price <= max_price
             AND {sql.positive("tick_count", "min_price", "max_price")}"""
     assert_same_rows(result.drop_columns("regime"), market.sql(features))
@@ -192,7 +207,8 @@ def test_regimes_are_tight_and_numbered_by_activity(market, result):
     assert list(found.groupby("regime")["activity"].mean().sort_values().index) == [1, 2, 3, 4]
     points = found[["activity", "swing"]].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
-    assert brute_force.scatter(points, found["regime"].to_numpy()) <= 1.02 * brute_force.least_scatter(points, 4)
+    scatter = brute_force.scatter(points, found["regime"].to_numpy())
+    assert scatter <= 1.02 * brute_force.least_scatter(points, 4)
 
 
 @checks(estimates.predict_bar_direction)
@@ -204,7 +220,9 @@ def test_direction_model_beats_the_base_rate_on_later_minutes(market, result):
         QUALIFY start - lag(start, 3) OVER series = 180""").to_pandas()
     is_training = examples["window_start_ts"] < "2026-01-01T11:00:00"
     assert_same_rows(result.drop_columns("prob_up"), examples[~is_training].itertuples(index=False))
-    outcome, probability = (result[name].to_numpy().astype(float) for name in ("price_up", "prob_up"))
+    outcome, probability = (
+        result[name].to_numpy().astype(float) for name in ("price_up", "prob_up")
+    )
     assert ((0 <= probability) & (probability <= 1)).all()
     base_rate = examples["price_up"][is_training].mean()
     assert np.mean((probability - outcome) ** 2) <= 0.98 * np.mean((base_rate - outcome) ** 2)
@@ -213,7 +231,8 @@ def test_direction_model_beats_the_base_rate_on_later_minutes(market, result):
 @checks(estimates.forecast_tick_load)
 def test_load_model_beats_repeating_the_last_minute(market, result):
     later = market.sql(f"""
-        SELECT product_id, window_start_ts, tick_count, abs(tick_count - lag(tick_count) OVER series) AS miss
+        SELECT product_id, window_start_ts, tick_count,
+            abs(tick_count - lag(tick_count) OVER series) AS miss
         FROM {sql.FINAL_VERSIONS} WHERE resolution = '1m'
         WINDOW series AS (PARTITION BY product_id ORDER BY window_start_ts)
         QUALIFY {sql.BAR_START} - lag({sql.BAR_START}) OVER series = 60
@@ -221,7 +240,8 @@ def test_load_model_beats_repeating_the_last_minute(market, result):
     assert_same_rows(result.drop_columns("forecast_ticks"), later.drop_columns("miss"))
     forecast = result["forecast_ticks"].to_numpy()
     assert (np.isfinite(forecast) & (forecast >= 0)).all()
-    assert np.abs(forecast - result["tick_count"].to_numpy()).mean() <= 0.95 * later["miss"].to_numpy().mean()
+    error = np.abs(forecast - result["tick_count"].to_numpy()).mean()
+    assert error <= 0.95 * later["miss"].to_numpy().mean()
 
 
 @checks(estimates.score_tick_anomalies)

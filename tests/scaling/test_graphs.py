@@ -28,7 +28,9 @@ def test_routes_cost_the_least_possible(spark, block_rows):
 
 def test_a_long_chain_is_one_component(spark):
     names = [f"{n:04}" for n in random.Random(7).sample(range(2000), 2000)]
-    pairs = spark.createDataFrame([*zip(names, names[1:]), ("y", "x")], "source string, target string")
+    pairs = spark.createDataFrame(
+        [*zip(names, names[1:]), ("y", "x")], "source string, target string"
+    )
     sizes = connected_components(pairs).groupBy("component").count()
     assert_same_rows(sizes, [("0000", 2000), ("x", 2)])
 

@@ -56,8 +56,9 @@ def test_a_recent_span_reaches_into_the_slice_before(points, width):
 
 @pytest.mark.parametrize("width", WIDTHS)
 def test_running_values_carry_over_from_all_earlier_slices(points, width):
-    sliced, rare = with_fixed_slices(points, "position", width), F.expr("IF(value > 4, value, NULL)")
-    found = series.with_running_max(series.with_row_number(sliced, SERIES, "n"), SERIES, "top", rare)
+    rare = F.expr("IF(value > 4, value, NULL)")
+    numbered = series.with_row_number(with_fixed_slices(points, "position", width), SERIES, "n")
+    found = series.with_running_max(numbered, SERIES, "top", rare)
     whole = whole_series()
     expected = points.select("*", F.row_number().over(whole), F.max(rare).over(whole))
     assert_same_rows(found.select(*points.columns, "n", "top"), expected)

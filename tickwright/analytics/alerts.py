@@ -67,10 +67,17 @@ def price_jump_alerts(trades: DataFrame, rule: JumpRule = JumpRule()) -> DataFra
     )
     change = percent_change("price", "previous_price")
     is_recent = seconds_between("previous_time", "event_time") <= rule.max_gap_seconds
-    jumps = compared.where(F.coalesce("was_raised", is_recent & (F.abs(change) > rule.limit_pct))).select(
+    is_jump = is_recent & (F.abs(change) > rule.limit_pct)
+    jumps = compared.where(F.coalesce("was_raised", is_jump)).select(
         *TRADE_KEY, SLICE, "previous_price", F.unix_micros("event_time").alias("micros")
     )
     pause_micros = rule.pause_seconds * MICROS
-    pause = EpisodeRule("micros", lambda raised, _, now: now - raised >= pause_micros, keeps_stop=False)
+    pause = EpisodeRule(
+        "micros", lambda raised, _, now: now - raised >= pause_micros, keeps_stop=False
+    )
     opening_jump = (f"first_{name} AS {name}" for name in ("event_time", "price", "previous_price"))
-    return find_episodes(jumps, series, pause).selectExpr("product_id", *opening_jump).withColumn("change_pct", change)
+    return (
+        find_episodes(jumps, series, pause)
+        .selectExpr("product_id", *opening_jump)
+        .withColumn("change_pct", change)
+    )

@@ -49,7 +49,9 @@ def crossover_backtest(
     )
     return (
         over_neighbours(sliced_minutes(minute_prices(bars)), MINUTES, means, before=lengths[-1])
-        .selectExpr("product_id", "ln(price / previous_price) AS log_return", f"inline(array({positions}))")
+        .selectExpr(
+            "product_id", "ln(price / previous_price) AS log_return", f"inline(array({positions}))"
+        )
         .groupBy("product_id", "fast_bars", "slow_bars")
         .agg(
             F.expr("count_if(holds != held) AS switch_count"),
@@ -72,7 +74,9 @@ def breakout_backtest(bars: DataFrame, length: int = 20, stop_ratio: float = 0.9
         return {"breaks_out": (F.row_number().over(window) > length) & (F.col("price") > ceiling)}
 
     signals = over_neighbours(sliced_minutes(minute_prices(bars)), MINUTES, signal, before=length)
-    trade = EpisodeRule("price", lambda _, best, price: price <= stop_ratio * best, starts="breaks_out")
+    trade = EpisodeRule(
+        "price", lambda _, best, price: price <= stop_ratio * best, starts="breaks_out"
+    )
     exit_price = F.when(F.col("is_stopped"), F.col("last_price"))
     return find_episodes(signals, MINUTES, trade).select(
         "product_id",

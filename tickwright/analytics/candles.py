@@ -8,7 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.analytics.selection import TRADES, distinct_trades, identified, sliced_trades, trades
+from tickwright.analytics.selection import (
+    TRADES,
+    distinct_trades,
+    identified,
+    sliced_trades,
+    trades,
+)
 from tickwright.config import FIVE_MINUTES, RESOLUTIONS, Resolution
 from tickwright.functions.numbers import floor_div, is_finite_positive, percent_change
 from tickwright.functions.times import DAY, utc_date, window_start
@@ -33,7 +39,8 @@ def _candles(unique_trades: DataFrame, *keys: str) -> DataFrame:
 def true_ohlc_bars(ticks: DataFrame, resolutions: Sequence[Resolution] = RESOLUTIONS) -> DataFrame:
     """Open, high, low and close of the distinct trades, per resolution, product and window."""
     step = math.gcd(*(resolution.seconds for resolution in resolutions))
-    unique = distinct_trades(trades(ticks)).withColumn("part_start", window_start("event_time", step))
+    part_start = window_start("event_time", step)
+    unique = distinct_trades(trades(ticks)).withColumn("part_start", part_start)
     return (
         _candles(unique, "part_start", "product_id")
         .select("*", enclosing_windows("part_start", resolutions))
@@ -63,7 +70,8 @@ def traded_volume_bars(ticks: DataFrame, resolution: Resolution = FIVE_MINUTES)
     day = Window.partitionBy("product_id", "trade_date").orderBy("window_start")
     start, volume = F.unix_seconds("window_start"), F.col("day_volume")
     follows_directly = start - F.lag(start).over(day) == resolution.seconds
-    traded = F.when(start % DAY == 0, volume).when(follows_directly, volume - F.lag(volume).over(day))
+    growth = volume - F.lag(volume).over(day)
+    traded = F.when(start % DAY == 0, volume).when(follows_directly, growth)
     return peaks.withColumn("day_volume", F.max(volume).over(so_far(day))).select(
         "product_id", "window_start", "day_volume", traded.alias("traded_volume")
     )
@@ -110,7 +118,11 @@ def daily_movers(ticks: DataFrame, count: int = 10) -> DataFrame:
     day_figures = ("open_24h", "high_24h", "low_24h")
     usable = trades(ticks).where(is_finite_positive("open_24h"))
     dated = usable.select(
-        "product_id", utc_date("event_time").alias("trade_date"), *TRADES.order, "price", *day_figures
+        "product_id",
+        utc_date("event_time").alias("trade_date"),
+        *TRADES.order,
+        "price",
+        *day_figures,
     )
     moves = (
         last_by(dated, ("product_id", "trade_date"), TRADES.order)
@@ -118,9 +130,18 @@ def daily_movers(ticks: DataFrame, count: int = 10) -> DataFrame:
         .where("change_pct != 0")
         .withColumn("side", F.expr("IF(change_pct > 0, 'gainer', 'loser')"))
     )
-    largest_first = Window.partitionBy("trade_date", "side").orderBy(F.abs("change_pct").desc(), "product_id")
+    board = Window.partitionBy("trade_date", "side")
+    largest_first = board.orderBy(F.abs("change_pct").desc(), "product_id")
     return (
         moves.withColumn("mover_rank", F.row_number().over(largest_first))
         .where(F.col("mover_rank") <= count)
-        .selectExpr("trade_date", "side", "mover_rank", "product_id", "price AS last_price", *day_figures, "change_pct")
+        .selectExpr(
+            "trade_date",
+            "side",
+            "mover_rank",
+            "product_id",
+            "price AS last_price",
+            *day_figures,
+            "change_pct",
+        )
     )

@@ -27,7 +27,8 @@ def _routes_to_cash(pairs: DataFrame, cash_asset: str) -> DataFrame:
     """Every linked asset as a ``node``, with its best route to cash or else nulls."""
     links = cut_lineage(both_ways(pairs))
     assets = links.selectExpr("source AS node").distinct()
-    return assets.join(best_routes(links, assets.where(F.col("node") == cash_asset)), "node", "left")
+    routes = best_routes(links, origins=assets.where(F.col("node") == cash_asset))
+    return assets.join(routes, "node", "left")
 
 
 def conversion_rates(bars: DataFrame, cash_asset: str = CASH_ASSET) -> DataFrame:
@@ -36,8 +37,11 @@ def conversion_rates(bars: DataFrame, cash_asset: str = CASH_ASSET) -> DataFrame
     Among equally short chains, each step goes to the smallest asset. If two products link the
     same assets, the smaller product counts.
     """
-    newest = minute_prices(bars).groupBy("product_id").agg(F.max_by("price", "minute").alias("factor"))
-    linked = _with_assets(newest).selectExpr("*", "array_sort(array(source, target)) AS assets", "1D AS step_cost")
+    newest_price = F.max_by("price", "minute").alias("factor")
+    newest = minute_prices(bars).groupBy("product_id").agg(newest_price)
+    linked = _with_assets(newest).selectExpr(
+        "*", "array_sort(array(source, target)) AS assets", "1D AS step_cost"
+    )
     return _routes_to_cash(first_by(linked, ["assets"], ["product_id"]), cash_asset).selectExpr(
         "node AS asset", "int(cost) AS hops", "via AS via_asset", "value AS cash_value"
     )
@@ -51,7 +55,9 @@ def cheapest_conversion_routes(ticks: DataFrame, cash_asset: str = CASH_ASSET) -
     open_quotes = quotes(ticks).where("bid < ask").select("product_id", *TRADES.order, "bid", "ask")
     last = _with_assets(last_by(open_quotes, ["product_id"], TRADES.order))
     pairs = last.selectExpr("source", "target", "ln(ask / bid) / 2 AS step_cost", "1D AS factor")
-    return _routes_to_cash(pairs, cash_asset).selectExpr("node AS asset", "cost AS route_cost", "via AS next_asset")
+    return _routes_to_cash(pairs, cash_asset).selectExpr(
+        "node AS asset", "cost AS route_cost", "via AS next_asset"
+    )
 
 
 def _triangles(products: DataFrame) -> DataFrame:
@@ -61,13 +67,21 @@ def _triangles(products: DataFrame) -> DataFrame:
     square their number. Each pair instead tries the neighbours of whichever end has fewer.
     """
     pairs = cut_lineage(products.select(base_asset().alias("base"), quote_asset().alias("quote")))
-    sized = pairs.join(pairs.groupBy("base").agg(F.count("*").alias("ways_out")), "base").join(
-        pairs.groupBy("quote").agg(F.count("*").alias("ways_in")), "quote"
-    )
+    ways_out = pairs.groupBy("base").agg(F.count("*").alias("ways_out"))
+    ways_in = pairs.groupBy("quote").agg(F.count("*").alias("ways_in"))
+    sized = pairs.join(ways_out, "base").join(ways_in, "quote")
     first_legs = pairs.withColumnRenamed("quote", "via_asset")
     second_legs = pairs.withColumnRenamed("base", "via_asset")
-    from_base = sized.where("ways_out <= ways_in").join(first_legs, "base").join(second_legs, ["via_asset", "quote"])
-    from_quote = sized.where("ways_out > ways_in").join(second_legs, "quote").join(first_legs, ["base", "via_asset"])
+    from_base = (
+        sized.where("ways_out <= ways_in")
+        .join(first_legs, "base")
+        .join(second_legs, ["via_asset", "quote"])
+    )
+    from_quote = (
+        sized.where("ways_out > ways_in")
+        .join(second_legs, "quote")
+        .join(first_legs, ["base", "via_asset"])
+    )
     return from_base.unionByName(from_quote).selectExpr(
         "base || '-' || quote AS product_id",
         "via_asset",
@@ -104,7 +118,9 @@ def cross_rate_gaps(bars: DataFrame, limit_pct: float = 0.1) -> DataFrame:
 
 
 def convert_prices(
-    pair_trades: DataFrame, cash_asset: str = CASH_ASSET, max_age_seconds: int = MAX_RATE_AGE_SECONDS
+    pair_trades: DataFrame,
+    cash_asset: str = CASH_ASSET,
+    max_age_seconds: int = MAX_RATE_AGE_SECONDS,
 ) -> DataFrame:
     """Give trades quoted in other assets a ``cash_price``, with the ``rate`` and its ``rate_time``.
 
@@ -116,7 +132,8 @@ def convert_prices(
         base_asset().alias("asset"), "event_time", F.struct(*TRADES.order, "price").alias("latest")
     )
     foreign = pair_trades.where(~is_rate).withColumn("asset", quote_asset())
-    fresh = F.when(seconds_between("latest.event_time", "event_time") <= max_age_seconds, F.col("latest"))
+    age = seconds_between("latest.event_time", "event_time")
+    fresh = F.when(age <= max_age_seconds, F.col("latest"))
     return asof_join(foreign, rates, ["asset"], "event_time", "latest", like=pair_trades).select(
         *pair_trades.columns,
         fresh["event_time"].alias("rate_time"),

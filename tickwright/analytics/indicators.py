@@ -17,21 +17,26 @@ from tickwright.analytics.selection import (
 from tickwright.functions.numbers import floor_div, is_finite_positive
 from tickwright.functions.times import (
     HOUR,
-    epoch_minute,
-    label_instant,
+    label_minute,
     minute_instant,
     minute_label,
     window_start,
 )
 from tickwright.scaling.episodes import EpisodeRule, find_episodes
 from tickwright.scaling.groups import last_by, lookup
-from tickwright.scaling.series import Series, over_neighbours, so_far, with_decayed_sums, with_running_max
+from tickwright.scaling.series import (
+    Series,
+    over_neighbours,
+    so_far,
+    with_decayed_sums,
+    with_running_max,
+)
 from tickwright.schemas import BAR_KEY
 from tickwright.session import cut_lineage
 
 
 def filled_minute_bars(bars: DataFrame, max_age_minutes: int = 60) -> DataFrame:
-    """A regular series per product, carrying a price into at most ``max_age_minutes`` empty minutes.
+    """A regular series per product, carrying a price forward for up to ``max_age_minutes``.
 
     Nothing is filled in after a product's last bar, and no price comes from a later bar.
     """
@@ -67,10 +72,12 @@ def trailing_day_range(bars: DataFrame, span_minutes: int = 24 * 60) -> DataFram
     # At equal times of day yesterday's bar comes first, which leaves it just outside the span.
     turn = 2 * F.pmod("minute", span_minutes) - F.col("days_old")
     period = Window.partitionBy("product_id", "period")
+    until_now, from_now = so_far(period.orderBy("turn")), so_far(period.orderBy(F.desc("turn")))
 
     def parts(total: Callable[[Column], Column], column: str) -> tuple[Column, Column]:
-        today, yesterday = (total(F.when(F.col("days_old") == age, F.col(column))) for age in (0, 1))
-        return today.over(so_far(period.orderBy("turn"))), yesterday.over(so_far(period.orderBy(F.desc("turn"))))
+        today = total(F.when(F.col("days_old") == 0, F.col(column)))
+        yesterday = total(F.when(F.col("days_old") == 1, F.col(column)))
+        return today.over(until_now), yesterday.over(from_now)
 
     ticks_today, ticks_yesterday = parts(F.sum, "tick_count")
     bars_today, bars_yesterday = parts(F.count, "tick_count")
@@ -91,10 +98,10 @@ def trailing_day_range(bars: DataFrame, span_minutes: int = 24 * 60) -> DataFram
 
 
 def moving_average_bands(bars: DataFrame, length: int = 20, deviations: float = 2) -> DataFrame:
-    """The mean of the last ``length`` bars with a band of standard deviations, at every resolution."""
+    """The mean of each chart's last ``length`` bars, with a band of standard deviations."""
     prices = bars.where(is_finite_positive("avg_price")).select(
         *BAR_KEY,
-        epoch_minute(label_instant("window_start_ts")).alias("minute"),
+        label_minute("window_start_ts").alias("minute"),
         F.col("avg_price").alias("price"),
     )
 
@@ -108,11 +115,19 @@ def moving_average_bands(bars: DataFrame, length: int = 20, deviations: float =
     return (
         over_neighbours(sliced_minutes(prices), charts, statistics, before=length - 1)
         .where(F.col("seen") == length)
-        .select(*BAR_KEY, "price", mean, (mean + half_width).alias("upper_band"), (mean - half_width).alias("lower_band"))
+        .select(
+            *BAR_KEY,
+            "price",
+            mean,
+            (mean + half_width).alias("upper_band"),
+            (mean - half_width).alias("lower_band"),
+        )
     )
 
 
-def trend_indicators(bars: DataFrame, ema_spans: Sequence[int] = (12, 26), rsi_span: int = 14) -> DataFrame:
+def trend_indicators(
+    bars: DataFrame, ema_spans: Sequence[int] = (12, 26), rsi_span: int = 14
+) -> DataFrame:
     """Exponential moving averages and the relative strength index over each whole series.
 
     The averages start at the first price, and the index's gains and losses at zero. Missing
@@ -129,7 +144,10 @@ def trend_indicators(bars: DataFrame, ema_spans: Sequence[int] = (12, 26), rsi_s
         "product_id",
         "minute",
         "price",
-        *(f"IF(change IS NULL, price, price * {weight}D) AS {name}" for name, weight in weights.items()),
+        *(
+            f"IF(change IS NULL, price, price * {weight}D) AS {name}"
+            for name, weight in weights.items()
+        ),
         f"greatest(change, 0) / {rsi_span} AS gain",
         f"greatest(-change, 0) / {rsi_span} AS loss",
     )
@@ -166,26 +184,33 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     prices = minute_prices(bars)
     peak = F.expr("struct(price, -minute AS earliness)")
     falls = with_running_max(sliced_minutes(prices), MINUTES, "peak", peak).selectExpr(
-        "product_id", "(1 - price / peak.price) * 100 AS drawdown_pct", "-minute AS earliness", "peak"
+        "product_id",
+        "(1 - price / peak.price) * 100 AS drawdown_pct",
+        "-minute AS earliness",
+        "peak",
     )
     worst = last_by(falls, ["product_id"], ("drawdown_pct", "earliness")).selectExpr(
-        "product_id", "drawdown_pct", "peak.price AS peak_price", "-peak.earliness AS peak", "-earliness AS trough"
+        "product_id",
+        "drawdown_pct",
+        "peak.price AS peak_price",
+        "-peak.earliness AS peak",
+        "-earliness AS trough",
     )
-    has_fallen = F.col("drawdown_pct") > 0
+    recovered = F.expr("min(minute) FILTER (WHERE minute > trough AND price >= peak_price)")
+    labels = [
+        F.when(F.col("drawdown_pct") > 0, minute_label(name)).alias(f"{name}_ts")
+        for name in ("peak", "trough", "recovered")
+    ]
     return (
         lookup(prices, worst, ["product_id"])
         .groupBy(*worst.columns)
-        .agg(F.expr("min(minute) FILTER (WHERE minute > trough AND price >= peak_price) AS recovered"))
-        .select(
-            "product_id",
-            "drawdown_pct",
-            *(F.when(has_fallen, minute_label(n)).alias(f"{n}_ts") for n in ("peak", "trough", "recovered")),
-        )
+        .agg(recovered.alias("recovered"))
+        .select("product_id", "drawdown_pct", *labels)
     )
 
 
 def compress_price_series(bars: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """Each product's series as the fewest flat segments that stay within ``tolerance`` of every price.
+    """Each series as the fewest flat segments that stay within ``tolerance`` of every price.
 
     A segment goes on for as long as some level is close enough to both its low and its high.
     """

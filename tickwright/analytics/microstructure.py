@@ -35,10 +35,11 @@ def time_weighted_quotes(
     A quote stands until the next one, but no longer than ``max_life_seconds``.
     """
     usable, begins = quotes(ticks), F.unix_micros("event_time")
+    expires = begins + max_life_seconds * MICROS
     lives = over_neighbours(
         with_balanced_slices(standing_quotes(usable), QUOTES.order, like=usable),
         QUOTES,
-        lambda window: {"ends": F.least(F.lead(begins).over(window), begins + max_life_seconds * MICROS)},
+        lambda window: {"ends": F.least(F.lead(begins).over(window), expires)},
         after=1,
     )
     length = resolution.seconds * MICROS
@@ -118,7 +119,9 @@ def quote_drift_by_delay(ticks: DataFrame, delays: Sequence[int] = TIER_DELAYS)
     standing = standing_quotes(usable).drop("spread")
     followed = asof_join(
         delayed(standing, delays),
-        standing.selectExpr("product_id", "event_time AS at", "struct(event_time, mid) AS follower"),
+        standing.selectExpr(
+            "product_id", "event_time AS at", "struct(event_time, mid) AS follower"
+        ),
         QUOTES.keys,
         "at",
         "follower",

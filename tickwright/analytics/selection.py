@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import is_finite_positive
-from tickwright.functions.times import MICROS, epoch_minute, label_instant, micros_between
+from tickwright.functions.times import MICROS, label_minute, micros_between
 from tickwright.operators.bars import final_versions, of_resolution
 from tickwright.operators.cleaning import normalize_symbol, require_fields
 from tickwright.scaling.series import Series, WindowColumns, over_recent
@@ -67,18 +67,20 @@ def sliced_trades(usable: DataFrame, *columns: str) -> DataFrame:
 def standing_quotes(usable: DataFrame) -> DataFrame:
     """The ``mid`` and ``spread`` that hold after each instant: those of its highest ``tick_id``."""
     return usable.groupBy("event_time", "product_id").agg(
-        F.expr("max_by((bid + ask) / 2, tick_id) AS mid"), F.expr("max_by(ask - bid, tick_id) AS spread")
+        F.expr("max_by((bid + ask) / 2, tick_id) AS mid"),
+        F.expr("max_by(ask - bid, tick_id) AS spread"),
     )
 
 
 def minute_bars(stored: DataFrame) -> DataFrame:
     """The one-minute bars of a store, with their start as an epoch ``minute``."""
-    return of_resolution(stored).withColumn("minute", epoch_minute(label_instant("window_start_ts")))
+    return of_resolution(stored).withColumn("minute", label_minute("window_start_ts"))
 
 
 def final_minute_bars(history: DataFrame) -> DataFrame:
     """The mean price and tick count with which each one-minute bar of a history ended up."""
-    return final_versions(of_resolution(history).select(*BAR_KEY, "tick_count", "batch_id", "avg_price"))
+    versions = of_resolution(history).select(*BAR_KEY, "tick_count", "batch_id", "avg_price")
+    return final_versions(versions)
 
 
 def minute_prices(stored: DataFrame, *columns: str) -> DataFrame:
@@ -105,7 +107,8 @@ def with_earlier_prices(prices: DataFrame, count: int) -> DataFrame:
         earlier = {f"price_{lag}": F.lag("price", lag).over(window) for lag in range(1, count + 1)}
         return earlier | {"_from": F.lag("minute", count).over(window)}
 
-    return over_recent_minutes(prices, lagged, count).where(f"minute - _from = {count}").drop("_from")
+    is_unbroken = F.col("minute") - F.col("_from") == count
+    return over_recent_minutes(prices, lagged, count).where(is_unbroken).drop("_from")
 
 
 def minute_returns(prices: DataFrame) -> DataFrame:

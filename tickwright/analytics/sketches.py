@@ -24,14 +24,17 @@ SPREAD_SUMMARY = schema_of(
 def approx_latency_quantiles(
     ticks: DataFrame, ranks: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Latency percentiles in microseconds per product, and for the whole feed under a null product."""
+    """Latency percentiles in microseconds per product, and under null for the whole feed."""
     shares, accuracy = [rank / 100 for rank in ranks], math.ceil(1 / rank_error)
     latency = micros_between("event_time", "ingestion_time")
     by_rank = F.map_from_arrays(F.lit(list(ranks)), "latencies")
     return (
         identified(ticks)
         .rollup("product_id")
-        .agg(F.count("*").alias("tick_count"), F.percentile_approx(latency, shares, accuracy).alias("latencies"))
+        .agg(
+            F.count("*").alias("tick_count"),
+            F.percentile_approx(latency, shares, accuracy).alias("latencies"),
+        )
         .select("*", F.explode(by_rank).alias("percentile_rank", "latency_micros"))
         .select("product_id", "percentile_rank", "tick_count", "latency_micros")
     )
@@ -52,10 +55,16 @@ def hourly_spread_summaries(ticks: DataFrame, relative_error: float = 0.01) -> D
     snapped = F.coalesce(F.exp(F.rint(F.ln("spread_pct") / step) * step), F.lit(0.0))
     return (
         with_spread_pct(trades(ticks).where(has_quote()))
-        .groupBy("product_id", window_start("event_time", HOUR).alias("hour_start"), snapped.alias("spread"))
+        .groupBy(
+            "product_id",
+            window_start("event_time", HOUR).alias("hour_start"),
+            snapped.alias("spread"),
+        )
         .count()
         .groupBy("product_id", "hour_start")
-        .agg(F.map_from_entries(F.collect_list(F.struct("spread", "count"))).alias("ticks_by_spread"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("spread", "count"))).alias("ticks_by_spread")
+        )
         .withColumn("trade_date", utc_date("hour_start"))
     )
 
@@ -63,12 +72,17 @@ def hourly_spread_summaries(ticks: DataFrame, relative_error: float = 0.01) -> D
 def daily_spread_percentiles(summaries: DataFrame, ranks: Sequence[int] = (50, 95)) -> DataFrame:
     """Spread percentiles per product and day, from hourly summaries alone."""
     histogram = (
-        summaries.select("product_id", "trade_date", F.explode("ticks_by_spread").alias("spread", "ticks"))
+        summaries.select(
+            "product_id", "trade_date", F.explode("ticks_by_spread").alias("spread", "ticks")
+        )
         .groupBy("product_id", "trade_date", "spread")
         .agg(F.sum("ticks").alias("ticks"))
     )
     day = Window.partitionBy("product_id", "trade_date")
-    counts = {"reached": F.sum("ticks").over(so_far(day.orderBy("spread"))), "total": F.sum("ticks").over(day)}
+    counts = {
+        "reached": F.sum("ticks").over(so_far(day.orderBy("spread"))),
+        "total": F.sum("ticks").over(day),
+    }
     percentiles = (
         F.expr(f"min(spread) FILTER (WHERE reached * 100 >= total * {rank}) AS p{rank}_spread_pct")
         for rank in ranks
@@ -89,16 +103,20 @@ def approx_distinct_ticks(ticks: DataFrame, precision_bits: int = 17) -> DataFra
     hours = (
         trades(ticks)
         .groupBy(window_start("ingestion_time", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("ticks"), F.hll_sketch_agg(F.xxhash64(*TRADE_KEY), precision_bits).alias("sketch"))
+        .agg(
+            F.count("*").alias("ticks"),
+            F.hll_sketch_agg(F.xxhash64(*TRADE_KEY), precision_bits).alias("sketch"),
+        )
     )
     starts = F.array("hour_start", window_start("hour_start", DAY), F.lit(None))
     periods = F.map_from_arrays(F.lit(["hour", "day", "all"]), starts)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         hours.select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("grain", "period_start")
         .agg(
-            F.expr("sum(ticks) AS tick_count"),
-            F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(ticks)) AS unique_estimate"),
+            F.sum("ticks").alias("tick_count"),
+            F.least(estimate, F.sum("ticks")).alias("unique_estimate"),
         )
     )
 

@@ -32,7 +32,7 @@ def reconcile_bar_stores(serving: DataFrame, history: DataFrame, copied_at: date
     """
     measures = F.struct(*BAR_MEASURES)
     emitted = history.where(F.col("emitted_at") <= as_utc(copied_at))
-    archived = last_written_versions(emitted.select(*BAR_KEY, "batch_id", measures.alias("archived")))
+    versions = emitted.select(*BAR_KEY, "batch_id", measures.alias("archived"))
     history_began = history.agg(F.min("emitted_at")).scalar()
     finding = """
         CASE WHEN served IS NULL THEN 'missing_in_serving'
@@ -43,10 +43,13 @@ def reconcile_bar_stores(serving: DataFrame, history: DataFrame, copied_at: date
         END AS finding"""
     return (
         serving.select(*BAR_KEY, measures.alias("served"))
-        .join(archived, list(BAR_KEY), "full")
+        .join(last_written_versions(versions), list(BAR_KEY), "full")
         .where(F.isnotnull("archived") | (label_instant("window_start_ts") >= history_began))
         .selectExpr(
-            *BAR_KEY, finding, "served.tick_count AS serving_ticks", "archived.tick_count AS history_ticks"
+            *BAR_KEY,
+            finding,
+            "served.tick_count AS serving_ticks",
+            "archived.tick_count AS history_ticks",
         )
         .where("finding IS NOT NULL")
     )
@@ -59,12 +62,17 @@ def resolution_consistency(
 
     Each resolution reads the ticks by itself and tolerates its own lateness, so they can drift.
     """
-    finals = final_versions(history.select(*BAR_KEY, "tick_count", "batch_id", "min_price", "max_price"))
+    finals = final_versions(
+        history.select(*BAR_KEY, "tick_count", "batch_id", "min_price", "max_price")
+    )
     is_minute = F.col("stored_as") == ONE_MINUTE.label
 
     def totals(condition: Column) -> Column:
-        by_name = {"tick_count": F.sum, "min_price": F.min, "max_price": F.max}
-        return F.struct(*(total(F.when(condition, F.col(n))).alias(n) for n, total in by_name.items()))
+        return F.struct(
+            F.sum(F.when(condition, F.col("tick_count"))).alias("tick_count"),
+            F.min(F.when(condition, F.col("min_price"))).alias("min_price"),
+            F.max(F.when(condition, F.col("max_price"))).alias("max_price"),
+        )
 
     finding = """
         CASE WHEN coarse.tick_count IS NULL THEN 'no_coarse_bar'
@@ -80,7 +88,12 @@ def resolution_consistency(
         .groupBy("resolution", "product_id", "start")
         .agg(totals(~is_minute).alias("coarse"), totals(is_minute).alias("fine"))
         .withColumn("window_start_ts", utc_label("start"))
-        .selectExpr(*BAR_KEY, finding, "coarse.tick_count AS coarse_ticks", "fine.tick_count AS minute_ticks")
+        .selectExpr(
+            *BAR_KEY,
+            finding,
+            "coarse.tick_count AS coarse_ticks",
+            "fine.tick_count AS minute_ticks",
+        )
         .where("finding IS NOT NULL")
     )
 
@@ -120,7 +133,8 @@ def bar_gaps(serving: DataFrame) -> DataFrame:
     order, so two subtractions count the outage within a gap of any length.
     """
     present = sliced_minutes(minute_bars(serving).select("product_id", "minute"))
-    active = with_row_number(present.select("minute", SLICE).distinct(), Series((), ("minute",)), "serial")
+    calendar = Series((), ("minute",))
+    active = with_row_number(present.select("minute", SLICE).distinct(), calendar, "serial")
     compared = over_neighbours(
         present.join(active.drop(SLICE), "minute"),
         MINUTES,

@@ -12,7 +12,12 @@ from tickwright.config import DEFAULT_RULES, RESOLUTIONS, QualityRules, Resoluti
 from tickwright.functions.numbers import percent_change
 from tickwright.functions.times import HOUR, MINUTE, epoch_minute, seconds_between, window_start
 from tickwright.operators.bars import BAR_INPUTS, first_valid_copies
-from tickwright.operators.cleaning import clean_ticks, dedupe_ticks, normalize_symbol, with_rejection
+from tickwright.operators.cleaning import (
+    clean_ticks,
+    dedupe_ticks,
+    normalize_symbol,
+    with_rejection,
+)
 from tickwright.operators.scoring import is_within, passes_gate, score_ticks
 from tickwright.scaling.series import Series, over_neighbours, so_far, with_running_max
 from tickwright.scaling.slices import with_balanced_slices
@@ -54,10 +59,12 @@ def hourly_quality_report(ticks: DataFrame, rules: QualityRules = DEFAULT_RULES)
     scores = dict.fromkeys([*(tier.score for tier in rules.tiers), 0])
     tallies = {f"score_{score}_count": F.col("quality_score") == score for score in scores}
     tallies["suspicious_count"] = F.col("is_suspicious_spread")
+    counts = [F.count_if(test).alias(name) for name, test in tallies.items()]
+    hour_start = window_start("event_time", HOUR).alias("hour_start")
     histogram = (
         score_ticks(clean_ticks(ticks), rules)
-        .groupBy("product_id", window_start("event_time", HOUR).alias("hour_start"), "latency_seconds")
-        .agg(F.count("*").alias("ticks"), *(F.count_if(test).alias(n) for n, test in tallies.items()))
+        .groupBy("product_id", hour_start, "latency_seconds")
+        .agg(F.count("*").alias("ticks"), *counts)
     )
     hour = Window.partitionBy("product_id", "hour_start")
     at_or_below = F.sum("ticks").over(so_far(hour.orderBy("latency_seconds")))
@@ -75,7 +82,8 @@ def hourly_quality_report(ticks: DataFrame, rules: QualityRules = DEFAULT_RULES)
 
 def conflicting_duplicates(ticks: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Trades whose copies disagree on quote or volume, and whether that cost a good copy."""
-    scored = score_ticks(clean_ticks(ticks), rules).withColumn("passes", passes_gate(rules.min_score))
+    passes = passes_gate(rules.min_score)
+    scored = score_ticks(clean_ticks(ticks), rules).withColumn("passes", passes)
     variants = scored.groupBy(*TRADE_KEY, "bid", "ask", "volume_24h").agg(
         F.min(F.struct(*STORED_ARRIVAL_ORDER, "passes")).alias("first_copy"),
         F.count("*").alias("copies"),
@@ -179,6 +187,13 @@ def price_spike_ticks(
     return (
         over_neighbours(sliced_trades(trades(ticks)), TRADES, recent, before=history)
         .where(seconds_between("history_start", "event_time") <= max_age_seconds)
-        .select("tick_id", "product_id", "event_time", "price", "median_price", deviation.alias("deviation_pct"))
+        .select(
+            "tick_id",
+            "product_id",
+            "event_time",
+            "price",
+            "median_price",
+            deviation.alias("deviation_pct"),
+        )
         .where(F.abs("deviation_pct") > limit_pct)
     )

@@ -152,10 +152,14 @@ def feed_schema_drift(messages: DataFrame) -> DataFrame:
     The fixed schema ignores new fields and turns retyped ones into defaults; here they show.
     """
     text = F.regexp_replace("payload", _BARE_NON_FINITE, "$1 0")
-    frames = messages.select("received_at", parse_object(text, MapType(STRING, VariantType())).alias("frame"))
+    frames = messages.select(
+        "received_at", parse_object(text, MapType(STRING, VariantType())).alias("frame")
+    )
     fields = F.transform(
         F.map_entries("frame"),
-        lambda entry: F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")),
+        lambda entry: F.struct(
+            entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")
+        ),
     )
     profile = cut_lineage(
         frames.where(text_or_null(F.col("frame")["type"]) == "ticker")

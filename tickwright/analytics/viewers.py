@@ -13,6 +13,7 @@ from tickwright.functions.times import (
     MINUTE,
     epoch_minute,
     label_instant,
+    label_minute,
     seconds_between,
     utc_label,
 )
@@ -25,8 +26,10 @@ from tickwright.schemas import BAR_KEY
 from tickwright.session import SLICE_MINUTES, cut_lineage
 
 
-def answer_chart_requests(requests: DataFrame, serving: DataFrame, span: timedelta = LOOKBACK) -> DataFrame:
-    """For each distinct request, the number of bars and candles in its lookback, and the newest bar.
+def answer_chart_requests(
+    requests: DataFrame, serving: DataFrame, span: timedelta = LOOKBACK
+) -> DataFrame:
+    """For each distinct request, the bars and candles in its lookback, and the newest bar.
 
     Bars start on the minute, so an answer depends only on whether a request falls on a minute
     or inside it. Time is counted in such half steps. Each chart's answers are worked out once
@@ -42,11 +45,12 @@ def answer_chart_requests(requests: DataFrame, serving: DataFrame, span: timedel
         "resolution",
         (2 * epoch_minute("requested_at") + is_inside_minute.cast("int")).alias("step"),
     )
+    shown = ("avg_price", "max_price", "min_price", "tick_count")
     stored = serving.select(
         *CHART_KEY,
-        (2 * epoch_minute(label_instant("window_start_ts"))).alias("step"),
+        (2 * label_minute("window_start_ts")).alias("step"),
         is_drawable().alias("is_drawable"),
-        F.struct("window_start_ts", "avg_price", "max_price", "min_price", "tick_count").alias("bar"),
+        F.struct("window_start_ts", *shown).alias("bar"),
     )
 
     def hits(window: WindowSpec) -> dict[str, Column]:
@@ -74,13 +78,16 @@ def answer_chart_requests(requests: DataFrame, serving: DataFrame, span: timedel
     )
 
 
-def replay_viewer_prices(requests: DataFrame, history: DataFrame, span: timedelta = LOOKBACK) -> DataFrame:
+def replay_viewer_prices(
+    requests: DataFrame, history: DataFrame, span: timedelta = LOOKBACK
+) -> DataFrame:
     """The price that each request showed at the time, its age, and whether it was shown as up.
 
     A version is visible once it has been emitted and its window has begun. A request shows the
     latest visible version of the newest visible window, if that starts within the lookback.
     """
-    asked = requests.withColumnsRenamed({"symbol": "product_id", "requested_at": "at"}).dropna(subset=CHART_KEY)
+    renamed = requests.withColumnsRenamed({"symbol": "product_id", "requested_at": "at"})
+    asked = renamed.dropna(subset=CHART_KEY)
     start = label_instant("window_start_ts")
     versions = history.select(
         *CHART_KEY,

@@ -64,6 +64,11 @@ def label_instant(label: ColumnOrName) -> Column:
     return F.concat(label, F.lit("Z")).try_cast("timestamp")
 
 
+def label_minute(label: ColumnOrName) -> Column:
+    """The epoch minute that a window label stands for."""
+    return epoch_minute(label_instant(label))
+
+
 def window_start(instant: ColumnOrName, seconds: int | Column) -> Column:
     """The start of the epoch-aligned window of that length which holds the instant."""
     return F.timestamp_seconds(floor_to(F.unix_seconds(instant), seconds))

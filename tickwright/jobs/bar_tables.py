@@ -47,7 +47,10 @@ def backfill_history(
     end = datetime.combine(last_day + timedelta(days=1), time(), timezone.utc)
     in_range = ticks.where((F.col("event_time") >= start) & (F.col("event_time") < end))
     versions = ticks_to_bars(in_range, resolutions, rules).withColumns(
-        {"batch_id": F.lit(BACKFILL_BATCH).cast("long"), "emitted_at": label_instant("window_end_ts")}
+        {
+            "batch_id": F.lit(BACKFILL_BATCH).cast("long"),
+            "emitted_at": label_instant("window_end_ts"),
+        }
     )
     outdated = history.read().where(
         F.make_date("year", "month", "day").between(first_day, last_day)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.analytics.selection import TRADES, has_quote, sliced_trades, trades
-from tickwright.functions.times import seconds_between
+from tickwright.functions.times import MINUTE, seconds_between
 from tickwright.operators.scoring import with_spread_pct
 from tickwright.scaling.groups import lookup
 from tickwright.scaling.series import over_neighbours
@@ -24,27 +24,27 @@ _DECILE_RANGE = 2.563
 
 
 def tick_signals(ticks: DataFrame) -> DataFrame:
-    """For each distinct trade with a usable quote, three signals on scales where they are bell-shaped.
+    """Three roughly bell-shaped signals for each distinct trade that has a usable quote.
 
     ``spread`` and ``latency`` are logarithmic. ``move`` is the log distance from the median of
     the three trades before, so that the return from a bad print is not itself a move. It is
     discounted by the time that has passed, and null for a product's first three trades.
     """
-    usable = with_spread_pct(trades(ticks).where(has_quote()))
 
     def recent(window: WindowSpec) -> dict[str, Column]:
-        prices = F.array(*(F.lag("price", lag).over(window) for lag in (1, 2, 3)))
-        return {"usual_price": F.sort_array(prices)[1], "since": F.lag("event_time", 3).over(window)}
+        prices = F.sort_array(F.array(*(F.lag("price", lag).over(window) for lag in (1, 2, 3))))
+        return {"usual_price": prices[1], "since": F.lag("event_time", 3).over(window)}
 
-    compared = over_neighbours(sliced_trades(usable, "spread_pct", "ingestion_time"), TRADES, recent, before=3)
-    elapsed = F.sqrt(1 + seconds_between("since", "event_time") / 60)
-    return compared.select(
+    usable = with_spread_pct(trades(ticks).where(has_quote()))
+    sliced = sliced_trades(usable, "spread_pct", "ingestion_time")
+    elapsed = F.sqrt(1 + seconds_between("since", "event_time") / MINUTE)
+    return over_neighbours(sliced, TRADES, recent, before=3).select(
         "tick_id",
         "product_id",
         "event_time",
-        F.expr("ln(1 + 100 * spread_pct) AS spread"),
+        F.log1p(100 * F.col("spread_pct")).alias("spread"),
         F.asinh(seconds_between("event_time", "ingestion_time")).alias("latency"),
-        (F.expr("ln(price) - ln(usual_price)") / elapsed).alias("move"),
+        ((F.ln("price") - F.ln("usual_price")) / elapsed).alias("move"),
     )
 
 
@@ -53,8 +53,11 @@ def learn_habits(signals: DataFrame, min_ticks: int = 30) -> DataFrame:
 
     A product with fewer than ``min_ticks`` is given the habits of the whole market.
     """
-    habits = F.struct(*(F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(name) for name in _SCALE_FLOORS))
-    profiles = cut_lineage(signals.rollup("product_id").agg(F.count("*").alias("ticks"), habits.alias("habits")))
+    deciles = (
+        F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(name) for name in _SCALE_FLOORS
+    )
+    measures = F.count("*").alias("ticks"), F.struct(*deciles).alias("habits")
+    profiles = cut_lineage(signals.rollup("product_id").agg(*measures))
     market = profiles.where("product_id IS NULL").select("habits").scalar()
     chosen = F.when(F.col("ticks") >= min_ticks, F.col("habits")).otherwise(market)
     return profiles.where("product_id IS NOT NULL").select("product_id", chosen.alias("habits"))
@@ -64,23 +67,22 @@ def score_signals(signals: DataFrame, habits: DataFrame, threshold: float = 5.0)
     """Score signals against learned habits; products without habits get nulls.
 
     ``anomaly_score`` is the largest of the three deviations, ``main_cause`` names it, and
-    ``is_anomaly`` tells whether it exceeds ``threshold``. A tight spread is never held against a tick.
+    ``is_anomaly`` tells whether it exceeds ``threshold``. A tight spread is never held against
+    a tick.
     """
-    deviations = [
-        f"({name} - habits.{name}[1])"
-        f" / greatest((habits.{name}[2] - habits.{name}[0]) / {_DECILE_RANGE}D, {floor}D) AS {name}_z"
-        for name, floor in _SCALE_FLOORS.items()
-    ]
+
+    def deviation(name: str) -> Column:
+        low, median, high = (F.col("habits")[name][place] for place in range(3))
+        scale = F.greatest((high - low) / _DECILE_RANGE, F.lit(_SCALE_FLOORS[name]))
+        return ((F.col(name) - median) / scale).alias(f"{name}_z")
+
+    sizes = {"move": F.abs("move_z"), "spread": F.col("spread_z"), "latency": F.abs("latency_z")}
+    score = F.greatest(*sizes.values())
+    cause = F.coalesce(*(F.when(size == score, name) for name, size in sizes.items()))
     return (
         lookup(signals, habits, ["product_id"], "left")
-        .selectExpr("tick_id", "product_id", "event_time", *deviations)
-        .selectExpr("*", "greatest(spread_z, abs(latency_z), abs(move_z)) AS anomaly_score")
-        .selectExpr(
-            "*",
-            "CASE anomaly_score WHEN abs(move_z) THEN 'move' WHEN spread_z THEN 'spread'"
-            " WHEN abs(latency_z) THEN 'latency' END AS main_cause",
-            f"anomaly_score > {threshold} AS is_anomaly",
-        )
+        .select("tick_id", "product_id", "event_time", *map(deviation, _SCALE_FLOORS))
+        .withColumns({"anomaly_score": score, "main_cause": cause, "is_anomaly": score > threshold})
     )
 
 

@@ -18,7 +18,10 @@ def fit_return_autoregression(bars: DataFrame, min_samples: int = 30) -> DataFra
     them in closed form. Products without a unique best fit are left out.
     """
     samples = with_earlier_prices(minute_prices(bars), 3).selectExpr(
-        "product_id", "ln(price / price_1) AS y", "ln(price_1 / price_2) AS a", "ln(price_2 / price_3) AS b"
+        "product_id",
+        "ln(price / price_1) AS y",
+        "ln(price_1 / price_2) AS a",
+        "ln(price_2 / price_3) AS b",
     )
     moments = samples.groupBy("product_id").agg(
         F.count("*").alias("sample_count"),

@@ -14,13 +14,14 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.analytics.selection import minute_prices, minute_returns
 from tickwright.scaling.groups import lookup
 from tickwright.schemas import DOUBLE, INT, STRING, schema_of
-from tickwright.session import TILE_PRODUCTS, cut_lineage
+from tickwright.session import TILE_PRODUCTS, cut_lineage, small_frame
 
 LOADING = schema_of(product_id=STRING, factor=INT, loading=DOUBLE, variance_share=DOUBLE)
 
@@ -35,100 +36,122 @@ logger = logging.getLogger(__name__)
 
 
 def return_factors(bars: DataFrame, count: int = 3, min_returns: int = 30) -> DataFrame:
-    """Each product's ``loading`` on the ``count`` leading factors, and each factor's variance share.
+    """Each product's ``loading`` on the leading factors, and each factor's share of variance.
 
     A factor's loadings have length 1. Its sign is chosen so that they add up to a positive number.
     """
     spark = bars.sparkSession
-    all_returns = cut_lineage(minute_returns(minute_prices(bars)))
-    products = all_returns.groupBy("product_id").count().where(F.col("count") >= min_returns).drop("count")
+    returns = cut_lineage(minute_returns(minute_prices(bars)))
+    sizes = returns.groupBy("product_id").count()
+    products = sizes.where(F.col("count") >= min_returns).select("product_id")
     dense_limit = _DENSE_TILES * TILE_PRODUCTS.get(spark)
     names = sorted(row.product_id for row in products.take(dense_limit + 1))
     if not names:
         return spark.createDataFrame([], LOADING)
     if len(names) <= dense_limit:
-        return _decompose(all_returns, names, min(count, len(names)))
-    return _iterate(cut_lineage(lookup(all_returns, products, ["product_id"])), products, count)
+        return _decompose(returns, names, min(count, len(names)))
+    return _iterate(cut_lineage(lookup(returns, products, ["product_id"])), products, count)
 
 
 def _decompose(returns: DataFrame, names: list[str], count: int) -> DataFrame:
     """Exact components for the named products, whose number is bounded."""
     spark = returns.sparkSession
-    columns = spark.createDataFrame(pd.DataFrame({"product_id": names, "place": range(len(names))}))
-    dense = F.expr(f"transform(sequence(0L, {len(names) - 1}L), place -> coalesce(sparse[place], 0D))")
+    places = small_frame(spark, pd.DataFrame({"product_id": names, "place": range(len(names))}))
+    all_places = F.sequence(F.lit(0), F.lit(len(names) - 1))
+    dense = F.transform(all_places, lambda place: F.coalesce(F.col("sparse")[place], F.lit(0.0)))
     minutes = (
-        returns.join(F.broadcast(columns), "product_id")
+        returns.join(F.broadcast(places), "product_id")
         .groupBy("minute")
         .agg(F.map_from_entries(F.collect_list(F.struct("place", "log_return"))).alias("sparse"))
         .select(array_to_vector(dense).alias("returns"))
     )
     model = PCA(k=count, inputCol="returns").fit(minutes)
     loadings, shares = model.pc.toArray(), np.nan_to_num(model.explainedVariance.toArray())
-    loadings = loadings * np.where(loadings.sum(axis=0) < 0, -1, 1)
+    loadings = loadings * _signs(loadings.sum(axis=0))
     rows = [
         (name, factor + 1, loadings[place, factor], shares[factor])
         for place, name in enumerate(names)
         for factor in range(count)
     ]
-    return spark.createDataFrame(pd.DataFrame(rows, columns=LOADING.names), LOADING)
+    return small_frame(spark, pd.DataFrame(rows, columns=LOADING.names)).to(LOADING)
 
 
 def _iterate(returns: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Components by subspace iteration. Only matrices of the subspace's own size are collected."""
+    """Components by subspace iteration. Only matrices of the subspace's own size are collected.
+
+    Each product's row holds its entry of every vector, as the array ``basis``.
+    """
     minutes = returns.select("minute").distinct().count()
-    scatter = f"sum(log_return * log_return) - pow(sum(log_return), 2) / {minutes} AS scatter"
-    product_count, total_scatter = (
-        returns.groupBy("product_id").agg(F.expr(scatter)).selectExpr("count(*)", "sum(scatter)").first()
-    )
+    scatter = F.sum(F.pow("log_return", 2)) - F.pow(F.sum("log_return"), 2) / minutes
+    scatters = returns.groupBy("product_id").agg(scatter.alias("scatter"))
+    product_count, total_scatter = scatters.agg(F.count("*"), F.sum("scatter")).first()
+    scaled = returns.withColumn("log_return", F.col("log_return") / (total_scatter or 1.0) ** 0.5)
     width = min(count + _SPARE_VECTORS, product_count)
-    count = min(count, width)
-    basis_names, image_names = ([f"{kind}_{i}" for i in range(width)] for kind in ("basis", "image"))
 
-    seeds = (f"hash(product_id, {i}) / pow(2, 31) AS {name}" for i, name in enumerate(basis_names))
-    basis, shares = products.selectExpr("product_id", *seeds), np.full(count, np.inf)
+    seeds = (F.hash("product_id", F.lit(vector)) / 2**31 for vector in range(width))
+    basis, previous = products.withColumn("basis", F.array(*seeds)), np.inf
     for _ in range(_MAX_ITERATIONS):
-        image = _covariance_times(returns, basis, minutes, total_scatter or 1.0).toDF("product_id", *image_names)
+        image = _covariance_times(scaled, basis, width, minutes)
         both = cut_lineage(basis.join(image, "product_id"))
-        previous, (all_shares, rotation) = shares, _best_rotation(both, basis_names, image_names)
-        shares = all_shares[:count]
-        if np.allclose(shares, previous, rtol=_TOLERANCE, atol=_TOLERANCE**2):
+        shares, rotation = _best_rotation(both, width)
+        if np.allclose(shares[:count], previous, rtol=_TOLERANCE, atol=_TOLERANCE**2):
             break
         # A trace of the basis is kept, so that the vectors stay independent at any rank.
-        step = np.vstack([_TOLERANCE * rotation, rotation]) / (all_shares + _TOLERANCE)
-        basis = both.selectExpr("product_id", *_combinations(basis_names + image_names, step)).toDF(*basis.columns)
+        step = np.vstack([_TOLERANCE * rotation, rotation]) / (shares + _TOLERANCE)
+        basis = both.select("product_id", _times(F.concat("basis", "image"), step).alias("basis"))
+        previous = shares[:count]
     else:
         logger.warning("return factors were still moving after %d iterations", _MAX_ITERATIONS)
 
-    factors = ", ".join(
-        f"struct({factor} AS factor, {loading} AS loading, {share}D AS variance_share)"
-        for factor, (loading, share) in enumerate(zip(_combinations(basis_names, rotation), shares), 1)
-    )
-    return both.selectExpr("product_id", f"inline(array({factors}))")
-
-
-def _covariance_times(returns: DataFrame, basis: DataFrame, minutes: int, total_scatter: float) -> DataFrame:
-    """The covariance, scaled to a trace of 1, times each vector. Centring the scores centres the matrix."""
-    names = basis.columns[1:]
-    weighted_sums = [F.expr(f"sum(log_return * {name}) AS {name}") for name in names]
-    scores = cut_lineage(returns.join(basis, "product_id").groupBy("minute").agg(*weighted_sums))
-    totals = scores.groupBy().sum(*names).first()
-    centred = scores.selectExpr(
-        "minute",
-        *(f"({name} - {total / minutes}D) / {total_scatter}D AS {name}" for name, total in zip(names, totals)),
+    loadings = F.posexplode(_times(F.col("basis"), rotation[:, :count]))
+    return both.select("product_id", loadings.alias("place", "loading")).select(
+        "product_id",
+        (F.col("place") + 1).alias("factor"),
+        "loading",
+        F.get(F.lit(shares.tolist()), "place").alias("variance_share"),
     )
-    return returns.join(centred, "minute").groupBy("product_id").agg(*weighted_sums)
 
 
-def _best_rotation(both: DataFrame, basis: list[str], image: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The variance shares within the basis' span, largest first, and the orthonormal mixes that have them."""
-    products = [f"array({', '.join(f'sum({a} * {b})' for b in (*basis, *image, '1D'))})" for a in basis]
-    gram, projected, sums = np.hsplit(np.array(both.selectExpr(*products).first()), [len(basis), 2 * len(basis)])
+def _covariance_times(returns: DataFrame, basis: DataFrame, width: int, minutes: int) -> DataFrame:
+    """The ``image`` of each vector under the covariance. Centring the scores centres the matrix."""
+
+    def weighted_sums(vectors: str) -> Column:
+        return F.array(*(F.sum(F.col("log_return") * F.col(vectors)[i]) for i in range(width)))
+
+    by_minute = lookup(returns, basis, ["product_id"]).groupBy("minute")
+    scores = cut_lineage(by_minute.agg(weighted_sums("basis").alias("scores")))
+    means = F.lit((_total(scores, F.col("scores")) / minutes).tolist())
+    centred = scores.withColumn("scores", F.zip_with("scores", means, lambda x, mean: x - mean))
+    by_product = returns.join(centred, "minute").groupBy("product_id")
+    return by_product.agg(weighted_sums("scores").alias("image"))
+
+
+def _best_rotation(both: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The variance shares within the basis' span, largest first, and the mixes that have them."""
+    partners = F.concat("basis", "image", F.lit([1.0]))
+    outer = F.transform("basis", lambda x: F.transform(partners, lambda y: x * y))
+    totals = _total(both, F.flatten(outer)).reshape(width, -1)
+    gram, projected, sums = np.hsplit(totals, [width, 2 * width])
     whitening = np.linalg.inv(np.linalg.cholesky(gram)).T
     shares, directions = np.linalg.eigh(whitening.T @ projected @ whitening)
     rotation = whitening @ directions[:, ::-1]
-    return np.maximum(shares[::-1], 0), rotation * np.where(sums.T @ rotation < 0, -1, 1)
+    return np.maximum(shares[::-1], 0), rotation * _signs(sums.T @ rotation)
+
+
+def _total(frame: DataFrame, numbers: Column) -> np.ndarray:
+    """The sum of an array over all rows, element by element."""
+    return frame.select(Summarizer.sum(array_to_vector(numbers))).first()[0].toArray()
+
+
+def _times(row: Column, matrix: np.ndarray) -> Column:
+    """An array times a small matrix."""
+
+    def dot(weights: Column) -> Column:
+        terms = F.zip_with(row, weights, lambda x, weight: x * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    return F.transform(F.lit(matrix.T.tolist()), dot)
 
 
-def _combinations(names: list[str], weights: np.ndarray) -> list[str]:
-    """One SQL expression per column of ``weights``: that weighted sum of the named columns."""
-    return [" + ".join(f"{name} * {weight}D" for name, weight in zip(names, mix)) for mix in weights.T]
+def _signs(values: np.ndarray) -> np.ndarray:
+    return np.where(values < 0, -1, 1)

@@ -16,7 +16,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwright.analytics.selection import minute_bars, minute_prices, over_recent_minutes, with_earlier_prices
+from tickwright.analytics.selection import (
+    minute_bars,
+    minute_prices,
+    over_recent_minutes,
+    with_earlier_prices,
+)
 from tickwright.functions.times import as_utc, minute_instant, minute_label
 from tickwright.session import cut_lineage
 
@@ -24,14 +29,19 @@ from tickwright.session import cut_lineage
 _PENALTY = 1e-3
 
 
-def _split(examples: DataFrame, features: Sequence[str], cut: datetime) -> tuple[DataFrame, DataFrame]:
+def _split(
+    examples: DataFrame, features: Sequence[str], cut: datetime
+) -> tuple[DataFrame, DataFrame]:
     """The examples before the cut and from it on, with their ``features`` as a vector."""
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(cut_lineage(examples))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    assembled = assembler.transform(cut_lineage(examples))
     is_before = minute_instant("minute") < as_utc(cut)
     return assembled.where(is_before), assembled.where(~is_before)
 
 
-def predict_bar_direction(bars: DataFrame, cut: datetime, typical_return: float = 0.002) -> DataFrame:
+def predict_bar_direction(
+    bars: DataFrame, cut: datetime, typical_return: float = 0.002
+) -> DataFrame:
     """The probability that each bar from ``cut`` on is up, beside what then happened.
 
     A logistic regression sees the last two returns: squashed, so that a bad print weighs no
@@ -60,11 +70,16 @@ def predict_bar_direction(bars: DataFrame, cut: datetime, typical_return: float
         model = LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-4).fit(training)
         scored = model.transform(later).withColumn("prob_up", 1 - vector_to_array("probability")[0])
     return scored.select(
-        "product_id", minute_label("minute").alias("window_start_ts"), F.expr("label = 1 AS price_up"), "prob_up"
+        "product_id",
+        minute_label("minute").alias("window_start_ts"),
+        F.expr("label = 1 AS price_up"),
+        "prob_up",
     )
 
 
-def forecast_tick_load(bars: DataFrame, cut: datetime, horizons: Sequence[int] = (1, 3, 10, 30)) -> DataFrame:
+def forecast_tick_load(
+    bars: DataFrame, cut: datetime, horizons: Sequence[int] = (1, 3, 10, 30)
+) -> DataFrame:
     """The ticks expected in each minute from ``cut`` on that follows a minute with a bar.
 
     A linear regression weighs the mean counts of the last few ``horizons`` of minutes. It works
@@ -77,10 +92,13 @@ def forecast_tick_load(bars: DataFrame, cut: datetime, horizons: Sequence[int] =
     features = {f"level_{minutes}": minutes for minutes in horizons}
 
     def levels(window: WindowSpec) -> dict[str, Column]:
-        means = {name: F.avg("label").over(window.rangeBetween(-n, -1)) for name, n in features.items()}
+        means = {
+            name: F.avg("label").over(window.rangeBetween(-n, -1)) for name, n in features.items()
+        }
         return means | {"minute_before": F.lag("minute").over(window)}
 
-    examples = over_recent_minutes(counts, levels, max(horizons)).where("minute_before = minute - 1")
+    follows_a_bar = F.col("minute_before") == F.col("minute") - 1
+    examples = over_recent_minutes(counts, levels, max(horizons)).where(follows_a_bar)
     training, later = _split(examples, list(features), cut)
     if training.isEmpty():
         scored = later.withColumn("prediction", sum(map(F.col, features)) / len(features))

@@ -7,6 +7,8 @@ every restart would otherwise be another pass over the bars.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,11 +17,13 @@ from pyspark.sql import functions as F
 from tickwright.config import FIVE_MINUTES
 from tickwright.functions.numbers import is_finite_positive
 from tickwright.operators.bars import of_resolution
+from tickwright.session import small_frame
 
-_FEATURES = ("activity", "swing")
-_CELL = ["activity_cell", "swing_cell"]
+_FEATURES = ["activity", "swing"]
+_SCALED = [f"{name}_scaled" for name in _FEATURES]
+_CELL = [f"{name}_cell" for name in _FEATURES]
 
-# The first grid has this many cells along each feature. It is refined, up to a bounded number
+# The first grid has this many cells along the wider feature. It is refined, up to a bounded number
 # of occupied cells, until the scatter hidden inside cells is a small share of the clusters' own.
 _FIRST_GRID = 128
 _REFINEMENT = 4
@@ -31,14 +35,23 @@ _RESTARTS = 24
 _MAX_ITERATIONS = 100
 
 
-def cluster_market_regimes(bars: DataFrame, count: int = 4, resolution: str = FIVE_MINUTES.label) -> DataFrame:
+class _Clustering(NamedTuple):
+    scatter: float
+    clusters: np.ndarray
+    centres: np.ndarray
+
+
+def cluster_market_regimes(
+    bars: DataFrame, count: int = 4, resolution: str = FIVE_MINUTES.label
+) -> DataFrame:
     """Each sound bar's ``activity``, ``swing`` and ``regime``, numbered by rising mean activity.
 
     Both features are standardised before distances are measured.
     """
     points = (
         of_resolution(bars, resolution)
-        .where(is_finite_positive("tick_count", "min_price", "max_price") & F.expr("min_price <= max_price"))
+        .where(is_finite_positive("tick_count", "min_price", "max_price"))
+        .where("min_price <= max_price")
         .selectExpr(
             "product_id",
             "window_start_ts",
@@ -46,70 +59,78 @@ def cluster_market_regimes(bars: DataFrame, count: int = 4, resolution: str = FI
             "ln(1 + 10000 * (max_price / min_price - 1)) AS swing",
         )
     )
-    extents = points.selectExpr(*(f"array(min({n}), max({n}) - min({n}), stddev_pop({n}))" for n in _FEATURES)).first()
-    if extents[0][0] is None:
+    if points.isEmpty():
         return points.withColumn("regime", F.lit(1))
-    lows, spans, deviations = np.array(extents).T
-    spans, deviations = np.where(spans > 0, [spans, deviations], 1.0)
 
-    grid = _FIRST_GRID
+    (scaled, extent), grid = _standardise(points), _FIRST_GRID
     while True:
-        placed = points.selectExpr(
-            "*",
-            *(f"floor(({n} - {low}D) / {span / grid}D) AS {n}_cell" for n, low, span in zip(_FEATURES, lows, spans)),
-        )
+        placed = _with_cells(scaled, extent / grid)
         cells = _histogram(placed)
-        weights, centroids = cells["bars"].to_numpy(float), cells[list(_FEATURES)].to_numpy() / deviations
-        regimes, scatter = _k_means(centroids, weights, min(count, len(cells)))
-        hidden = weights @ (cells[[f"{n}_variance" for n in _FEATURES]].to_numpy() / deviations**2).sum(axis=1)
+        best = _k_means(cells[_SCALED].to_numpy(), cells["bars"].to_numpy(float), count)
+        is_fine_enough = cells["scatter"].sum() <= _MAX_HIDDEN_SHARE * best.scatter
         can_refine = len(cells) * _REFINEMENT**2 <= _MAX_CELLS and grid < _FINEST_GRID
-        if hidden <= _MAX_HIDDEN_SHARE * scatter or not can_refine:
+        if is_fine_enough or not can_refine:
             break
         grid *= _REFINEMENT
 
-    assignment = bars.sparkSession.createDataFrame(cells[_CELL].assign(regime=regimes))
-    return placed.join(F.broadcast(assignment), _CELL).select(*points.columns, F.col("regime").cast("int"))
+    ranks = np.argsort(np.lexsort(best.centres.T[::-1]))
+    regimes = cells[_CELL].assign(regime=np.int32(ranks[best.clusters] + 1))
+    labelled = placed.join(F.broadcast(small_frame(bars.sparkSession, regimes)), _CELL)
+    return labelled.select(*points.columns, "regime")
+
+
+def _standardise(points: DataFrame) -> tuple[DataFrame, float]:
+    """Add each feature in standard deviations above its least value; give the largest of these."""
+    statistics = (F.array(F.min(name), F.max(name), F.stddev_pop(name)) for name in _FEATURES)
+    columns, extent = {}, 1.0
+    for name, (low, high, deviation) in zip(_FEATURES, points.agg(*statistics).first()):
+        unit = deviation if high > low else 1.0
+        columns[f"{name}_scaled"] = (F.col(name) - low) / unit
+        extent = max(extent, (high - low) / unit)
+    return points.withColumns(columns), extent
+
+
+def _with_cells(scaled: DataFrame, size: float) -> DataFrame:
+    indexes = (F.floor(F.col(name) / size) for name in _SCALED)
+    return scaled.withColumns(dict(zip(_CELL, indexes)))
 
 
 def _histogram(placed: DataFrame) -> pd.DataFrame:
-    """The number, mean and variance of the bars in each occupied cell."""
+    """The number, mean and scatter of the bars in each occupied cell."""
     cells = placed.groupBy(*_CELL).agg(
         F.count("*").alias("bars"),
-        *(F.avg(name).alias(name) for name in _FEATURES),
-        *(F.var_pop(name).alias(f"{name}_variance") for name in _FEATURES),
+        *(F.avg(name).alias(name) for name in _SCALED),
+        (F.count("*") * sum(map(F.var_pop, _SCALED))).alias("scatter"),
     )
     return cells.toArrow().to_pandas().sort_values(_CELL, ignore_index=True)
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, float]:
-    """The best of several weighted k-means runs: clusters numbered from 1, and their scatter."""
-    random = np.random.default_rng(0)
-    runs = (_converge(points, weights, _spread_out(points, weights, count, random)) for _ in range(_RESTARTS))
-    scatter, clusters, centres = min(runs, key=lambda run: run[0])
-    rising = np.lexsort(centres.T[::-1])
-    return np.argsort(rising)[clusters] + 1, scatter
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((points[:, axis, None] - centres[:, axis]) ** 2 for axis in range(points.shape[1]))
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Starting centres, each drawn in proportion to its squared distance from the earlier ones."""
-    chosen, odds = [], weights
-    for _ in range(count):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
+def _k_means(points: np.ndarray, weights: np.ndarray, count: int) -> _Clustering:
+    """The best of several runs, whose starting centres are drawn to lie far from each other."""
+    random, runs = np.random.default_rng(0), []
+    for _ in range(_RESTARTS):
+        chosen, odds = [], weights
+        while len(chosen) < min(count, len(points)):
+            chosen.append(random.choice(len(points), p=odds / odds.sum()))
+            odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
+        runs.append(_converge(points, weights, points[chosen]))
+    return min(runs, key=lambda run: run.scatter)
 
 
-def _converge(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _converge(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> _Clustering:
     """Move centres to their clusters' means until nothing changes or a cluster would be emptied."""
     nearest = _squared_distances(points, centres).argmin(axis=1)
     for _ in range(_MAX_ITERATIONS):
-        clusters, mass = nearest, np.bincount(nearest, weights)
-        centres = np.column_stack([np.bincount(clusters, weights * axis) / mass for axis in points.T])
+        clusters = nearest
+        sums = np.array([np.bincount(clusters, weights * axis) for axis in points.T])
+        centres = (sums / np.bincount(clusters, weights)).T
         nearest = _squared_distances(points, centres).argmin(axis=1)
-        if np.array_equal(nearest, clusters) or not np.bincount(nearest, minlength=len(centres)).all():
+        sizes = np.bincount(nearest, minlength=len(centres))
+        if np.array_equal(nearest, clusters) or not sizes.all():
             break
-    return weights @ ((points - centres[clusters]) ** 2).sum(axis=1), clusters, centres
+    scatter = weights @ ((points - centres[clusters]) ** 2).sum(axis=1)
+    return _Clustering(scatter, clusters, centres)
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((points[:, axis, None] - centres[:, axis]) ** 2 for axis in range(points.shape[1]))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tickwright.analytics.selection import MINUTES, minute_prices, minute_returns, sliced_minutes
 from tickwright.scaling.groups import last_by, lookup
 from tickwright.scaling.series import with_row_number
+from tickwright.schemas import DOUBLE, LONG, STRING, schema_of
 from tickwright.session import BLOCK_ROWS, cut_lineage, shuffle_width
 
 MAX_PERSISTENCE = 0.999
@@ -34,16 +35,19 @@ _GRID_STEPS = 32
 _REFINEMENTS = 7
 _BEAM_WIDTH = 6
 _LOGIT_RANGE = 8.0
-_TRIAL = "product_id string, x double, y double, alpha double, beta double, fit double, next_variance double"
+
+# A point of the unit square, the parameters it stands for and how well they do.
+_TRIAL = schema_of(
+    product_id=STRING, **dict.fromkeys(("x", "y", "alpha", "beta", "fit", "next_variance"), DOUBLE)
+)
 
 
 def fit_volatility_model(bars: DataFrame, min_returns: int = 50) -> DataFrame:
     """Each product's ``alpha`` and ``beta``, their likelihood and the next minute's volatility."""
     spark = bars.sparkSession
     block_rows = BLOCK_ROWS.get(spark)
-    squares = cut_lineage(
-        minute_returns(minute_prices(bars)).selectExpr("product_id", "minute", "pow(log_return, 2) AS square")
-    )
+    returns, square = minute_returns(minute_prices(bars)), F.pow("log_return", 2).alias("square")
+    squares = cut_lineage(returns.select("product_id", "minute", square))
     products = cut_lineage(
         squares.groupBy("product_id")
         .agg(F.count("*").alias("return_count"), F.avg("square").alias("base_variance"))
@@ -81,7 +85,7 @@ def _search_series(series: pa.Table) -> pa.Table:
 
 
 def _search_blocks(series: DataFrame, block_rows: int) -> DataFrame:
-    """The best trial for each long series. A block also gets the returns its variance depends on."""
+    """The best trial for each long series. A block borrows the returns its variance rests on."""
     needed_in = f"sequence(home, (least(serial + {_MEMORY}, return_count) - 1) DIV {block_rows})"
     blocks = cut_lineage(
         with_row_number(sliced_minutes(series), MINUTES, "serial")
@@ -103,9 +107,11 @@ def _search_blocks(series: DataFrame, block_rows: int) -> DataFrame:
         return (
             blocks.groupBy(*block_key)
             .cogroup(addressed.groupBy("to_product", "to_block"))
-            .applyInArrow(score_block, f"{_TRIAL}, block long")
+            .applyInArrow(score_block, schema_of(_TRIAL, block=LONG))
             .groupBy("product_id", "x", "y", "alpha", "beta")
-            .agg(F.sum("fit").alias("fit"), F.max_by("next_variance", "block").alias("next_variance"))
+            .agg(
+                F.sum("fit").alias("fit"), F.max_by("next_variance", "block").alias("next_variance")
+            )
         )
 
     def refine(trials: DataFrame, level: int) -> DataFrame:
@@ -136,7 +142,7 @@ def _finer_grid(trials: pa.Table, level: int) -> np.ndarray:
 
 
 def _parameters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Map the unit square onto all allowed alphas and betas, finest where the likelihood is steep."""
+    """Map the unit square onto all allowed parameters, finest where the likelihood is steep."""
     beta = np.minimum(1 - (1 - MAX_PERSISTENCE) ** points[:, 0], MAX_PERSISTENCE)
     share = (1 + np.tanh(_LOGIT_RANGE * (points[:, 1] - 0.5)) / np.tanh(_LOGIT_RANGE / 2)) / 2
     return np.clip(share, 0, 1 - 1e-12) * (MAX_PERSISTENCE - beta), beta
@@ -154,8 +160,7 @@ def _try_points(ordered: pa.Table, borrowed: int, points: np.ndarray) -> pa.Tabl
         fit[chosen] = -(np.log(before) + squares[borrowed:] / before).sum(axis=1) / 2
         next_variance[chosen] = variance[:, -1]
     product = pa.repeat(ordered["product_id"][0], len(points))
-    names = ["product_id", "x", "y", "alpha", "beta", "fit", "next_variance"]
-    return pa.table([product, *points.T, alpha, beta, fit, next_variance], names=names)
+    return pa.table([product, *points.T, alpha, beta, fit, next_variance], names=_TRIAL.names)
 
 
 def _decayed_excess(squares: np.ndarray, decay: float) -> np.ndarray:

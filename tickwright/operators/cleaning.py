@@ -55,6 +55,12 @@ def clean_ticks(ticks: DataFrame) -> DataFrame:
     return normalize_symbol(drop_crossed_quotes(require_valid_ranges(require_fields(ticks))))
 
 
+def _defect(holds: Column, reason: str, field: str | None) -> Column:
+    """The description of a broken rule; null if it holds. A rule that cannot be told is broken."""
+    failed_field = F.lit(field).cast("string").alias("failed_field")
+    return F.when(~holds.eqNullSafe(True), F.struct(F.lit(reason).alias("reason"), failed_field))
+
+
 def with_rejection(ticks: DataFrame) -> DataFrame:
     """Say why ``clean_ticks`` would drop a tick: ``reason`` and ``failed_field``, else nulls.
 
@@ -64,13 +70,7 @@ def with_rejection(ticks: DataFrame) -> DataFrame:
     rules += [(F.isnotnull(name), "missing_field", name) for name in REQUIRED_FIELDS]
     rules += [(holds, "out_of_range", name) for name, holds in _range_rules().items()]
     rules += [(_is_uncrossed(), "crossed_quote", None)]
-    defects = [
-        F.when(
-            ~holds.eqNullSafe(True),
-            F.struct(F.lit(reason).alias("reason"), F.lit(name).cast("string").alias("failed_field")),
-        )
-        for holds, reason, name in rules
-    ]
+    defects = [_defect(*rule) for rule in rules]
     return ticks.withColumn("defect", F.coalesce(*defects)).select(*ticks.columns, "defect.*")
 
 

@@ -24,8 +24,12 @@ MAX_CANDLES = 200
 LADDER_DEPTH = 5
 
 
+def _chart() -> WindowSpec:
+    return Window.partitionBy(*CHART_KEY)
+
+
 def _newest_first() -> WindowSpec:
-    return Window.partitionBy(*CHART_KEY).orderBy(F.desc("window_start_ts"))
+    return _chart().orderBy(F.desc("window_start_ts"))
 
 
 def filter_symbol(bars: DataFrame, symbol: str | Column) -> DataFrame:
@@ -54,7 +58,7 @@ def blank_non_finite(bars: DataFrame) -> DataFrame:
 
 def bar_series(bars: DataFrame, limit: int = MAX_CANDLES) -> DataFrame:
     """Each chart's page of bars: the ``limit`` earliest."""
-    rank = F.row_number().over(Window.partitionBy(*CHART_KEY).orderBy("window_start_ts"))
+    rank = F.row_number().over(_chart().orderBy("window_start_ts"))
     return bars.withColumn("_rank", rank).where(F.col("_rank") <= limit).drop("_rank")
 
 
@@ -107,7 +111,11 @@ def with_bar_range(bars: DataFrame) -> DataFrame:
 def latest_bar_stats(bars: DataFrame) -> DataFrame:
     """The statistics strip: each chart's newest bar, and whether it is up on the one before."""
     previous = F.lead("avg_price").over(_newest_first())
-    newest = recent_bars(bars, 2).withColumn("price_up", is_up("avg_price", previous)).where("recency = 1")
+    newest = (
+        recent_bars(bars, 2)
+        .withColumn("price_up", is_up("avg_price", previous))
+        .where("recency = 1")
+    )
     return with_bar_range(newest).selectExpr(
         *CHART_KEY,
         "window_start_ts",
@@ -127,12 +135,13 @@ def relative_activity(recent: DataFrame) -> DataFrame:
 
     In finding the busiest, a missing or zero count is taken as 1.
     """
-    busiest = F.max(F.expr("coalesce(nullif(tick_count, 0), 1)")).over(Window.partitionBy(*CHART_KEY))
-    return recent.withColumn("activity_pct", F.round(100.0 * F.col("tick_count") / busiest).cast("long"))
+    busiest = F.max(F.expr("coalesce(nullif(tick_count, 0), 1)")).over(_chart())
+    percentage = F.round(100.0 * F.col("tick_count") / busiest)
+    return recent.withColumn("activity_pct", percentage.cast("long"))
 
 
 def price_ladder(recent: DataFrame, depth: int = LADDER_DEPTH) -> DataFrame:
-    """Lay out recent bars like an order book: the newest as asks at their high, then bids at their low."""
+    """Lay out recent bars like an order book: asks at their high, then bids at their low."""
     is_ask = F.col("recency") <= depth
     return recent.withColumns(
         {
@@ -143,14 +152,15 @@ def price_ladder(recent: DataFrame, depth: int = LADDER_DEPTH) -> DataFrame:
 
 
 def ladder_spread(recent: DataFrame, depth: int = LADDER_DEPTH) -> DataFrame:
-    """Add ``ladder_spread``: the first ask less the first bid, or less its own low if that is unusable."""
+    """Add ``ladder_spread``: the first ask less the first bid, or else less its own low."""
 
     def at(recency: int, column: str) -> Column:
         value = F.when(F.col("recency") == recency, F.col(column))
-        return F.max(value).over(Window.partitionBy(*CHART_KEY))
+        return F.max(value).over(_chart())
 
     first_bid = F.nullif(at(depth + 1, "min_price"), F.lit(0.0))
-    return recent.withColumn("ladder_spread", at(1, "max_price") - F.coalesce(first_bid, at(1, "min_price")))
+    spread = at(1, "max_price") - F.coalesce(first_bid, at(1, "min_price"))
+    return recent.withColumn("ladder_spread", spread)
 
 
 def candles_view(bars: DataFrame, as_of: datetime) -> DataFrame:

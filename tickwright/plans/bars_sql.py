@@ -143,7 +143,8 @@ WITH quotes AS {_QUOTES}, drifts AS (
         CASE WHEN later.micros > own.micros THEN abs(later.mid / own.mid - 1) * 10000 END AS drift
     FROM (SELECT * FROM quotes, unnest([5, 10, 30]) delays(delay_seconds)) own
     ASOF JOIN quotes later
-        ON own.product_id = later.product_id AND own.micros + delay_seconds * 1000000 >= later.micros
+        ON own.product_id = later.product_id
+            AND own.micros + delay_seconds * 1000000 >= later.micros
 )
 SELECT product_id, delay_seconds, count(*) AS tick_count, count(drift) AS followed_count,
     avg(drift) AS mean_drift_bps, max(drift) AS max_drift_bps

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwright.analytics import viewers
 from tickwright.analytics.selection import sliced_minutes
-from tickwright.functions.times import epoch_minute, label_instant
+from tickwright.functions.times import label_minute
 from tickwright.operators import dashboard
 from tickwright.operators.bars import of_resolution
 from tickwright.plans.moments import DASHBOARD_NOW
@@ -66,7 +66,7 @@ def latest_bar_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served bar as an up or down move on the bar before it."""
-    minute = epoch_minute(label_instant("window_start_ts")).alias("minute")
+    minute = label_minute("window_start_ts").alias("minute")
     prices = _served(spark, data_dir).select(*BAR_KEY, minute, F.col("avg_price").alias("price"))
     moves = dashboard.price_direction(sliced_minutes(prices), dashboard.CHART_KEY, ["minute"])
     return moves.drop("minute")
@@ -104,12 +104,16 @@ def dashboard_candles(
     return dashboard.candles_view(bars, as_of)
 
 
-def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_NOW) -> DataFrame:
+def dashboard_snapshot(
+    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_NOW
+) -> DataFrame:
     """The statistics strip of every chart."""
     return dashboard.snapshot_view(_served(spark, data_dir), as_of)
 
 
-def dashboard_ladder(spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_NOW) -> DataFrame:
+def dashboard_ladder(
+    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_NOW
+) -> DataFrame:
     """The side panel of every chart."""
     return dashboard.ladder_view(_served(spark, data_dir), as_of)
 

@@ -16,7 +16,8 @@ _SPREAD = """
         nullif(nth_value(min_price, 6) OVER ladder, 0), first_value(min_price) OVER ladder
     ) AS ladder_spread"""
 _LADDER = f"""
-    ladder AS ({_CHART} ORDER BY recency ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    ladder AS ({_CHART} ORDER BY recency ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
 _IN_LOOKBACK = f"""
     {BAR_START} * 1000000 BETWEEN epoch_us(requested_at) - 7200000000 AND epoch_us(requested_at)"""
 

@@ -22,7 +22,8 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_spread_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly summaries of spreads, and answer daily percentiles from those alone."""
     summaries = sketches.spread_summary_table(spark, scratch_dir(spark, "spread-summaries"))
-    summaries.replace_partitions(sketches.hourly_spread_summaries(read_dataset(spark, data_dir, "ticks")))
+    ticks = read_dataset(spark, data_dir, "ticks")
+    summaries.replace_partitions(sketches.hourly_spread_summaries(ticks))
     return sketches.daily_spread_percentiles(summaries.read())
 
 
@@ -56,13 +57,17 @@ def cluster_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.cluster_market_regimes(read_dataset(spark, data_dir, "serving_bars"))
 
 
-def predict_bar_direction(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def predict_bar_direction(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT
+) -> DataFrame:
     """The probability of an up bar for each minute after the cut, learned from those before."""
     history = read_dataset(spark, data_dir, "bar_history")
     return forecasts.predict_bar_direction(final_minute_bars(history), cut)
 
 
-def forecast_tick_load(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def forecast_tick_load(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT
+) -> DataFrame:
     """The ticks expected in each minute after the cut, learned from those before."""
     history = read_dataset(spark, data_dir, "bar_history")
     return forecasts.forecast_tick_load(final_minute_bars(history), cut)

@@ -54,7 +54,7 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reshape_feed_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticker frames as typed ticks, showing which numbers fell back and which ticks are incomplete."""
+    """Ticker frames as typed ticks, showing defaulted numbers and incomplete ticks."""
     typed = _ticks(spark, data_dir).withColumns(
         {"is_complete": feed.is_complete(), "event_time": parse_instant("event_time")}
     )

@@ -35,7 +35,8 @@ FROM {_FRAMES}
 """
 
 SELECT_PRODUCTS = f"""
-SELECT * FROM (SELECT message_id, connection_id, body ->> 'product_id' AS product_id FROM {_TICKERS})
+SELECT *
+FROM (SELECT message_id, connection_id, body ->> 'product_id' AS product_id FROM {_TICKERS})
 WHERE {IS_SUBSCRIBED}
 """
 
@@ -86,7 +87,8 @@ SELECT field_name,
     min(received_at) AS first_at, max(received_at) AS last_at,
     field_name IN {("type", "product_id", "time", *_NUMBERS)} AS is_known
 FROM (
-    SELECT received_at, unnest(json_keys(body)) AS field_name, unnest(json_type(body, '$.*')) AS kind
+    SELECT received_at, unnest(json_keys(body)) AS field_name,
+        unnest(json_type(body, '$.*')) AS kind
     FROM {_TICKERS}
 )
 GROUP BY 1, 2

@@ -38,17 +38,21 @@ def _surviving_trades(
     for ticks in runs:
         passed = step(clean_ticks(ticks)).select(*_TRADE)
         table = batch_table(spark, f"{folder}/trades", passed.schema)
-        await_all([start_query(spark, updates_to(passed, table.write_batch), f"{folder}/checkpoint")])
+        writer = updates_to(passed, table.write_batch)
+        await_all([start_query(spark, writer, f"{folder}/checkpoint")])
     return table.read().drop("batch_id")
 
 
-def _stored_bars(spark: SparkSession, runs: Iterable[DataFrame], resolution: Resolution) -> BarStores:
+def _stored_bars(
+    spark: SparkSession, runs: Iterable[DataFrame], resolution: Resolution
+) -> BarStores:
     """The stores after one resolution's query has worked through all runs of raw ticks."""
     folder = scratch_dir(spark, "bars")
     stores = BarStores.under(spark, folder)
-    for ticks in runs:
-        changed = live_bars.stream_bars(clean_ticks(ticks), resolution, order_by=STORED_ARRIVAL_ORDER)
-        await_all([live_bars.start_bar_query(changed, stores.sink(resolution), f"{folder}/checkpoint")])
+    sink = stores.sink(resolution)
+    for ticks in map(clean_ticks, runs):
+        changed = live_bars.stream_bars(ticks, resolution, order_by=STORED_ARRIVAL_ORDER)
+        await_all([live_bars.start_bar_query(changed, sink, f"{folder}/checkpoint")])
     return stores
 
 
@@ -72,7 +76,9 @@ def resolution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _surviving_trades(
         spark,
         _in_two_runs(spark, data_dir),
-        lambda ticks: live_bars.resolution_stream(ticks, FIVE_MINUTES, order_by=STORED_ARRIVAL_ORDER),
+        lambda ticks: live_bars.resolution_stream(
+            ticks, FIVE_MINUTES, order_by=STORED_ARRIVAL_ORDER
+        ),
     )
 
 
@@ -112,19 +118,24 @@ def tick_log_to_live_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.serving.read()
 
 
-def live_bars_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT) -> DataFrame:
-    """The served five-minute bars when the job stops mid-window and resumes on the rest of the log."""
+def live_bars_restart(
+    spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT
+) -> DataFrame:
+    """The served five-minute bars when the job stops mid-window and then resumes."""
     folder = scratch_dir(spark, "bars")
     log, stores = FileLog(spark, f"{folder}/log"), BarStores.under(spark, folder)
     job = live_bars.BarJob(stores.sink, f"{folder}/checkpoints", [FIVE_MINUTES])
-    records, is_early = read_dataset(spark, data_dir, "tick_log"), F.col("appended_at") < as_utc(stop_at)
+    records = read_dataset(spark, data_dir, "tick_log")
+    is_early = F.col("appended_at") < as_utc(stop_at)
     for run, arrived in enumerate((is_early, ~is_early)):
         log.publish(records.where(arrived), run)
         job.catch_up(log.stream())
     return stores.serving.read().select("product_id", "window_start_ts", *BAR_MEASURES)
 
 
-def feed_to_candles(spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_NOW) -> DataFrame:
+def feed_to_candles(
+    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_NOW
+) -> DataFrame:
     """The whole system: raw frames to a tick log, to stored bars, to one-minute chart candles."""
     frames = stream_dataset(spark, data_dir, "feed_messages")
     products = read_dataset(spark, data_dir, "subscribed_products")

@@ -26,7 +26,8 @@ _SUBSCRIBED_TICKS = f"""(
 
 
 def _on_time(source: str, lateness_seconds: int) -> str:
-    frontier = f"SELECT max(epoch_us(event_time)) // 1000 * 1000 FROM {source} WHERE {_IN_FIRST_RUN}"
+    newest = "max(epoch_us(event_time)) // 1000 * 1000"
+    frontier = f"SELECT {newest} FROM {source} WHERE {_IN_FIRST_RUN}"
     is_late = f"epoch_us(event_time) <= ({frontier}) - {lateness_seconds * 1_000_000}"
     return f"(SELECT * FROM {source} WHERE {_IN_FIRST_RUN} OR ({is_late}) IS NOT TRUE)"
 

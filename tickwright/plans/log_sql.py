@@ -47,7 +47,8 @@ GROUP BY 1
 DEAD_LETTER_RECORDS = f"""
 SELECT log_partition, log_offset,
     CASE WHEN is_malformed THEN 'malformed' WHEN missing IS NOT NULL THEN 'missing_field'
-        WHEN unfit IS NOT NULL THEN 'out_of_range' WHEN bid > ask THEN 'crossed_quote' END AS reason,
+        WHEN unfit IS NOT NULL THEN 'out_of_range'
+        WHEN bid > ask THEN 'crossed_quote' END AS reason,
     CASE WHEN NOT is_malformed THEN coalesce(missing, unfit) END AS failed_field,
     octet_length(record_value) AS value_bytes
 FROM (

@@ -15,7 +15,8 @@ _CORRELATIONS = f"""(
     WITH returns AS {minute_returns("serving_bars")}
     SELECT own.product_id, peer.product_id AS peer_id,
         corr(own.log_return, peer.log_return) AS correlation, count(*) AS shared_minutes
-    FROM returns own JOIN returns peer ON own.start = peer.start AND own.product_id <> peer.product_id
+    FROM returns own JOIN returns peer
+        ON own.start = peer.start AND own.product_id <> peer.product_id
     GROUP BY 1, 2
     HAVING count(*) >= 30 AND min(own.log_return) < max(own.log_return)
         AND min(peer.log_return) < max(peer.log_return)

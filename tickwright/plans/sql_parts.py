@@ -5,9 +5,8 @@ from __future__ import annotations
 TICK_FIELDS = "product_id, price, bid, ask, volume_24h, open_24h, high_24h, low_24h, event_time"
 BAR_KEY = "resolution, product_id, window_start_ts"
 BAR_MEASURES = "avg_price, min_price, max_price, tick_count, total_volume"
-BAR_COLUMNS = (
-    f"resolution, product_id, {BAR_MEASURES}, window_start_ts, window_end_ts, year, month, day, doc_id"
-)
+BAR_COLUMNS = f"""resolution, product_id, {BAR_MEASURES},
+    window_start_ts, window_end_ts, year, month, day, doc_id"""
 RESOLUTIONS = """(
     VALUES ('1m', 60, 60), ('5m', 300, 360), ('15m', 900, 660)
 ) resolutions(resolution, seconds, lateness)"""

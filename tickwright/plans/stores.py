@@ -101,7 +101,8 @@ def backfill_bar_dates(
 ) -> DataFrame:
     """The history store after a range of dates is recomputed from the raw ticks."""
     history = _copy_of_history(spark, data_dir)
-    bar_tables.backfill_history(read_dataset(spark, data_dir, "ticks"), history, first_day, last_day)
+    ticks = read_dataset(spark, data_dir, "ticks")
+    bar_tables.backfill_history(ticks, history, first_day, last_day)
     return history.read().select(*BAR_KEY, *BAR_MEASURES)
 
 
@@ -146,7 +147,7 @@ def resolution_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a product has no one-minute bar, and how much of each was an outage."""
+    """Each product's stretches without a one-minute bar, and how much of each was an outage."""
     return store_audits.bar_gaps(read_dataset(spark, data_dir, "serving_bars"))
 
 

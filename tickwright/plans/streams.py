@@ -23,13 +23,17 @@ def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return UniqueTicks(spark, scratch_dir(spark, "unique")).drain(*replay_ticks(spark, data_dir))
 
 
-def stream_bar_revisions(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = DELIVERY_CUTS) -> DataFrame:
+def stream_bar_revisions(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = DELIVERY_CUTS
+) -> DataFrame:
     """The 15-minute bars that each delivery changed, with their running totals."""
     deliveries = replay_at_cuts(read_dataset(spark, data_dir, "ticks"), cuts)
     return BarRevisions(spark, scratch_dir(spark, "revisions")).drain(*deliveries)
 
 
-def stream_late_ticks(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = DELIVERY_CUTS) -> DataFrame:
+def stream_late_ticks(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = DELIVERY_CUTS
+) -> DataFrame:
     """The ticks of each delivery that are too late for each resolution."""
     deliveries = replay_at_cuts(read_dataset(spark, data_dir, "ticks"), cuts)
     return LateTicks(spark, scratch_dir(spark, "late")).drain(*deliveries)
@@ -55,7 +59,9 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return PriceJumpAlerts(spark, scratch_dir(spark, "jumps")).drain(*replay_ticks(spark, data_dir))
 
 
-def stream_converted_prices(spark: SparkSession, data_dir: str, cash_asset: str = CASH_ASSET) -> DataFrame:
+def stream_converted_prices(
+    spark: SparkSession, data_dir: str, cash_asset: str = CASH_ASSET
+) -> DataFrame:
     """Trades quoted in other assets, priced in the cash asset at the stream's own rate."""
     job = ConvertedPrices(spark, scratch_dir(spark, "converted"), cash_asset=cash_asset)
     return (

@@ -40,7 +40,8 @@ def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each valid trade, and how many copies it had."""
-    return cleaning.dedupe_ticks(clean_ticks(spark, data_dir).drop("open_24h", "high_24h", "low_24h"))
+    valid = clean_ticks(spark, data_dir)
+    return cleaning.dedupe_ticks(valid.drop("open_24h", "high_24h", "low_24h"))
 
 
 def with_spread(spark: SparkSession, data_dir: str) -> DataFrame:

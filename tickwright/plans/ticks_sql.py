@@ -95,7 +95,8 @@ FROM staged GROUP BY product_id
 HOURLY_QUALITY_REPORT = f"""
 SELECT product_id, to_timestamp({window_of("event_time", 3600)}) AS hour_start,
     count(*) AS tick_count,
-    count(*) FILTER (score = 100) AS score_100_count, count(*) FILTER (score = 80) AS score_80_count,
+    count(*) FILTER (score = 100) AS score_100_count,
+    count(*) FILTER (score = 80) AS score_80_count,
     count(*) FILTER (score = 50) AS score_50_count, count(*) FILTER (score = 0) AS score_0_count,
     count(*) FILTER ({SPREAD_PCT} > 10) AS suspicious_count, avg(latency) AS mean_latency,
     list(latency ORDER BY latency)[(95 * count(*) + 99) // 100] AS p95_latency
@@ -119,7 +120,8 @@ SELECT product_id, latency_limit, spread_limit, count(*) FILTER (passes) AS pass
     count(DISTINCT {window_of("event_time", 60)}) FILTER (passes) AS bar_count
 FROM (
     SELECT *, {SPREAD_PCT} < spread_limit AND {LATENCY} < latency_limit AS passes
-    FROM {UNIQUE_TICKS}, unnest([5, 10, 30, 60]) l(latency_limit), unnest([1, 5, 10]) s(spread_limit)
+    FROM {UNIQUE_TICKS}, unnest([5, 10, 30, 60]) l(latency_limit),
+        unnest([1, 5, 10]) s(spread_limit)
 )
 GROUP BY 1, 2, 3
 """

@@ -141,7 +141,8 @@ def _advance(state: _State, outcomes: list[dict], rule: EpisodeRule) -> _State:
     outcome = next(filter(applies, outcomes), None)
     if outcome is None:
         seen = outcomes[-1]
-        return _State(state.started, min(state.low, seen["seen_low"]), max(state.high, seen["seen_high"]))
+        low, high = min(state.low, seen["seen_low"]), max(state.high, seen["seen_high"])
+        return _State(state.started, low, high)
     return _State(state.started + outcome["started"], outcome["low"], outcome["high"])
 
 
@@ -184,7 +185,7 @@ class _Slice:
         return min(stop_row + self.rule.keeps_stop, self.size)
 
     def _ending(self, free_row: int, known: dict[int, _State]) -> _State:
-        """The state at the slice's end if cutting resumes at ``free_row``. Walks share ``known``."""
+        """The slice's last state if cutting resumes at ``free_row``. Walks share ``known``."""
         path, start = [], self.start_from[free_row]
         while start not in known:
             path.append(start)
@@ -212,8 +213,8 @@ class _Slice:
             ending = self._ending(self._first_free(row), known)
             if ending == previous:
                 outcomes.pop()
-            reached = {"stop_row": row, "seen_low": low, "seen_high": high, "is_forced": row == forced}
-            outcomes.append(reached | ending._asdict())
+            seen = {"seen_low": low, "seen_high": high, "is_forced": row == forced}
+            outcomes.append({"stop_row": row, **seen, **ending._asdict()})
             previous = ending
         return outcomes
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickwright.scaling.groups import first_by
+from tickwright.scaling.groups import first_by, lookup
 from tickwright.schemas import DOUBLE, STRING, schema_of
 from tickwright.session import BLOCK_ROWS, cut_lineage
 
@@ -44,7 +44,9 @@ def best_routes(links: DataFrame, origins: DataFrame) -> DataFrame:
 
     is_inner = block_of("source") == block_of("target")
     inner = links.where(is_inner).withColumn("block", block_of("target")).groupBy("block")
-    starts = origins.selectExpr("node AS origin", "0D AS cost", "node AS via", "node", "1D AS value")
+    starts = origins.selectExpr(
+        "node AS origin", "0D AS cost", "node AS via", "node", "1D AS value"
+    )
 
     def settle(offers: DataFrame) -> DataFrame:
         best = first_by(offers, ["node"], _PREFERENCE).withColumn("block", block_of("node"))
@@ -52,7 +54,8 @@ def best_routes(links: DataFrame, origins: DataFrame) -> DataFrame:
 
     routes, is_settled = settle(starts), blocks == 1
     while not is_settled:
-        crossings = routes.withColumnRenamed("node", "source").join(links.where(~is_inner), "source")
+        reached = routes.withColumnRenamed("node", "source")
+        crossings = lookup(links.where(~is_inner), reached, ["source"])
         offers = crossings.selectExpr(
             "origin", "cost + step_cost", "source", "target", "value * factor"
         )
@@ -90,7 +93,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """Label each ``node`` of undirected ``source``-``target`` pairs with its least ``component``."""
+    """Each ``node`` of undirected pairs, with the least node of its ``component``."""
     links = both_ways(pairs.selectExpr("source", "target", "1D AS step_cost", "1D AS factor"))
     routes = best_routes(links, links.selectExpr("source AS node"))
     return routes.selectExpr("node", "origin AS component")

@@ -8,6 +8,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -85,6 +87,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def small_frame(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    """A few rows as part of the plan itself, so that reading them starts no Python task."""
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     spark = frame.sparkSession

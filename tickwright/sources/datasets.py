@@ -29,6 +29,6 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a dataset as a stream. What it holds now arrives as one batch, so none of it is late."""
+    """Follow a dataset as a stream. What it holds now is one batch, so none of it is late."""
     files = glob_of(str(data_dir), f"{name}.parquet")
     return spark.readStream.schema(DATASETS[name]).parquet(files)

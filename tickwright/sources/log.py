@@ -73,7 +73,7 @@ class FileLog:
         return reader.parquet(glob_of(self.path, "batch=*"))
 
     def tail(self, checkpoint_dir: str) -> DataFrame:
-        """Files as old as the newest at the first start are never opened. A restart skips no more."""
+        """The files found at the first start are never opened. A restart skips no others."""
         start = batch_table(self.spark, f"{checkpoint_dir}/start", schema_of(skipped=TIMESTAMP))
         if start.read().isEmpty():
             start.write_batch(self._newest_file_time(), batch_id=0)
@@ -128,7 +128,7 @@ class KafkaLog:
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Keys and values in sending order. Kafka orders a key's records only if one task sends them."""
+    """Keys and values in sending order, which Kafka keeps only if one task sends a key."""
     in_order = records.repartition("record_key").sortWithinPartitions("record_key", "log_offset")
     return in_order.selectExpr("record_key AS key", "record_value AS value")
 

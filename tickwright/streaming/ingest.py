@@ -63,7 +63,8 @@ class FeedIngest(StreamJob):
         publish_ticks(ticks.selectExpr("*", *position), self.log, batch_name(frames, batch_id))
 
     def _log_notices(self, frames: DataFrame, batch_id: int) -> None:
-        control = frames.where("route IN ('subscriptions', 'error')").withColumnRenamed("route", "notice")
+        is_control = F.col("route").isin("subscriptions", "error")
+        control = frames.where(is_control).withColumnRenamed("route", "notice")
         skipped = (
             select_products(tickers(frames), self.products)
             .where(~is_complete())

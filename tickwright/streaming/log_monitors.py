@@ -70,7 +70,9 @@ class DeadLetters(StreamJob):
 
     def result(self) -> DataFrame:
         size = F.length("record_value").cast("long").alias("value_bytes")
-        return self.quarantine.read().select("log_partition", "log_offset", "reason", "failed_field", size)
+        return self.quarantine.read().select(
+            "log_partition", "log_offset", "reason", "failed_field", size
+        )
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,8 @@ class LatestQuotes(StreamJob):
         return Table(self.spark, f"{self.folder}/quotes", schema, ("shard",))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        ticks = valid_log_ticks(stream).withColumn("shard", F.pmod(F.hash("product_id"), self.shards))
+        shard = F.pmod(F.hash("product_id"), self.shards)
+        ticks = valid_log_ticks(stream).withColumn("shard", shard)
         return updates_to(ticks.select(*self.table.schema.names), self.apply_batch)
 
     def apply_batch(self, ticks: DataFrame, _: int) -> None:
@@ -142,8 +145,8 @@ class RejectRates(StreamJob):
                 f"coalesce(rejected_count, 0) + IF({is_news}, new_rejects, 0) AS rejected_count",
                 f"IF({is_news}, {batch_id}L, batch_id) AS batch_id",
             )
-            rejected = F.col("rejected_count")
-            is_burst = (rejected >= self.min_rejected) & (rejected / F.col("record_count") >= self.min_share)
+            share = F.col("rejected_count") / F.col("record_count")
+            is_burst = (F.col("rejected_count") >= self.min_rejected) & (share >= self.min_share)
             return totals.withColumn("is_alert", is_burst)
 
         self.table.merge(counts, add)

@@ -40,7 +40,7 @@ def _since(micros: int, column: str = "event_time") -> Column:
 
 
 def _extent(batch: DataFrame, tail: DataFrame) -> Row:
-    """The oldest time of the batch, the newest of the tail and the newest of both, in microseconds."""
+    """In microseconds: the batch's oldest time, the tail's newest and the newest of both."""
     fresh = batch.select(F.unix_micros("event_time").alias("fresh"))
     old = tail.select(F.unix_micros("event_time").alias("old"))
     times = fresh.unionByName(old, allowMissingColumns=True)
@@ -126,7 +126,8 @@ class SilenceAlerts(OrderedJob):
     def retain(self, ticks: DataFrame, results: DataFrame, horizon: int) -> DataFrame:
         """Each product's unsettled times, and the last one before them."""
         unsettled_time = F.when(_since(horizon), F.col("event_time")).alias("unsettled_time")
-        return ticks.groupBy("product_id", unsettled_time).agg(F.max("event_time").alias("event_time"))
+        last_time = F.max("event_time").alias("event_time")
+        return ticks.groupBy("product_id", unsettled_time).agg(last_time)
 
 
 @dataclass(frozen=True)
@@ -135,9 +136,15 @@ class PriceJumpAlerts(OrderedJob):
 
     rule: alerts.JumpRule = alerts.JumpRule()
 
-    tick_schema = schema_of(product_id=STRING, event_time=TIMESTAMP, price=DOUBLE, was_raised=BOOLEAN)
+    tick_schema = schema_of(
+        product_id=STRING, event_time=TIMESTAMP, price=DOUBLE, was_raised=BOOLEAN
+    )
     result_schema = schema_of(
-        product_id=STRING, event_time=TIMESTAMP, price=DOUBLE, previous_price=DOUBLE, change_pct=DOUBLE
+        product_id=STRING,
+        event_time=TIMESTAMP,
+        price=DOUBLE,
+        previous_price=DOUBLE,
+        change_pct=DOUBLE,
     )
 
     def prepare(self, trades: DataFrame) -> DataFrame:
@@ -147,7 +154,7 @@ class PriceJumpAlerts(OrderedJob):
         return alerts.price_jump_alerts(ticks, self.rule)
 
     def retain(self, ticks: DataFrame, results: DataFrame, horizon: int) -> DataFrame:
-        """Ticks that a later one can still be compared with; the settled ones with their verdict."""
+        """Ticks that a later one can still be compared with; settled ones with their verdict."""
         reach = max(self.rule.max_gap_seconds, self.rule.pause_seconds) * MICROS
 
         def with_verdict(rows: DataFrame, verdict: bool) -> DataFrame:

@@ -131,8 +131,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, trigger_seconds: float | None = None) -> StreamingQuery:
         """Start the job, or resume it from where it stopped."""
-        checkpoint = f"{self.folder}/checkpoint"
-        return start_query(self.spark, self.writer(stream), checkpoint, trigger_seconds, self.settings())
+        writer, checkpoint = self.writer(stream), f"{self.folder}/checkpoint"
+        return start_query(self.spark, writer, checkpoint, trigger_seconds, self.settings())
 
     def drain(self, *streams: DataFrame) -> DataFrame:
         """Process all that each stream has available, one run after another; give the result."""

@@ -40,7 +40,7 @@ def _with_start_and_date(windowed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BarRevisions(StreamJob):
-    """Appends, for each numbered ``delivery`` of ticks, the running totals of the bars it changed."""
+    """Appends the running totals of the bars that each numbered ``delivery`` changed."""
 
     resolution: Resolution = FIFTEEN_MINUTES
 
@@ -76,7 +76,7 @@ class ClosedBars(StreamJob):
         return Table(self.spark, f"{self.folder}/bars", DATED_PRICE_WINDOW, ("window_date",))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Copies are merged by an aggregation, which unlike ``distinct`` starts before the shuffle."""
+        """Copies meet in an aggregation, which unlike ``distinct`` starts before the shuffle."""
         trades = punctual_trades(stream).select(*TRADE_KEY)
         closed = (
             bound_lateness(trades, self.resolution.lateness_seconds)
@@ -109,7 +109,9 @@ class SlidingStats(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trades = punctual_trades(stream).select(*TRADE_KEY)
-        window = F.window("event_time", f"{self.length_seconds} seconds", f"{self.step_seconds} seconds")
+        window = F.window(
+            "event_time", f"{self.length_seconds} seconds", f"{self.step_seconds} seconds"
+        )
         changed = (
             dedupe_stream(bound_lateness(trades, safe_lateness(MAX_OFFSET_SECONDS)))
             .groupBy("product_id", window)
