@@ -73,6 +73,12 @@ def test_forecasts_fall_back_when_there_is_nothing_to_learn_from(spark):
         assert set(column_of(forecasts.forecast_tick_load(flat, cut), "forecast_ticks")) == {1}
 
 
+def test_one_corrupt_count_does_not_spoil_the_load_model(spark):
+    bars = [bar(at(60 * n), tick_count=10**12 if n == 40 else 20 + n % 3) for n in range(200)]
+    forecast = forecasts.forecast_tick_load(bar_frame(spark, *bars), at(60 * 150))
+    assert column_of(forecast, "forecast_ticks") == pytest.approx([21] * 50, abs=2)
+
+
 def test_series_without_a_unique_fit_are_left_out(spark):
     flat, seesaw = price_bars([0] * 60, "FLAT"), price_bars([0.01, -0.01] * 30, "SEESAW")
     bars = bar_frame(spark, *flat, *seesaw, *price_bars(noise(60, seed=4), "NOISY"))

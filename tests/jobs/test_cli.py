@@ -15,7 +15,12 @@ from tickwright.streaming.log_monitors import LatestQuotes
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which ``~`` stands for the test's folder."""
-    return lambda line: main([word.replace("~", str(tmp_path)) for word in line.split()], spark)
+
+    def run_line(line: str) -> None:
+        words = [word.replace("~", str(tmp_path)) for word in line.split()]
+        main(["--log-level", "WARNING", *words], spark)
+
+    return run_line
 
 
 def test_frames_become_a_snapshot_in_three_commands(spark, tmp_path, run):

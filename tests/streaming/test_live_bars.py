@@ -11,7 +11,7 @@ from tickwright.config import FIVE_MINUTES, ONE_MINUTE
 from tickwright.schemas import LOG_RECORD
 from tickwright.sources.log import FileLog
 from tickwright.sources.sinks import fan_out
-from tickwright.sources.stores import BarStores, serving_sink
+from tickwright.sources.stores import BarStores, history_sink, serving_sink
 from tickwright.streaming.live_bars import BarJob, valid_log_ticks
 from tickwright.streaming.runtime import await_all, stop_all
 
@@ -49,12 +49,14 @@ def test_the_first_copy_in_the_log_decides_whatever_the_reading_order(records, s
     assert (served["tick_count"], served["total_volume"]) == (1, 7)
 
 
-def test_each_resolution_has_its_own_lateness(records, stores, state):
+def test_each_resolution_has_its_own_lateness(records, stores, state, caplog):
+    caplog.set_level("INFO", "tickwright")
     job = BarJob(stores.sink, state)
     job.catch_up(records.deliver(record(tick(800)), record(tick(-9000))))
     job.catch_up(records.deliver(*(record(tick(800 - n)) for n in (59, 60, 359, 360, 659, 660))))
     totals = stores.serving.read().groupBy("resolution").sum("tick_count")
     assert_same_rows(totals, [("1m", 3), ("5m", 5), ("15m", 7)])
+    assert all(f"6 rows read, {count} dropped as late" in caplog.text for count in (5, 3, 1))
 
 
 def test_old_ticks_and_closed_bars_leave_the_state(records, stores, state):
@@ -78,6 +80,18 @@ def test_a_failure_between_the_two_writes_counts_nothing_twice(records, stores,
     assert column_of(stores.history.read(), "tick_count") == [1, served["tick_count"]] == [1, 2]
 
 
+def test_a_batch_that_must_be_computed_again_gives_the_same_bars(records, stores, state):
+    def lose_cached_blocks(bars, _):
+        bars.unpersist(blocking=True)
+
+    sinks = serving_sink(stores.serving), history_sink(stores.history, FIVE_MINUTES)
+    job = BarJob(lambda _: fan_out(sinks[0], lose_cached_blocks, sinks[1]), state, [FIVE_MINUTES])
+    job.catch_up(records.deliver(record(tick(0))))
+    job.catch_up(records.deliver(record(tick(0)), record(tick(1))))
+    assert only_row(stores.serving.read())["tick_count"] == 2
+    assert column_of(stores.history.read(), "tick_count") == [1, 2]
+
+
 def test_one_failing_resolution_stops_the_others(records, stores, state):
     def sink_for(resolution):
         return fail if resolution == FIVE_MINUTES else stores.sink(resolution)

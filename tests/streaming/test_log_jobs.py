@@ -8,7 +8,8 @@ from tickwright.streaming.ingest import FeedIngest
 from tickwright.streaming.log_monitors import DeadLetters, LatestQuotes, RejectRates
 
 
-def test_ingest_publishes_each_ticker_once_and_notes_the_rest(spark, tmp_path):
+def test_ingest_publishes_each_ticker_once_and_notes_the_rest(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "tickwright")
     frames, log = Inbox(spark, tmp_path / "in", FEED_MESSAGE), FileLog(spark, f"{tmp_path}/log")
     job = FeedIngest(spark, str(tmp_path), ["AAA-ORV"], log)
     job.drain(frames.deliver(message('{"type": "subscriptions"}'), message(ticker())))
@@ -20,6 +21,7 @@ def test_ingest_publishes_each_ticker_once_and_notes_the_rest(spark, tmp_path):
         notices.select("message_id", "notice", "error_message"),
         [(0, "subscriptions", None), (3, "incomplete_ticker", None), (5, "error", "slow")],
     )
+    assert "batch 1: 1 notices of kind error" in caplog.text
 
 
 def test_two_ingest_jobs_can_share_a_log(spark, tmp_path):

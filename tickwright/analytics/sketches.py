@@ -132,5 +132,5 @@ def busy_price_levels(ticks: DataFrame, min_share: float = 0.002) -> DataFrame:
         .groupBy("product_id", F.expr("int(floor(100 * ln(price))) AS price_level"))
         .agg(F.count("*").alias("tick_estimate"))
     )
-    total = trades(ticks).agg(F.count("*")).scalar()
+    total = levels.agg(F.sum("tick_estimate")).scalar()
     return levels.where(F.col("tick_estimate") / total >= min_share)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,8 @@ from tickwright.session import build_session
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``run`` to its function, except ``list``."""
-    parser = argparse.ArgumentParser(prog="tickwright", description=__doc__)
+    parser = argparse.ArgumentParser(prog="tickwright", description=__doc__, allow_abbrev=False)
+    parser.add_argument("--log-level", choices=("INFO", "WARNING"), default="INFO")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -32,4 +34,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in all_queries().items():
             print(f"{name:28}{query.__doc__}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("tickwright").setLevel(args.log_level)
         args.run(spark or build_session(), args)

@@ -27,6 +27,8 @@ from tickwright.session import cut_lineage
 
 # A slight penalty keeps a fit defined when features are few, constant or collinear.
 _PENALTY = 1e-3
+# Minutes whose recent loads differ by more than this factor, in square roots, teach nothing.
+_MAX_LOAD_RATIO = 10
 
 
 def _split(
@@ -83,8 +85,9 @@ def forecast_tick_load(
     """The ticks expected in each minute from ``cut`` on that follows a minute with a bar.
 
     A linear regression weighs the mean counts of the last few ``horizons`` of minutes. It works
-    on square roots, which evens out the noise of counts between busy and quiet products.
-    Without anything to train on, the means weigh the same.
+    on square roots, which evens out the noise of counts between busy and quiet products. It is
+    not trained around freak counts, of which one would outweigh all ordinary minutes. Without
+    anything to train on, the means weigh the same.
     """
     counts = minute_bars(bars).selectExpr(
         "product_id", "minute", "tick_count", "sqrt(greatest(tick_count, 0)) AS label"
@@ -99,7 +102,9 @@ def forecast_tick_load(
 
     follows_a_bar = F.col("minute_before") == F.col("minute") - 1
     examples = over_recent_minutes(counts, levels, max(horizons)).where(follows_a_bar)
-    training, later = _split(examples, list(features), cut)
+    before, later = _split(examples, list(features), cut)
+    ratio = (1 + F.greatest("label", *features)) / (1 + F.least("label", *features))
+    training = before.where(ratio <= _MAX_LOAD_RATIO)
     if training.isEmpty():
         scored = later.withColumn("prediction", sum(map(F.col, features)) / len(features))
     else:

@@ -27,6 +27,7 @@ MAX_SLICES = 65_536
 MAX_ORDER_COLUMNS = 3
 _PROBES_PER_SLICE = 32
 _MIN_PROBES = 4_096
+_MIN_TASK_ROWS = 1_000
 
 
 def with_fixed_slices(frame: DataFrame, position: ColumnOrName, width: int) -> DataFrame:
@@ -76,8 +77,9 @@ def _coordinate(frame: DataFrame, name: str) -> Column:
 def _choose_cuts(coordinates: DataFrame, count: int | None) -> np.ndarray:
     """The distinct, ordered points at which the second and later slices begin."""
     spark, rows = coordinates.sparkSession, coordinates.count()
-    wanted = count or max(shuffle_width(spark), math.ceil(rows / SLICE_ROWS.get(spark)))
-    slices = min(wanted, MAX_SLICES)
+    to_fill_tasks = min(shuffle_width(spark), math.ceil(rows / _MIN_TASK_ROWS))
+    to_bound_size = math.ceil(rows / SLICE_ROWS.get(spark))
+    slices = min(count or max(to_fill_tasks, to_bound_size), MAX_SLICES)
     share = max(slices * _PROBES_PER_SLICE, _MIN_PROBES) / max(rows, 1)
     probes = coordinates.sample(min(share, 1.0), seed=0).toArrow()
     rising = [(name, "ascending") for name in probes.column_names]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,13 +34,16 @@ NOTICE = schema_of(
     error_reason=STRING,
 )
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FeedIngest(StreamJob):
     """Publishes the complete tickers of subscribed products, and logs what an operator should see.
 
     The notices are subscription confirmations, errors and skipped incomplete tickers. They go
-    to a table, since a broken feed produces more of them than a console could take.
+    to a table, since a broken feed produces more of them than a console could take. Their
+    counts go to the logger.
     """
 
     products: Products
@@ -72,3 +76,7 @@ class FeedIngest(StreamJob):
         )
         notices = control.unionByName(skipped, allowMissingColumns=True)
         self.notices.write_batch(notices, batch_id)
+        if logger.isEnabledFor(logging.INFO):
+            written = self.notices.read_partitions([{"batch_id": batch_id}])
+            for kind, count in sorted(written.groupBy("notice").count().collect()):
+                logger.info("batch %d: %d notices of kind %s", batch_id, count, kind)

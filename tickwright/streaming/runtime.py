@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
@@ -41,6 +42,8 @@ AGGREGATE_AFTER_DEDUPE = {f"{_STREAMING}.statefulOperator.checkCorrectness.enabl
 # next batch that has data, instead of by a batch of its own.
 NO_IDLE_BATCHES = {f"{_STREAMING}.noDataMicroBatches.enabled": "false"}
 
+logger = logging.getLogger(__name__)
+
 
 def start_query(
     spark: SparkSession,
@@ -86,14 +89,35 @@ def batch_name(batch: DataFrame, batch_id: int) -> str:
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails or the wait is interrupted, stop the rest."""
-    running = list(queries)
+    running, last_logged = list(queries), [-1] * len(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            if logger.isEnabledFor(logging.INFO):
+                last_logged = list(map(_log_batches, queries, last_logged))
     finally:
         stop_all(running)
 
 
+def _log_batches(query: StreamingQuery, last_logged: int) -> int:
+    """Log the batches finished since ``last_logged``, and give the number of the newest."""
+    newest = query.lastProgress
+    if newest is None or newest.batchId <= last_logged:
+        return last_logged
+    for progress in query.recentProgress:
+        if progress.batchId > last_logged and "addBatch" in progress.durationMs:
+            last_logged = progress.batchId
+            logger.info(
+                "query %s, batch %d: %d rows read, %d dropped as late, %d ms",
+                query.id,
+                progress.batchId,
+                progress.numInputRows,
+                sum(step.numRowsDroppedByWatermark for step in progress.stateOperators),
+                progress.batchDuration,
+            )
+    return last_logged
+
+
 def await_first_batch(queries: Sequence[StreamingQuery]) -> None:
     """Let live queries work through their first trigger, then stop them."""
     try:
