@@ -12,12 +12,10 @@ from tests.builders import TINY_SIZES
 from tickwright import session
 
 # A fixed heap of large pages avoids page faults, which are very slow on some virtual machines.
-# Tests run many short queries, which end before an optimising compiler would pay off.
 JVM_OPTIONS = (
     "-Xms3g",
     "-XX:+IgnoreUnrecognizedVMOptions",
     "-XX:+UseTransparentHugePages",
-    "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
 )
 
@@ -37,6 +35,9 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.streaming.stateStore.maintenanceInterval": "15s",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }

@@ -45,8 +45,10 @@ def market(request, spark: SparkSession, tmp_path_factory) -> Iterator[Market]:
         data_dir = request.getfixturevalue("sample_dir")
     elif request.param == "empty":
         data_dir = write_datasets(tmp_path_factory.mktemp("empty-market"), {})
+        own_session.conf.set("spark.sql.shuffle.partitions", "1")
     else:
         data_dir = write_datasets(tmp_path_factory.mktemp("odd-market"), odd_market())
+        own_session.conf.set("spark.sql.shuffle.partitions", "3")
         third = os.path.getsize(f"{data_dir}/ticks.parquet") // 3
         per_core = third // spark.sparkContext.defaultParallelism + 1
         for key, value in (TINY_SIZES | {REPLAY_BYTES_PER_CORE.key: per_core}).items():

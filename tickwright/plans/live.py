@@ -21,7 +21,7 @@ from tickwright.sources.replay import replay_at_cuts
 from tickwright.sources.stores import BarStores
 from tickwright.sources.table import batch_table
 from tickwright.streaming import dedupe, live_bars
-from tickwright.streaming.runtime import await_all, start_query, stop_all, updates_to
+from tickwright.streaming.runtime import await_all, await_first_batch, start_query, updates_to
 
 _TRADE = ("tick_id", *TRADE_KEY)
 
@@ -100,12 +100,7 @@ def start_bar_query(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = BarStores.under(spark, folder)
     job = live_bars.BarJob(stores.sink, f"{folder}/checkpoints", [ONE_MINUTE])
     ticks = live_bars.valid_log_ticks(stream_dataset(spark, data_dir, "tick_log"))
-    queries = job.start(ticks, live=True)
-    try:
-        for query in queries:
-            query.processAllAvailable()
-    finally:
-        stop_all(queries)
+    await_first_batch(job.start(ticks, live=True))
     return stores.serving.read()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Without this, a cached shuffle keeps all its partitions, however few rows they hold.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Knob:
@@ -106,7 +111,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     if frame.is_cached:
         yield frame
         return
-    frame.persist()
+    with _CACHING, session_settings(frame.sparkSession, _ADAPTIVE_CACHE):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from tickwright.sources.sinks import BatchSink
 
 _STREAMING = "spark.sql.streaming"
 _EXECUTION = "org.apache.spark.sql.execution.streaming"
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.1
 _STARTING = threading.Lock()
 
 # State lives in RocksDB, so it can outgrow memory, and only its changes are uploaded per batch.
@@ -128,9 +129,15 @@ def await_first_batch(queries: Sequence[StreamingQuery]) -> None:
         stop_all(queries)
 
 
-def stop_all(queries: Iterable[StreamingQuery]) -> None:
-    """Stop the queries. Their checkpoints let them resume later."""
+def stop_all(queries: Iterable[StreamingQuery], grace_seconds: float = 30) -> None:
+    """Stop the queries, each between two batches if it gets there within ``grace_seconds``.
+
+    Stopping interrupts whatever write is under way. Checkpoints let the queries resume later.
+    """
+    deadline = time.monotonic() + grace_seconds
     for query in queries:
+        while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(_POLL_SECONDS)
         query.stop()
 
 
