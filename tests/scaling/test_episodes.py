@@ -6,8 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tickwright.scaling.episodes import EpisodeRule, find_episodes
-from tickwright.scaling.series import Series
-from tickwright.scaling.slices import with_fixed_slices
+from tickwright.scaling.slices import Series, with_fixed_slices
 
 RULES = {
     "range": EpisodeRule("value", lambda low, high, x: (x - low >= 4) | (high - x >= 4)),

@@ -12,10 +12,10 @@ from tests.compare import assert_same_rows, rows_of
 from tickwright.scaling import series
 from tickwright.scaling.asof import asof_join
 from tickwright.scaling.groups import lookup
-from tickwright.scaling.slices import SLICE, with_balanced_slices, with_fixed_slices
+from tickwright.scaling.slices import SLICE, Series, with_balanced_slices, with_fixed_slices
 from tickwright.session import BROADCAST_ROWS, SLICE_ROWS, session_settings
 
-SERIES = series.Series(("key",), ("position",))
+SERIES = Series(("key",), ("position",))
 WIDTHS = [1, 7, 10_000]
 
 
@@ -89,12 +89,22 @@ BURSTS = {
 def test_balanced_slices_stay_small_and_in_order(spark, position, tie):
     rows = spark.range(60_000).selectExpr(f"{position} AS position", f"{tie} AS tie", "id")
     with session_settings(spark, {SLICE_ROWS.key: 1000}):
-        sliced = with_balanced_slices(rows, rows.columns)
+        sliced = with_balanced_slices(rows, Series((), tuple(rows.columns)))
     numbers = sliced.orderBy(*rows.columns).toArrow()[SLICE].to_pylist()
     assert numbers == sorted(numbers)
     assert max(Counter(numbers).values()) <= 2000
 
 
+def test_only_long_series_are_cut_up(spark):
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id AS position")
+    with session_settings(spark, {SLICE_ROWS.key: 500}):
+        sliced = with_balanced_slices(rows, SERIES)
+    places = rows_of(sliced.orderBy("key", "position").select("key", SLICE))
+    assert places == sorted(places)
+    assert max(Counter(places).values()) <= 1000
+    assert len(set(places)) <= 1001 + 60_000 / 500
+
+
 def test_an_asof_join_answers_with_the_latest_fact_so_far(spark, tiny_sizes):
     rng = random.Random(4)
     asked = [(rng.choice("aab?"), at(rng.randrange(40)), n) for n in range(200)]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickwright.functions.numbers import floor_div, percent_change
 from tickwright.functions.times import MICROS, seconds_between
 from tickwright.scaling.episodes import EpisodeRule, find_episodes
-from tickwright.scaling.series import Series, over_neighbours
-from tickwright.scaling.slices import SLICE, with_balanced_slices, with_fixed_slices
+from tickwright.scaling.series import over_neighbours
+from tickwright.scaling.slices import SLICE, Series, with_balanced_slices, with_fixed_slices
 from tickwright.schemas import TRADE_KEY
 from tickwright.session import SLICE_MINUTES
 
@@ -57,7 +57,7 @@ def price_jump_alerts(trades: DataFrame, rule: JumpRule = JumpRule()) -> DataFra
     verdict = F.col("was_raised") if "was_raised" in trades.columns else F.lit(None).cast("boolean")
     unique = trades.groupBy(*TRADE_KEY).agg(F.max(verdict).alias("was_raised"))
     compared = over_neighbours(
-        with_balanced_slices(unique, series.order, like=trades),
+        with_balanced_slices(unique, series, like=trades),
         series,
         lambda window: {
             "previous_price": F.lag("price").over(window),

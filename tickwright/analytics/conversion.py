@@ -128,13 +128,12 @@ def convert_prices(
     All three are null if there is none within ``max_age_seconds``.
     """
     is_rate = quote_asset() == cash_asset
-    rates = pair_trades.where(is_rate).select(
-        base_asset().alias("asset"), "event_time", F.struct(*TRADES.order, "price").alias("latest")
-    )
-    foreign = pair_trades.where(~is_rate).withColumn("asset", quote_asset())
+    keyed = pair_trades.withColumn("asset", F.when(is_rate, base_asset()).otherwise(quote_asset()))
+    rates = keyed.where(is_rate).withColumn("latest", F.struct(*TRADES.order, "price"))
+    foreign = keyed.where(~is_rate)
     age = seconds_between("latest.event_time", "event_time")
     fresh = F.when(age <= max_age_seconds, F.col("latest"))
-    return asof_join(foreign, rates, ["asset"], "event_time", "latest", like=pair_trades).select(
+    return asof_join(foreign, rates, ["asset"], "event_time", "latest", like=keyed).select(
         *pair_trades.columns,
         fresh["event_time"].alias("rate_time"),
         fresh["price"].alias("rate"),

@@ -24,13 +24,8 @@ from tickwright.functions.times import (
 )
 from tickwright.scaling.episodes import EpisodeRule, find_episodes
 from tickwright.scaling.groups import last_by, lookup
-from tickwright.scaling.series import (
-    Series,
-    over_neighbours,
-    so_far,
-    with_decayed_sums,
-    with_running_max,
-)
+from tickwright.scaling.series import over_neighbours, so_far, with_decayed_sums, with_running_max
+from tickwright.scaling.slices import Series
 from tickwright.schemas import BAR_KEY
 from tickwright.session import cut_lineage
 

@@ -37,7 +37,7 @@ def time_weighted_quotes(
     usable, begins = quotes(ticks), F.unix_micros("event_time")
     expires = begins + max_life_seconds * MICROS
     lives = over_neighbours(
-        with_balanced_slices(standing_quotes(usable), QUOTES.order, like=usable),
+        with_balanced_slices(standing_quotes(usable), QUOTES, like=usable),
         QUOTES,
         lambda window: {"ends": F.least(F.lead(begins).over(window), expires)},
         after=1,

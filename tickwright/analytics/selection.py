@@ -13,8 +13,8 @@ from tickwright.functions.numbers import is_finite_positive
 from tickwright.functions.times import MICROS, label_minute, micros_between
 from tickwright.operators.bars import final_versions, of_resolution
 from tickwright.operators.cleaning import normalize_symbol, require_fields
-from tickwright.scaling.series import Series, WindowColumns, over_recent
-from tickwright.scaling.slices import with_balanced_slices, with_fixed_slices
+from tickwright.scaling.series import WindowColumns, over_recent
+from tickwright.scaling.slices import Series, with_balanced_slices, with_fixed_slices
 from tickwright.schemas import BAR_KEY, TRADE_KEY
 from tickwright.session import SLICE_MINUTES
 
@@ -61,7 +61,7 @@ def distinct_trades(usable: DataFrame, *columns: str) -> DataFrame:
 def sliced_trades(usable: DataFrame, *columns: str) -> DataFrame:
     """``distinct_trades``, sliced for work in the order of ``TRADES``."""
     unique = distinct_trades(usable, *columns)
-    return with_balanced_slices(unique, TRADES.order, like=usable)
+    return with_balanced_slices(unique, TRADES, like=usable)
 
 
 def standing_quotes(usable: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from tickwright.functions.times import (
     window_start,
 )
 from tickwright.operators.bars import enclosing_windows, final_versions, last_written_versions
-from tickwright.scaling.series import Series, over_neighbours, with_row_number
-from tickwright.scaling.slices import SLICE
+from tickwright.scaling.series import over_neighbours, with_row_number
+from tickwright.scaling.slices import SLICE, Series
 from tickwright.schemas import BAR_KEY, BAR_MEASURES
 
 

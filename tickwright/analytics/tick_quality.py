@@ -19,8 +19,8 @@ from tickwright.operators.cleaning import (
     with_rejection,
 )
 from tickwright.operators.scoring import is_within, passes_gate, score_ticks
-from tickwright.scaling.series import Series, over_neighbours, so_far, with_running_max
-from tickwright.scaling.slices import with_balanced_slices
+from tickwright.scaling.series import over_neighbours, so_far, with_running_max
+from tickwright.scaling.slices import Series, with_balanced_slices
 from tickwright.schemas import STORED_ARRIVAL_ORDER, TRADE_KEY
 
 
@@ -152,7 +152,7 @@ def late_tick_audit(ticks: DataFrame, resolutions: Sequence[Resolution] = RESOLU
     shortest, *longer = sorted({resolution.lateness_seconds for resolution in resolutions})
     timed = ticks.where("event_time IS NOT NULL").select("tick_id", "event_time", "ingestion_time")
     arrivals = Series((), ("ingestion_time", "event_time", "tick_id"))
-    sliced = with_balanced_slices(timed, arrivals.order)
+    sliced = with_balanced_slices(timed, arrivals)
     behind = seconds_between("event_time", "frontier")
     return (
         with_running_max(sliced, arrivals, "frontier", F.col("event_time"))

@@ -16,8 +16,8 @@ from tickwright.operators.feed import (
     tickers,
 )
 from tickwright.operators.wire import parse_ticks
-from tickwright.scaling.series import Series, over_neighbours
-from tickwright.scaling.slices import SLICE, with_balanced_slices, with_fixed_slices
+from tickwright.scaling.series import over_neighbours
+from tickwright.scaling.slices import SLICE, Series, with_balanced_slices, with_fixed_slices
 from tickwright.schemas import STRING
 from tickwright.session import BLOCK_ROWS, cut_lineage
 
@@ -111,7 +111,7 @@ def feed_connection_health(messages: DataFrame) -> DataFrame:
     Slices of a connection are summarised first; the silences between them come from the summaries.
     """
     series = Series(("connection_id",), ("received_at", "message_id"))
-    sliced = with_balanced_slices(messages, series.order)
+    sliced = with_balanced_slices(messages, series)
     previous = F.lag("received_at").over(series.within_slice())
     error = F.when(F.col("route") == "error", F.struct(*series.order, "error_message"))
     summaries = (

@@ -20,8 +20,8 @@ from tickwright.functions.times import (
 from tickwright.operators.dashboard import CHART_KEY, LOOKBACK, is_drawable, price_direction
 from tickwright.scaling.asof import asof_join
 from tickwright.scaling.groups import lookup
-from tickwright.scaling.series import Series, over_recent, with_running_max
-from tickwright.scaling.slices import with_balanced_slices, with_fixed_slices
+from tickwright.scaling.series import over_recent, with_running_max
+from tickwright.scaling.slices import Series, with_balanced_slices, with_fixed_slices
 from tickwright.schemas import BAR_KEY
 from tickwright.session import SLICE_MINUTES, cut_lineage
 
@@ -94,7 +94,9 @@ def replay_viewer_prices(
         F.greatest(start, "emitted_at").alias("at"),
         F.struct(start.alias("start"), "batch_id", "avg_price", "emitted_at").alias("version"),
     )
-    times = asked.select("at").union(history.select("emitted_at"))
+    times = asked.select(*CHART_KEY, "at", "request_id").union(
+        history.select(*CHART_KEY, "emitted_at", "batch_id")
+    )
     shown = cut_lineage(
         asof_join(asked.distinct(), versions, CHART_KEY, "at", "version", like=times)
         .where(seconds_between("version.start", "at") <= span.total_seconds())
@@ -105,9 +107,8 @@ def replay_viewer_prices(
             seconds_between("version.emitted_at", "at").alias("age_seconds"),
         )
     )
-    order = ("at", "request_id")
-    moves = price_direction(with_balanced_slices(shown, order), ("viewer_id", "product_id"), order)
-    return moves.select(
+    polls = Series(("viewer_id", "product_id"), ("at", "request_id"))
+    return price_direction(with_balanced_slices(shown, polls), polls).select(
         "request_id", "viewer_id", "window_start_ts", "price", "age_seconds", "price_up"
     )
 
@@ -141,9 +142,9 @@ def viewer_sessions(requests: DataFrame, max_pause_seconds: int = 30) -> DataFra
 
 def revision_price_direction(history: DataFrame) -> DataFrame:
     """Each distinct bar version as an up or down move on the version before it in its chart."""
-    order = ("start", "tick_count", "batch_id")
+    revisions = Series(CHART_KEY, ("start", "tick_count", "batch_id"))
     versions = history.withColumn("start", label_instant("window_start_ts")).select(
-        *BAR_KEY, *order, F.col("avg_price").alias("price")
+        *BAR_KEY, *revisions.order, F.col("avg_price").alias("price")
     )
-    sliced = with_balanced_slices(versions.distinct(), order, like=versions)
-    return price_direction(sliced, CHART_KEY, order).drop("start", "tick_count")
+    sliced = with_balanced_slices(versions.distinct(), revisions, like=versions)
+    return price_direction(sliced, revisions).drop("start", "tick_count")

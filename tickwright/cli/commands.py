@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import signal
+import threading
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.cli import options
 from tickwright.cli.options import Option, option, rules_of
@@ -22,7 +25,7 @@ from tickwright.sources.stores import BarStores, bar_table, history_sink, read_b
 from tickwright.streaming import dedupe, log_monitors, ordered, windows
 from tickwright.streaming.ingest import FeedIngest
 from tickwright.streaming.live_bars import BarJob
-from tickwright.streaming.runtime import await_all
+from tickwright.streaming.runtime import await_all, stop_all
 
 Run = Callable[[SparkSession, Namespace], None]
 
@@ -60,7 +63,7 @@ def _command(name: str, *accepted: Option) -> Callable[[Run], Run]:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn the exchange's raw frames into a tick log keyed by product."""
     job = FeedIngest(spark, args.state, _products(spark, args), _log(spark, args))
-    await_all([job.start(_frames(spark, args), args.every)])
+    _run_until_stopped([job.start(_frames(spark, args), args.every)])
 
 
 @_command(
@@ -86,7 +89,7 @@ def stream_bars(spark: SparkSession, args: Namespace) -> None:
     sink_for = search_and_history if args.search_nodes else stores.sink
     job = BarJob(sink_for, args.state, args.resolutions, rules_of(args))
     if args.follow:
-        await_all(job.follow(_log(spark, args)))
+        _run_until_stopped(job.follow(_log(spark, args)))
     else:
         job.catch_up(_log(spark, args).stream())
 
@@ -115,7 +118,7 @@ def run_end_to_end(spark: SparkSession, args: Namespace) -> None:
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Quarantine bad records, track latest quotes or watch reject rates on a tick log."""
     job = LOG_MONITORS[args.kind](spark, args.state)
-    await_all([job.start(_log(spark, args).stream(), args.every)])
+    _run_until_stopped([job.start(_log(spark, args).stream(), args.every)])
 
 
 @_command(
@@ -124,7 +127,8 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Run streaming analytics or alerts on a folder in which raw ticks land."""
     job = TICK_WATCHERS[args.kind](spark, args.state)
-    await_all([job.start(spark.readStream.schema(STORED_TICK).parquet(args.ticks), args.every)])
+    ticks = spark.readStream.schema(STORED_TICK).parquet(args.ticks)
+    _run_until_stopped([job.start(ticks, args.every)])
 
 
 @_command("build-bars", options.ticks, options.target, options.resolutions, options.gate)
@@ -234,6 +238,20 @@ def _ticks(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(STORED_TICK).parquet(args.ticks)
 
 
+def _run_until_stopped(queries: list[StreamingQuery]) -> None:
+    """Wait for the queries. Ctrl-C or a termination signal stops them between two batches."""
+
+    def stop(*_: object) -> None:
+        threading.Thread(target=stop_all, args=(queries,)).start()
+
+    handlers = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        await_all(queries)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output is None:
         result.show(truncate=False)

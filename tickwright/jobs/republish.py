@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickwright.operators.feed import drop_incomplete
-from tickwright.scaling.series import Series, with_row_number
-from tickwright.scaling.slices import with_balanced_slices
+from tickwright.scaling.series import with_row_number
+from tickwright.scaling.slices import Series, with_balanced_slices
 from tickwright.schemas import STORED_ARRIVAL_ORDER
 from tickwright.sources.log import BatchName, TickLog, publish_ticks
 
@@ -17,7 +17,8 @@ def republish_ticks(ticks: DataFrame, log: TickLog, batch: BatchName) -> None:
     Each key is a log partition of its own, whose offsets count from 1, and records keep their
     original arrival time.
     """
-    sliced = with_balanced_slices(drop_incomplete(ticks), STORED_ARRIVAL_ORDER)
-    numbered = with_row_number(sliced, Series(("product_id",), STORED_ARRIVAL_ORDER), "log_offset")
+    arrivals = Series(("product_id",), STORED_ARRIVAL_ORDER)
+    sliced = with_balanced_slices(drop_incomplete(ticks), arrivals)
+    numbered = with_row_number(sliced, arrivals, "log_offset")
     position = ("xxhash64(product_id) AS log_partition", "ingestion_time AS appended_at")
     publish_ticks(numbered.selectExpr("*", *position), log, batch)

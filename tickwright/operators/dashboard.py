@@ -6,7 +6,6 @@ per-chart windows below small however long the store's history is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 from tickwright.functions import ColumnOrName, as_column
 from tickwright.functions.numbers import finite_or_null, is_nonzero_number
 from tickwright.functions.times import as_utc, label_instant, label_of
-from tickwright.scaling.series import Series, over_neighbours
-from tickwright.scaling.slices import SLICE
+from tickwright.scaling.series import over_neighbours
+from tickwright.scaling.slices import SLICE, Series
 
 CHART_KEY = ("product_id", "resolution")
 LOOKBACK = timedelta(hours=2)
@@ -90,13 +89,10 @@ def is_up(price: ColumnOrName, previous: ColumnOrName) -> Column:
     return F.coalesce(as_column(price) >= as_column(previous), F.lit(True))
 
 
-def price_direction(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def price_direction(sliced: DataFrame, series: Series) -> DataFrame:
     """Add ``previous_price`` and ``price_up`` to sliced series of observed ``price`` values."""
     compared = over_neighbours(
-        sliced,
-        Series(tuple(keys), tuple(order_by)),
-        lambda window: {"previous_price": F.lag("price").over(window)},
-        before=1,
+        sliced, series, lambda window: {"previous_price": F.lag("price").over(window)}, before=1
     )
     return compared.drop(SLICE).withColumn("price_up", is_up("price", "previous_price"))
 

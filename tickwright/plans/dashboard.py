@@ -13,6 +13,7 @@ from tickwright.functions.times import label_minute
 from tickwright.operators import dashboard
 from tickwright.operators.bars import of_resolution
 from tickwright.plans.moments import DASHBOARD_NOW
+from tickwright.scaling.slices import Series
 from tickwright.schemas import BAR_KEY
 from tickwright.sources.datasets import read_dataset
 
@@ -68,8 +69,8 @@ def price_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served bar as an up or down move on the bar before it."""
     minute = label_minute("window_start_ts").alias("minute")
     prices = _served(spark, data_dir).select(*BAR_KEY, minute, F.col("avg_price").alias("price"))
-    moves = dashboard.price_direction(sliced_minutes(prices), dashboard.CHART_KEY, ["minute"])
-    return moves.drop("minute")
+    charts = Series(dashboard.CHART_KEY, ("minute",))
+    return dashboard.price_direction(sliced_minutes(prices), charts).drop("minute")
 
 
 def relative_activity(spark: SparkSession, data_dir: str) -> DataFrame:

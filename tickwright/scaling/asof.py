@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.scaling.series import Series, with_running_max
-from tickwright.scaling.slices import with_balanced_slices
+from tickwright.scaling.series import with_running_max
+from tickwright.scaling.slices import Series, with_balanced_slices
 
 # Rows of one side at one instant take any of this many turns, so that a burst can be sliced.
 _TURNS = 1024
@@ -26,7 +26,7 @@ def asof_join(
 
     Both sides have the non-null ``keys`` and the timestamp ``at``. Make ``fact`` a struct that
     leads with whatever "latest" means; it is null for questions asked before any fact. ``like``
-    may be a cheaper frame whose ``at`` is distributed like that of the two sides together.
+    may be a cheaper frame whose keys and times are distributed like those of both sides together.
     """
     carried = [name for name in questions.columns if name not in (*keys, at)]
     known = facts.select(*keys, at, fact, _turn([fact]).alias("_turn"))
@@ -35,7 +35,7 @@ def asof_join(
     if like is not None:
         like = like.withColumn("_turn", 2 * _turn(like.columns))
     series = Series(tuple(keys), (at, "_turn"))
-    sliced = with_balanced_slices(events, series.order, like)
+    sliced = with_balanced_slices(events, series, like)
     answered = with_running_max(sliced, series, fact, F.col(fact))
     return answered.where(F.col("_turn") >= _TURNS).select(*questions.columns, fact)
 

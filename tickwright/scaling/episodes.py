@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickwright.scaling.series import Series
-from tickwright.scaling.slices import SLICE
+from tickwright.scaling.slices import SLICE, Series
 from tickwright.schemas import BOOLEAN, DOUBLE, LONG, schema_of
 
 

@@ -10,13 +10,12 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import floor_div
-from tickwright.scaling.slices import SLICE, with_fixed_slices
+from tickwright.scaling.slices import SLICE, Series, with_fixed_slices
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -24,22 +23,6 @@ WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 _WEIGHT_RANGE = 1e30
 
 
-@dataclass(frozen=True)
-class Series:
-    """The non-null columns that tell series apart, and those that order the rows of each."""
-
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-
-    def within_slice(self) -> WindowSpec:
-        """The rows of one slice, in order."""
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-
-    def across_slices(self) -> WindowSpec:
-        """The slices of one series, in order. Meant for frames with one row per slice."""
-        return Window.partitionBy(*self.keys).orderBy(SLICE)
-
-
 def so_far(window: WindowSpec) -> WindowSpec:
     """All rows up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

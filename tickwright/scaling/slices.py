@@ -1,4 +1,4 @@
-"""Cutting ordered series into slices of bounded size.
+"""Ordered series, and cutting them into slices of bounded size.
 
 A slice number never falls along a series, which is all that the operators in ``series`` and
 ``episodes`` ask of it. Where the cuts lie changes how work is spread, never a result.
@@ -7,11 +7,11 @@ A slice number never falls along a series, which is all that the operators in ``
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions import ColumnOrName
@@ -21,13 +21,29 @@ from tickwright.session import SLICE_ROWS, shuffle_width
 
 SLICE = "_slice"
 
-# Beyond this many slices they grow instead. That bounds the probes from which cuts are chosen,
-# and lets one double hold a row's ranks in all order columns.
-MAX_SLICES = 65_536
-MAX_ORDER_COLUMNS = 3
-_PROBES_PER_SLICE = 32
-_MIN_PROBES = 4_096
-_MIN_TASK_ROWS = 1_000
+# Beyond this many slices they grow instead, which bounds the probes that cuts are chosen from.
+MAX_SLICES = 200_000
+_PROBES_PER_SLICE = 20
+_MIN_PROBES = 10_000
+# Slices are hashed to tasks, so it takes several per task to load them evenly.
+_SLICES_PER_TASK = 8
+_MIN_SLICE_ROWS = 1_000
+
+
+@dataclass(frozen=True)
+class Series:
+    """The non-null columns that tell series apart, and those that order the rows of each."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+
+    def within_slice(self) -> WindowSpec:
+        """The rows of one slice, in order."""
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+
+    def across_slices(self) -> WindowSpec:
+        """The slices of one series, in order. Meant for frames with one row per slice."""
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
 
 
 def with_fixed_slices(frame: DataFrame, position: ColumnOrName, width: int) -> DataFrame:
@@ -36,48 +52,47 @@ def with_fixed_slices(frame: DataFrame, position: ColumnOrName, width: int) -> D
 
 
 def with_balanced_slices(
-    frame: DataFrame, order: Sequence[str], like: DataFrame | None = None, count: int | None = None
+    frame: DataFrame, series: Series, like: DataFrame | None = None, count: int | None = None
 ) -> DataFrame:
-    """Slice so that each slice holds about the same number of rows, however bursty they are.
+    """Slice series that are ordered by timestamps and numbers, however lopsided and bursty.
 
-    ``order`` names non-null timestamps or numbers. A cut may fall between rows that agree on
-    the leading ones, so even a single instant is divided. Cuts are chosen as ``orderBy`` chooses
-    its ranges, but they become constants of the plan: a row gets the same slice in every branch
-    that reads it and on every retry.
+    The series are laid end to end and cut into equal ranges. A short one thus stays whole, and a
+    long one is cut as often as it needs, even within an instant. Cuts are chosen as ``orderBy``
+    chooses its ranges, but they become constants of the plan: a row gets the same slice in every
+    branch that reads it and on every retry.
 
     ``like`` is measured instead of ``frame`` if given: a frame with about the same distribution
     that is cheaper to scan, such as the same rows before they were deduplicated. ``count`` asks
     for about that many slices instead of leaving their number to the session's settings.
     """
-    if not 1 <= len(order) <= MAX_ORDER_COLUMNS:
-        raise ValueError(f"slices follow 1 to {MAX_ORDER_COLUMNS} columns, not {order}")
-    coordinates = [_coordinate(frame, name) for name in order]
+    coordinates = _coordinates(frame, series)
     cuts = _choose_cuts((frame if like is None else like).select(*coordinates), count)
     if not len(cuts):
         return frame.withColumn(SLICE, F.lit(0).cast("long"))
-    if len(np.unique(cuts[:, 0])) == len(cuts):
-        return _with_rank(frame, SLICE, coordinates[0], cuts[:, 0])
 
-    # Rows and cuts alike get one number, with their rank in each column as its digits.
-    frame, places = frame.withColumn("_place", F.lit(0)), 0
-    for coordinate, values in zip(coordinates, cuts.T):
-        edges = np.union1d(values, np.nextafter(values, math.inf))
-        base = len(edges) + 1
-        frame = _with_rank(frame, "_digit", coordinate, edges)
-        frame = frame.withColumn("_place", F.col("_place") * base + F.col("_digit")).drop("_digit")
-        places = places * base + edges.searchsorted(values, "right")
-    return _with_rank(frame, SLICE, F.col("_place"), places).drop("_place")
+    # Coordinates are folded into one number, for rows and cuts alike, until all cuts differ.
+    place, cut_places, base = coordinates[0], cuts[:, 0], 2 * len(cuts) + 1
+    for coordinate, cut_values in zip(coordinates[1:], cuts.T[1:]):
+        if len(np.unique(cut_places)) == len(cuts):
+            break
+        frame, major = _with_digit(frame, "_major", place, cut_places)
+        frame, minor = _with_digit(frame, "_minor", coordinate, cut_values)
+        place, cut_places = F.col("_major") * base + F.col("_minor"), major * base + minor
+    return _with_rank(frame, SLICE, place, cut_places).drop("_major", "_minor")
 
 
-def _coordinate(frame: DataFrame, name: str) -> Column:
-    is_time = frame.schema[name].dataType == TIMESTAMP
-    return (F.unix_micros(name) if is_time else F.col(name)).cast("double").alias(name)
+def _coordinates(frame: DataFrame, series: Series) -> list[Column]:
+    """Doubles by which each series lies together and in order."""
+    times = {field.name for field in frame.schema if field.dataType == TIMESTAMP}
+    numbers = {"_series": F.hash(*series.keys)} if series.keys else {}
+    numbers |= {n: F.unix_micros(n) if n in times else F.col(n) for n in series.order}
+    return [number.cast("double").alias(name) for name, number in numbers.items()]
 
 
 def _choose_cuts(coordinates: DataFrame, count: int | None) -> np.ndarray:
     """The distinct, ordered points at which the second and later slices begin."""
     spark, rows = coordinates.sparkSession, coordinates.count()
-    to_fill_tasks = min(shuffle_width(spark), math.ceil(rows / _MIN_TASK_ROWS))
+    to_fill_tasks = min(shuffle_width(spark) * _SLICES_PER_TASK, math.ceil(rows / _MIN_SLICE_ROWS))
     to_bound_size = math.ceil(rows / SLICE_ROWS.get(spark))
     slices = min(count or max(to_fill_tasks, to_bound_size), MAX_SLICES)
     share = max(slices * _PROBES_PER_SLICE, _MIN_PROBES) / max(rows, 1)
@@ -88,6 +103,14 @@ def _choose_cuts(coordinates: DataFrame, count: int | None) -> np.ndarray:
     return np.unique(ordered[picks[picks > 0]], axis=0)
 
 
+def _with_digit(
+    frame: DataFrame, name: str, value: Column, cut_values: np.ndarray
+) -> tuple[DataFrame, np.ndarray]:
+    """Small whole numbers for rows and cuts that compare with each other as their values do."""
+    edges = np.union1d(cut_values, np.nextafter(cut_values, math.inf))
+    return _with_rank(frame, name, value, edges), edges.searchsorted(cut_values, "right")
+
+
 def _with_rank(frame: DataFrame, name: str, value: Column, edges: np.ndarray) -> DataFrame:
     """Add how many of the rising ``edges`` are at or below ``value``, by binary search."""
     splits = [-math.inf, *map(float, edges), math.inf]

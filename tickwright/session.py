@@ -18,6 +18,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Without this, a cached shuffle keeps all its partitions, however few rows they hold.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _CACHING = threading.Lock()
+_PARALLEL_LISTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,11 @@ def build_session(
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and not spark.conf.get(_PARALLEL_LISTING, None):
+        # On one machine, a Spark job that lists folders only takes cores from the real work.
+        spark.conf.set(_PARALLEL_LISTING, "100000")
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -5,7 +5,6 @@ Both kinds give and take records with the columns of ``schemas.LOG_RECORD``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
@@ -60,8 +59,6 @@ class FileLog:
 
     def publish(self, records: DataFrame, batch: BatchName) -> None:
         """Publishing under the same name again adds nothing."""
-        if not re.fullmatch(r"[\w.-]+", str(batch), re.ASCII):
-            raise ValueError(f"{batch!r} cannot name the folder of a batch")
         self._table.write_once(records, batch=batch)
 
     def read(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.times import as_utc
-from tickwright.scaling.slices import SLICE, with_balanced_slices
+from tickwright.scaling.slices import SLICE, Series, with_balanced_slices
 from tickwright.schemas import STORED_ARRIVAL_ORDER, schema_of
 from tickwright.session import REPLAY_BYTES_PER_CORE, scratch_dir
 from tickwright.sources.datasets import dataset_path, read_dataset, stream_dataset
@@ -45,7 +45,7 @@ def replay_ticks(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     if count <= 1:
         return iter([stream_dataset(spark, data_dir, "ticks")])
     ticks = read_dataset(spark, data_dir, "ticks")
-    staged = _stage(with_balanced_slices(ticks, STORED_ARRIVAL_ORDER, count=count))
+    staged = _stage(with_balanced_slices(ticks, Series((), STORED_ARRIVAL_ORDER), count=count))
     return _deliver(staged, sorted(part["part"] for part in staged.partitions_of(staged.read())))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -111,6 +112,9 @@ class Table:
         self.merge(rows, replace_by_key)
 
     def _folder(self, leading: Partition) -> str:
+        for value in leading.values():
+            if not re.fullmatch(r"[\w.-]+", str(value), re.ASCII):
+                raise ValueError(f"{value!r} cannot name the folder of a partition")
         names = self.partition_by[: len(leading)]
         return "/".join([self.path, *(f"{name}={leading[name]}" for name in names)])
 
@@ -127,7 +131,8 @@ class Table:
         stored = rows.withColumns(dict(self.derived)).select(*names)
         if not free:
             return stored.write.format(self.file_format)
-        if self.rebalance:
+        # Rebalancing is adaptive, which Spark turns off in the sinks of stateful queries.
+        if self.rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             stored = stored.hint("rebalance", *free)
         arranged = stored.sortWithinPartitions(*free, *self.sort_by)
         return arranged.write.format(self.file_format).partitionBy(*free)
