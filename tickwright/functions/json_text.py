@@ -9,14 +9,13 @@ from pyspark.sql.types import ArrayType, DataType
 from tickwright.functions import literal_map
 from tickwright.schemas import BOOLEAN, schema_of
 
-# The first character of a JSON value tells its type. Any other begins a number.
-_TYPE_BY_LEAD = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+# The JSON type that each Spark type of a variant stands for. All others are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 
 
@@ -44,8 +43,8 @@ def parse_object(text: Column, shape: DataType) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    lead = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    return F.coalesce(F.try_element_at(literal_map(_TYPE_BY_LEAD), lead), F.lit("number"))
+    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    return F.coalesce(F.try_element_at(literal_map(_JSON_TYPES), kind), F.lit("number"))
 
 
 def text_or_null(value: Column) -> Column:

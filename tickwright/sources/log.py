@@ -17,6 +17,8 @@ from tickwright.schemas import LOG_RECORD, STRING, TIMESTAMP, schema_of
 from tickwright.sources.files import exists, glob_of
 from tickwright.sources.table import Table, batch_table
 
+KAFKA_SOURCE = "kafka"
+
 # Producer settings under which an acknowledged record is neither lost, repeated nor reordered.
 KAFKA_PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -111,7 +113,8 @@ class KafkaLog:
         }
 
     def publish(self, records: DataFrame, batch: BatchName) -> None:
-        to_kafka_rows(records).write.format("kafka").options(**self.writer_options()).save()
+        writer = to_kafka_rows(records).write.format(KAFKA_SOURCE)
+        writer.options(**self.writer_options()).mode("append").save()
 
     def stream(self) -> DataFrame:
         return self._subscribe(from_newest=False)
@@ -120,8 +123,8 @@ class KafkaLog:
         return self._subscribe(from_newest=True)
 
     def _subscribe(self, from_newest: bool) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options(from_newest))
-        return from_kafka_rows(reader.load())
+        reader = self.spark.readStream.format(KAFKA_SOURCE)
+        return from_kafka_rows(reader.options(**self.reader_options(from_newest)).load())
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
