@@ -45,37 +45,42 @@ def answer_chart_requests(
         "resolution",
         (2 * epoch_minute("requested_at") + is_inside_minute.cast("int")).alias("step"),
     )
-    shown = ("avg_price", "max_price", "min_price", "tick_count")
+    question = [*CHART_KEY, "step"]
+    answers = _chart_answers(asked.select(*question).distinct(), serving, 2 * minutes)
+    return lookup(asked.distinct(), answers, question, "left").selectExpr(
+        "request_id",
+        "coalesce(bar_count, 0) AS bar_count",
+        "coalesce(candle_count, 0) AS candle_count",
+        "newest.window_start_ts",
+        "newest.avg_price AS price",
+        "newest.max_price AS high_price",
+        "newest.min_price AS low_price",
+        "newest.tick_count",
+    )
+
+
+def _chart_answers(questions: DataFrame, serving: DataFrame, steps: int) -> DataFrame:
+    """The counts and the ``newest`` bar for each chart and ``step`` that has a bar within reach."""
+    shown = ("window_start_ts", "avg_price", "max_price", "min_price", "tick_count")
     stored = serving.select(
         *CHART_KEY,
         (2 * label_minute("window_start_ts")).alias("step"),
         is_drawable().alias("is_drawable"),
-        F.struct("window_start_ts", *shown).alias("bar"),
+        F.struct(*shown).alias("bar"),
     )
 
     def hits(window: WindowSpec) -> dict[str, Column]:
-        in_span = window.rangeBetween(-2 * minutes, 0)
+        in_span = window.rangeBetween(-steps, 0)
         return {
             "bar_count": F.count("bar").over(in_span),
             "candle_count": F.count_if("is_drawable").over(in_span),
             "newest": F.last("bar", ignorenulls=True).over(window),
         }
 
-    question = [*CHART_KEY, "step"]
-    timeline = stored.unionByName(asked.select(*question).distinct(), allowMissingColumns=True)
+    timeline = stored.unionByName(questions, allowMissingColumns=True)
     width = 2 * SLICE_MINUTES.get(serving.sparkSession)
-    answers = over_recent(timeline, CHART_KEY, "step", hits, 2 * minutes, width)
-    with_hits = answers.where("bar IS NULL AND bar_count > 0").drop("bar", "is_drawable")
-    return lookup(asked.distinct(), with_hits, question, "left").selectExpr(
-        "request_id",
-        "coalesce(bar_count, 0) AS bar_count",
-        "coalesce(candle_count, 0) AS candle_count",
-        "newest.window_start_ts",
-        "newest.avg_price AS price",
-        "newest.max_price AS high_price",
-        "newest.min_price AS low_price",
-        "newest.tick_count",
-    )
+    answers = over_recent(timeline, CHART_KEY, "step", hits, steps, width)
+    return answers.where("bar IS NULL AND bar_count > 0").drop("bar", "is_drawable")
 
 
 def replay_viewer_prices(

@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -66,66 +66,83 @@ def find_episodes(sliced: DataFrame, series: Series, rule: EpisodeRule) -> DataF
     column ``x`` of its first and last row as ``first_x`` and ``last_x``. For rules that keep
     the stopping row, ``is_stopped`` is false only for an episode that the series' end cut short.
     """
-    slice_key = [*series.keys, SLICE]
-    carried = [field for field in sliced.schema if field.name not in slice_key]
-    slice_schema = sliced.select(*slice_key).schema
-    ends = {f"{end}_{field.name}": field.dataType for end in ("first", "last") for field in carried}
-    outcome_schema = schema_of(slice_schema, _OUTCOME)
-    state_schema = schema_of(slice_schema, _STATE)
-    piece_schema = schema_of(slice_schema, _PIECE, **ends)
-    outcome_table, state_table, piece_table = (
-        to_arrow_schema(schema) for schema in (outcome_schema, state_schema, piece_schema)
+    openings = _chain_outcomes(_list_outcomes(sliced, series, rule), series, rule)
+    carried = sliced.drop(*series.keys, SLICE).columns
+    return (
+        _cut_pieces(sliced, openings, series, rule)
+        .groupBy(*series.keys, "episode")
+        .agg(
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.sum("row_count").alias("row_count"),
+            F.max("is_stopped").alias("is_stopped"),
+            *(F.min_by(f"first_{name}", SLICE).alias(f"first_{name}") for name in carried),
+            *(F.max_by(f"last_{name}", SLICE).alias(f"last_{name}") for name in carried),
+        )
     )
-    in_order = [(name, "ascending") for name in series.order]
-    carried_names = [field.name for field in carried]
+
+
+def _in_order(rows: pa.Table, order: Sequence[str]) -> pa.Table:
+    return rows.sort_by([(name, "ascending") for name in order])
+
+
+def _list_outcomes(sliced: DataFrame, series: Series, rule: EpisodeRule) -> DataFrame:
+    """The ways in which each slice can end."""
+    slice_key, order = [*series.keys, SLICE], series.order
+    schema = schema_of(sliced.select(*slice_key).schema, _OUTCOME)
+    arrow_schema = to_arrow_schema(schema)
 
     def list_outcomes(rows: pa.Table) -> pa.Table:
         name = {column: rows[column][0].as_py() for column in slice_key}
-        found = _Slice(rows.sort_by(in_order), rule).outcomes()
-        return pa.Table.from_pylist([name | outcome for outcome in found], outcome_table)
+        found = _Slice(_in_order(rows, order), rule).outcomes()
+        return pa.Table.from_pylist([name | outcome for outcome in found], arrow_schema)
+
+    return sliced.groupBy(*slice_key).applyInArrow(list_outcomes, schema)
 
-    def chain(outcomes: pa.Table) -> pa.Table:
-        ordered = outcomes.sort_by([(SLICE, "ascending"), ("stop_row", "ascending")])
-        rows = (row for batch in ordered.to_batches(10_000) for row in batch.to_pylist())
+
+def _chain_outcomes(outcomes: DataFrame, series: Series, rule: EpisodeRule) -> DataFrame:
+    """The state in which each slice really opens."""
+    slice_key = [*series.keys, SLICE]
+    schema = schema_of(outcomes.select(*slice_key).schema, _STATE)
+    arrow_schema = to_arrow_schema(schema)
+
+    def chain(of_series: pa.Table) -> pa.Table:
+        batches = _in_order(of_series, (SLICE, "stop_row")).to_batches(10_000)
+        rows = (row for batch in batches for row in batch.to_pylist())
         state, openings = _State(), []
         for _, of_slice in itertools.groupby(rows, key=lambda outcome: outcome[SLICE]):
             choices = list(of_slice)
             openings.append({column: choices[0][column] for column in slice_key} | state._asdict())
             state = _advance(state, choices, rule)
-        return pa.Table.from_pylist(openings, state_table)
+        return pa.Table.from_pylist(openings, arrow_schema)
+
+    return outcomes.groupBy(*series.keys).applyInArrow(chain, schema)
+
+
+def _cut_pieces(
+    sliced: DataFrame, openings: DataFrame, series: Series, rule: EpisodeRule
+) -> DataFrame:
+    """The part of each episode that lies in each slice, with its first and last row."""
+    slice_key, order = [*series.keys, SLICE], series.order
+    carried = sliced.drop(*slice_key).schema
+    ends = {f"{end}_{field.name}": field.dataType for end in ("first", "last") for field in carried}
+    schema = schema_of(sliced.select(*slice_key).schema, _PIECE, **ends)
+    arrow_schema = to_arrow_schema(schema)
 
     def cut(rows: pa.Table, opening: pa.Table) -> pa.Table:
-        ordered = rows.sort_by(in_order)
+        ordered = _in_order(rows, order)
         state = _State(*(opening[field][0].as_py() for field in _State._fields))
         pieces = list(_Slice(ordered, rule).pieces(state))
         if not pieces:
-            return piece_table.empty_table()
+            return arrow_schema.empty_table()
         first_rows, last_rows, *measures = map(list, zip(*pieces))
         first, last = ordered.take(first_rows), ordered.take(last_rows)
         columns = [first[name] for name in slice_key] + [pa.array(values) for values in measures]
-        columns += [end[name] for end in (first, last) for name in carried_names]
-        return pa.table(columns, names=piece_table.names).cast(piece_table)
-
-    openings = (
-        sliced.groupBy(*slice_key)
-        .applyInArrow(list_outcomes, outcome_schema)
-        .groupBy(*series.keys)
-        .applyInArrow(chain, state_schema)
-    )
-    return (
-        sliced.groupBy(*slice_key)
-        .cogroup(openings.groupBy(*slice_key))
-        .applyInArrow(cut, piece_schema)
-        .groupBy(*series.keys, "episode")
-        .agg(
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.sum("row_count").alias("row_count"),
-            F.max("is_stopped").alias("is_stopped"),
-            *(F.min_by(f"first_{name}", SLICE).alias(f"first_{name}") for name in carried_names),
-            *(F.max_by(f"last_{name}", SLICE).alias(f"last_{name}") for name in carried_names),
-        )
-    )
+        columns += [end[name] for end in (first, last) for name in carried.names]
+        return pa.table(columns, names=arrow_schema.names).cast(arrow_schema)
+
+    paired = sliced.groupBy(*slice_key).cogroup(openings.groupBy(*slice_key))
+    return paired.applyInArrow(cut, schema)
 
 
 def _advance(state: _State, outcomes: list[dict], rule: EpisodeRule) -> _State:

@@ -133,29 +133,35 @@ def with_decayed_sums(
         raise ValueError("every decay must lie strictly between 0 and 1")
     series = Series(tuple(keys), (position,))
     width = max(1, int(math.log(_WEIGHT_RANGE) / -math.log(min(decays.values()))))
-    memory = width + math.ceil(math.log(sys.float_info.min) / math.log(max(decays.values())))
-
     step, local = F.col("_step"), series.within_slice()
+
+    def within_slice(name: str) -> Column:
+        weight = F.pow(decays[name], step - 1)
+        return F.sum(F.col(name) / weight).over(so_far(local)) * weight
+
+    def total(name: str) -> Column:
+        return F.col(name) + F.col("_carry")[name] * F.pow(decays[name], step)
+
     partial = (
         with_fixed_slices(frame, position, width)
         .withColumn("_step", F.row_number().over(local))
-        .withColumns(
-            {
-                name: F.sum(F.col(name) / F.pow(decay, step - 1)).over(so_far(local))
-                * F.pow(decay, step - 1)
-                for name, decay in decays.items()
-            }
-        )
+        .withColumns({name: within_slice(name) for name in decays})
     )
-
-    recent = Window.partitionBy(*keys).orderBy("_end").rangeBetween(-memory, -1)
-    closings = (
-        partial.groupBy(*keys, SLICE)
-        .agg(F.max(step).alias("_steps"), *(F.max_by(name, step).alias(name) for name in decays))
-        .withColumn("_end", F.sum("_steps").over(so_far(series.across_slices())))
-        .withColumn("_past", F.collect_list(F.struct("_end", *decays)).over(recent))
+    return (
+        partial.join(_decayed_carries(partial, series, decays, width), [*keys, SLICE])
+        .withColumns({name: total(name) for name in decays})
+        .drop(SLICE, "_step", "_carry")
     )
 
+
+def _decayed_carries(
+    partial: DataFrame, series: Series, decays: Mapping[str, float], width: int
+) -> DataFrame:
+    """One row per slice with ``_carry``, what is left of each sum of the slices before it."""
+    memory = width + math.ceil(math.log(sys.float_info.min) / math.log(max(decays.values())))
+    recent = Window.partitionBy(*series.keys).orderBy("_end").rangeBetween(-memory, -1)
+    closing_values = (F.max_by(name, "_step").alias(name) for name in decays)
+
     def inherited(name: str) -> Column:
         start = F.col("_end") - F.col("_steps")
         return F.aggregate(
@@ -164,9 +170,10 @@ def with_decayed_sums(
             lambda total, past: total + past[name] * F.pow(decays[name], start - past["_end"]),
         ).alias(name)
 
-    carries = closings.select(*keys, SLICE, F.struct(*map(inherited, decays)).alias("_carry"))
-    totals = {
-        name: F.col(name) + F.col("_carry")[name] * F.pow(decay, step)
-        for name, decay in decays.items()
-    }
-    return partial.join(carries, [*keys, SLICE]).withColumns(totals).drop(SLICE, "_step", "_carry")
+    return (
+        partial.groupBy(*series.keys, SLICE)
+        .agg(F.max("_step").alias("_steps"), *closing_values)
+        .withColumn("_end", F.sum("_steps").over(so_far(series.across_slices())))
+        .withColumn("_past", F.collect_list(F.struct("_end", *decays)).over(recent))
+        .select(*series.keys, SLICE, F.struct(*map(inherited, decays)).alias("_carry"))
+    )
