@@ -1,8 +1,9 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Paths and single files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> str:
+    """Create a file that does not exist yet, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(contents)
+    return file_system.makeQualified(location).toString()
+
+
 def require_plain_path(path: str) -> None:
     """Refuse a path that Spark would write to as it stands but read as a pattern."""
     if re.search(r"[\\*?\[\]{}]", path):
