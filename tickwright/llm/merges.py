@@ -9,12 +9,11 @@ import numpy as np
 import pyarrow as pa
 
 from tickwright.llm import arrays
+from tickwright.llm.pieces import BYTE_LETTERS
 
 # Merging many words in step costs the square of their length, so longer ones use a heap.
 _LONGEST_IN_STEP = 96
 _NO_MERGE = np.iinfo(np.int32).max
-# Byte-level vocabularies write these bytes as themselves, and the others from U+0100 on.
-_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 class MergeRules(NamedTuple):
@@ -88,15 +87,13 @@ class MergeRules(NamedTuple):
 def merge_rules(model: dict) -> MergeRules:
     """The rules of the ``model`` in a byte-level BPE file of the ``tokenizers`` library."""
     ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-    hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-    letters = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     # A last pair above all others keeps every search inside the table.
     rank_of = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
     pairs, ranks = zip(*sorted(rank_of.items()), (np.iinfo(np.int64).max, _NO_MERGE))
     return MergeRules(
-        np.array([ids[letter] for letter in letters], np.int32),
-        np.array([ids[letter + suffix] for letter in letters], np.int32),
+        np.array([ids[letter] for letter in BYTE_LETTERS], np.int32),
+        np.array([ids[letter + suffix] for letter in BYTE_LETTERS], np.int32),
         np.array(pairs, np.int64),
         np.array(ranks, np.int32),
         np.array([ids[left + right] for left, right in merges], np.int32),

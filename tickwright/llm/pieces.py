@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
+from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +14,13 @@ import pyarrow.compute as pc
 
 from tickwright.llm import arrays
 
-_CACHE_BYTES = 32 << 20
+_CACHED_PIECES, _LONGEST_CACHED = 400_000, 32
+# A full cache starts again after this many misses, in case the texts have changed in kind.
+_MISSES_UNTIL_STALE = 20 * _CACHED_PIECES
+
+# Byte-level vocabularies write most bytes as themselves, and these as U+0100 and onwards.
+_HIDDEN_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+BYTE_LETTERS = [chr(256 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b) for b in range(256)]
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
@@ -24,28 +32,40 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
 
 
 class PieceCache:
-    """Remembers the ids of pieces, up to a fixed number of bytes."""
+    """Remembers the ids of a bounded number of short pieces. Those met first are the frequent."""
 
     def __init__(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._clear()
+
+    def _clear(self) -> None:
+        self._entries: dict[str, int] = {}
+        self._offsets, self._ids, self._misses = array("i", [0]), array("i"), 0
 
     def encode(
         self, texts: pa.ListArray, encode_new: Callable[[pa.StringArray], pa.ListArray]
     ) -> pa.ListArray:
         """The ids of texts that are given as lists of pieces, none of which a token can span."""
         coded = texts.flatten().dictionary_encode()
-        found_at = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
-        known, entry = np.flatnonzero(found_at >= 0), np.full(len(coded.dictionary), -1)
-        entry[found_at[known]] = known
-
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False)
+        entry = np.fromiter(map(self._entries.get, pieces, repeat(-1)), np.int64, len(pieces))
         new = coded.dictionary.filter(entry < 0)
-        entry[entry < 0] = len(self._pieces) + np.arange(len(new))
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = pa.concat_arrays([self._ids, encode_new(new)])
-        ids = self._ids.take(entry).take(coded.indices)
-
-        # The pieces that were met first are the frequent ones.
-        while self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            older = len(self._pieces) * 3 // 4
-            self._pieces, self._ids = self._pieces[:older], self._ids[:older]
-        return arrays.join_lists(ids, arrays.lengths_of(texts))
+        new_ids = encode_new(new)
+        ids = arrays.interleave(entry < 0, new_ids, self._recall(entry[entry >= 0]))
+
+        is_short = pc.binary_length(new).to_numpy() <= _LONGEST_CACHED
+        self._remember(pieces[entry < 0][is_short], new_ids.filter(is_short))
+        return arrays.join_lists(ids.take(coded.indices), arrays.lengths_of(texts))
+
+    def _recall(self, entries: np.ndarray) -> pa.ListArray:
+        offsets, ids = (np.frombuffer(numbers, np.int32) for numbers in (self._offsets, self._ids))
+        return pa.ListArray.from_arrays(offsets, ids).take(entries)
+
+    def _remember(self, pieces: np.ndarray, ids: pa.ListArray) -> None:
+        self._misses += len(pieces)
+        if self._misses > _MISSES_UNTIL_STALE:
+            self._clear()
+        if len(self._entries) < _CACHED_PIECES:
+            self._entries.update(zip(pieces, count(len(self._entries))))
+            ends = len(self._ids) + np.cumsum(arrays.lengths_of(ids), dtype=np.int32)
+            self._offsets.frombytes(ends.tobytes())
+            self._ids.frombytes(ids.flatten().to_numpy().tobytes())

@@ -2,8 +2,8 @@
 
 A block is cut into lanes of up to ``LANE_IDS`` ids. Each lane has a range coder of its own and all
 advance together, so every step is a few array operations. The lanes share one model, which starts
-empty in each block and is re-estimated from all ids coded so far whenever their number has doubled.
-The decoder does the same, so no model is stored. All arithmetic is exact.
+empty in each block and is re-estimated from all ids coded so far whenever their number has grown
+fourfold. The decoder does the same, so no model is stored. All arithmetic is exact.
 
 The model mixes three predictions. Order 0 is the frequency of each id. Orders 1 and 2 give the
 usual successors of the last one or two ids a share that grows with the evidence for them, and
@@ -43,7 +43,7 @@ _OWN_SHARE = 3 * _WHOLE // 4
 # The slots of a context: a sentinel, then its most frequent successors.
 _FIRST_ORDER_SLOTS, _SECOND_ORDER_SLOTS = 64, 8
 _SECOND_ORDER_CONTEXTS = 1 << 19
-_FIRST_ESTIMATE = 4
+_GROWTH = 4
 
 
 class CorruptBlock(ValueError):
@@ -93,21 +93,21 @@ class _Order:
         rows, values = rows.astype(np.intp), values.astype(np.int32, copy=False)
         slot, step = rows * self.slots, self.slots
         while step := step // 2:
-            slot += (table[step:].take(slot) <= values).view(np.uint8) * np.uint8(step)
-        return slot, self._lower_share.take(rows)
+            slot += (_at(table[step:], slot) <= values).view(np.uint8) * np.uint8(step)
+        return slot, _at(self._lower_share, rows)
 
     def mix(self, place: tuple, ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple:
         """Carry the intervals of ids from the mixture below into this one."""
         slot, share = place
-        own_start = self._own_end.take(slot - (self.id_at.take(slot) == ids))
-        own_end = self._own_end.take(slot)
+        own_start = _at(self._own_end, slot - (_at(self.id_at, slot) == ids))
+        own_end = _at(self._own_end, slot)
         return (start * share >> _PRECISION) + own_start, (end * share >> _PRECISION) + own_end
 
     def unmix(self, place: tuple, points: np.ndarray) -> np.ndarray:
         """Points that lie in the intervals of the same ids in the mixture below."""
         slot, share = place
-        scaled = ((points - self._own_end.take(slot)) << _PRECISION) + (_WHOLE - 1)
-        return np.maximum(_quotient(scaled, share), self._lower_start_at.take(slot))
+        scaled = ((points - _at(self._own_end, slot)) << _PRECISION) + (_WHOLE - 1)
+        return np.maximum(_quotient(scaled, share), _at(self._lower_start_at, slot))
 
 
 class _Model:
@@ -128,18 +128,18 @@ class _Model:
 
     def _contexts(self, last: np.ndarray, before_last: np.ndarray) -> tuple:
         """First-order rows, and second-order contexts: these with the older id's low bits."""
-        rows = self._first.row_of.take(last)
+        rows = _at(self._first.row_of, last)
         return rows, rows << self._class_bits | before_last & (1 << self._class_bits) - 1
 
     def _first_order_intervals(self, place: tuple, ids: np.ndarray) -> tuple:
-        return self._first.mix(place, ids, self._bounds.take(ids), self._bounds[1:].take(ids))
+        return self._first.mix(place, ids, _at(self._bounds, ids), _at(self._bounds[1:], ids))
 
     def intervals(self, ids: np.ndarray, last: np.ndarray, before_last: np.ndarray) -> tuple:
         """Where the given ids start and end."""
         first, second = self._first, self._second
         rows, contexts = self._contexts(last, before_last)
         lower = self._first_order_intervals(first.search(first.id_at, rows, ids), ids)
-        place = second.search(second.id_at, second.row_of.take(contexts), ids)
+        place = second.search(second.id_at, _at(second.row_of, contexts), ids)
         return second.mix(place, ids, *lower)
 
     def invert(self) -> None:
@@ -153,10 +153,12 @@ class _Model:
         """The ids whose intervals hold the points, and where those start and end."""
         first, second = self._first, self._second
         rows, contexts = self._contexts(last, before_last)
-        upper = second.search(second.start_at, second.row_of.take(contexts), points)
+        upper = second.search(second.start_at, _at(second.row_of, contexts), points)
         points = second.unmix(upper, points)
         lower = first.search(first.start_at, rows, points)
-        ids = self._bounds[1:-1].searchsorted(first.unmix(lower, points), "right")
+        points, ids = first.unmix(lower, points), _at(first.id_at, lower[0]).astype(np.intp)
+        unlisted = np.flatnonzero(points >= _at(self._bounds, ids + 1))
+        ids[unlisted] = self._bounds[1:-1].searchsorted(points[unlisted], "right")
         return ids, *second.mix(upper, ids, *self._first_order_intervals(lower, ids))
 
 
@@ -209,7 +211,7 @@ def decode_block(block: bytes) -> np.ndarray:
             grid[row], start, end = model.locate(point, grid[row - 1], grid[row - 2])
             extent, digits = _widen(unit * (end - start))
             bits = digits * _DIGIT_BITS
-            code = (code - unit * start) << bits | two_digits.take(cursor) >> 2 * _DIGIT_BITS - bits
+            code = (code - unit * start) << bits | _at(two_digits, cursor) >> 2 * _DIGIT_BITS - bits
             cursor += digits
 
     ids = grid[2:].T.ravel()[:n_ids]
@@ -228,7 +230,7 @@ def _periods(grid: np.ndarray, vocabulary: int) -> Iterator[tuple[_Model, range]
     """Runs of the grid's rows, each with the model of the rows before it."""
     done = 0
     while done < len(grid) - 2:
-        until = min(max(2 * done, _FIRST_ESTIMATE), len(grid) - 2)
+        until = min(_GROWTH * max(done, 1), len(grid) - 2)
         yield _Model(grid[: 2 + done], vocabulary), range(2 + done, 2 + until)
         done = until
 
@@ -249,6 +251,11 @@ def _digits(sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return digits.T[np.arange(len(digits)) < lengths[:, None]]
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Look up places that are known to lie in the table, at half the cost of checking them."""
+    return table.take(places, mode="wrap")
+
+
 def _quotient(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
     """Integer division through doubles, which is much faster and exact below 2^52."""
     return (dividend / divisor).astype(np.int64)

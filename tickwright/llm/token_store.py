@@ -7,79 +7,25 @@ retried leaves no second copy, and any file system that Spark reaches will do.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tickwright.llm import arrays
 from tickwright.llm.frames import broadcast, whole_text, with_part_start
-from tickwright.llm.pieces import PieceCache
 from tickwright.llm.range_coder import decode_block, encode_block
+from tickwright.llm.text_encoder import TextEncoder
 
 BLOCK_IDS = 2_000_000
 
 _BLOCK = "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<int>, code binary"
 # Readers take a whole file's blocks at once, so this bounds their memory.
 _BLOCKS_PER_FILE = 16
-# In UTF-8, all white space beyond ASCII begins with one of these bytes.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PIECES_PER_CALL = 4096
-
-
-class _TextEncoder:
-    """Gives the ids that the ``tokenizers`` library does, asking it once per distinct piece."""
-
-    def __init__(self, definition: str):
-        self._tokenizer, self._cache = Tokenizer.from_str(definition), PieceCache()
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.vocabulary = max(self._tokenizer.get_vocab().values()) + 1
-        self._begins_word = _word_initials(json.loads(definition))
-
-    def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        data, lengths = arrays.bytes_of(texts)
-        bounds, is_cut = arrays.offsets_from(lengths), np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces], is_cut[bounds] = self._begins_word[data[spaces + 1]], True
-        cuts = np.flatnonzero(is_cut)
-        pieces = arrays.binaries_of(data, np.diff(cuts)).view(pa.string())
-        by_text = arrays.lists_of(pieces, np.diff(cuts.searchsorted(bounds)))
-        return self._cache.encode(by_text, self._encode_pieces)
-
-    def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
-        strings, ids = pieces.to_numpy(zero_copy_only=False).tolist(), []
-        for at in range(0, len(strings), _PIECES_PER_CALL):
-            some = strings[at : at + _PIECES_PER_CALL]
-            ids += (e.ids for e in self._tokenizer.encode_batch_fast(some, False, False))
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return arrays.lists_of(np.fromiter(chain.from_iterable(ids), np.int32), lengths)
-
-
-def _word_initials(definition: dict) -> np.ndarray:
-    """The bytes before which a space is certain to begin a token, so that a text can be cut there.
-
-    That is known for the plain byte-level splitter only. Any other tokenizer gets whole texts.
-    """
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    initials = np.zeros(256, bool)
-    if (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
-    ):
-        initials[ord(" ") + 1 :] = True
-        initials[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return initials
 
 
 def write_tokens(
@@ -92,7 +38,7 @@ def write_tokens(
     and repeated rows are all written. A block ends with the document that brings it to
     ``block_ids`` ids. The texts are shuffled once, into ranges of ids.
     """
-    encoder = _TextEncoder(tokenizer)
+    encoder = TextEncoder(tokenizer)
     if block_ids < 1 or not 0 <= end_id < encoder.vocabulary:
         raise ValueError("block_ids must be positive, and end_id in the vocabulary")
     shared = broadcast(docs.sparkSession, encoder)
@@ -117,7 +63,7 @@ def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFra
 
 
 def _tokenized(
-    batches: Iterable[pa.RecordBatch], encoder: _TextEncoder, end_id: int
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in arrays.text_chunks(batch["text"]):
