@@ -51,18 +51,21 @@ def test_thresholds_and_resolutions_are_settings(spark, tmp_path, run):
     assert (built["window_end_ts"], built["tick_count"]) == ("2026-03-02T14:00:00", 1)
 
 
-def test_upkeep_commands_work_on_the_same_stores(spark, tmp_path, run):
-    stores = BarStores.under(spark, str(tmp_path))
+@pytest.mark.parametrize("history_format", ["parquet", "orc"])
+def test_upkeep_commands_work_on_the_same_stores(spark, tmp_path, run, history_format):
+    stores = BarStores.under(spark, str(tmp_path), history_format)
+    where = f"--stores ~ --history-format {history_format}"
     stores.history.append(bar_frame(spark, bar(NOON, 7.0), *[bar(NOON, 7.0, "5m")] * 2))
     Inbox(spark, tmp_path / "ticks", STORED_TICK).deliver(tick(0), tick(1, delay=90))
-    run("backfill 2026-03-02 2026-03-02 --ticks ~/ticks --stores ~ --resolutions 1m")
-    run("compact --stores ~")
+    run(f"backfill 2026-03-02 2026-03-02 --ticks ~/ticks {where} --resolutions 1m")
+    run(f"compact {where}")
     assert column_of(stores.history.read(), "avg_price") == [7, 100]
-    run("sync --stores ~")
-    run("restore --stores ~ --target ~/restored --as-of 2026-03-03")
+    run(f"sync {where}")
+    run(f"restore {where} --target ~/restored --as-of 2026-03-03")
     assert_same_rows(serving_table(spark, f"{tmp_path}/restored").read(), stores.serving.read())
-    run("repair --ticks ~/ticks --stores ~")
-    assert column_of(stores.serving.read(), "tick_count", "resolution") == [2, 1]
+    for command in ("repair --ticks ~/ticks", "sync", "compact"):
+        run(f"{command} {where}")
+        assert column_of(stores.serving.read(), "tick_count", "resolution") == [2, 1]
 
 
 def test_stored_ticks_can_be_watched_republished_and_monitored(spark, tmp_path, run):

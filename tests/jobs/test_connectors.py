@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceArrowWriter,
+    DataSourceReader,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
@@ -23,7 +24,7 @@ from pyspark.sql.datasource import (
 from tests.builders import NOON, Inbox, message, ticker
 from tests.compare import column_of, rows_of
 from tickwright.cli import main
-from tickwright.schemas import FEED_MESSAGE
+from tickwright.schemas import BAR, FEED_MESSAGE
 from tickwright.sources.stores import BarStores
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,6 +41,14 @@ class FolderWriter(DataSourceArrowWriter):
         return WriterCommitMessage()
 
 
+class FolderReader(DataSourceReader):
+    def __init__(self, folder: Path) -> None:
+        self.folder = folder
+
+    def read(self, partition):
+        yield from pq.read_table(self.folder).to_batches()
+
+
 class TopicReader(SimpleDataSourceStreamReader):
     """Delivers all records at once, as if they had been appended a second after noon."""
 
@@ -77,7 +86,17 @@ class SearchIndex(DataSource):
 
     def writer(self, schema, overwrite):
         assert self.options["es.mapping.id"] in schema.names and not overwrite
-        return FolderWriter(Path(self.options["es.nodes"], self.options["path"]))
+        return FolderWriter(self._folder())
+
+    def schema(self):
+        return BAR
+
+    def reader(self, schema):
+        return FolderReader(self._folder())
+
+    def _folder(self) -> Path:
+        assert self.options["es.port"] == "9243"
+        return Path(self.options["es.nodes"], self.options["path"])
 
 
 @pytest.fixture
@@ -94,13 +113,16 @@ def test_frames_reach_the_search_index_through_a_topic(connected, tmp_path):
     frames = [message(ticker(price=price)) for price in ("100", "102", "102")]
     Inbox(connected, tmp_path / "frames", FEED_MESSAGE).deliver(*frames)
     topic = "--log kafka://unused/ticks --log-option kafka.bootstrap.servers=~/broker"
+    index = "--stores ~ --search-nodes ~/search --search-option es.port=9243"
     for line in (
         f"ingest {topic} --frames ~/frames --products AAA-ORV --state ~/ingest",
-        f"stream-bars {topic} --stores ~ --state ~/bars --resolutions 1m --search-nodes ~/search",
+        f"stream-bars {topic} {index} --state ~/bars --resolutions 1m",
+        f"view candles {index} --resolution 1m --as-of 2026-03-02T13:00 --output ~/chart",
     ):
         words = [word.replace("~", str(tmp_path)) for word in line.split()]
         main(["--log-level", "WARNING", *words], connected)
 
     indexed = pq.read_table(tmp_path / "search" / "bars_1m").select(["doc_id", "avg_price"])
     assert rows_of(indexed) == [("AAA-ORV_2026-03-02T12:00:00", 101)]
+    assert pq.read_table(tmp_path / "chart")["close_price"].to_pylist() == [101]
     assert column_of(BarStores.under(connected, str(tmp_path)).history.read(), "tick_count") == [2]

@@ -1,6 +1,6 @@
 """Building, backfilling, compacting, restoring and repairing the stores, each also run twice."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, column_of, only_row, rows_of
 from tickwright.functions.times import DAY
 from tickwright.jobs import bar_tables, maintenance, repair
 from tickwright.schemas import BAR_MEASURES
-from tickwright.sources.stores import BarStores, bar_table
+from tickwright.sources.stores import BarStores, bar_table, serving_table
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_a_backfill_needs_a_range(spark, stores):
 
 
 def test_the_last_write_wins_even_with_fewer_ticks(spark, stores):
-    stores.serving.append(bar_frame(spark, bar(NOON, tick_count=9), bar(at(60), tick_count=None)))
+    stores.serving.upsert(bar_frame(spark, bar(NOON, tick_count=9), bar(at(60), tick_count=None)))
     versions = bar_frame(spark, bar(NOON, tick_count=2, batch_id=1), bar(NOON, tick_count=5))
     for _ in range(2):
         maintenance.apply_versions(versions, stores.serving)
@@ -74,11 +74,11 @@ def test_a_restore_ignores_what_was_emitted_later(spark, stores):
 
 def test_delayed_ticks_are_merged_once(spark, stores, originals):
     served = [bar(at(0), 96.0, tick_count=3), bar(at(60), tick_count=0), bar(at(180))]
-    stores.serving.append(bar_frame(spark, *served))
+    stores.serving.upsert(bar_frame(spark, *served))
     delayed = [tick(second, delay=30) for second in (0, 60, 120)]
     ticks = tick_frame(spark, *delayed, tick(1, delay=29), tick(2, delay=30, bid=50.0))
     for _ in range(2):
-        repair.merge_delayed_ticks(ticks, stores.serving, originals)
+        repair.merge_delayed_ticks(ticks, stores, originals)
     assert_same_rows(
         repair.repaired_bars(stores.serving, originals).select("merge_action", *BAR_MEASURES),
         [
@@ -90,16 +90,40 @@ def test_delayed_ticks_are_merged_once(spark, stores, originals):
     assert stores.serving.read().count() == 4
 
 
+def test_repairs_outlast_syncing_compacting_and_restoring(spark, tmp_path, stores, originals):
+    unsound = bar(at(60), float("nan"), tick_count=9)
+    stores.history.append(bar_frame(spark, bar(NOON, tick_count=3, batch_id=70), unsound))
+    maintenance.apply_versions(stores.history.read(), stores.serving)
+    delayed = tick_frame(spark, tick(0, delay=90), tick(60, delay=90))
+    repair.merge_delayed_ticks(delayed, stores, originals)
+
+    maintenance.compact_history(stores.history)
+    maintenance.apply_versions(stores.history.read(), stores.serving)
+    restored = serving_table(spark, str(tmp_path / "restored"))
+    maintenance.restore_serving(stores.history.read(), restored, datetime.now(timezone.utc))
+    for serving in (stores.serving, restored):
+        assert column_of(serving.read(), "tick_count", "window_start_ts") == [4, 1]
+
+
+def test_serving_is_compacted_by_blocks_that_have_ended(spark, stores):
+    for count in (1, 2):
+        stores.serving.upsert(bar_frame(spark, *(bar(at(n), tick_count=count) for n in (-60, 0))))
+    maintenance.compact_serving(stores.serving, until=at(7199))
+    assert column_of(stores.serving.revisions.read(), "tick_count") == [1, 2, 2]
+    stores.serving.upsert(bar_frame(spark, bar(at(-60), tick_count=3)))
+    assert column_of(stores.serving.read(), "tick_count", "window_start_ts") == [3, 2]
+
+
 def test_a_repair_that_failed_halfway_is_finished_by_the_next(
     spark, stores, originals, monkeypatch
 ):
     def fail(*_):
         raise ConnectionError("the store is away")
 
-    stores.serving.append(bar_frame(spark, bar(NOON, tick_count=3)))
+    stores.serving.upsert(bar_frame(spark, bar(NOON, tick_count=3)))
     first, second = tick(0, delay=60), tick(1, delay=600)
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(repair, "upsert_bars", fail)
-        repair.merge_delayed_ticks(tick_frame(spark, first), stores.serving, originals)
-    repair.merge_delayed_ticks(tick_frame(spark, first, second), stores.serving, originals)
+        repair.merge_delayed_ticks(tick_frame(spark, first), stores, originals)
+    repair.merge_delayed_ticks(tick_frame(spark, first, second), stores, originals)
     assert only_row(stores.serving.read())["tick_count"] == 5

@@ -61,7 +61,7 @@ def test_bars_push_the_validity_rules_into_the_scan_and_skip_unused_columns(spar
 
 def test_a_chart_reads_only_its_resolution_and_dates(spark, tmp_path):
     serving = serving_table(spark, str(tmp_path))
-    serving.append(bar_frame(spark, bar(NOON)))
+    serving.upsert(bar_frame(spark, bar(NOON)))
     plan = plan_of(candles_view(read_bars(serving, "1m"), NOON), "formatted")
     (pruning,) = re.findall("PartitionFilters:.*", plan)
     assert "= 1m" in pruning and "make_date" in pruning

@@ -50,6 +50,21 @@ def test_a_tail_of_a_new_log_skips_nothing(spark, tmp_path):
     assert new_values(topic.tail(state), "log_offset", tmp_path / "reader") == [0]
 
 
+def test_a_tail_passes_over_a_file_that_is_lost_before_it_is_read(spark, tmp_path):
+    topic, seen = log.FileLog(spark, str(tmp_path / "log")), []
+    tail = topic.tail(str(tmp_path / "state"))
+    topic.publish(records(spark, 0), "lost")
+    topic.publish(records(spark, 1), "kept")
+
+    def read_too_late(batch, _):
+        for file in (tmp_path / "log" / "batch=lost").glob("part-*"):
+            file.unlink()
+        seen.extend(column_of(batch, "log_offset"))
+
+    await_all([start_query(spark, updates_to(tail, read_too_late), str(tmp_path / "reader"))])
+    assert seen == [1]
+
+
 def test_a_batch_name_cannot_lead_out_of_the_log(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot name"):
         log.FileLog(spark, str(tmp_path)).publish(records(spark, 0), "0/../..")

@@ -44,6 +44,26 @@ def test_an_upsert_leaves_the_files_of_earlier_hours_alone(spark, tmp_path):
     assert morning < data_files(tmp_path)
 
 
+def test_one_changed_bar_writes_one_row_and_breaks_no_reader(spark, tmp_path):
+    serving = stores.serving_table(spark, str(tmp_path))
+    market = [bar(NOON, product_id=f"P{n}-ORV") for n in range(200)]
+    stores.upsert_bars(bar_frame(spark, *market), serving)
+    planned_before = serving.read()
+    stores.upsert_bars(bar_frame(spark, bar(NOON, 7.0, product_id="P0-ORV")), serving, "1m")
+    assert serving.revisions.read().count() == 201
+    assert column_of(planned_before, "avg_price") == [100] * 200
+    assert column_of(serving.read(), "avg_price") == [7] + [100] * 199
+
+
+def test_a_format_with_its_own_record_of_files_is_used_from_its_root(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickwright.sources.table.PLAIN_FORMATS", {"parquet"})
+    history = stores.history_table(spark, str(tmp_path), "orc")
+    stores.append_bar_history(bar_frame(spark, bar(NOON), bar(at(DAY))), history, "1m")
+    assert list(tmp_path.rglob("_SUCCESS")) == [tmp_path / "_SUCCESS"]
+    first_day = history.partitions_of(bar_frame(spark, bar(NOON)))
+    assert column_of(history.read_partitions(first_day), "day") == [2]
+
+
 def test_a_write_whose_tasks_fail_keeps_the_stored_rows(spark, tmp_path):
     history = stores.history_table(spark, str(tmp_path))
     history.append(bar_frame(spark, bar(NOON)))

@@ -9,9 +9,12 @@ from tests.builders import NOON, frame, record, tick
 from tests.compare import assert_same_rows, column_of, only_row
 from tickwright.config import FIVE_MINUTES, ONE_MINUTE
 from tickwright.schemas import LOG_RECORD
+from tickwright.session import REPLAY_BYTES_PER_CORE, SLICE_ROWS, session_settings
+from tickwright.sources import files
 from tickwright.sources.log import FileLog
 from tickwright.sources.sinks import fan_out
 from tickwright.sources.stores import BarStores, history_sink, serving_sink
+from tickwright.streaming.backlog import Backlog
 from tickwright.streaming.live_bars import BarJob, valid_log_ticks
 from tickwright.streaming.runtime import await_all, stop_all
 
@@ -59,6 +62,54 @@ def test_each_resolution_has_its_own_lateness(records, stores, state, caplog):
     assert all(f"6 rows read, {count} dropped as late" in caplog.text for count in (5, 3, 1))
 
 
+def test_lateness_is_exact_to_the_microsecond(records, stores, state):
+    job = BarJob(stores.sink, state, [FIVE_MINUTES])
+    job.catch_up(records.deliver(record(tick(520.0009))))
+    job.catch_up(records.deliver(record(tick(200))))
+    job.catch_up(records.deliver(record(tick(160.0009, 7.0)), record(tick(160.000901))))
+    served = stores.serving.read().select("tick_count", "min_price")
+    assert_same_rows(served, [(1, 100.0), (2, 100.0)])
+
+
+@pytest.mark.parametrize("can_date_files", [True, False])
+def test_a_backlog_in_small_batches_loses_nothing(
+    spark, records, stores, state, monkeypatch, can_date_files
+):
+    if not can_date_files:
+        monkeypatch.setattr(files, "set_time", lambda *_: False)
+    records.deliver(record(tick(10**8, product_id="EARLY-ORV", delay=-(10**8))))
+    for product in ("AAA-ORV", "BBB-ORV", "AAA-ORV"):
+        records.deliver(*(record(tick(20 * n, product_id=product)) for n in range(40)))
+    file_by_file = spark.readStream.schema(LOG_RECORD).option("maxFilesPerTrigger", 1)
+    sizes = {SLICE_ROWS.key: 32 if can_date_files else 8, REPLAY_BYTES_PER_CORE.key: 1}
+    with session_settings(spark, sizes):
+        BarJob(stores.sink, state, [ONE_MINUTE]).catch_up(file_by_file.parquet(str(records.folder)))
+    totals = stores.serving.read().groupBy("product_id").sum("tick_count")
+    assert_same_rows(totals, [("AAA-ORV", 40), ("BBB-ORV", 40), ("EARLY-ORV", 1)])
+    assert len(set(column_of(stores.history.read(), "batch_id"))) > 1
+
+
+def test_the_state_of_a_backlog_follows_its_batches(spark, stores, state):
+    ticks = valid_log_ticks(frame(spark, LOG_RECORD, (record(tick(-20 * n)) for n in range(120))))
+    counted = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with session_settings(spark, counted | {SLICE_ROWS.key: 30, REPLAY_BYTES_PER_CORE.key: 1}):
+        (delivery,) = Backlog(spark, f"{state}/backlog").deliver(ticks, 0)
+        (query,) = BarJob(stores.sink, state, [ONE_MINUTE]).start(delivery, live=False)
+        await_all([query])
+    held = [step.numRowsTotal for batch in query.recentProgress for step in batch.stateOperators]
+    assert [batch.numInputRows for batch in query.recentProgress] == [30] * 4
+    assert 0 < max(held) < 40
+
+
+def test_each_resolution_is_published_at_its_own_cadence(records, stores, state):
+    queries = BarJob(stores.sink, state).start(valid_log_ticks(records.stream), live=True)
+    try:
+        intervals = [query._jsq.streamingQuery().trigger().intervalMs() for query in queries]
+    finally:
+        stop_all(queries)
+    assert intervals == [2000, 5000, 10_000]
+
+
 def test_old_ticks_and_closed_bars_leave_the_state(records, stores, state):
     ticks = valid_log_ticks(records.deliver(*(record(tick(second)) for second in (0, 1, 600))))
     (query,) = BarJob(stores.sink, state, [ONE_MINUTE]).start(ticks, live=False)

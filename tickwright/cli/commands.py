@@ -6,7 +6,7 @@ import signal
 import threading
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +21,14 @@ from tickwright.plans.catalog import all_queries
 from tickwright.schemas import FEED_MESSAGE, STORED_TICK, SUBSCRIPTION
 from tickwright.sources.log import TickLog, open_log
 from tickwright.sources.sinks import BatchSink, fan_out, search_index_sink
-from tickwright.sources.stores import BarStores, bar_table, history_sink, read_bars, serving_table
+from tickwright.sources.stores import (
+    BarStores,
+    bar_table,
+    history_sink,
+    read_bars,
+    read_indexed_bars,
+    serving_table,
+)
 from tickwright.streaming import dedupe, log_monitors, ordered, windows
 from tickwright.streaming.ingest import FeedIngest
 from tickwright.streaming.live_bars import BarJob
@@ -31,6 +38,9 @@ Run = Callable[[SparkSession, Namespace], None]
 
 COMMANDS: dict[str, tuple[Run, tuple[Option, ...]]] = {}
 
+# Well beyond the lateness of any standard resolution.
+_SETTLING_TIME = timedelta(minutes=30)
+
 VIEWS = {
     "candles": dashboard.candles_view,
     "snapshot": dashboard.snapshot_view,
@@ -74,16 +84,15 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     options.resolutions,
     options.gate,
     option("--follow", action="store_true", help="run live, from the newest offsets"),
-    option("--history-format", default="parquet", help="any Spark data source, such as delta"),
-    option("--search-nodes", help="serve from these Elasticsearch nodes instead of from files"),
-    option("--index-prefix", default="bars_", help="what precedes the resolution in index names"),
+    options.search,
 )
 def stream_bars(spark: SparkSession, args: Namespace) -> None:
     """Keep the serving and history stores up to date from a tick log."""
-    stores = BarStores.under(spark, args.stores, args.history_format)
+    stores = _stores(spark, args)
 
     def search_and_history(resolution: Resolution) -> BatchSink:
-        index = search_index_sink(args.search_nodes, args.index_prefix + resolution.label)
+        name = args.index_prefix + resolution.label
+        index = search_index_sink(args.search_nodes, name, dict(args.search_option))
         return fan_out(index, history_sink(stores.history, resolution))
 
     sink_for = search_and_history if args.search_nodes else stores.sink
@@ -105,9 +114,9 @@ def stream_bars(spark: SparkSession, args: Namespace) -> None:
 )
 def run_end_to_end(spark: SparkSession, args: Namespace) -> None:
     """Ingest new frames, update the bars and give the chart's candles."""
-    frames, products = _frames(spark, args), _products(spark, args)
+    frames, products, rules = _frames(spark, args), _products(spark, args), rules_of(args)
     candles = end_to_end.frames_to_candles(
-        frames, products, args.stores, args.as_of, args.resolutions, rules_of(args)
+        frames, products, args.stores, args.as_of, args.resolutions, rules, args.history_format
     )
     _deliver(candles, args.output)
 
@@ -149,7 +158,7 @@ def build_bars(spark: SparkSession, args: Namespace) -> None:
 )
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of dates in the history store from stored raw ticks."""
-    ticks, history = _ticks(spark, args), BarStores.under(spark, args.stores).history
+    ticks, history = _ticks(spark, args), _stores(spark, args).history
     bar_tables.backfill_history(
         ticks, history, args.first_day, args.last_day, args.resolutions, rules_of(args)
     )
@@ -158,28 +167,30 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 @_command("repair", options.ticks, options.stores, options.gate)
 def repair_bars(spark: SparkSession, args: Namespace) -> None:
     """Merge ticks that were turned away only for being slow into the served one-minute bars."""
-    serving = BarStores.under(spark, args.stores).serving
+    stores = _stores(spark, args)
     originals = repair.originals_table(spark, f"{args.stores}/originals")
-    repair.merge_delayed_ticks(_ticks(spark, args), serving, originals, rules_of(args))
+    repair.merge_delayed_ticks(_ticks(spark, args), stores, originals, rules_of(args))
 
 
 @_command("sync", options.stores)
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Upsert the last written version of every bar in history into the serving store."""
-    stores = BarStores.under(spark, args.stores)
+    stores = _stores(spark, args)
     maintenance.apply_versions(stores.history.read(), stores.serving)
 
 
 @_command("compact", options.stores, option("--before", type=date.fromisoformat))
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Reduce the history store to each bar's final version."""
-    maintenance.compact_history(BarStores.under(spark, args.stores).history, args.before)
+    """Reduce history to final versions, and serving blocks that are over to one row per bar."""
+    stores = _stores(spark, args)
+    maintenance.compact_history(stores.history, args.before)
+    maintenance.compact_serving(stores.serving, datetime.now(timezone.utc) - _SETTLING_TIME)
 
 
 @_command("restore", options.stores, options.target, options.as_of)
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Write a new serving store from the history store, as it stood at a moment."""
-    versions = BarStores.under(spark, args.stores).history.read()
+    versions = _stores(spark, args).history.read()
     maintenance.restore_serving(versions, serving_table(spark, args.target), args.as_of)
 
 
@@ -198,14 +209,19 @@ def republish_ticks(spark: SparkSession, args: Namespace) -> None:
     "view",
     option("kind", choices=VIEWS),
     options.stores,
+    options.search,
     options.as_of,
     option("--symbol"),
     option("--resolution"),
     options.output,
 )
 def view(spark: SparkSession, args: Namespace) -> None:
-    """Compute a dashboard view from the serving store."""
-    bars = read_bars(BarStores.under(spark, args.stores).serving, args.resolution)
+    """Compute a dashboard view from the serving store, or from the search index."""
+    if args.search_nodes:
+        index = args.index_prefix + (args.resolution or "*")
+        bars = read_indexed_bars(spark, args.search_nodes, index, dict(args.search_option))
+    else:
+        bars = read_bars(_stores(spark, args).serving, args.resolution)
     if args.symbol is not None:
         bars = dashboard.filter_symbol(bars, args.symbol)
     _deliver(VIEWS[args.kind](bars, args.as_of), args.output)
@@ -234,6 +250,10 @@ def _log(spark: SparkSession, args: Namespace) -> TickLog:
     return open_log(spark, args.log, dict(args.log_option))
 
 
+def _stores(spark: SparkSession, args: Namespace) -> BarStores:
+    return BarStores.under(spark, args.stores, args.history_format)
+
+
 def _ticks(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(STORED_TICK).parquet(args.ticks)
 

@@ -67,6 +67,26 @@ def log(parser: ArgumentParser) -> None:
     )
 
 
+def stores(parser: ArgumentParser) -> None:
+    """Where the serving and history stores lie, and the format of the latter."""
+    parser.add_argument("--stores", required=True, help="the folder of both stores")
+    parser.add_argument("--history-format", default="parquet", help="such as orc or delta")
+
+
+def search(parser: ArgumentParser) -> None:
+    """A search index that takes the place of the serving store's files."""
+    parser.add_argument("--search-nodes", help="serve from these Elasticsearch nodes")
+    parser.add_argument("--index-prefix", default="bars_", help="the index name before 1m or 5m")
+    parser.add_argument(
+        "--search-option",
+        type=setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="such as es.nodes.wan.only=true; may be repeated",
+    )
+
+
 def gate(parser: ArgumentParser) -> None:
     """The thresholds of the quality gate, to be read with ``rules_of``."""
     parser.add_argument(
@@ -92,7 +112,6 @@ def as_of(parser: ArgumentParser) -> None:
 
 
 state = option("--state", required=True, help="the job's folder for checkpoints and side outputs")
-stores = option("--stores", required=True, help="the folder of the serving and history stores")
 ticks = option("--ticks", required=True, help="raw ticks as Parquet")
 target = option("--target", required=True, help="the folder to write the bars to")
 every = option("--every", type=float, metavar="SECONDS", help="keep running, a batch this often")

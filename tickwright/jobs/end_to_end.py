@@ -23,6 +23,7 @@ def frames_to_candles(
     as_of: datetime,
     resolutions: Sequence[Resolution] = RESOLUTIONS,
     rules: QualityRules = DEFAULT_RULES,
+    history_format: str = "parquet",
 ) -> DataFrame:
     """Ingest what a stream of frames has available, update the bars and give the chart.
 
@@ -30,7 +31,7 @@ def frames_to_candles(
     same folder works only on the frames that have landed since.
     """
     spark = frames.sparkSession
-    log, stores = FileLog(spark, f"{folder}/log"), BarStores.under(spark, folder)
+    log, stores = FileLog(spark, f"{folder}/log"), BarStores.under(spark, folder, history_format)
     FeedIngest(spark, f"{folder}/ingest", products, log).drain(frames)
     BarJob(stores.sink, f"{folder}/checkpoints", resolutions, rules).catch_up(log.stream())
     return candles_view(stores.serving.read(), as_of)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.times import as_utc
 from tickwright.operators.bars import final_versions, last_written_versions
-from tickwright.sources.stores import upsert_bars
+from tickwright.sources.keyed_table import KeyedTable
+from tickwright.sources.stores import block_end, upsert_bars
 from tickwright.sources.table import Table
 
 
-def apply_versions(versions: DataFrame, serving: Table) -> None:
+def apply_versions(versions: DataFrame, serving: KeyedTable) -> None:
     """Bring a serving store to where upserting the versions batch by batch would.
 
     Only each bar's last write matters, so any number of batches is applied in one upsert.
@@ -32,7 +33,15 @@ def compact_history(history: Table, before: date | None = None) -> None:
     history.replace_partitions(final_versions(versions))
 
 
-def restore_serving(versions: DataFrame, serving: Table, as_of: datetime) -> None:
+def compact_serving(serving: KeyedTable, until: datetime) -> None:
+    """Reduce the blocks that had ended by ``until`` to one row per bar, in few files.
+
+    While a bar job is running, keep ``until`` further back than its longest lateness.
+    """
+    serving.compact(block_end() <= as_utc(until))
+
+
+def restore_serving(versions: DataFrame, serving: KeyedTable, as_of: datetime) -> None:
     """Write into a new serving store what the lost one held at ``as_of``."""
     emitted = versions.where(F.col("emitted_at") <= as_utc(as_of))
-    serving.replace_partitions(last_written_versions(emitted))
+    apply_versions(emitted, serving)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from tickwright.config import DEFAULT_RULES, ONE_MINUTE, QualityRules
 from tickwright.functions.numbers import is_finite_positive
 from tickwright.operators.bars import bars, first_valid_copies, to_stored_bars
 from tickwright.operators.scoring import admit_ticks, with_latency
-from tickwright.schemas import BAR, BAR_KEY, BAR_MEASURES, STRING, schema_of
+from tickwright.schemas import BAR, BAR_KEY, BAR_MEASURES, FIRST_REPAIR_BATCH, STRING, schema_of
 from tickwright.session import cached
-from tickwright.sources.stores import serving_table, upsert_bars
+from tickwright.sources.keyed_table import KeyedTable
+from tickwright.sources.stores import BarStores, append_bar_history, serving_table, upsert_bars
 from tickwright.sources.table import Table
 
 _ORIGINAL_BAR = schema_of(BAR, merge_action=STRING)
@@ -21,7 +23,7 @@ _ORIGINAL_BAR = schema_of(BAR, merge_action=STRING)
 
 def originals_table(spark: SparkSession, path: str) -> Table:
     """Where a repair notes how each bar stood before it was first repaired."""
-    return replace(serving_table(spark, path), schema=_ORIGINAL_BAR)
+    return replace(serving_table(spark, path).revisions, schema=_ORIGINAL_BAR)
 
 
 def delayed_ticks(ticks: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -33,20 +35,27 @@ def delayed_ticks(ticks: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Data
 
 
 def merge_delayed_ticks(
-    ticks: DataFrame, serving: Table, originals: Table, rules: QualityRules = DEFAULT_RULES
+    ticks: DataFrame, stores: BarStores, originals: Table, rules: QualityRules = DEFAULT_RULES
 ) -> None:
     """Add delayed ticks to their served bars. Pass all raw ticks of the minutes to be repaired.
 
     A bar is noted in ``originals`` before it is first changed, and a repaired bar is always its
     original plus all its delayed ticks. Retrying after a failure, or running again once more
     ticks have come in, therefore counts none twice. An unsound stored bar is replaced.
+
+    Repaired bars go into history first, as versions that outrank those of the stream, so syncing,
+    compacting and restoring all keep them.
     """
-    key = list(BAR_KEY)
+    key, serving = list(BAR_KEY), stores.serving
     with cached(to_stored_bars(bars(delayed_ticks(ticks, rules), ONE_MINUTE))) as delayed:
         touched = serving.partitions_of(delayed)
         first_repairs = delayed.join(originals.read_partitions(touched), key, "left_anti")
         originals.append(_as_served(first_repairs, serving.read_partitions(touched)))
-        upsert_bars(_added_to(delayed, originals.read_partitions(touched)), serving)
+        repaired = _added_to(delayed, originals.read_partitions(touched))
+        batch_id = F.lit(FIRST_REPAIR_BATCH + time.time_ns() // 1000)
+        versions = repaired.withColumns({"batch_id": batch_id, "emitted_at": F.current_timestamp()})
+        append_bar_history(versions, stores.history)
+        upsert_bars(repaired, serving)
 
 
 def _added_to(delayed: DataFrame, originals: DataFrame) -> DataFrame:
@@ -78,6 +87,6 @@ def _as_served(delayed: DataFrame, served: DataFrame) -> DataFrame:
     )
 
 
-def repaired_bars(serving: Table, originals: Table) -> DataFrame:
+def repaired_bars(serving: KeyedTable, originals: Table) -> DataFrame:
     """The served bars that have been repaired, each with its ``merge_action``."""
     return originals.read().select(*BAR_KEY, "merge_action").join(serving.read(), list(BAR_KEY))

@@ -22,7 +22,14 @@ from tickwright.functions.times import label_instant, utc_date, utc_label, windo
 from tickwright.operators.cleaning import clean_ticks, dedupe_ticks
 from tickwright.operators.scoring import admit_ticks
 from tickwright.scaling.groups import last_by
-from tickwright.schemas import BAR, BAR_KEY, BAR_MEASURES, STORED_ARRIVAL_ORDER, TRADE_KEY
+from tickwright.schemas import (
+    BAR,
+    BAR_KEY,
+    BAR_MEASURES,
+    FIRST_REPAIR_BATCH,
+    STORED_ARRIVAL_ORDER,
+    TRADE_KEY,
+)
 
 # All that the gate and a bar need from a tick. Narrowing to these keeps shuffles and state small.
 BAR_INPUTS = (*TRADE_KEY, "bid", "ask", "volume_24h", "ingestion_time")
@@ -165,8 +172,9 @@ def rollup_minute_bars(
 
 
 def final_versions(history: DataFrame) -> DataFrame:
-    """Each bar's most complete version: the greatest tick count, then the latest batch."""
-    return last_by(history, BAR_KEY, ("tick_count", "batch_id"))
+    """Each bar's most complete version: a repaired one, the most ticks, then the latest batch."""
+    marked = history.withColumn("_is_repaired", F.col("batch_id") >= FIRST_REPAIR_BATCH)
+    return last_by(marked, BAR_KEY, ("_is_repaired", "tick_count", "batch_id")).drop("_is_repaired")
 
 
 def last_written_versions(history: DataFrame) -> DataFrame:

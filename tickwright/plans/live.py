@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +11,35 @@ from pyspark.sql import functions as F
 from tickwright.config import FIFTEEN_MINUTES, FIVE_MINUTES, ONE_MINUTE, Resolution
 from tickwright.functions.times import as_utc
 from tickwright.jobs.end_to_end import frames_to_candles
+from tickwright.operators.bars import BAR_INPUTS
 from tickwright.operators.cleaning import clean_ticks
 from tickwright.plans.moments import DASHBOARD_NOW, RESTART_AT
 from tickwright.schemas import BAR_KEY, BAR_MEASURES, STORED_ARRIVAL_ORDER, TRADE_KEY
 from tickwright.session import scratch_dir
 from tickwright.sources.datasets import read_dataset, stream_dataset
 from tickwright.sources.log import FileLog
-from tickwright.sources.replay import replay_at_cuts
 from tickwright.sources.stores import BarStores
 from tickwright.sources.table import batch_table
 from tickwright.streaming import dedupe, live_bars
-from tickwright.streaming.runtime import await_all, await_first_batch, start_query, updates_to
+from tickwright.streaming.backlog import Backlog
+from tickwright.streaming.runtime import NO_IDLE_BATCHES, await_all, start_query, updates_to
 
 _TRADE = ("tick_id", *TRADE_KEY)
 
 
-def _in_two_runs(spark: SparkSession, data_dir: str) -> Iterable[DataFrame]:
-    return replay_at_cuts(read_dataset(spark, data_dir, "ticks"), [RESTART_AT])
+def _backlog(
+    spark: SparkSession, data_dir: str, resolution: Resolution, restart_at: datetime | None = None
+) -> Iterator[DataFrame]:
+    """Streams of the valid ticks that are on time: as one run, or as two around a restart."""
+    ticks = clean_ticks(read_dataset(spark, data_dir, "ticks")).select("tick_id", *BAR_INPUTS)
+    runs = [ticks]
+    if restart_at is not None:
+        is_early = F.col("ingestion_time") < as_utc(restart_at)
+        runs = [ticks.where(is_early), ticks.where(~is_early)]
+    backlog = Backlog(spark, scratch_dir(spark, "backlog"), STORED_ARRIVAL_ORDER)
+    for number, run in enumerate(runs):
+        for delivery in backlog.deliver(run, number):
+            yield delivery.on_time(resolution.lateness_seconds)
 
 
 def _surviving_trades(
@@ -36,34 +48,35 @@ def _surviving_trades(
     """The trades that a streaming step passes on, of the valid ticks in all runs."""
     folder = scratch_dir(spark, "trades")
     for ticks in runs:
-        passed = step(clean_ticks(ticks)).select(*_TRADE)
+        passed = step(ticks).select(*_TRADE)
         table = batch_table(spark, f"{folder}/trades", passed.schema)
         writer = updates_to(passed, table.write_batch)
-        await_all([start_query(spark, writer, f"{folder}/checkpoint")])
+        await_all([start_query(spark, writer, f"{folder}/checkpoint", settings=NO_IDLE_BATCHES)])
     return table.read().drop("batch_id")
 
 
 def _stored_bars(
     spark: SparkSession, runs: Iterable[DataFrame], resolution: Resolution
 ) -> BarStores:
-    """The stores after one resolution's query has worked through all runs of raw ticks."""
+    """The stores after one resolution's query has worked through all runs of valid ticks."""
     folder = scratch_dir(spark, "bars")
     stores = BarStores.under(spark, folder)
-    sink = stores.sink(resolution)
-    for ticks in map(clean_ticks, runs):
+    sink, checkpoint = stores.sink(resolution), f"{folder}/checkpoint"
+    for ticks in runs:
         changed = live_bars.stream_bars(ticks, resolution, order_by=STORED_ARRIVAL_ORDER)
-        await_all([live_bars.start_bar_query(changed, sink, f"{folder}/checkpoint")])
+        await_all([live_bars.start_bar_query(changed, sink, checkpoint, settings=NO_IDLE_BATCHES)])
     return stores
 
 
 def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid copy of each trade, from a backlog in which nothing is late."""
-    return _surviving_trades(spark, [stream_dataset(spark, data_dir, "ticks")], _first_copies)
+    return _surviving_trades(spark, _backlog(spark, data_dir, ONE_MINUTE), _first_copies)
 
 
 def bound_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same in two runs, of which the second loses ticks a minute or more behind the first."""
-    return _surviving_trades(spark, _in_two_runs(spark, data_dir), _first_copies)
+    runs = _backlog(spark, data_dir, ONE_MINUTE, RESTART_AT)
+    return _surviving_trades(spark, runs, _first_copies)
 
 
 def _first_copies(ticks: DataFrame) -> DataFrame:
@@ -75,7 +88,7 @@ def resolution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that five-minute bars count when the ticks come in two runs."""
     return _surviving_trades(
         spark,
-        _in_two_runs(spark, data_dir),
+        _backlog(spark, data_dir, FIVE_MINUTES, RESTART_AT),
         lambda ticks: live_bars.resolution_stream(
             ticks, FIVE_MINUTES, order_by=STORED_ARRIVAL_ORDER
         ),
@@ -84,13 +97,14 @@ def resolution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-minute bars that are served once the stored ticks have been streamed."""
-    backlog = [stream_dataset(spark, data_dir, "ticks")]
+    backlog = _backlog(spark, data_dir, FIFTEEN_MINUTES)
     return _stored_bars(spark, backlog, FIFTEEN_MINUTES).serving.read()
 
 
 def resumable_bar_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the 15-minute bars when the query is stopped and resumed mid-window."""
-    history = _stored_bars(spark, _in_two_runs(spark, data_dir), FIFTEEN_MINUTES).history
+    runs = _backlog(spark, data_dir, FIFTEEN_MINUTES, RESTART_AT)
+    history = _stored_bars(spark, runs, FIFTEEN_MINUTES).history
     return history.read().select(*BAR_KEY, *BAR_MEASURES)
 
 
@@ -99,8 +113,7 @@ def start_bar_query(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "bars")
     stores = BarStores.under(spark, folder)
     job = live_bars.BarJob(stores.sink, f"{folder}/checkpoints", [ONE_MINUTE])
-    ticks = live_bars.valid_log_ticks(stream_dataset(spark, data_dir, "tick_log"))
-    await_first_batch(job.start(ticks, live=True))
+    job.catch_up(stream_dataset(spark, data_dir, "tick_log"), at_cadence=True)
     return stores.serving.read()
 
 

@@ -22,8 +22,9 @@ _KEY_AS_TEXT = "string(record_key) AS record_key"
 def read_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log as a stream into a mirror, and list the records that arrived."""
     folder = scratch_dir(spark, "mirror")
-    mirror = log.FileLog(spark, f"{folder}/log")
-    writer = updates_to(stream_dataset(spark, data_dir, "tick_log"), mirror.publish)
+    topic, mirror = (log.open_log(spark, f"{folder}/{name}") for name in ("topic", "mirror"))
+    writer = updates_to(topic.tail(f"{folder}/subscription"), mirror.publish)
+    topic.publish(read_dataset(spark, data_dir, "tick_log"), "stored")
     await_all([start_query(spark, writer, f"{folder}/checkpoint")])
     return mirror.read().selectExpr(*_POSITION, "appended_at", "md5(record_value) AS value_md5")
 

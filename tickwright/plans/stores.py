@@ -17,6 +17,7 @@ from tickwright.schemas import BAR_KEY, BAR_LAYOUT, BAR_MEASURES
 from tickwright.session import scratch_dir
 from tickwright.sources import stores
 from tickwright.sources.datasets import read_dataset
+from tickwright.sources.keyed_table import KeyedTable
 from tickwright.sources.table import Table
 
 
@@ -24,9 +25,9 @@ def _new_stores(spark: SparkSession) -> stores.BarStores:
     return stores.BarStores.under(spark, scratch_dir(spark, "stores"))
 
 
-def _copy_of_serving(spark: SparkSession, data_dir: str) -> Table:
+def _copy_of_serving(spark: SparkSession, data_dir: str) -> KeyedTable:
     serving = _new_stores(spark).serving
-    serving.append(read_dataset(spark, data_dir, "serving_bars"))
+    serving.upsert(read_dataset(spark, data_dir, "serving_bars"))
     return serving
 
 
@@ -126,7 +127,8 @@ def merge_delayed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served one-minute bars that change when ticks turned away as slow are merged in."""
     serving = _copy_of_serving(spark, data_dir)
     originals = repair.originals_table(spark, scratch_dir(spark, "originals"))
-    repair.merge_delayed_ticks(read_dataset(spark, data_dir, "ticks"), serving, originals)
+    both = stores.BarStores(serving, _new_stores(spark).history)
+    repair.merge_delayed_ticks(read_dataset(spark, data_dir, "ticks"), both, originals)
     measures = ("avg_price", "min_price", "max_price", "tick_count")
     repaired = repair.repaired_bars(serving, originals)
     return repaired.select("product_id", "window_start_ts", "merge_action", *measures)

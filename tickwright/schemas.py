@@ -69,6 +69,8 @@ BAR_KEY = ("resolution", "product_id", "window_start_ts")
 BAR_MEASURES = ("avg_price", "min_price", "max_price", "tick_count", "total_volume")
 BAR_LAYOUT = ("resolution", "year", "month", "day")
 BAR_VERSION = schema_of(BAR, batch_id=LONG, emitted_at=TIMESTAMP)
+# Repaired versions have batch ids from here on, above those of any stream.
+FIRST_REPAIR_BATCH = 2**62
 
 CHART_REQUEST = schema_of(
     request_id=LONG, viewer_id=LONG, requested_at=TIMESTAMP, symbol=STRING, resolution=STRING

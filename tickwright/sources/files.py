@@ -21,10 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The length of a file, or of all files under a folder."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
+def set_time(spark: SparkSession, path: str, epoch_millis: int) -> bool:
+    """Set when a file was last modified, and tell whether its store has kept that."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    file_system.setTimes(location, epoch_millis, -1)
+    return file_system.getFileStatus(location).getModificationTime() == epoch_millis
 
 
 def write_bytes(spark: SparkSession, path: str, contents: bytes) -> str:

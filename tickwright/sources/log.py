@@ -37,6 +37,8 @@ _FILE_TIME = "_metadata.file_modification_time"
 class TickLog(Protocol):
     """What the jobs need from a log."""
 
+    spark: SparkSession
+
     def publish(self, records: DataFrame, batch: BatchName) -> None:
         """Append one batch of records, keeping the order of ``log_offset`` within each key."""
 

@@ -1,64 +1,74 @@
-"""Feeding stored ticks to a streaming job in the order in which they arrived.
+"""Feeding stored rows to a streaming job in a chosen order, in batches of bounded size.
 
-A replay is a sequence of streams, each of which sees one more delivery than the one before. Run
-the job to its end on each in turn, with the same checkpoint, and it takes every delivery as a
-micro-batch of its own.
+A replay is a sequence of streams. Run the job to its end on each in turn, with one checkpoint.
 """
 
 from __future__ import annotations
 
-import math
+import re
+import time
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwright.functions.times import as_utc
-from tickwright.scaling.slices import SLICE, Series, with_balanced_slices
-from tickwright.schemas import STORED_ARRIVAL_ORDER, schema_of
-from tickwright.session import REPLAY_BYTES_PER_CORE, scratch_dir
-from tickwright.sources.datasets import dataset_path, read_dataset, stream_dataset
-from tickwright.sources.files import glob_of, size_in_bytes
+from tickwright.schemas import INT, STORED_ARRIVAL_ORDER, STORED_TICK, schema_of
+from tickwright.session import REPLAY_BYTES_PER_CORE, SLICE_ROWS, scratch_dir
+from tickwright.sources import files
+from tickwright.sources.datasets import read_dataset
 from tickwright.sources.table import Table
 
+# Spark names a file by the task that wrote it, and by how many that task had written before.
+_DATA_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\..*")
+
 
 def replay_at_cuts(ticks: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
-    """Deliveries cut at given ingestion times, numbered from 1 in a ``delivery`` column.
+    """One stream per delivery, cut at given ingestion times and numbered from 1 in ``delivery``.
 
     A tick exactly on a cut belongs to the later delivery.
     """
+    spark = ticks.sparkSession
     passed = [(F.col("ingestion_time") >= F.lit(as_utc(cut))).cast("int") for cut in cuts]
-    delivery = sum(passed, F.lit(1))
-    staged = _stage(ticks.withColumns({"delivery": delivery, SLICE: delivery}))
-    return _deliver(staged, range(1, len(cuts) + 2))
+    numbered = ticks.withColumn("delivery", sum(passed, F.lit(1)))
+    layout = schema_of(numbered.schema, part=INT)
+    staged = Table(spark, scratch_dir(spark, "replay"), layout, ("part",))
+    staged.append(numbered.withColumn("part", F.col("delivery")))
+    for part in range(1, len(cuts) + 2):
+        arrived = files.glob_of(staged.path, f"part={part}")
+        yield spark.readStream.schema(schema_of(numbered.schema)).parquet(arrived)
 
 
 def replay_ticks(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    """The ``ticks`` dataset, in as many deliveries as keep each within the cluster's means.
+    """The ``ticks`` dataset in its order of arrival."""
+    folder = scratch_dir(spark, "replay")
+    write_in_order(read_dataset(spark, data_dir, "ticks"), STORED_ARRIVAL_ORDER, folder)
+    return stream_in_order(spark, folder, STORED_TICK)
+
+
+def write_in_order(rows: DataFrame, order: Sequence[str], folder: str) -> None:
+    """Make the rows the content of ``folder``, as consecutive ranges in files of bounded size."""
+    writer = rows.orderBy(*order).write.mode("overwrite")
+    writer.option("maxRecordsPerFile", SLICE_ROWS.get(rows.sparkSession)).parquet(folder)
+
+
+def stream_in_order(spark: SparkSession, folder: str, schema: StructType) -> Iterator[DataFrame]:
+    """What ``write_in_order`` stored, in batches that keep within the cluster's means.
 
-    State is released between deliveries, so its size follows theirs and not the dataset's. A
-    dataset that fits into one delivery is streamed from where it lies.
+    A job releases its state between batches, so the state follows their size and not the input's.
+    Spark takes files by age, so they are dated in order and one stream delivers all of them. On a
+    store that cannot date files, each batch is a stream of its own.
     """
-    budget = REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
-    count = math.ceil(size_in_bytes(spark, dataset_path(data_dir, "ticks")) / budget)
-    if count <= 1:
-        return iter([stream_dataset(spark, data_dir, "ticks")])
-    ticks = read_dataset(spark, data_dir, "ticks")
-    staged = _stage(with_balanced_slices(ticks, Series((), STORED_ARRIVAL_ORDER), count=count))
-    return _deliver(staged, sorted(part["part"] for part in staged.partitions_of(staged.read())))
-
-
-def _stage(sliced: DataFrame) -> Table:
-    """Copy the rows into the shared folder, with one partition per delivery."""
-    spark, rows = sliced.sparkSession, sliced.withColumnRenamed(SLICE, "part")
-    staged = Table(spark, scratch_dir(spark, "replay"), schema_of(rows.schema), ("part",))
-    staged.append(rows)
-    return staged
-
-
-def _deliver(staged: Table, parts: Sequence[int]) -> Iterator[DataFrame]:
-    schema = schema_of(**{f.name: f.dataType for f in staged.schema if f.name != "part"})
-    for count in range(1, max(len(parts), 1) + 1):
-        arrived = glob_of(staged.path, *(f"part={part}" for part in parts[:count]))
-        yield staged.spark.readStream.schema(schema).parquet(arrived)
+    found = filter(None, map(_DATA_FILE.fullmatch, files.names_in(spark, folder)))
+    names = [name[0] for name in sorted(found, key=lambda name: tuple(map(int, name.groups())))]
+    cores, first = spark.sparkContext.defaultParallelism, time.time_ns() // 10**6 - len(names)
+    if all(files.set_time(spark, f"{folder}/{name}", at) for at, name in enumerate(names, first)):
+        budget = REPLAY_BYTES_PER_CORE.get(spark) * cores
+        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", budget)
+        yield reader.parquet(files.glob_of(folder, "part-*"))
+    else:
+        for start in range(0, len(names), cores):
+            batch = files.glob_of(folder, *names[start : start + cores])
+            yield spark.readStream.schema(schema).parquet(batch)

@@ -11,6 +11,8 @@ from tickwright.session import cached
 
 BatchSink = Callable[[DataFrame, int], None]
 
+SEARCH_SOURCE = "org.elasticsearch.spark.sql"
+
 
 def fan_out(*sinks: BatchSink) -> BatchSink:
     """Send each micro-batch to the sinks in turn, computing it only once.
@@ -38,7 +40,12 @@ class ConnectorSink:
         batch.write.format(self.source).options(**self.options).mode("append").save(self.target)
 
 
-def search_index_sink(nodes: str, index: str) -> ConnectorSink:
-    """Upsert bars by ``doc_id`` into Elasticsearch. Its Spark connector must be installed."""
-    options = {"es.nodes": nodes, "es.mapping.id": "doc_id"}
-    return ConnectorSink("org.elasticsearch.spark.sql", index, options)
+def search_index_sink(
+    nodes: str, index: str, options: Mapping[str, str] | None = None
+) -> ConnectorSink:
+    """Upsert bars by ``doc_id`` into Elasticsearch. Its Spark connector must be installed.
+
+    ``options`` go to the connector, such as ``es.port`` or ``es.nodes.wan.only``.
+    """
+    settings = {"es.nodes": nodes, "es.mapping.id": "doc_id", **(options or {})}
+    return ConnectorSink(SEARCH_SOURCE, index, settings)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.config import Resolution
 from tickwright.functions.times import DAY, label_instant
 from tickwright.operators.bars import of_resolution
-from tickwright.schemas import BAR, BAR_LAYOUT, BAR_VERSION
-from tickwright.sources.sinks import BatchSink, fan_out
+from tickwright.schemas import BAR, BAR_LAYOUT, BAR_VERSION, LONG, schema_of
+from tickwright.sources.keyed_table import REVISION, KeyedTable
+from tickwright.sources.sinks import SEARCH_SOURCE, BatchSink, fan_out
 from tickwright.sources.table import Table
 
 # How many consecutive windows of a date share a partition of the serving store.
@@ -25,16 +27,31 @@ def bar_table(spark: SparkSession, path: str, file_format: str = "parquet") -> T
     return Table(spark, path, BAR, BAR_LAYOUT, file_format, _FILE_ORDER)
 
 
-def serving_table(spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
-    """A store of one row per bar that takes frequent upserts.
+def serving_table(spark: SparkSession, path: str, file_format: str = "parquet") -> KeyedTable:
+    """A store of one row per bar that takes frequent upserts, and can be read meanwhile.
 
-    An upsert rewrites the partitions it touches. Each date is therefore split into blocks of
-    ``BLOCK_WINDOWS``, so that a live batch costs no more late in the day than early.
+    Each date is split into blocks of ``BLOCK_WINDOWS``, so that its earlier hours can be compacted
+    while a live job still writes the latest.
     """
-    start = F.unix_seconds(label_instant("window_start_ts"))
-    length = F.unix_seconds(label_instant("window_end_ts")) - start
-    derived = {"block": F.floor(F.pmod(start, DAY) / (length * BLOCK_WINDOWS))}
-    return Table(spark, path, BAR, (*BAR_LAYOUT, "block"), file_format, _FILE_ORDER, derived)
+    derived = {"block": F.floor(F.pmod(_window_start(), DAY) / _block_seconds())}
+    schema, layout = schema_of(BAR, **{REVISION: LONG}), (*BAR_LAYOUT, "block")
+    revisions = Table(spark, path, schema, layout, file_format, _FILE_ORDER, derived)
+    return KeyedTable(revisions, (*BAR_LAYOUT, *_FILE_ORDER))
+
+
+def block_end() -> Column:
+    """When the last window ends of the serving block that a bar lies in."""
+    start = _window_start() - F.pmod(F.pmod(_window_start(), DAY), _block_seconds())
+    midnight = _window_start() - F.pmod(_window_start(), DAY) + DAY
+    return F.timestamp_seconds(F.least(start + _block_seconds(), midnight))
+
+
+def _window_start() -> Column:
+    return F.unix_seconds(label_instant("window_start_ts"))
+
+
+def _block_seconds() -> Column:
+    return (F.unix_seconds(label_instant("window_end_ts")) - _window_start()) * BLOCK_WINDOWS
 
 
 def history_table(spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
@@ -45,29 +62,43 @@ def history_table(spark: SparkSession, path: str, file_format: str = "parquet")
     return Table(spark, path, BAR_VERSION, BAR_LAYOUT, file_format, _FILE_ORDER)
 
 
-def upsert_bars(bars: DataFrame, serving: Table) -> None:
-    """Replace each stored bar by the one with its resolution and ``doc_id``; add new bars."""
-    serving.upsert(bars, ("resolution", "doc_id"))
+def upsert_bars(bars: DataFrame, serving: KeyedTable, resolution: str | None = None) -> None:
+    """Replace each stored bar by the one with its resolution and ``doc_id``; add new bars.
+
+    Name the resolution they all have if other writers may be at work.
+    """
+    serving.upsert(bars, **_fixed(resolution))
 
 
 def append_bar_history(versions: DataFrame, history: Table, resolution: str | None = None) -> None:
     """Add bar versions. Name the resolution they all have if other writers may be at work."""
-    if resolution is None:
-        history.append(versions)
-    else:
-        history.append(versions, resolution=resolution)
+    history.append(versions, **_fixed(resolution))
+
 
+def _fixed(resolution: str | None) -> dict[str, str]:
+    return {} if resolution is None else {"resolution": resolution}
 
-def read_bars(store: Table, resolution: str | None = None) -> DataFrame:
+
+def read_bars(store: Table | KeyedTable, resolution: str | None = None) -> DataFrame:
     """A store's bars, reading only the folder of ``resolution`` if one is given."""
     return store.read() if resolution is None else of_resolution(store.read(), resolution)
 
 
-def serving_sink(serving: Table) -> BatchSink:
-    """Upsert each micro-batch of changed bars. A repeated batch leaves the store as it was."""
+def read_indexed_bars(
+    spark: SparkSession, nodes: str, index: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The bars that ``search_index_sink`` wrote to an index, or to all that match a pattern."""
+    # The index takes window labels for dates. This keeps them the text that was sent.
+    settings = {"es.nodes": nodes, "es.mapping.date.rich": "false", **(options or {})}
+    indexed = spark.read.format(SEARCH_SOURCE).options(**settings).load(index)
+    return indexed.select(*(F.col(field.name).cast(field.dataType) for field in BAR))
+
+
+def serving_sink(serving: KeyedTable, resolution: Resolution | None = None) -> BatchSink:
+    """Upsert each micro-batch of changed bars. A repeated batch changes no served bar."""
 
     def serve(bars: DataFrame, batch_id: int) -> None:
-        upsert_bars(bars, serving)
+        upsert_bars(bars, serving, resolution and resolution.label)
 
     return serve
 
@@ -89,7 +120,7 @@ def history_sink(history: Table, resolution: Resolution) -> BatchSink:
 class BarStores:
     """The serving and history stores that one bar job keeps."""
 
-    serving: Table
+    serving: KeyedTable
     history: Table
 
     @classmethod
@@ -102,4 +133,5 @@ class BarStores:
 
     def sink(self, resolution: Resolution) -> BatchSink:
         """Write one resolution's changed bars to serving, then to history."""
-        return fan_out(serving_sink(self.serving), history_sink(self.history, resolution))
+        serve = serving_sink(self.serving, resolution)
+        return fan_out(serve, history_sink(self.history, resolution))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,6 +16,10 @@ from tickwright.sources.files import exists, require_plain_path
 Partition = Mapping[str, object]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Formats whose partitions are just folders. Any other, such as Delta, keeps a record of its files
+# at the table's root, and is only ever read and written from there.
+PLAIN_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -57,11 +61,15 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of just these partitions, without listing any other."""
+        if self.file_format not in PLAIN_FORMATS:
+            return self._load([self.path] if exists(self.spark, self.path) else [], partitions)
         folders = map(self._folder, partitions)
         return self._load([folder for folder in folders if exists(self.spark, folder)])
 
     def append(self, rows: DataFrame, **leading: object) -> None:
         """Add rows. Writers that fix different ``leading`` partition values may run at once."""
+        if self.file_format not in PLAIN_FORMATS:
+            leading = {}
         self._writer(rows, leading).mode("append").save(self._folder(leading))
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -73,7 +81,13 @@ class Table:
         """Make the rows, however few, the whole content of one fully named partition."""
         if set(partition) != set(self.partition_by):
             raise ValueError(f"a partition is named by all of {self.partition_by}")
-        self._writer(rows, partition).mode("overwrite").save(self._folder(partition))
+        if self.file_format in PLAIN_FORMATS:
+            self._writer(rows, partition).mode("overwrite").save(self._folder(partition))
+        elif self.file_format == "delta":
+            writer = self._writer(rows, {}).option("replaceWhere", _condition(partition))
+            writer.mode("overwrite").save(self.path)
+        else:
+            raise ValueError(f"a single partition of a {self.file_format} table cannot be replaced")
 
     def write_once(self, rows: DataFrame, **partition: object) -> None:
         """Fill a partition unless that was done before, so that a retry shows no file twice.
@@ -99,18 +113,6 @@ class Table:
             if touched := self.partitions_of(changes):
                 self.replace_partitions(combine(self.read_partitions(touched), changes))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace stored rows by those with the same key, and insert the others.
-
-        The key must be unique in ``rows`` and must determine a row's partition.
-        """
-
-        def replace_by_key(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            kept = stored.join(changes, list(key), "left_anti")
-            return kept.unionByName(changes.select(*self.schema.names))
-
-        self.merge(rows, replace_by_key)
-
     def _folder(self, leading: Partition) -> str:
         for value in leading.values():
             if not re.fullmatch(r"[\w.-]+", str(value), re.ASCII):
@@ -118,11 +120,16 @@ class Table:
         names = self.partition_by[: len(leading)]
         return "/".join([self.path, *(f"{name}={leading[name]}" for name in names)])
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def _load(self, folders: list[str], only: Iterable[Partition] | None = None) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.option("basePath", self.path).load(folders).select(*self.schema.names)
+        reader = self.spark.read.format(self.file_format)
+        if self.file_format in PLAIN_FORMATS:
+            reader = reader.schema(self.schema).option("basePath", self.path)
+        rows = reader.load(folders)
+        if only is not None:
+            rows = rows.where(" OR ".join(map(_condition, only)) or "false")
+        return rows.select(*self.schema.names)
 
     def _writer(self, rows: DataFrame, fixed: Partition) -> DataFrameWriter:
         """A writer for rows whose ``fixed`` partition values are in the path already."""
@@ -138,6 +145,10 @@ class Table:
         return arranged.write.format(self.file_format).partitionBy(*free)
 
 
+def _condition(partition: Partition) -> str:
+    return " AND ".join(f"{name} = '{value}'" for name, value in partition.items())
+
+
 def batch_table(spark: SparkSession, path: str, rows: StructType) -> Table:
     """A table with one partition per micro-batch, to be filled with ``write_batch``."""
     return Table(spark, path, schema_of(rows, batch_id=LONG), ("batch_id",))

@@ -14,11 +14,14 @@ from tickwright.operators.cleaning import clean_ticks
 from tickwright.operators.scoring import admit_ticks
 from tickwright.operators.wire import parse_ticks, stamp_ingestion
 from tickwright.schemas import LOG_ARRIVAL_ORDER
-from tickwright.sources.log import TickLog
+from tickwright.sources.files import exists
+from tickwright.sources.log import FileLog, TickLog
 from tickwright.sources.sinks import BatchSink
+from tickwright.streaming.backlog import Backlog, Delivery
 from tickwright.streaming.dedupe import bound_lateness, dedupe_stream
 from tickwright.streaming.runtime import (
     AGGREGATE_AFTER_DEDUPE,
+    NO_IDLE_BATCHES,
     await_all,
     start_query,
     stop_all,
@@ -58,11 +61,16 @@ def stream_bars(
 
 
 def start_bar_query(
-    changed_bars: DataFrame, sink: BatchSink, checkpoint: str, trigger_seconds: float | None = None
+    changed_bars: DataFrame,
+    sink: BatchSink,
+    checkpoint: str,
+    trigger_seconds: float | None = None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Publish ``stream_bars`` to a sink. Offsets, seen ticks and open bars survive a restart."""
     spark, writer = changed_bars.sparkSession, updates_to(changed_bars, sink)
-    return start_query(spark, writer, checkpoint, trigger_seconds, AGGREGATE_AFTER_DEDUPE)
+    settings = AGGREGATE_AFTER_DEDUPE | (settings or {})
+    return start_query(spark, writer, checkpoint, trigger_seconds, settings)
 
 
 @dataclass(frozen=True)
@@ -74,16 +82,18 @@ class BarJob:
     resolutions: Sequence[Resolution] = RESOLUTIONS
     rules: QualityRules = DEFAULT_RULES
 
-    def start(self, ticks: DataFrame, live: bool) -> list[StreamingQuery]:
+    def start(self, ticks: DataFrame | Delivery, live: bool) -> list[StreamingQuery]:
         """Start all resolutions on valid ticks: at their cadence if live, else until caught up."""
-        queries = []
+        queries, is_backlog = [], isinstance(ticks, Delivery)
         try:
             for resolution in self.resolutions:
+                own = ticks.on_time(resolution.lateness_seconds) if is_backlog else ticks
                 query = start_bar_query(
-                    stream_bars(ticks, resolution, self.rules),
+                    stream_bars(own, resolution, self.rules),
                     self.sink_for(resolution),
                     f"{self.checkpoint_dir}/{resolution.label}",
                     resolution.trigger_seconds if live else None,
+                    NO_IDLE_BATCHES if is_backlog else None,
                 )
                 queries.append(query)
         except BaseException:
@@ -91,10 +101,24 @@ class BarJob:
             raise
         return queries
 
-    def catch_up(self, records: DataFrame) -> None:
-        """Work through the records not yet seen, measuring latency by when each was appended."""
-        await_all(self.start(valid_log_ticks(records), live=False))
+    def catch_up(self, records: DataFrame, at_cadence: bool = False) -> None:
+        """Work through the records not yet seen, measuring latency by when each was appended.
+
+        They are parsed once, and give the same bars in whatever batches and order they are read.
+        Only ticks that are too far behind those of an earlier call count as late. ``at_cadence``
+        publishes no more often than the live job does, which spares a store that is in use.
+        """
+        ticks = valid_log_ticks(records).select(*dict.fromkeys((*BAR_INPUTS, *LOG_ARRIVAL_ORDER)))
+        finish = await_caught_up if at_cadence else await_all
+        for delivery in Backlog(records.sparkSession, self._backlog_dir).take_in(ticks):
+            finish(self.start(delivery, live=at_cadence))
 
     def follow(self, log: TickLog) -> list[StreamingQuery]:
         """Run as deployed: from the log's newest offsets, measuring latency by the wall clock."""
+        if not isinstance(log, FileLog) and exists(log.spark, self._backlog_dir):
+            raise ValueError("checkpoints that have read a backlog's files cannot follow a topic")
         return self.start(valid_log_ticks(log.tail(self.checkpoint_dir), clock=None), live=True)
+
+    @property
+    def _backlog_dir(self) -> str:
+        return f"{self.checkpoint_dir}/backlog"

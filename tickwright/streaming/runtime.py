@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import math
 import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,9 @@ AGGREGATE_AFTER_DEDUPE = {f"{_STREAMING}.statefulOperator.checkCorrectness.enabl
 # next batch that has data, instead of by a batch of its own.
 NO_IDLE_BATCHES = {f"{_STREAMING}.noDataMicroBatches.enabled": "false"}
 
+# The name under which a query may observe the ``count`` of rows that it drops as late by itself.
+LATE_ROWS = "late_rows"
+
 logger = logging.getLogger(__name__)
 
 
@@ -108,23 +113,35 @@ def _log_batches(query: StreamingQuery, last_logged: int) -> int:
     for progress in query.recentProgress:
         if progress.batchId > last_logged and "addBatch" in progress.durationMs:
             last_logged = progress.batchId
+            filtered = progress.observedMetrics.get(LATE_ROWS, {"count": 0})["count"]
             logger.info(
                 "query %s, batch %d: %d rows read, %d dropped as late, %d ms",
                 query.id,
                 progress.batchId,
                 progress.numInputRows,
-                sum(step.numRowsDroppedByWatermark for step in progress.stateOperators),
+                filtered + sum(step.numRowsDroppedByWatermark for step in progress.stateOperators),
                 progress.batchDuration,
             )
     return last_logged
 
 
-def await_first_batch(queries: Sequence[StreamingQuery]) -> None:
-    """Let live queries work through their first trigger, then stop them."""
+def await_next_batch(queries: Sequence[StreamingQuery], after: float) -> None:
+    """Wait until each live query has finished a trigger that began after this epoch second."""
+
+    def began(query: StreamingQuery) -> float:
+        progress = query.lastProgress
+        return datetime.fromisoformat(progress.timestamp).timestamp() if progress else -math.inf
+
+    for query in queries:
+        while began(query) < after and not query.awaitTermination(_POLL_SECONDS):
+            continue
+
+
+def await_caught_up(queries: Sequence[StreamingQuery]) -> None:
+    """Let live queries work through all that their sources hold, then stop them."""
     try:
         for query in queries:
-            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
-                continue
+            query.processAllAvailable()
     finally:
         stop_all(queries)
 

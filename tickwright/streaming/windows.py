@@ -13,6 +13,7 @@ from tickwright.config import FIFTEEN_MINUTES, FIVE_MINUTES, Resolution
 from tickwright.functions.times import utc_date
 from tickwright.operators.bars import price_measures
 from tickwright.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, TRADE_KEY, schema_of
+from tickwright.sources.keyed_table import REVISION, KeyedTable
 from tickwright.sources.table import Table, batch_table
 from tickwright.streaming.dedupe import bound_lateness, dedupe_stream, safe_lateness
 from tickwright.streaming.runtime import (
@@ -100,9 +101,10 @@ class SlidingStats(StreamJob):
     step_seconds: int = 60
 
     @property
-    def table(self) -> Table:
-        schema = schema_of(DATED_PRICE_WINDOW, range_pct=DOUBLE)
-        return Table(self.spark, f"{self.folder}/windows", schema, ("window_date",))
+    def table(self) -> KeyedTable:
+        schema = schema_of(DATED_PRICE_WINDOW, range_pct=DOUBLE, **{REVISION: LONG})
+        revisions = Table(self.spark, f"{self.folder}/windows", schema, ("window_date",))
+        return KeyedTable(revisions, ("window_date", "product_id", "window_start"))
 
     def settings(self) -> dict[str, str]:
         return AGGREGATE_AFTER_DEDUPE | NO_IDLE_BATCHES
@@ -118,10 +120,7 @@ class SlidingStats(StreamJob):
             .agg(*price_measures())
             .selectExpr("*", "(max_price - min_price) / avg_price * 100 AS range_pct")
         )
-        return updates_to(
-            _with_start_and_date(changed),
-            lambda windows, _: self.table.upsert(windows, ("product_id", "window_start")),
-        )
+        return updates_to(_with_start_and_date(changed), lambda rows, _: self.table.upsert(rows))
 
     def result(self) -> DataFrame:
         prices = ("avg_price", "min_price", "max_price", "range_pct")
