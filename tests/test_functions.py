@@ -48,6 +48,10 @@ def test_only_ordinary_numbers_above_zero_are_finite_and_positive(value_of, valu
         ("2026-03-02T17:30:00+05:30", NOON),
         ("2026-03-02T04:00:00-0800", NOON),
         ("2026-03-02T12:00Z", NOON),
+        ("20260302T120000Z", NOON),
+        ("20260302T1300+0100", NOON),
+        ("2026-03-02T12:00:00,5Z", at(0.5)),
+        ("20260302", None),
         ("2026-03-02", NOON - timedelta(hours=12)),
         ("2026-02-30T12:00:00Z", None),
         ("2026", None),

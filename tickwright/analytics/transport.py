@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
-from tickwright.functions.json_text import json_type, parse_object, text_or_null
+from tickwright.functions.json_text import json_type, marked, parse_marked_object, unmarked
 from tickwright.functions.times import seconds_between
 from tickwright.operators.feed import (
     TICKER_FIELDS,
@@ -18,12 +17,8 @@ from tickwright.operators.feed import (
 from tickwright.operators.wire import parse_ticks
 from tickwright.scaling.series import over_neighbours
 from tickwright.scaling.slices import SLICE, Series, with_balanced_slices, with_fixed_slices
-from tickwright.schemas import STRING
 from tickwright.session import BLOCK_ROWS, cut_lineage
 
-# A bare non-finite number as a field's value. A variant would record it as text.
-_BARE_NON_FINITE = r'(":\s*)-?(?:NaN|Infinity)\b'
-
 
 def log_offset_gaps(records: DataFrame) -> DataFrame:
     """The runs of offsets missing between the records of each log partition."""
@@ -151,18 +146,15 @@ def feed_schema_drift(messages: DataFrame) -> DataFrame:
 
     The fixed schema ignores new fields and turns retyped ones into defaults; here they show.
     """
-    text = F.regexp_replace("payload", _BARE_NON_FINITE, "$1 0")
-    frames = messages.select(
-        "received_at", parse_object(text, MapType(STRING, VariantType())).alias("frame")
-    )
+    frames = messages.select("received_at", parse_marked_object(F.col("payload")).alias("frame"))
     fields = F.transform(
         F.map_entries("frame"),
         lambda entry: F.struct(
-            entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")
+            unmarked(entry["key"]).alias("field_name"), json_type(entry["value"]).alias("json_type")
         ),
     )
     profile = cut_lineage(
-        frames.where(text_or_null(F.col("frame")["type"]) == "ticker")
+        frames.where(F.col("frame")[marked("type")] == marked("ticker"))
         .select("received_at", F.inline(F.array_distinct(fields)))
         .groupBy("field_name", "json_type")
         .agg(

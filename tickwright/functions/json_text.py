@@ -2,49 +2,93 @@
 
 from __future__ import annotations
 
+import re
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tickwright.functions import literal_map
-from tickwright.schemas import BOOLEAN, schema_of
+from tickwright.schemas import BOOLEAN, STRING, schema_of
+
+_QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# Spark takes these words for numbers, beside the NaN and Infinity that the wire format allows.
+_FOREIGN_NUMBER = r"INF|\+Infinity"
 
-# The JSON type that each Spark type of a variant stands for. All others are numbers.
+_TEXT_MARK = "s"
+# The JSON type of a value by its first character, once texts are marked. All others are numbers.
 _JSON_TYPES = {
-    "STRING": "string",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
+    _TEXT_MARK: "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
 }
 
 
-def parse_object(text: Column, shape: DataType) -> Column:
+def parse_object(text: Column, shape: StructType | MapType) -> Column:
     """Read text that is exactly one JSON object into ``shape``; anything else gives null.
 
-    A field that does not fit its type is null by itself. ``from_json`` stops at the first
-    closing brace, so the text is read as the one item of a list in an envelope, whose last field
-    is reached only if the object is whole and nothing trails it.
+    A field that does not fit its type is null by itself. ``from_json`` stops at the first closing
+    brace, so the text is read in an envelope, as the first of two items of a list. The list and
+    the second item have a name that is drawn at random, so no text can close the envelope or
+    forge its end: that is reached only if the object is whole and nothing trails it.
 
     The result is a one-row generator, to be selected under an alias. Filters are not pushed
     through a generator, so each text is parsed once rather than once per predicate.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"is_whole":true}')),
-        schema_of(items=ArrayType(shape), is_whole=BOOLEAN),
-        {"allowSingleQuotes": "false"},
+    seal = f"seal_{secrets.token_hex(8)}"
+    item = schema_of(shape, **{seal: STRING}) if isinstance(shape, StructType) else shape
+    envelope = schema_of(**{seal: ArrayType(item)}, is_whole=BOOLEAN)
+    opening, closing = F.lit(f'{{"{seal}":['), F.lit(f',{{"{seal}":""}}],"is_whole":true}}')
+
+    def read(body: Column) -> Column:
+        is_suspect = body.contains("INF") | body.contains("+Inf")
+        is_foreign = is_suspect & F.regexp_replace(body, _QUOTED, "").rlike(_FOREIGN_NUMBER)
+        sealed = F.when(~is_foreign, F.concat(opening, body, closing))
+        return F.from_json(sealed, envelope, {"allowSingleQuotes": "false"})
+
+    def unwrap(found: Column) -> Column:
+        items = found[seal]
+        is_sealed = found["is_whole"] & (F.size(items) == 2) & F.get(items, 1)[seal].isNotNull()
+        return F.when(is_sealed, items[0])
+
+    return F.explode(F.transform(F.transform(F.array(text), read), unwrap))
+
+
+def parse_marked_object(text: Column) -> Column:
+    """Like ``parse_object``, into a map from marked names to values as marked text.
+
+    A mark at the start of every JSON string tells ``"1"`` from ``1``, and nested values need not
+    be taken apart. Use ``marked``, ``unmarked`` and ``json_type`` on the entries.
+    """
+    return parse_object(
+        F.regexp_replace(text, _QUOTED, f'"{_TEXT_MARK}$1"'), MapType(STRING, STRING)
     )
 
-    def unwrap(read: Column) -> Column:
-        return F.when(read["is_whole"] & (F.size(read["items"]) == 1), read["items"][0])
 
-    return F.explode(F.transform(F.array(envelope), unwrap))
+def marked(text: str) -> str:
+    """A name or a JSON string as it stands in a marked object."""
+    return _TEXT_MARK + text
+
+
+def unmarked(text: Column) -> Column:
+    """A name or a JSON string of a marked object as it was sent."""
+    return F.substr(text, F.lit(len(_TEXT_MARK) + 1))
 
 
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    return F.coalesce(F.try_element_at(literal_map(_JSON_TYPES), kind), F.lit("number"))
+    """The JSON type of a marked value: string, number, boolean, null, object or array."""
+    initial = F.left(F.coalesce(value, F.lit("null")), F.lit(1))
+    return F.coalesce(F.try_element_at(literal_map(_JSON_TYPES), initial), F.lit("number"))
+
+
+def any_spelling(*texts: str) -> str:
+    """A pattern for these ASCII texts inside a JSON string, with or without escapes."""
+    spelled = ("".join(rf"(?:{re.escape(c)}|\\u(?i:{ord(c):04x}))" for c in t) for t in texts)
+    return f"(?:{'|'.join(spelled)})"
 
 
 def text_or_null(value: Column) -> Column:

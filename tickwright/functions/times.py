@@ -20,6 +20,12 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# Its basic form, without separators, and how to put them in. A fraction may follow a comma.
+_TO_EXTENDED = (
+    (r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
+    (r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3T$4:$5"),
+    (",", "."),
+)
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -36,9 +42,13 @@ def label_of(moment: datetime) -> str:
 
 def parse_instant(text: ColumnOrName) -> Column:
     """Read ISO 8601 text to the microsecond, as UTC if it has no offset; null if unreadable."""
-    text = as_column(text)
+    sent = text = as_column(text)
+    for pattern, replacement in _TO_EXTENDED:
+        text = F.regexp_replace(text, pattern, replacement)
+    in_full = rf"^{_DATE}{_CLOCK}{_SECONDS}{_OFFSET}\z"
     with_offset = (
-        F.when(text.rlike(rf"^{_DATE}{_CLOCK}{_SECONDS}{_OFFSET}\z"), text)
+        F.when(sent.rlike(in_full), sent)
+        .when(text.rlike(in_full), text)
         .when(text.rlike(rf"^{_DATE}{_CLOCK}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"^{_DATE}{_CLOCK}{_OFFSET}\z"), F.overlay(text, F.lit(":00"), 17, 0))
         .when(text.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(text, F.lit(":00Z")))

@@ -5,12 +5,15 @@ Non-finite numbers travel bare (``NaN``, ``Infinity``). Anything in quotes is te
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from tickwright.functions import ColumnOrName, as_column
-from tickwright.functions.json_text import parse_object, text_or_null
+from tickwright.functions.json_text import any_spelling, parse_object, text_or_null
 from tickwright.functions.times import iso_text, parse_instant
 from tickwright.schemas import STRING, TICK, TICK_NUMBERS, schema_of
 
@@ -18,11 +21,12 @@ from tickwright.schemas import STRING, TICK, TICK_NUMBERS, schema_of
 _WIRE_TICK = schema_of(TICK, product_id=VariantType(), event_time=STRING)
 
 # Spark writes non-finite doubles in quotes, and reads these quoted words as numbers.
-_QUOTED_NON_FINITE = rf'("(?:{"|".join(TICK_NUMBERS)})"\s*:\s*)"(NaN|[+-]?Infinity|[+-]INF)"'
+_NON_FINITE = any_spelling("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+_QUOTED_NON_FINITE = rf'("{any_spelling(*TICK_NUMBERS)}"\s*:\s*)"({_NON_FINITE})"'
 
 
 def _rewrite_quoted_non_finite(text: Column, replacement: str) -> Column:
-    is_suspect = text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
+    is_suspect = reduce(or_, map(text.contains, ('NaN"', 'Infinity"', 'INF"', "\\u00")))
     rewritten = F.regexp_replace(text, _QUOTED_NON_FINITE, replacement)
     return F.when(is_suspect, rewritten).otherwise(text)
 
