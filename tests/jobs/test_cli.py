@@ -4,9 +4,11 @@ import pytest
 
 from tests.builders import NOON, Inbox, bar, bar_frame, message, tick, ticker
 from tests.compare import assert_same_rows, column_of, only_row
+from tickwright.analytics.transport import log_offset_gaps
 from tickwright.cli import main
 from tickwright.plans.catalog import all_queries
 from tickwright.schemas import FEED_MESSAGE, STORED_TICK
+from tickwright.sources.log import FileLog
 from tickwright.sources.stores import BarStores, bar_table, serving_table
 from tickwright.streaming.dedupe import UniqueTicks
 from tickwright.streaming.log_monitors import LatestQuotes
@@ -24,9 +26,10 @@ def run(spark, tmp_path):
 
 
 def test_frames_become_a_snapshot_in_three_commands(spark, tmp_path, run):
-    frames = [message(ticker(price=price)) for price in ("100", "102")]
+    frames = [message(ticker(price=price)) for price in ("100", "0", "102")]
     Inbox(spark, tmp_path / "frames", FEED_MESSAGE).deliver(*frames)
     run("ingest --frames ~/frames --products AAA-ORV --log ~/log --state ~/ingest")
+    assert log_offset_gaps(FileLog(spark, f"{tmp_path}/log").read()).isEmpty()
     run("stream-bars --log ~/log --stores ~ --state ~/bars --resolutions 5m")
     run("view snapshot --stores ~ --as-of 2026-03-02T13:00 --symbol AAA-ORV --output ~/strip")
     strip = only_row(spark.read.parquet(f"{tmp_path}/strip"))

@@ -17,12 +17,17 @@ from tickwright.operators.feed import (
 from tickwright.operators.wire import parse_ticks
 from tickwright.scaling.series import over_neighbours
 from tickwright.scaling.slices import SLICE, Series, with_balanced_slices, with_fixed_slices
+from tickwright.schemas import SPARSE_PARTITION
 from tickwright.session import BLOCK_ROWS, cut_lineage
 
 
 def log_offset_gaps(records: DataFrame) -> DataFrame:
-    """The runs of offsets missing between the records of each log partition."""
-    positions = records.select("log_partition", "log_offset", "appended_at")
+    """The runs of offsets missing between the records of each log partition.
+
+    What ingest writes to a folder is left out: its offsets skip every frame that is no tick.
+    """
+    numbered = records.where(F.col("log_partition") != SPARSE_PARTITION)
+    positions = numbered.select("log_partition", "log_offset", "appended_at")
     compared = over_neighbours(
         with_fixed_slices(positions, "log_offset", BLOCK_ROWS.get(records.sparkSession)),
         Series(("log_partition",), ("log_offset",)),

@@ -46,6 +46,8 @@ STORED_ARRIVAL_ORDER = ("ingestion_time", "tick_id")
 LOG_POSITION = schema_of(log_partition=LONG, log_offset=LONG, appended_at=TIMESTAMP)
 LOG_RECORD = schema_of(LOG_POSITION, record_key=BINARY, record_value=BINARY)
 LOG_ARRIVAL_ORDER = ("appended_at", "log_partition", "log_offset")
+# The partition of records whose offsets give their order but are not consecutive.
+SPARSE_PARTITION = -(2**63)
 
 FEED_MESSAGE = schema_of(message_id=LONG, connection_id=LONG, received_at=TIMESTAMP, payload=STRING)
 SUBSCRIPTION = schema_of(product_id=STRING, channel_name=STRING)

@@ -18,7 +18,7 @@ from tickwright.operators.feed import (
     select_products,
     tickers,
 )
-from tickwright.schemas import LONG, STRING, TIMESTAMP, schema_of
+from tickwright.schemas import LONG, SPARSE_PARTITION, STRING, TIMESTAMP, schema_of
 from tickwright.sources.log import TickLog, publish_ticks
 from tickwright.sources.sinks import fan_out
 from tickwright.sources.table import Table, batch_table
@@ -63,8 +63,9 @@ class FeedIngest(StreamJob):
     def _publish(self, frames: DataFrame, batch_id: int) -> None:
         """Message ids are unique across connections, so they serve as offsets of one partition."""
         ticks = drop_incomplete(select_products(tickers(frames), self.products))
-        position = ("0L AS log_partition", "message_id AS log_offset", "received_at AS appended_at")
-        publish_ticks(ticks.selectExpr("*", *position), self.log, batch_name(frames, batch_id))
+        placed = ticks.selectExpr("*", "message_id AS log_offset", "received_at AS appended_at")
+        placed = placed.withColumn("log_partition", F.lit(SPARSE_PARTITION))
+        publish_ticks(placed, self.log, batch_name(frames, batch_id))
 
     def _log_notices(self, frames: DataFrame, batch_id: int) -> None:
         is_control = F.col("route").isin("subscriptions", "error")
