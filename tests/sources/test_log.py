@@ -99,6 +99,12 @@ def test_records_of_a_key_are_sent_in_the_order_of_their_offsets(spark):
     assert rows_of(sent) == [(b"AAA-ORV", bytes([n])) for n in range(4)]
 
 
+def test_a_busy_key_is_sent_in_bounded_waves_that_keep_its_order(spark, tiny_sizes):
+    busy, quiet = records(spark, *range(99, -1, -1)), records(spark, 500, 501, record_key=None)
+    waves = [column_of(wave, "log_offset") for wave in log.sending_waves(busy.union(quiet))]
+    assert waves == [[*range(40), 500, 501], list(range(40, 80)), list(range(80, 100))]
+
+
 def test_rows_of_the_kafka_source_become_log_records(spark):
     columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
     received = log.from_kafka_rows(spark.createDataFrame([(b"k", b"v", 1, 7, NOON)], columns))

@@ -5,15 +5,20 @@ Both kinds give and take records with the columns of ``schemas.LOG_RECORD``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions.numbers import floor_div
 from tickwright.operators.wire import encode_ticks
-from tickwright.schemas import LOG_RECORD, STRING, TIMESTAMP, schema_of
+from tickwright.scaling.series import with_row_number
+from tickwright.scaling.slices import Series, with_balanced_slices
+from tickwright.schemas import LOG_RECORD, LONG, STRING, TIMESTAMP, schema_of
+from tickwright.session import SLICE_ROWS, cached, scratch_dir
 from tickwright.sources.files import exists, glob_of
 from tickwright.sources.table import Table, batch_table
 
@@ -115,8 +120,9 @@ class KafkaLog:
         }
 
     def publish(self, records: DataFrame, batch: BatchName) -> None:
-        writer = to_kafka_rows(records).write.format(KAFKA_SOURCE)
-        writer.options(**self.writer_options()).mode("append").save()
+        for wave in sending_waves(records):
+            writer = to_kafka_rows(wave).write.format(KAFKA_SOURCE)
+            writer.options(**self.writer_options()).mode("append").save()
 
     def stream(self) -> DataFrame:
         return self._subscribe(from_newest=False)
@@ -129,6 +135,27 @@ class KafkaLog:
         return from_kafka_rows(reader.options(**self.reader_options(from_newest)).load())
 
 
+def sending_waves(records: DataFrame) -> Iterator[DataFrame]:
+    """The records in parts to be sent one after another, each with a bounded share of any key.
+
+    A wave holds the next slice's worth of every key, so order is kept and no task gets more.
+    """
+    spark, key = records.sparkSession, F.xxhash64("record_key").alias("_key")
+    limit = SLICE_ROWS.get(spark)
+    with cached(records):
+        busiest = records.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+        if busiest <= limit:
+            yield records
+            return
+        of_key = Series(("_key",), ("log_offset",))
+        sliced = with_balanced_slices(records.select("*", key), of_key)
+        wave, layout = floor_div(F.col("_number") - 1, limit), schema_of(LOG_RECORD, wave=LONG)
+        staged = Table(spark, scratch_dir(spark, "waves"), layout, ("wave",))
+        staged.append(with_row_number(sliced, of_key, "_number").withColumn("wave", wave))
+    for number in range(math.ceil(busiest / limit)):
+        yield staged.read_partitions([{"wave": number}]).drop("wave")
+
+
 def to_kafka_rows(records: DataFrame) -> DataFrame:
     """Keys and values in sending order, which Kafka keeps only if one task sends a key."""
     in_order = records.repartition("record_key").sortWithinPartitions("record_key", "log_offset")
