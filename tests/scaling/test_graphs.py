@@ -1,4 +1,4 @@
-"""Routes, components and correlations, in one block and in many."""
+"""Routes, components and correlations, with and without broadcasts."""
 
 import random
 
@@ -8,31 +8,46 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tickwright.scaling import components
 from tickwright.scaling.correlation import reduce_correlations
-from tickwright.scaling.paths import best_routes, connected_components
+from tickwright.scaling.paths import best_routes
 from tickwright.schemas import DOUBLE, STRING, schema_of
-from tickwright.session import BLOCK_ROWS, session_settings
+from tickwright.session import BROADCAST_ROWS, session_settings
 
 LINK = "source string, target string, step_cost double, factor double"
 
 
-@pytest.mark.parametrize("block_rows", [40, 10_000])
-def test_routes_cost_the_least_possible(spark, block_rows):
+@pytest.mark.parametrize("broadcast_rows", [2, 10_000])
+def test_routes_cost_the_least_possible(spark, broadcast_rows):
     rng = random.Random(6)
     costs = {tuple(map(str, rng.sample(range(40), 2))): rng.uniform(0.1, 1) for _ in range(120)}
     links = spark.createDataFrame([(*ends, cost, 1.0) for ends, cost in costs.items()], LINK)
-    with session_settings(spark, {BLOCK_ROWS.key: block_rows}):
+    with session_settings(spark, {BROADCAST_ROWS.key: broadcast_rows}):
         routes = best_routes(links, spark.sql("SELECT '0' AS node"))
     assert_same_rows(routes.select("node", "cost"), brute_force.least_costs(costs, "0").items())
 
 
-def test_a_long_chain_is_one_component(spark):
-    names = [f"{n:04}" for n in random.Random(7).sample(range(2000), 2000)]
-    pairs = spark.createDataFrame(
-        [*zip(names, names[1:]), ("y", "x")], "source string, target string"
-    )
-    sizes = connected_components(pairs).groupBy("component").count()
+def test_a_cheaper_route_that_is_found_later_reaches_everything_behind_it(spark):
+    direct, onward = ("0", "c", 9.0, 2.0), ("c", "d", 1.0, 10.0)
+    detour = [("0", "a", 1.0, 3.0), ("a", "b", 1.0, 1.0), ("b", "c", 1.0, 1.0)]
+    all_but_free = [("d", "1", 1e-30, 1.0), ("1", "d", 1e-30, 1.0)]
+    links = spark.createDataFrame([direct, onward, *detour, *all_but_free], LINK)
+    routes = best_routes(links, spark.sql("SELECT '0' AS node")).where("node IN ('0', 'd')")
+    assert_same_rows(routes, [("0", 0.0, None, 1.0), ("d", 4.0, "c", 30.0)])
+
+
+@pytest.mark.parametrize("order", [sorted, list])
+def test_a_long_chain_is_one_component_after_a_logarithmic_number_of_passes(
+    spark, monkeypatch, order
+):
+    passes, large_star = [], components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda e: passes.append(1) or large_star(e))
+    names = [f"{n:04}" for n in order(random.Random(7).sample(range(2000), 2000))]
+    ends = [*zip(names, names[1:]), ("y", "x"), ("x", "y"), ("z", "z"), (None, "y")]
+    pairs = spark.createDataFrame(ends, "source string, target string")
+    sizes = components.connected_components(pairs).groupBy("component").count()
     assert_same_rows(sizes, [("0000", 2000), ("x", 2)])
+    assert len(passes) <= 11
 
 
 def test_tiles_cover_every_ordered_pair_once(spark, tiny_sizes):

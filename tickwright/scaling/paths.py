@@ -1,88 +1,49 @@
-"""Cheapest paths and connected components, for graphs of any size and depth.
+"""Cheapest routes in graphs of any size and depth, with joins and aggregations only.
 
-Nodes are hashed into blocks that each hold a bounded number of links. A pass settles every
-block by itself, following chains of any length inside it; a join then carries what was learned
-over the links between blocks. Passes repeat until nothing changes.
+Each pass extends just the routes that the pass before it found or improved, so a link is followed
+only as often as the route to its source changes. A hub's links are salted where they are joined,
+and the offers to one node are reduced before they are shuffled.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections import defaultdict
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickwright.scaling.groups import first_by, lookup
-from tickwright.schemas import DOUBLE, STRING, schema_of
-from tickwright.session import BLOCK_ROWS, cut_lineage
+from tickwright.session import cut_lineage
 
-# Routes to a node compare by these fields in turn; the least wins.
-_PREFERENCE = ("origin", "cost", "via")
-_ROUTE = schema_of(origin=STRING, cost=DOUBLE, via=STRING, node=STRING, value=DOUBLE)
-_ROUTE_TABLE = to_arrow_schema(_ROUTE)
-_LINK = ("source", "target", "step_cost", "factor")
+# Routes to a node compare by these fields in turn; the least wins. Counting hops rules out a
+# cycle of links so cheap that rounding hides their cost. Of two routes over the same last link,
+# the new one wins, since its beginning has changed.
+_PREFERENCE = ("cost", "hops", "via", "is_old")
 
 
 def best_routes(links: DataFrame, origins: DataFrame) -> DataFrame:
     """The best route to every node that can be reached from one of the ``origins``.
 
     ``links`` are directed, with a ``source``, a ``target``, a positive ``step_cost`` and a
-    ``factor``; ``origins`` has a ``node``. Each reachable ``node`` gets the smallest ``origin``
-    that reaches it, the least total ``cost`` from there, the smallest neighbour ``via`` which
-    that cost is reached (null at the origin), and the product of the factors as ``value``.
+    ``factor``; ``origins`` has distinct values of ``node``. Each reachable ``node`` gets the least
+    total ``cost``, the neighbour ``via`` which it is reached (null at an origin), and the product
+    of the factors as ``value``. Ties go to fewer hops, then to the smaller neighbour.
 
-    Both inputs are read once per pass, so derive them from a frame whose lineage has been cut.
+    The links are read once per pass, so derive them from a frame whose lineage has been cut.
     """
-    blocks = max(1, math.ceil(links.count() / BLOCK_ROWS.get(links.sparkSession)))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    is_inner = block_of("source") == block_of("target")
-    inner = links.where(is_inner).withColumn("block", block_of("target")).groupBy("block")
-    starts = origins.selectExpr(
-        "node AS origin", "0D AS cost", "node AS via", "node", "1D AS value"
-    )
-
-    def settle(offers: DataFrame) -> DataFrame:
-        best = first_by(offers, ["node"], _PREFERENCE).withColumn("block", block_of("node"))
-        return cut_lineage(inner.cogroup(best.groupBy("block")).applyInArrow(_settle_block, _ROUTE))
-
-    routes, is_settled = settle(starts), blocks == 1
-    while not is_settled:
-        reached = routes.withColumnRenamed("node", "source")
-        crossings = lookup(links.where(~is_inner), reached, ["source"])
-        offers = crossings.selectExpr(
-            "origin", "cost + step_cost", "source", "target", "value * factor"
+    start = ("0D AS cost", "0 AS hops", "node AS via", "1D AS value", "false AS is_old")
+    routes = cut_lineage(origins.selectExpr("node", *start))
+    while not (changed := routes.where("NOT is_old")).isEmpty():
+        extended = lookup(links, changed.withColumnRenamed("node", "source"), ["source"])
+        offers = extended.selectExpr(
+            "target", "cost + step_cost", "hops + 1", "source", "value * factor", "false"
         )
-        previous, routes = routes, settle(starts.union(offers))
-        is_settled = routes.exceptAll(previous).isEmpty()
-    return routes.withColumn("via", F.nullif("via", "node"))
-
-
-def _settle_block(links: pa.Table, offers: pa.Table) -> pa.Table:
-    """Extend the offered routes over one block's own links, best first."""
-    onward = defaultdict(list)
-    for source, *link in zip(*(links[name].to_pylist() for name in _LINK)):
-        onward[source].append(link)
-    queue = sorted(zip(*(offers[name].to_pylist() for name in _ROUTE_TABLE.names)))
-    settled = {}
-    while queue:
-        origin, cost, _, node, value = route = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = dict(zip(_ROUTE_TABLE.names, route))
-            for target, step_cost, factor in onward[node]:
-                heapq.heappush(queue, (origin, cost + step_cost, node, target, value * factor))
-    return pa.Table.from_pylist(list(settled.values()), _ROUTE_TABLE)
+        known = routes.withColumn("is_old", F.lit(True))
+        routes = cut_lineage(first_by(known.union(offers), ["node"], _PREFERENCE))
+    return routes.select("node", "cost", F.nullif("via", "node").alias("via"), "value")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each link and its reverse, which costs the same and has the inverse factor."""
-    forward = F.struct(*_LINK)
+    forward = F.struct("source", "target", "step_cost", "factor")
     backward = F.struct(
         F.col("target").alias("source"),
         F.col("source").alias("target"),
@@ -90,10 +51,3 @@ def both_ways(pairs: DataFrame) -> DataFrame:
         (1 / F.col("factor")).alias("factor"),
     )
     return pairs.select(F.inline(F.array(forward, backward)))
-
-
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """Each ``node`` of undirected pairs, with the least node of its ``component``."""
-    links = both_ways(pairs.selectExpr("source", "target", "1D AS step_cost", "1D AS factor"))
-    routes = best_routes(links, links.selectExpr("source AS node"))
-    return routes.selectExpr("node", "origin AS component")
