@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tests.builders import at, bar, bar_frame, tick, tick_frame
@@ -79,6 +80,36 @@ def test_one_corrupt_count_does_not_spoil_the_load_model(spark):
     assert column_of(forecast, "forecast_ticks") == pytest.approx([21] * 50, abs=2)
 
 
+def test_the_load_model_learns_from_bursts_however_steep(spark):
+    bars = [bar(at(60 * n), tick_count=2500 if n % 2 else 1) for n in range(200)]
+    forecast = forecasts.forecast_tick_load(bar_frame(spark, *bars), at(60 * 150))
+    in_order = column_of(forecast, "forecast_ticks", "window_start_ts")
+    assert in_order == pytest.approx([1, 2500] * 25, rel=0.05)
+
+
+def test_factors_with_nearly_equal_variances_are_told_apart_or_refused(spark):
+    rng = np.random.default_rng(6)
+    draws = rng.normal(size=(90, 60))
+    scores, axes = np.linalg.qr(draws - draws.mean(axis=0))[0], np.linalg.qr(draws[:60])[0]
+    variances = np.append([1, 0.999, 0.998, 0.997], np.linspace(0.99, 0.1, 56))
+    returns = 0.01 * scores * np.sqrt(variances) @ axes.T
+    series = (price_bars(column, f"P{n:02}") for n, column in enumerate(returns.T))
+    bars = bar_frame(spark, *(row for rows in series for row in rows))
+    third = factors.return_factors(bars).where("factor = 3")
+    assert column_of(third, "variance_share") == pytest.approx([0.998 / variances.sum()] * 60)
+    assert abs(axes[:, 2] @ column_of(third, "loading", "product_id")) == pytest.approx(1, abs=1e-5)
+    with pytest.raises(ArithmeticError, match="still moving"):
+        factors.return_factors(bars, max_passes=1)
+
+
+def test_regimes_are_settled_on_all_bars_when_an_outlier_blurs_the_histogram(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "_MAX_CELLS", 1)
+    counts = [centre + step for centre in (10_000, 10_100, 10_200) for step in range(5)] + [10**18]
+    bars = [bar(at(300 * n), resolution="5m", tick_count=count) for n, count in enumerate(counts)]
+    found = regimes.cluster_market_regimes(bar_frame(spark, *bars))
+    assert column_of(found, "regime", "window_start_ts") == [1] * 5 + [2] * 5 + [3] * 5 + [4]
+
+
 def test_series_without_a_unique_fit_are_left_out(spark):
     flat, seesaw = price_bars([0] * 60, "FLAT"), price_bars([0.01, -0.01] * 30, "SEESAW")
     bars = bar_frame(spark, *flat, *seesaw, *price_bars(noise(60, seed=4), "NOISY"))

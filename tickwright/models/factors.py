@@ -1,18 +1,18 @@
 """The principal components of the market's one-minute returns.
 
 The return matrix has a column per product and a row per minute, with zeros where a return is
-missing. For a moderate number of products, its covariance is summed up in one pass and
-decomposed exactly. Beyond that the covariance is never formed: a few vectors are multiplied by
-the sparse matrix, through joins, until they have turned into the leading components.
+missing. Its covariance is never formed. Blocks of vectors are multiplied by the sparse matrix
+through joins, the best components within their span are found, and what is left of those
+components' equations makes the next block (block Lanczos with restarts). That converges quickly
+even where variances are close. Only matrices of the span's own small size are collected.
 """
 
 from __future__ import annotations
 
-import logging
+import json
+import math
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -21,121 +21,108 @@ from pyspark.sql import functions as F
 from tickwright.analytics.selection import minute_prices, minute_returns
 from tickwright.scaling.groups import lookup
 from tickwright.schemas import DOUBLE, INT, STRING, schema_of
-from tickwright.session import TILE_PRODUCTS, cut_lineage, small_frame
+from tickwright.session import cut_lineage
 
 LOADING = schema_of(product_id=STRING, factor=INT, loading=DOUBLE, variance_share=DOUBLE)
 
-# The covariance is decomposed directly for up to this many tiles' worth of products.
-_DENSE_TILES = 4
-# Vectors iterated beyond those asked for. They speed up convergence when variances are close.
-_SPARE_VECTORS = 9
-_TOLERANCE = 1e-9
-_MAX_ITERATIONS = 200
-
-logger = logging.getLogger(__name__)
-
-
-def return_factors(bars: DataFrame, count: int = 3, min_returns: int = 30) -> DataFrame:
+# Vectors in a block beyond those asked for.
+_SPARE_VECTORS = 21
+# Directions that the vectors span more weakly than this are rounding noise.
+_LEAST_SPAN = 1e-9
+# Later digits depend on the order of additions.
+_DECIMALS = 13
+
+
+def return_factors(
+    bars: DataFrame,
+    count: int = 3,
+    min_returns: int = 30,
+    tolerance: float = 1e-6,
+    max_passes: int = 300,
+) -> DataFrame:
     """Each product's ``loading`` on the leading factors, and each factor's share of variance.
 
     A factor's loadings have length 1. Its sign is chosen so that they add up to a positive number.
+    Every factor solves its equation to within ``tolerance`` times the largest share. If that takes
+    more than ``max_passes`` over the returns, ``ArithmeticError`` is raised.
     """
-    spark = bars.sparkSession
     returns = cut_lineage(minute_returns(minute_prices(bars)))
     sizes = returns.groupBy("product_id").count()
     products = sizes.where(F.col("count") >= min_returns).select("product_id")
-    dense_limit = _DENSE_TILES * TILE_PRODUCTS.get(spark)
-    names = sorted(row.product_id for row in products.take(dense_limit + 1))
-    if not names:
-        return spark.createDataFrame([], LOADING)
-    if len(names) <= dense_limit:
-        return _decompose(returns, names, min(count, len(names)))
-    return _iterate(cut_lineage(lookup(returns, products, ["product_id"])), products, count)
-
-
-def _decompose(returns: DataFrame, names: list[str], count: int) -> DataFrame:
-    """Exact components for the named products, whose number is bounded."""
-    spark = returns.sparkSession
-    places = small_frame(spark, pd.DataFrame({"product_id": names, "place": range(len(names))}))
-    all_places = F.sequence(F.lit(0), F.lit(len(names) - 1))
-    dense = F.transform(all_places, lambda place: F.coalesce(F.col("sparse")[place], F.lit(0.0)))
-    minutes = (
-        returns.join(F.broadcast(places), "product_id")
-        .groupBy("minute")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", "log_return"))).alias("sparse"))
-        .select(array_to_vector(dense).alias("returns"))
-    )
-    model = PCA(k=count, inputCol="returns").fit(minutes)
-    loadings, shares = model.pc.toArray(), np.nan_to_num(model.explainedVariance.toArray())
-    loadings = loadings * _signs(loadings.sum(axis=0))
-    rows = [
-        (name, factor + 1, loadings[place, factor], shares[factor])
-        for place, name in enumerate(names)
-        for factor in range(count)
-    ]
-    return small_frame(spark, pd.DataFrame(rows, columns=LOADING.names)).to(LOADING)
-
-
-def _iterate(returns: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Components by subspace iteration. Only matrices of the subspace's own size are collected.
-
-    Each product's row holds its entry of every vector, as the array ``basis``.
-    """
+    returns = cut_lineage(lookup(returns, products, ["product_id"]))
     minutes = returns.select("minute").distinct().count()
+    if not minutes:
+        return bars.sparkSession.createDataFrame([], LOADING)
     scatter = F.sum(F.pow("log_return", 2)) - F.pow(F.sum("log_return"), 2) / minutes
-    scatters = returns.groupBy("product_id").agg(scatter.alias("scatter"))
+    scatters = returns.groupBy("product_id").agg(F.greatest(scatter, F.lit(0.0)).alias("scatter"))
     product_count, total_scatter = scatters.agg(F.count("*"), F.sum("scatter")).first()
     scaled = returns.withColumn("log_return", F.col("log_return") / (total_scatter or 1.0) ** 0.5)
-    width = min(count + _SPARE_VECTORS, product_count)
-
-    seeds = (F.hash("product_id", F.lit(vector)) / 2**31 for vector in range(width))
-    basis, previous = products.withColumn("basis", F.array(*seeds)), np.inf
-    for _ in range(_MAX_ITERATIONS):
-        image = _covariance_times(scaled, basis, width, minutes)
-        both = cut_lineage(basis.join(image, "product_id"))
-        shares, rotation = _best_rotation(both, width)
-        if np.allclose(shares[:count], previous, rtol=_TOLERANCE, atol=_TOLERANCE**2):
-            break
-        # A trace of the basis is kept, so that the vectors stay independent at any rank.
-        step = np.vstack([_TOLERANCE * rotation, rotation]) / (shares + _TOLERANCE)
-        basis = both.select("product_id", _times(F.concat("basis", "image"), step).alias("basis"))
-        previous = shares[:count]
-    else:
-        logger.warning("return factors were still moving after %d iterations", _MAX_ITERATIONS)
-
-    loadings = F.posexplode(_times(F.col("basis"), rotation[:, :count]))
-    return both.select("product_id", loadings.alias("place", "loading")).select(
+
+    # A product's row holds its entry of every vector: those ``kept``, their images, and the next.
+    width, nothing = min(count + _SPARE_VECTORS, product_count), F.array().cast("array<double>")
+    seeds = F.array(*(F.hash("product_id", F.lit(vector)) / 2**31 for vector in range(width)))
+    vectors = products.withColumns({"kept": nothing, "kept_image": nothing, "block": seeds})
+    for _ in range(max_passes):
+        images = _covariance_times(scaled, vectors.select("product_id", "block"), width, minutes)
+        both = ("concat(kept, block) AS basis", "concat(kept_image, image) AS image")
+        span = cut_lineage(vectors.join(images, "product_id").selectExpr("product_id", *both))
+        shares, mixes = _best_mixes(span)
+        to_residuals = np.vstack([-mixes * shares, mixes])[:, :width]
+        residuals = _times(F.concat("basis", "image"), to_residuals)
+        errors = np.sqrt(_total(span, F.transform(residuals, lambda x: x * x)))
+        if (errors[:count] <= tolerance * shares[0]).all():
+            return _loadings(span, shares[:count], mixes[:, :count])
+
+        kept, width = mixes[:, : 2 * width], len(errors)
+        to_block = to_residuals / np.maximum(errors, _LEAST_SPAN * errors.max())
+        vectors = cut_lineage(
+            span.select(
+                "product_id",
+                _times(F.col("basis"), kept).alias("kept"),
+                _times(F.col("image"), kept).alias("kept_image"),
+                _times(F.concat("basis", "image"), to_block).alias("block"),
+            )
+        )
+    raise ArithmeticError(f"the factors were still moving after {max_passes} passes")
+
+
+def _loadings(span: DataFrame, shares: np.ndarray, mixes: np.ndarray) -> DataFrame:
+    loadings = F.posexplode(_times(F.col("basis"), mixes))
+    return span.select("product_id", loadings.alias("place", "loading")).select(
         "product_id",
         (F.col("place") + 1).alias("factor"),
-        "loading",
-        F.get(F.lit(shares.tolist()), "place").alias("variance_share"),
+        F.round("loading", _DECIMALS).alias("loading"),
+        F.get(F.lit(shares.round(_DECIMALS).tolist()), "place").alias("variance_share"),
     )
 
 
-def _covariance_times(returns: DataFrame, basis: DataFrame, width: int, minutes: int) -> DataFrame:
+def _covariance_times(returns: DataFrame, block: DataFrame, width: int, minutes: int) -> DataFrame:
     """The ``image`` of each vector under the covariance. Centring the scores centres the matrix."""
 
     def weighted_sums(vectors: str) -> Column:
-        return F.array(*(F.sum(F.col("log_return") * F.col(vectors)[i]) for i in range(width)))
+        return F.array(*(F.expr(f"sum(log_return * {vectors}[{i}])") for i in range(width)))
 
-    by_minute = lookup(returns, basis, ["product_id"]).groupBy("minute")
-    scores = cut_lineage(by_minute.agg(weighted_sums("basis").alias("scores")))
-    means = F.lit((_total(scores, F.col("scores")) / minutes).tolist())
+    by_minute = lookup(returns, block, ["product_id"]).groupBy("minute")
+    scores = cut_lineage(by_minute.agg(weighted_sums("block").alias("scores")))
+    means = _constant(_total(scores, F.col("scores")) / minutes)
     centred = scores.withColumn("scores", F.zip_with("scores", means, lambda x, mean: x - mean))
     by_product = returns.join(centred, "minute").groupBy("product_id")
     return by_product.agg(weighted_sums("scores").alias("image"))
 
 
-def _best_rotation(both: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The variance shares within the basis' span, largest first, and the mixes that have them."""
+def _best_mixes(span: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The variance shares within the span, largest first, and the mixes of its basis with them."""
     partners = F.concat("basis", "image", F.lit([1.0]))
     outer = F.transform("basis", lambda x: F.transform(partners, lambda y: x * y))
-    totals = _total(both, F.flatten(outer)).reshape(width, -1)
-    gram, projected, sums = np.hsplit(totals, [width, 2 * width])
-    whitening = np.linalg.inv(np.linalg.cholesky(gram)).T
-    shares, directions = np.linalg.eigh(whitening.T @ projected @ whitening)
-    rotation = whitening @ directions[:, ::-1]
-    return np.maximum(shares[::-1], 0), rotation * _signs(sums.T @ rotation)
+    totals = _total(span, F.flatten(outer))
+    width = math.isqrt(len(totals) // 2)
+    gram, projected, sums = np.hsplit(totals.reshape(width, -1), [width, 2 * width])
+    strengths, axes = np.linalg.eigh(gram)
+    is_spanned = strengths > _LEAST_SPAN * strengths[-1]
+    whitening = axes[:, is_spanned] / np.sqrt(strengths[is_spanned])
+    shares, directions = np.linalg.eigh(whitening.T @ (projected + projected.T) @ whitening / 2)
+    mixes = whitening @ directions[:, ::-1]
+    return np.clip(shares[::-1], 0, 1), mixes * np.where(sums.T @ mixes < 0, -1, 1)
 
 
 def _total(frame: DataFrame, numbers: Column) -> np.ndarray:
@@ -150,8 +137,10 @@ def _times(row: Column, matrix: np.ndarray) -> Column:
         terms = F.zip_with(row, weights, lambda x, weight: x * weight)
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-    return F.transform(F.lit(matrix.T.tolist()), dot)
+    return F.transform(_constant(matrix.T), dot)
 
 
-def _signs(values: np.ndarray) -> np.ndarray:
-    return np.where(values < 0, -1, 1)
+def _constant(numbers: np.ndarray) -> Column:
+    """An array as one literal. Built from its elements, it would take a call for each."""
+    nested = "array<" * numbers.ndim + "double" + ">" * numbers.ndim
+    return F.from_json(F.lit(json.dumps(numbers.tolist())), nested)

@@ -27,8 +27,6 @@ from tickwright.session import cut_lineage
 
 # A slight penalty keeps a fit defined when features are few, constant or collinear.
 _PENALTY = 1e-3
-# Minutes whose recent loads differ by more than this factor, in square roots, teach nothing.
-_MAX_LOAD_RATIO = 10
 
 
 def _split(
@@ -80,14 +78,19 @@ def predict_bar_direction(
 
 
 def forecast_tick_load(
-    bars: DataFrame, cut: datetime, horizons: Sequence[int] = (1, 3, 10, 30)
+    bars: DataFrame,
+    cut: datetime,
+    horizons: Sequence[int] = (1, 3, 10, 30),
+    usual_error: float = 1.5,
+    fits: int = 4,
 ) -> DataFrame:
     """The ticks expected in each minute from ``cut`` on that follows a minute with a bar.
 
     A linear regression weighs the mean counts of the last few ``horizons`` of minutes. It works
-    on square roots, which evens out the noise of counts between busy and quiet products. It is
-    not trained around freak counts, of which one would outweigh all ordinary minutes. Without
-    anything to train on, the means weigh the same.
+    on square roots, which evens out the noise of counts between busy and quiet products. It
+    learns from every example under Cauchy's loss, by so many reweighted ``fits``: errors far beyond
+    ``usual_error`` count less and less, so one freak count cannot outweigh all ordinary minutes.
+    Without anything to train on, the means weigh the same.
     """
     counts = minute_bars(bars).selectExpr(
         "product_id", "minute", "tick_count", "sqrt(greatest(tick_count, 0)) AS label"
@@ -102,13 +105,15 @@ def forecast_tick_load(
 
     follows_a_bar = F.col("minute_before") == F.col("minute") - 1
     examples = over_recent_minutes(counts, levels, max(horizons)).where(follows_a_bar)
-    before, later = _split(examples, list(features), cut)
-    ratio = (1 + F.greatest("label", *features)) / (1 + F.least("label", *features))
-    training = before.where(ratio <= _MAX_LOAD_RATIO)
-    if training.isEmpty():
-        scored = later.withColumn("prediction", sum(map(F.col, features)) / len(features))
-    else:
-        scored = LinearRegression(solver="normal", regParam=_PENALTY).fit(training).transform(later)
+    training, later = _split(examples, list(features), cut)
+    prediction = sum(map(F.col, features)) / len(features)
+    regression = LinearRegression(solver="normal", regParam=_PENALTY, weightCol="weight")
+    for _ in range(0 if training.isEmpty() else fits):
+        weight = 1 / (1 + F.pow((F.col("label") - prediction) / usual_error, 2))
+        model = regression.fit(training.withColumn("weight", weight))
+        terms = (F.col(name) * float(slope) for name, slope in zip(features, model.coefficients))
+        prediction = sum(terms, F.lit(model.intercept))
+    scored = later.withColumn("prediction", prediction)
     return scored.select(
         "product_id",
         minute_label("minute").alias("window_start_ts"),

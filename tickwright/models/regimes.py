@@ -1,8 +1,8 @@
 """Market regimes: k-means clusters of bars by activity and price range.
 
-There are only two features, so Spark reduces the bars to a fine two-dimensional histogram in one
-pass. Its size is bounded, and k-means can afford many restarts on it, where every iteration of
-every restart would otherwise be another pass over the bars.
+There are only two features, so Spark can reduce the bars to a two-dimensional histogram of bounded
+size, on which many restarts are cheap. That only finds the starting centres. Spark then moves them
+over all bars until the clusters' scatter stops falling.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickwright.config import FIVE_MINUTES
 from tickwright.functions.numbers import is_finite_positive
 from tickwright.operators.bars import of_resolution
-from tickwright.session import small_frame
+from tickwright.session import cut_lineage
 
 _FEATURES = ["activity", "swing"]
 _SCALED = [f"{name}_scaled" for name in _FEATURES]
@@ -32,12 +32,12 @@ _MAX_HIDDEN_SHARE = 0.02
 _FINEST_GRID = 2**60
 
 _RESTARTS = 24
-_MAX_ITERATIONS = 100
+# Centres have converged when a pass takes less than this share off the scatter.
+_TOLERANCE = 1e-5
 
 
 class _Clustering(NamedTuple):
     scatter: float
-    clusters: np.ndarray
     centres: np.ndarray
 
 
@@ -62,21 +62,57 @@ def cluster_market_regimes(
     if points.isEmpty():
         return points.withColumn("regime", F.lit(1))
 
-    (scaled, extent), grid = _standardise(points), _FIRST_GRID
+    scaled, extent = _standardise(points)
+    distinct = cut_lineage(scaled.groupBy(*_SCALED).agg(F.count("*").alias("bars")))
+    centres, means = _settle(distinct, _starting_centres(scaled, extent, count))
+    regimes = F.lit((np.argsort(np.lexsort(means.T[::-1])) + 1).tolist())
+    return scaled.select(*points.columns, regimes[_nearest(centres)["cluster"]].alias("regime"))
+
+
+def _starting_centres(scaled: DataFrame, extent: float, count: int) -> np.ndarray:
+    grid = _FIRST_GRID
     while True:
-        placed = _with_cells(scaled, extent / grid)
-        cells = _histogram(placed)
+        cells = _histogram(_with_cells(scaled, extent / grid))
         best = _k_means(cells[_SCALED].to_numpy(), cells["bars"].to_numpy(float), count)
         is_fine_enough = cells["scatter"].sum() <= _MAX_HIDDEN_SHARE * best.scatter
         can_refine = len(cells) * _REFINEMENT**2 <= _MAX_CELLS and grid < _FINEST_GRID
         if is_fine_enough or not can_refine:
-            break
+            return np.resize(best.centres, (count, len(_SCALED)))
         grid *= _REFINEMENT
 
-    ranks = np.argsort(np.lexsort(best.centres.T[::-1]))
-    regimes = cells[_CELL].assign(regime=np.int32(ranks[best.clusters] + 1))
-    labelled = placed.join(F.broadcast(small_frame(bars.sparkSession, regimes)), _CELL)
-    return labelled.select(*points.columns, "regime")
+
+def _nearest(centres: np.ndarray) -> Column:
+    """A point's squared ``distance`` from its nearest centre, and that one's ``cluster``."""
+
+    def offer(cluster: int, centre: list[float]) -> Column:
+        distance = sum((F.col(name) - at) * (F.col(name) - at) for name, at in zip(_SCALED, centre))
+        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
+
+    return F.array_min(F.array(*(offer(*each) for each in enumerate(centres.tolist()))))
+
+
+def _settle(distinct: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's passes over all points: the final centres that have any, and those points' means.
+
+    A centre without points moves to the point that is worst served, unless all are served exactly.
+    Every pass lowers the scatter, so the passes end.
+    """
+    previous, bars = np.inf, F.col("bars")
+    while True:
+        by_cluster = distinct.withColumn("nearest", _nearest(centres)).groupBy("nearest.cluster")
+        summary = by_cluster.agg(
+            F.array(*(F.sum(bars * F.col(name)) / F.sum(bars) for name in _SCALED)),
+            F.sum(bars * F.col("nearest.distance")),
+            F.max(F.array("nearest.distance", *_SCALED)),
+        )
+        used, means, scatters, farthest = map(list, zip(*sorted(summary.collect())))
+        distance, *point = max(farthest)
+        if len(used) < len(centres) and distance > 0:
+            centres[np.setdiff1d(np.arange(len(centres)), used)[0]] = point
+        elif sum(scatters) >= previous * (1 - _TOLERANCE) or distance == 0:
+            return centres[used], np.array(means)
+        else:
+            centres[used], previous = means, sum(scatters)
 
 
 def _standardise(points: DataFrame) -> tuple[DataFrame, float]:
@@ -118,18 +154,16 @@ def _k_means(points: np.ndarray, weights: np.ndarray, count: int) -> _Clustering
 
 
 def _converge(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> _Clustering:
-    """Move centres to their clusters' means until nothing changes or a cluster would be emptied."""
-    nearest = _squared_distances(points, centres).argmin(axis=1)
-    for _ in range(_MAX_ITERATIONS):
-        clusters = nearest
-        sums = np.array([np.bincount(clusters, weights * axis) for axis in points.T])
-        centres = (sums / np.bincount(clusters, weights)).T
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        sizes = np.bincount(nearest, minlength=len(centres))
-        if np.array_equal(nearest, clusters) or not sizes.all():
-            break
-    scatter = weights @ ((points - centres[clusters]) ** 2).sum(axis=1)
-    return _Clustering(scatter, clusters, centres)
+    """Move centres to their clusters' means for as long as that lowers the scatter."""
+    best = _Clustering(np.inf, centres)
+    while True:
+        distances = _squared_distances(points, centres)
+        scatter, clusters = weights @ distances.min(axis=1), distances.argmin(axis=1)
+        if scatter >= best.scatter:
+            return best
+        best, shares = _Clustering(scatter, centres), np.eye(len(centres))[clusters].T * weights
+        sizes = shares.sum(axis=1, keepdims=True)
+        centres = np.divide(shares @ points, sizes, out=centres.copy(), where=sizes > 0)
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
