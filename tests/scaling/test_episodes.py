@@ -5,8 +5,10 @@ import random
 import pytest
 
 from tests.compare import assert_same_rows
+from tickwright.scaling import episodes
 from tickwright.scaling.episodes import EpisodeRule, find_episodes
 from tickwright.scaling.slices import Series, with_fixed_slices
+from tickwright.session import SLICE_ROWS, session_settings
 
 RULES = {
     "range": EpisodeRule("value", lambda low, high, x: (x - low >= 4) | (high - x >= 4)),
@@ -28,7 +30,7 @@ def random_walks() -> dict[int, list[tuple]]:
 
 
 def walk(rows: list[tuple], rule: EpisodeRule) -> list[tuple]:
-    episodes, current = [], None
+    found, current = [], None
     for position, value, signal in rows:
         if current and rule.stops(min(current.values()), max(current.values()), value):
             finished, current = current, None
@@ -36,19 +38,16 @@ def walk(rows: list[tuple], rule: EpisodeRule) -> list[tuple]:
                 finished[position] = value
                 continue
         if current is None and (signal or not rule.starts):
-            episodes.append(current := {})
+            found.append(current := {})
         if current is not None:
             current[position] = value
     return [
         (number, min(held), max(held), len(held), min(held.values()), max(held.values()))
-        for number, held in enumerate(episodes, 1)
+        for number, held in enumerate(found, 1)
     ]
 
 
-@pytest.mark.parametrize("width", [1, 6, 1000])
-@pytest.mark.parametrize("rule", RULES.values(), ids=RULES)
-def test_episodes_do_not_depend_on_the_slices(spark, rule, width):
-    walks = random_walks()
+def assert_as_walked(spark, walks: dict[int, list[tuple]], rule: EpisodeRule, width: int) -> None:
     rows = [(key, *row) for key, series in walks.items() for row in series]
     points = spark.createDataFrame(rows, "key long, position long, value double, signal boolean")
     sliced = with_fixed_slices(points, "position", width)
@@ -56,3 +55,24 @@ def test_episodes_do_not_depend_on_the_slices(spark, rule, width):
         "key", "episode", "first_position", "last_position", "row_count", "low", "high"
     )
     assert_same_rows(found, [(key, *row) for key in walks for row in walk(walks[key], rule)])
+
+
+@pytest.mark.parametrize(("width", "task_rows"), [(1, 10**6), (6, 10**6), (1000, 10**6), (2, 1)])
+@pytest.mark.parametrize("rule", RULES.values(), ids=RULES)
+def test_episodes_do_not_depend_on_the_slices(spark, rule, width, task_rows):
+    with session_settings(spark, {SLICE_ROWS.key: task_rows}):
+        assert_as_walked(spark, random_walks(), rule, width)
+
+
+def test_no_task_gathers_the_outcomes_of_a_long_steady_rise(spark, monkeypatch):
+    by_slice = episodes._by_slice
+
+    def bounded(rows):
+        if len(rows) > 300:
+            raise OverflowError(f"a task got {len(rows)} outcomes")
+        return by_slice(rows)
+
+    monkeypatch.setattr(episodes, "_by_slice", bounded)
+    rise = [(position, position / 16, False) for position in range(-3200, 3200)]
+    with session_settings(spark, {SLICE_ROWS.key: 100}):
+        assert_as_walked(spark, {0: rise}, RULES["range"], width=100)

@@ -97,7 +97,8 @@ def tick_count_bars(ticks: DataFrame, size: int = 50) -> DataFrame:
 def range_bars(ticks: DataFrame, span_ratio: float = 1.005) -> DataFrame:
     """Candles that close with the trade that takes their high to ``span_ratio`` times their low."""
     rule = EpisodeRule(
-        "price", lambda low, high, price: price >= low * span_ratio or high >= price * span_ratio
+        "price",
+        lambda low, high, price: (price >= low * span_ratio) | (high >= price * span_ratio),
     )
     return find_episodes(sliced_trades(trades(ticks)), TRADES, rule).selectExpr(
         "product_id",

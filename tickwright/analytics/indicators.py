@@ -212,7 +212,7 @@ def compress_price_series(bars: DataFrame, tolerance: float = 0.005) -> DataFram
     below, above = 1 - tolerance, 1 + tolerance
     rule = EpisodeRule(
         "price",
-        lambda low, high, price: price * below > low * above or high * below > price * above,
+        lambda low, high, price: (price * below > low * above) | (high * below > price * above),
         keeps_stop=False,
     )
     return find_episodes(sliced_minutes(minute_prices(bars)), MINUTES, rule).select(

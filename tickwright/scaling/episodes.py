@@ -4,19 +4,16 @@ Range bars, trades with a trailing stop and alert cool-downs all work this way,
 function can state them. They still need not be walked by one task per series:
 
 1. Every slice works out how it would end for each place at which an episode that is under way
-   when it starts could stop. There are few such places, and most lead to the same ending.
-2. These outcomes, a few rows per slice, are chained to find how each slice really starts.
+   when it starts could stop.
+2. These outcomes are chained to find how each slice really starts. Where a series has too many
+   for one task, as in a long steady rise, neighbouring slices are first composed, in a tree.
 3. Every slice is cut from its true start, and episodes that span slices are put together.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,39 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tickwright.functions.numbers import floor_div
+from tickwright.scaling.episode_slices import FRESH, EpisodeRule, Outcomes, Slice, States
 from tickwright.scaling.slices import SLICE, Series
 from tickwright.schemas import BOOLEAN, DOUBLE, LONG, schema_of
-
-
-@dataclass(frozen=True)
-class EpisodeRule:
-    """When episodes start and stop.
-
-    ``stops(low, high, value)`` tells whether the next ``value`` stops an episode whose values
-    so far range from ``low`` to ``high``. It may test a rise above the low, a fall below the
-    high, or both. The stopping row is the episode's last if ``keeps_stop``; otherwise it is
-    free to start the next. Episodes start at the first free row, or, if ``starts`` names a
-    boolean column, at the first free row where that is true.
-    """
-
-    value: str
-    stops: Callable[[float, float, float], bool]
-    keeps_stop: bool = True
-    starts: str | None = None
-
-
-class _State(NamedTuple):
-    """How many episodes have started, and the range of the last one if it is still under way."""
-
-    started: int = 0
-    low: float | None = None
-    high: float | None = None
-
+from tickwright.session import SLICE_ROWS, cut_lineage
 
 _STATE = schema_of(started=LONG, low=DOUBLE, high=DOUBLE)
-_OUTCOME = schema_of(_STATE, stop_row=LONG, seen_low=DOUBLE, seen_high=DOUBLE, is_forced=BOOLEAN)
+_OUTCOME = schema_of(schema_of(seen_low=DOUBLE, seen_high=DOUBLE, is_forced=BOOLEAN), _STATE)
 _PIECE = schema_of(episode=LONG, low=DOUBLE, high=DOUBLE, row_count=LONG, is_stopped=BOOLEAN)
-_NO_ROW = -1
+_FAN_IN = 4
 
 
 def find_episodes(sliced: DataFrame, series: Series, rule: EpisodeRule) -> DataFrame:
@@ -66,7 +40,8 @@ def find_episodes(sliced: DataFrame, series: Series, rule: EpisodeRule) -> DataF
     column ``x`` of its first and last row as ``first_x`` and ``last_x``. For rules that keep
     the stopping row, ``is_stopped`` is false only for an episode that the series' end cut short.
     """
-    openings = _chain_outcomes(_list_outcomes(sliced, series, rule), series, rule)
+    sliced = cut_lineage(sliced)
+    openings = _openings(_list_outcomes(sliced, series, rule), series, rule)
     carried = sliced.drop(*series.keys, SLICE).columns
     return (
         _cut_pieces(sliced, openings, series, rule)
@@ -82,174 +57,91 @@ def find_episodes(sliced: DataFrame, series: Series, rule: EpisodeRule) -> DataF
     )
 
 
-def _in_order(rows: pa.Table, order: Sequence[str]) -> pa.Table:
-    return rows.sort_by([(name, "ascending") for name in order])
+def _as_slice(rows: pa.Table, series: Series, rule: EpisodeRule) -> tuple[pa.Table, Slice]:
+    ordered = rows.sort_by([(name, "ascending") for name in series.order])
+    may_start = ordered[rule.starts].to_numpy() if rule.starts else True
+    return ordered, Slice(ordered[rule.value].to_numpy().astype(float), may_start, rule)
+
+
+def _outcome_rows(named_by: pa.Table, series: Series, number: int, found: Outcomes) -> pa.Table:
+    """Outcomes as rows of one slice, in the series of the first row of ``named_by``."""
+    ranks = np.arange(len(found.low))
+    keys = {name: named_by[name].take(0 * ranks) for name in series.keys}
+    return pa.table(keys | {SLICE: 0 * ranks + number} | found._asdict() | {"rank": ranks})
+
+
+def _by_slice(rows: pa.Table) -> Iterator[tuple[int, Outcomes]]:
+    """The numbers and outcomes of the slices of one series, in order."""
+    ordered = rows.sort_by([(SLICE, "ascending"), ("rank", "ascending")])
+    numbers, firsts = np.unique(ordered[SLICE].to_numpy(), return_index=True)
+    columns = (np.split(ordered[name].to_numpy(), firsts[1:]) for name in Outcomes._fields)
+    return zip(numbers, map(Outcomes, *columns))
 
 
 def _list_outcomes(sliced: DataFrame, series: Series, rule: EpisodeRule) -> DataFrame:
     """The ways in which each slice can end."""
-    slice_key, order = [*series.keys, SLICE], series.order
-    schema = schema_of(sliced.select(*slice_key).schema, _OUTCOME)
-    arrow_schema = to_arrow_schema(schema)
 
     def list_outcomes(rows: pa.Table) -> pa.Table:
-        name = {column: rows[column][0].as_py() for column in slice_key}
-        found = _Slice(_in_order(rows, order), rule).outcomes()
-        return pa.Table.from_pylist([name | outcome for outcome in found], arrow_schema)
+        _, values = _as_slice(rows, series, rule)
+        return _outcome_rows(rows, series, rows[SLICE][0].as_py(), values.outcomes())
 
-    return sliced.groupBy(*slice_key).applyInArrow(list_outcomes, schema)
+    schema = schema_of(sliced.select(*series.keys, SLICE).schema, _OUTCOME, rank=LONG)
+    return sliced.groupBy(*series.keys, SLICE).applyInArrow(list_outcomes, schema)
 
 
-def _chain_outcomes(outcomes: DataFrame, series: Series, rule: EpisodeRule) -> DataFrame:
+def _openings(outcomes: DataFrame, series: Series, rule: EpisodeRule) -> DataFrame:
     """The state in which each slice really opens."""
-    slice_key = [*series.keys, SLICE]
-    schema = schema_of(outcomes.select(*slice_key).schema, _STATE)
-    arrow_schema = to_arrow_schema(schema)
+    outcomes = cut_lineage(outcomes)
+    schema = schema_of(outcomes.select(*series.keys, SLICE).schema, _STATE)
+    is_long = F.max(SLICE) - F.min(SLICE) >= _FAN_IN
+    is_crowded = is_long & (F.count("*") > SLICE_ROWS.get(outcomes.sparkSession))
+    if outcomes.groupBy(*series.keys).agg(is_crowded.alias("crowded")).where("crowded").isEmpty():
+        by_series = outcomes.groupBy(*series.keys)
+        return by_series.applyInArrow(lambda rows: _chain(rows, FRESH, series, rule), schema)
+
+    def compose(rows: pa.Table) -> pa.Table:
+        together = reduce(lambda a, b: a.then(b, rule), (found for _, found in _by_slice(rows)))
+        return _outcome_rows(rows, series, rows["group"][0].as_py(), together)
+
+    def chain(rows: pa.Table, opening: pa.Table) -> pa.Table:
+        return _chain(rows, _state_in(opening), series, rule)
+
+    groups = outcomes.withColumn("group", floor_div(SLICE, _FAN_IN)).groupBy(*series.keys, "group")
+    above = _openings(groups.applyInArrow(compose, outcomes.schema), series, rule)
+    return groups.cogroup(above.groupBy(*series.keys, SLICE)).applyInArrow(chain, schema)
 
-    def chain(of_series: pa.Table) -> pa.Table:
-        batches = _in_order(of_series, (SLICE, "stop_row")).to_batches(10_000)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        state, openings = _State(), []
-        for _, of_slice in itertools.groupby(rows, key=lambda outcome: outcome[SLICE]):
-            choices = list(of_slice)
-            openings.append({column: choices[0][column] for column in slice_key} | state._asdict())
-            state = _advance(state, choices, rule)
-        return pa.Table.from_pylist(openings, arrow_schema)
 
-    return outcomes.groupBy(*series.keys).applyInArrow(chain, schema)
+def _state_in(opening: pa.Table) -> States:
+    return States(*(opening[name].to_numpy() for name in States._fields))
+
+
+def _chain(rows: pa.Table, state: States, series: Series, rule: EpisodeRule) -> pa.Table:
+    """The opening state of each of some consecutive slices, given that of the first."""
+    numbers, states = [], []
+    for number, outcomes in _by_slice(rows):
+        numbers.append(number)
+        states.append(state)
+        state = outcomes.advance(state, rule)
+    keys = {name: rows[name].take([0] * len(numbers)) for name in series.keys}
+    return pa.table(keys | {SLICE: numbers} | States(*map(np.concatenate, zip(*states)))._asdict())
 
 
 def _cut_pieces(
     sliced: DataFrame, openings: DataFrame, series: Series, rule: EpisodeRule
 ) -> DataFrame:
     """The part of each episode that lies in each slice, with its first and last row."""
-    slice_key, order = [*series.keys, SLICE], series.order
+    slice_key = [*series.keys, SLICE]
     carried = sliced.drop(*slice_key).schema
     ends = {f"{end}_{field.name}": field.dataType for end in ("first", "last") for field in carried}
     schema = schema_of(sliced.select(*slice_key).schema, _PIECE, **ends)
-    arrow_schema = to_arrow_schema(schema)
 
     def cut(rows: pa.Table, opening: pa.Table) -> pa.Table:
-        ordered = _in_order(rows, order)
-        state = _State(*(opening[field][0].as_py() for field in _State._fields))
-        pieces = list(_Slice(ordered, rule).pieces(state))
-        if not pieces:
-            return arrow_schema.empty_table()
-        first_rows, last_rows, *measures = map(list, zip(*pieces))
+        ordered, values = _as_slice(rows, series, rule)
+        first_rows, last_rows, *measures = values.pieces(_state_in(opening))
         first, last = ordered.take(first_rows), ordered.take(last_rows)
-        columns = [first[name] for name in slice_key] + [pa.array(values) for values in measures]
+        columns = [first[name] for name in slice_key] + measures
         columns += [end[name] for end in (first, last) for name in carried.names]
-        return pa.table(columns, names=arrow_schema.names).cast(arrow_schema)
+        return pa.table(columns, names=schema.names).cast(to_arrow_schema(schema))
 
     paired = sliced.groupBy(*slice_key).cogroup(openings.groupBy(*slice_key))
     return paired.applyInArrow(cut, schema)
-
-
-def _advance(state: _State, outcomes: list[dict], rule: EpisodeRule) -> _State:
-    """The state after a slice, given the state before it and the slice's outcomes in order."""
-
-    def applies(outcome: dict) -> bool:
-        if state.low is None or outcome["stop_row"] == _NO_ROW:
-            return state.low is None
-        extremes = outcome["seen_low"], outcome["seen_high"]
-        return outcome["is_forced"] or any(rule.stops(state.low, state.high, x) for x in extremes)
-
-    outcome = next(filter(applies, outcomes), None)
-    if outcome is None:
-        seen = outcomes[-1]
-        low, high = min(state.low, seen["seen_low"]), max(state.high, seen["seen_high"])
-        return _State(state.started, low, high)
-    return _State(state.started + outcome["started"], outcome["low"], outcome["high"])
-
-
-class _Slice:
-    """One slice's rows in order. The row number ``size`` stands for "beyond the slice"."""
-
-    def __init__(self, rows: pa.Table, rule: EpisodeRule) -> None:
-        values = rows[rule.value].to_numpy().astype(float)
-        self.rule = rule
-        self.size = len(values)
-        self.values = values.tolist()
-        self.low_from = np.minimum.accumulate(values[::-1])[::-1].tolist()
-        self.high_from = np.maximum.accumulate(values[::-1])[::-1].tolist()
-        self.stop_of = self._stopping_rows()
-        candidates = np.arange(self.size + 1)
-        if rule.starts:
-            candidates[:-1][~rows[rule.starts].to_numpy()] = self.size
-        self.start_from = np.minimum.accumulate(candidates[::-1])[::-1].tolist()
-
-    def _stopping_rows(self) -> list[int]:
-        """For every row, the row that would stop an episode started there, in one sweep."""
-        values, stops = self.values, self.rule.stops
-        stop_of, lows, highs, start = [self.size] * self.size, deque(), deque(), 0
-        for row, value in enumerate(values):
-            while start < row and stops(values[lows[0]], values[highs[0]], value):
-                stop_of[start] = row
-                for extremes in (lows, highs):
-                    if extremes[0] == start:
-                        extremes.popleft()
-                start += 1
-            while lows and values[lows[-1]] >= value:
-                lows.pop()
-            while highs and values[highs[-1]] <= value:
-                highs.pop()
-            lows.append(row)
-            highs.append(row)
-        return stop_of
-
-    def _first_free(self, stop_row: int) -> int:
-        return min(stop_row + self.rule.keeps_stop, self.size)
-
-    def _ending(self, free_row: int, known: dict[int, _State]) -> _State:
-        """The slice's last state if cutting resumes at ``free_row``. Walks share ``known``."""
-        path, start = [], self.start_from[free_row]
-        while start not in known:
-            path.append(start)
-            start = self.start_from[self._first_free(self.stop_of[start])]
-        state = known[start]
-        for start in reversed(path):
-            if self.stop_of[start] == self.size:
-                state = _State(0, self.low_from[start], self.high_from[start])
-            state = known[start] = _State(state.started + 1, state.low, state.high)
-        return state
-
-    def outcomes(self) -> list[dict]:
-        """The ending if no episode comes in, then for each row at which one could stop.
-
-        An incoming episode stops at a row that sets a new extreme within the slice, or at the
-        latest where an episode started at the first row would. Neighbours that end alike merge.
-        """
-        known = {self.size: _State()}
-        outcomes = [{"stop_row": _NO_ROW, **self._ending(0, known)._asdict()}]
-        forced, low, high, previous = self.stop_of[0], math.inf, -math.inf, None
-        for row, value in enumerate(self.values[: forced + 1]):
-            if low <= value <= high and row != forced:
-                continue
-            low, high = min(low, value), max(high, value)
-            ending = self._ending(self._first_free(row), known)
-            if ending == previous:
-                outcomes.pop()
-            seen = {"seen_low": low, "seen_high": high, "is_forced": row == forced}
-            outcomes.append({"stop_row": row, **seen, **ending._asdict()})
-            previous = ending
-        return outcomes
-
-    def pieces(self, state: _State) -> Iterator[tuple]:
-        """The first row, last row and ``_PIECE`` values of each episode's part in this slice."""
-        episode, free_row = state.started, 0
-        if state.low is not None:
-            forced, stops = self.stop_of[0], self.rule.stops
-            early = (row for row in range(forced) if stops(state.low, state.high, self.values[row]))
-            stop_row = next(early, forced)
-            free_row = self._first_free(stop_row)
-            if free_row > 0:
-                yield self._piece(episode, 0, stop_row)
-        while (start := self.start_from[free_row]) < self.size:
-            episode += 1
-            yield self._piece(episode, start, self.stop_of[start])
-            free_row = self._first_free(self.stop_of[start])
-
-    def _piece(self, episode: int, start: int, stop_row: int) -> tuple:
-        end = self._first_free(stop_row)
-        values = self.values[start:end]
-        return start, end - 1, episode, min(values), max(values), len(values), stop_row < self.size
