@@ -4,12 +4,17 @@ import re
 
 import pytest
 
-from tests.builders import NOON, bar, bar_frame
-from tests.compare import plan_of
-from tickwright.operators.dashboard import candles_view
+from tests.builders import NOON, at, bar, bar_frame, frame, tick, tick_frame
+from tests.compare import column_of, plan_of
+from tickwright.analytics.candles import range_bars
+from tickwright.analytics.microstructure import quote_drift_by_delay
+from tickwright.analytics.viewers import requested_bars
+from tickwright.operators.dashboard import LOOKBACK, candles_view
 from tickwright.plans import bars, dashboard, estimates, feed, log, ticks
 from tickwright.plans import market as series
 from tickwright.plans.catalog import all_queries
+from tickwright.scaling.slices import Series, with_balanced_slices
+from tickwright.schemas import CHART_REQUEST
 from tickwright.sources.stores import read_bars, serving_table
 
 # The queries whose last plan may call Python, for a sequential cut or for matrix arithmetic.
@@ -66,3 +71,35 @@ def test_a_chart_reads_only_its_resolution_and_dates(spark, tmp_path):
     (pruning,) = re.findall("PartitionFilters:.*", plan)
     assert "= 1m" in pruning and "make_date" in pruning
     assert re.search(r"PushedFilters:.*LessThanOrEqual\(window_start_ts", plan)
+
+
+def test_viewer_queries_read_only_the_dates_and_charts_that_were_asked_for(spark, tmp_path):
+    serving = serving_table(spark, str(tmp_path))
+    serving.upsert(bar_frame(spark, bar(NOON), bar(at(-60)), bar(NOON, product_id="BBB-ORV")))
+    request = {"requested_at": at(7200), "symbol": "AAA-ORV", "resolution": "1m"}
+    in_reach = requested_bars(serving.read(), frame(spark, CHART_REQUEST, [request]), LOOKBACK)
+    assert column_of(in_reach, "doc_id") == ["AAA-ORV_2026-03-02T12:00:00"]
+    plan = plan_of(in_reach, "formatted")
+    assert re.search(r"PartitionFilters:.*make_date.* >= 2026-03-02", plan)
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(window_start_ts,2026-03-02T12", plan)
+
+
+@pytest.mark.parametrize(
+    ("step", "scans"),
+    [
+        (lambda rows: with_balanced_slices(rows, Series((), ("tick_id",))).limit(0), 1),
+        (quote_drift_by_delay, 1),
+        (range_bars, 2),
+    ],
+)
+def test_all_the_jobs_of_a_step_together_scan_the_ticks_this_often(spark, step, scans):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    given = tick_frame(spark, *(tick(second) for second in range(50)))
+    step(given.mapInArrow(counting, given.schema)).collect()
+    assert rows_read.value == 50 * scans

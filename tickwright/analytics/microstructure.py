@@ -23,6 +23,7 @@ from tickwright.operators.scoring import with_mid_price
 from tickwright.scaling.asof import asof_join
 from tickwright.scaling.series import earlier, over_neighbours, so_far
 from tickwright.scaling.slices import SLICE, with_balanced_slices
+from tickwright.session import cut_lineage
 
 TIER_DELAYS = tuple(tier.latency_limit_seconds for tier in QUALITY_TIERS)
 
@@ -109,23 +110,16 @@ def quote_drift_by_delay(ticks: DataFrame, delays: Sequence[int] = TIER_DELAYS)
     This is what acting on a tick of each latency tier costs. The quote in force after each
     delay is found by an as-of join, so the work does not grow with the quotes in between.
     """
-
-    def delayed(rows: DataFrame, seconds: Sequence[int]) -> DataFrame:
-        later = seconds_after("event_time", "delay_seconds")
-        repeated = rows.withColumn("delay_seconds", F.explode(F.lit(list(seconds))))
-        return repeated.withColumn("at", later)
-
-    usable = quotes(ticks)
-    standing = standing_quotes(usable).drop("spread")
+    standing = cut_lineage(standing_quotes(quotes(ticks)).select("product_id", "event_time", "mid"))
+    repeated = standing.withColumn("delay_seconds", F.explode(F.lit(list(delays))))
     followed = asof_join(
-        delayed(standing, delays),
+        repeated.withColumn("at", seconds_after("event_time", "delay_seconds")),
         standing.selectExpr(
             "product_id", "event_time AS at", "struct(event_time, mid) AS follower"
         ),
         QUOTES.keys,
         "at",
         "follower",
-        like=delayed(usable, (0, *delays)).select("at", "product_id"),
     )
     drift = "IF(follower.event_time > event_time, abs(follower.mid / mid - 1) * 10000, NULL)"
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -14,6 +15,7 @@ from tickwright.functions.times import (
     epoch_minute,
     label_instant,
     label_minute,
+    seconds_after,
     seconds_between,
     utc_label,
 )
@@ -26,6 +28,23 @@ from tickwright.schemas import BAR_KEY
 from tickwright.session import SLICE_MINUTES, cut_lineage
 
 
+def requested_bars(stored: DataFrame, requests: DataFrame, span: timedelta) -> DataFrame:
+    """The stored rows of the requested charts that start within reach of their requests.
+
+    The dates and labels that any request can reach are constants of the plan, so they prune
+    partitions and files. What is left is matched by chart before anything is sorted.
+    """
+    earliest = seconds_after(F.min("requested_at"), F.lit(-math.ceil(span.total_seconds())))
+    reach = (utc_label(earliest).alias("first"), utc_label(F.max("requested_at")).alias("last"))
+    charts = requests.groupBy(F.col("symbol").alias("product_id"), "resolution").agg(*reach)
+    first, last = requests.agg(*reach).first()
+    first_day, last_day = (F.lit(label).cast("string").try_cast("date") for label in (first, last))
+    day, start = F.make_date("year", "month", "day"), F.col("window_start_ts")
+    pruned = stored.where(day.between(first_day, last_day) & start.between(first, last))
+    matched = lookup(pruned, charts, CHART_KEY)
+    return matched.where(start.between(F.col("first"), F.col("last"))).select(*stored.columns)
+
+
 def answer_chart_requests(
     requests: DataFrame, serving: DataFrame, span: timedelta = LOOKBACK
 ) -> DataFrame:
@@ -46,7 +65,8 @@ def answer_chart_requests(
         (2 * epoch_minute("requested_at") + is_inside_minute.cast("int")).alias("step"),
     )
     question = [*CHART_KEY, "step"]
-    answers = _chart_answers(asked.select(*question).distinct(), serving, 2 * minutes)
+    in_reach = requested_bars(serving, requests, span)
+    answers = _chart_answers(asked.select(*question).distinct(), in_reach, 2 * minutes)
     return lookup(asked.distinct(), answers, question, "left").selectExpr(
         "request_id",
         "coalesce(bar_count, 0) AS bar_count",
@@ -92,7 +112,7 @@ def replay_viewer_prices(
     latest visible version of the newest visible window, if that starts within the lookback.
     """
     renamed = requests.withColumnsRenamed({"symbol": "product_id", "requested_at": "at"})
-    asked = renamed.dropna(subset=CHART_KEY)
+    asked, history = renamed.dropna(subset=CHART_KEY), requested_bars(history, requests, span)
     start = label_instant("window_start_ts")
     versions = history.select(
         *CHART_KEY,

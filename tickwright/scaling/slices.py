@@ -19,12 +19,14 @@ from tickwright.functions.numbers import floor_div
 from tickwright.schemas import TIMESTAMP
 from tickwright.session import SLICE_ROWS, shuffle_width
 
-SLICE = "_slice"
+SLICE, _WEIGHT = "_slice", "_weight"
 
 # Beyond this many slices they grow instead, which bounds the probes that cuts are chosen from.
 MAX_SLICES = 200_000
 _PROBES_PER_SLICE = 20
-_MIN_PROBES = 10_000
+_DENSE_PROBES = 4_000
+# Spark's increasing ids hold a row's number within its partition in this many low bits.
+_ROW_NUMBER_BITS = 33
 # Slices are hashed to tasks, so it takes several per task to load them evenly.
 _SLICES_PER_TASK = 8
 _MIN_SLICE_ROWS = 1_000
@@ -91,16 +93,30 @@ def _coordinates(frame: DataFrame, series: Series) -> list[Column]:
 
 def _choose_cuts(coordinates: DataFrame, count: int | None) -> np.ndarray:
     """The distinct, ordered points at which the second and later slices begin."""
-    spark, rows = coordinates.sparkSession, coordinates.count()
+    spark = coordinates.sparkSession
+    probes = _probes(coordinates, _PROBES_PER_SLICE / SLICE_ROWS.get(spark))
+    probes = probes.sort_by([(name, "ascending") for name in coordinates.columns])
+    rows_so_far = np.cumsum(probes[_WEIGHT].to_numpy())
+    rows = rows_so_far.max(initial=0)
     to_fill_tasks = min(shuffle_width(spark) * _SLICES_PER_TASK, math.ceil(rows / _MIN_SLICE_ROWS))
     to_bound_size = math.ceil(rows / SLICE_ROWS.get(spark))
     slices = min(count or max(to_fill_tasks, to_bound_size), MAX_SLICES)
-    share = max(slices * _PROBES_PER_SLICE, _MIN_PROBES) / max(rows, 1)
-    probes = coordinates.sample(min(share, 1.0), seed=0).toArrow()
-    rising = [(name, "ascending") for name in probes.column_names]
-    ordered = np.column_stack(probes.sort_by(rising).columns)
-    picks = np.arange(1, slices) * len(ordered) // slices
-    return np.unique(ordered[picks[picks > 0]], axis=0)
+    picks = rows_so_far.searchsorted(np.arange(1, slices) * rows / max(slices, 1), "right")
+    return np.unique(np.column_stack(probes.columns[:-1])[picks[picks > 0]], axis=0)
+
+
+def _probes(coordinates: DataFrame, least_share: float) -> pa.Table:
+    """A sample with the rows that each probe stands for, drawn in one pass without a count.
+
+    The first rows of the first partitions are drawn more densely, so a small input gives enough.
+    """
+    place = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) + 1
+    share = _DENSE_PROBES / (place * (F.spark_partition_id() + 1))
+    weight = 1 / F.least(F.greatest(share, F.lit(least_share)), F.lit(1.0))
+    drawn = coordinates.withColumn(_WEIGHT, weight).where(F.rand(0) * F.col(_WEIGHT) < 1)
+    probes = drawn.limit(MAX_SLICES * _PROBES_PER_SLICE).toArrow()
+    is_whole = len(probes) < MAX_SLICES * _PROBES_PER_SLICE
+    return probes if is_whole else _probes(coordinates, least_share / 16)
 
 
 def _with_digit(
