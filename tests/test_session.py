@@ -25,6 +25,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         session.shared_dir(cluster_session())
 
 
+def test_a_local_session_without_the_setting_keeps_one_temporary_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    spark = cluster_session()
+    spark.sparkContext = SimpleNamespace(
+        master="local[2]", setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1]
+    )
+    assert session.shared_dir(spark) == session.shared_dir(spark) == chosen[1]
+    # A running session refuses to have the setting changed.
+    assert spark.conf == {}
+
+
 def test_settings_are_put_back_even_after_an_error(spark):
     width = session.shuffle_width(spark)
     changed = {"spark.sql.shuffle.partitions": 3, session.SLICE_ROWS.key: 0}

@@ -40,6 +40,7 @@ SLICE_MINUTES = Knob("spark.tickwright.sliceMinutes", 7 * 24 * 60)
 BLOCK_ROWS = Knob("spark.tickwright.blockRows", 200_000)
 TILE_PRODUCTS = Knob("spark.tickwright.tileProducts", 256)
 BROADCAST_ROWS = Knob("spark.tickwright.broadcastRows", 200_000)
+BROADCAST_BYTES = Knob("spark.tickwright.broadcastBytes", 32 * 1024 * 1024)
 REPLAY_BYTES_PER_CORE = Knob("spark.tickwright.replayBytesPerCore", 32 * 1024 * 1024)
 
 
@@ -87,8 +88,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tickwright-")
-        spark.conf.set(CHECKPOINT_DIR, folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwright-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
