@@ -8,12 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import at
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tickwright.scaling import series
 from tickwright.scaling.asof import asof_join
 from tickwright.scaling.groups import lookup
 from tickwright.scaling.slices import SLICE, Series, with_balanced_slices, with_fixed_slices
-from tickwright.session import BROADCAST_ROWS, SLICE_ROWS, session_settings
+from tickwright.session import BROADCAST_BYTES, BROADCAST_ROWS, SLICE_ROWS, session_settings
 
 SERIES = Series(("key",), ("position",))
 WIDTHS = [1, 7, 10_000]
@@ -129,3 +129,10 @@ def test_a_lookup_equals_a_join_on_both_sides_of_its_size_limit(spark, points, h
     table = spark.createDataFrame([("dense", 1), ("single", 2), (None, 3)], "key string, code int")
     with session_settings(spark, {BROADCAST_ROWS.key: broadcast_rows, SLICE_ROWS.key: 20}):
         assert_same_rows(lookup(points, table, ["key"], how), points.join(table, "key", how))
+
+
+def test_a_few_rows_with_huge_values_are_not_broadcast(spark, points):
+    table = spark.createDataFrame([("dense", ["x" * 100])], "key string, notes array<string>")
+    assert "_salt" not in plan_of(lookup(points, table, ["key"]))
+    with session_settings(spark, {BROADCAST_BYTES.key: 100}):
+        assert "_salt" in plan_of(lookup(points, table, ["key"]))

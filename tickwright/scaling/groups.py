@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from tickwright.session import BROADCAST_ROWS, SLICE_ROWS, cut_lineage
+from tickwright.session import BROADCAST_BYTES, BROADCAST_ROWS, SLICE_ROWS, cut_lineage
 
 
 def _one_per_key(
@@ -42,18 +43,28 @@ def last_by(
     return _one_per_key(frame, keys, order_by, F.max, aggregates)
 
 
+def _can_broadcast(table: DataFrame) -> bool:
+    """Whether a table has few enough rows, and few enough bytes in values of unbounded size."""
+    fixed = (BooleanType, DateType, NumericType, TimestampType)
+    unbounded = (field.name for field in table.schema if not isinstance(field.dataType, fixed))
+    lengths = (F.sum(F.octet_length(F.col(name).cast("string"))) for name in unbounded)
+    rows, *sizes = table.agg(F.count("*"), *lengths).first()
+    spark, size = table.sparkSession, sum(filter(None, sizes))
+    return rows <= BROADCAST_ROWS.get(spark) and size <= BROADCAST_BYTES.get(spark)
+
+
 def lookup(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join to a ``table`` with few rows per key, from a frame with any number.
 
-    The table is counted first. A small one is broadcast, so ``frame`` is not shuffled at all.
+    The table is measured first. A small one is broadcast, so ``frame`` is not shuffled at all.
     Otherwise the keys that have more than a slice's worth of rows are split under as many salts
     as they need, and only their rows of the table are repeated.
     """
     spark, keys = frame.sparkSession, list(keys)
     table, broadcast_rows = cut_lineage(table), BROADCAST_ROWS.get(spark)
-    if table.count() <= broadcast_rows:
+    if _can_broadcast(table):
         return frame.join(F.broadcast(table), keys, how)
 
     # Fewer than ``broadcast_rows`` keys can exceed this size, so their list is safe to broadcast.
