@@ -32,11 +32,12 @@ class MergeRules(NamedTuple):
         symbols[last] = self.final_ids[data[last]]
         unmerged, is_long = arrays.lists_of(symbols, lengths), lengths > _LONGEST_IN_STEP
         short = self._merge_in_step(unmerged.filter(~is_long))
-        long = [self._merge_by_heap(word.values.to_numpy()) for word in unmerged.filter(is_long)]
+        rank_of = dict(zip(self.pairs.tolist(), self.ranks.tolist())) if is_long.any() else {}
+        long = [self._merge_by_heap(w.values.to_numpy(), rank_of) for w in unmerged.filter(is_long)]
         return arrays.interleave(is_long, pa.array(long, short.type), short)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = np.asarray(left, np.int64) << 32 | right
+        pairs = left.astype(np.int64) << 32 | right
         places = self.pairs.searchsorted(pairs)
         return np.where(self.pairs[places] == pairs, self.ranks[places], _NO_MERGE)
 
@@ -63,7 +64,7 @@ class MergeRules(NamedTuple):
             places, ranks, left = places[stays], ranks[stays], left[goes_on] - 1
         return arrays.lists_of(result[result >= 0], arrays.sums_by_list(result >= 0, lengths))
 
-    def _merge_by_heap(self, word: np.ndarray) -> list[int]:
+    def _merge_by_heap(self, word: np.ndarray, rank_of: dict[int, int]) -> list[int]:
         symbols, size = word.tolist(), len(word)
         ranks = [*self._rank(word[:-1], word[1:]).tolist(), _NO_MERGE]
         before, after = list(range(-1, size)), list(range(1, size + 1))
@@ -78,7 +79,7 @@ class MergeRules(NamedTuple):
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
                 if left >= 0 and after[left] < size:
-                    ranks[left] = int(self._rank(symbols[left], symbols[after[left]]))
+                    ranks[left] = rank_of.get(symbols[left] << 32 | symbols[after[left]], _NO_MERGE)
                     if ranks[left] < _NO_MERGE:
                         heapq.heappush(queue, ranks[left] * size + left)
         return [symbol for symbol in symbols if symbol >= 0]
