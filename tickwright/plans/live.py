@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,28 +27,30 @@ from tickwright.streaming.runtime import NO_IDLE_BATCHES, await_all, start_query
 
 _TRADE = ("tick_id", *TRADE_KEY)
 
+# The streams that a query takes in turn between a start and a stop.
+Run = Iterable[DataFrame]
 
-def _backlog(
+
+def _runs(
     spark: SparkSession, data_dir: str, resolution: Resolution, restart_at: datetime | None = None
-) -> Iterator[DataFrame]:
-    """Streams of the valid ticks that are on time: as one run, or as two around a restart."""
+) -> Iterator[Run]:
+    """The valid ticks that are on time: as one run, or as two around a restart."""
     ticks = clean_ticks(read_dataset(spark, data_dir, "ticks")).select("tick_id", *BAR_INPUTS)
-    runs = [ticks]
+    parts = [ticks]
     if restart_at is not None:
         is_early = F.col("ingestion_time") < as_utc(restart_at)
-        runs = [ticks.where(is_early), ticks.where(~is_early)]
+        parts = [ticks.where(is_early), ticks.where(~is_early)]
     backlog = Backlog(spark, scratch_dir(spark, "backlog"), STORED_ARRIVAL_ORDER)
-    for number, run in enumerate(runs):
-        for delivery in backlog.deliver(run, number):
-            yield delivery.on_time(resolution.lateness_seconds)
+    for number, part in enumerate(parts):
+        yield (each.on_time(resolution.lateness_seconds) for each in backlog.deliver(part, number))
 
 
 def _surviving_trades(
-    spark: SparkSession, runs: Iterable[DataFrame], step: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, runs: Iterable[Run], step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The trades that a streaming step passes on, of the valid ticks in all runs."""
     folder = scratch_dir(spark, "trades")
-    for ticks in runs:
+    for ticks in chain.from_iterable(runs):
         passed = step(ticks).select(*_TRADE)
         table = batch_table(spark, f"{folder}/trades", passed.schema)
         writer = updates_to(passed, table.write_batch)
@@ -55,27 +58,28 @@ def _surviving_trades(
     return table.read().drop("batch_id")
 
 
-def _stored_bars(
-    spark: SparkSession, runs: Iterable[DataFrame], resolution: Resolution
-) -> BarStores:
-    """The stores after one resolution's query has worked through all runs of valid ticks."""
+def _served_bars(
+    spark: SparkSession, runs: Iterable[Run], resolution: Resolution
+) -> Iterator[DataFrame]:
+    """What is served after each run of one resolution's query. Later runs do not change it."""
     folder = scratch_dir(spark, "bars")
     stores = BarStores.under(spark, folder)
-    sink, checkpoint = stores.sink(resolution), f"{folder}/checkpoint"
-    for ticks in runs:
-        changed = live_bars.stream_bars(ticks, resolution, order_by=STORED_ARRIVAL_ORDER)
-        await_all([live_bars.start_bar_query(changed, sink, checkpoint, settings=NO_IDLE_BATCHES)])
-    return stores
+    sink, state = stores.sink(resolution), f"{folder}/checkpoint"
+    for run in runs:
+        for ticks in run:
+            changed = live_bars.stream_bars(ticks, resolution, order_by=STORED_ARRIVAL_ORDER)
+            await_all([live_bars.start_bar_query(changed, sink, state, settings=NO_IDLE_BATCHES)])
+        yield stores.serving.read()
 
 
 def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid copy of each trade, from a backlog in which nothing is late."""
-    return _surviving_trades(spark, _backlog(spark, data_dir, ONE_MINUTE), _first_copies)
+    return _surviving_trades(spark, _runs(spark, data_dir, ONE_MINUTE), _first_copies)
 
 
 def bound_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same in two runs, of which the second loses ticks a minute or more behind the first."""
-    runs = _backlog(spark, data_dir, ONE_MINUTE, RESTART_AT)
+    runs = _runs(spark, data_dir, ONE_MINUTE, RESTART_AT)
     return _surviving_trades(spark, runs, _first_copies)
 
 
@@ -88,7 +92,7 @@ def resolution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that five-minute bars count when the ticks come in two runs."""
     return _surviving_trades(
         spark,
-        _backlog(spark, data_dir, FIVE_MINUTES, RESTART_AT),
+        _runs(spark, data_dir, FIVE_MINUTES, RESTART_AT),
         lambda ticks: live_bars.resolution_stream(
             ticks, FIVE_MINUTES, order_by=STORED_ARRIVAL_ORDER
         ),
@@ -97,15 +101,15 @@ def resolution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-minute bars that are served once the stored ticks have been streamed."""
-    backlog = _backlog(spark, data_dir, FIFTEEN_MINUTES)
-    return _stored_bars(spark, backlog, FIFTEEN_MINUTES).serving.read()
+    (served,) = _served_bars(spark, _runs(spark, data_dir, FIFTEEN_MINUTES), FIFTEEN_MINUTES)
+    return served
 
 
 def resumable_bar_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of the 15-minute bars when the query is stopped and resumed mid-window."""
-    runs = _backlog(spark, data_dir, FIFTEEN_MINUTES, RESTART_AT)
-    history = _stored_bars(spark, runs, FIFTEEN_MINUTES).history
-    return history.read().select(*BAR_KEY, *BAR_MEASURES)
+    """The versions of the 15-minute bars at a stop mid-window and after the query has resumed."""
+    runs = _runs(spark, data_dir, FIFTEEN_MINUTES, RESTART_AT)
+    at_the_stop, at_the_end = _served_bars(spark, runs, FIFTEEN_MINUTES)
+    return at_the_stop.union(at_the_end).select(*BAR_KEY, *BAR_MEASURES).distinct()
 
 
 def start_bar_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tickwright.streaming.runtime import (
     AGGREGATE_AFTER_DEDUPE,
     NO_IDLE_BATCHES,
     await_all,
+    await_caught_up,
     start_query,
     stop_all,
     updates_to,
