@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, column_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tickwright.llm.line_templates import TemplateTree, drop_template_lines
+from tickwright.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 
 IN_TASKS_AND_BY_JOINS = [TemplateTree(), TemplateTree(leaf_tokens=1)]
 
@@ -71,6 +71,12 @@ def test_any_division_of_the_leaves_gives_the_plain_result(spark, tiny_sizes, le
     assert_same_rows(cleaned.select("doc_id", "text"), expected)
 
 
+def test_templates_are_reported_with_their_variable_fields(spark):
+    rows = [(n, f"Page {n} of 9\nSent by {name} from my phone") for n, name in enumerate("abc")]
+    expected = [("Page <*> of 9", 3), ("Sent by <*> from my phone", 3)]
+    assert_same_rows(recurring_templates(documents(spark, [*rows, (7, "Page one")])), expected)
+
+
 def test_the_first_document_can_keep_its_lines(spark):
     docs = documents(spark, [(None, "all the same"), *((n, "all the same") for n in (9, 4, 6))])
     cleaned = drop_template_lines(docs, keep_first=True, report=False)

@@ -80,6 +80,28 @@ def drop_template_lines(
     return unwrapped(rows, **results)
 
 
+def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+    """What would be dropped, for review: each ``template`` and its ``n_lines``.
+
+    A template is written with ``<*>`` wherever its lines differ.
+    """
+    found = recurring_lines(docs, tree).groupBy("key")
+    listed = found.agg(F.collect_set(F.struct("line", "template")).alias("found"))
+    texts = docs.select(document_key().alias("key"), F.split(whole_text(), "\n").alias("lines"))
+    lines = texts.join(cut_lineage(listed), "key").select("lines", F.inline("found"))
+    tokens = F.regexp_extract_all(F.col("lines")[F.col("line")], F.lit(r"\S+"), 0)
+    shown = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise("<*>")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "shown")))["shown"]
+    return (
+        lines.select(F.col("template").alias("hash"), F.posexplode(tokens).alias("place", "token"))
+        .groupBy("hash", "place")
+        .agg(shown.alias("shown"), F.count("*").alias("n_lines"))
+        .groupBy("hash")
+        .agg(F.array_join(in_order, " ").alias("template"), F.max("n_lines").alias("n_lines"))
+        .drop("hash")
+    )
+
+
 def recurring_lines(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
 ) -> DataFrame:
