@@ -1,5 +1,6 @@
 """Round trips through the range coder and the token store."""
 
+import json
 import random
 import zlib
 from itertools import accumulate
@@ -74,6 +75,14 @@ def test_cutting_texts_into_pieces_changes_no_id(file):
     assert TextEncoder(definition).encode(pa.array(texts)).to_pylist() == [e.ids for e in expected]
 
 
+def test_trailing_spaces_stay_together_whatever_text_follows():
+    definition = json.loads(read_tokenizer(BYTE_TOKENIZER))
+    definition["model"]["vocab"]["ĠĠ"] = 60_000
+    definition["model"]["merges"].append(["Ġ", "Ġ"])
+    ids = TextEncoder(json.dumps(definition)).encode(pa.array(["a  ", "b"]))
+    assert ids.to_pylist() == [[64, 60_000], [65]]
+
+
 def test_documents_come_back_in_order_from_many_shards_and_blocks(spark, tmp_path):
     rng, definition = random.Random(16), read_tokenizer(BYTE_TOKENIZER)
     texts = [*ODD_TEXTS, *(prose(rng, 20) for _ in range(60)), prose(rng, 30_000)]

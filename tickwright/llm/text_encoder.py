@@ -54,7 +54,10 @@ class TextEncoder:
         after_word = self._is_mark.take(byte) & self._is_letter.take(before)
 
         bounds, is_cut = arrays.offsets_from(lengths), np.zeros(len(data) + 1, bool)
-        is_cut[1:][at], is_cut[bounds] = before_word | after_word, True
+        is_cut[1:][at] = before_word | after_word
+        # A space that ends a text does not belong to the first word of the next.
+        is_cut[bounds - 1] = False
+        is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = arrays.binaries_of(data, np.diff(cuts)).view(pa.string())
         by_text = arrays.lists_of(pieces, np.diff(cuts.searchsorted(bounds)))
