@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm import queries
 from tickwright.llm.curriculum import training_order
-from tickwright.llm.frames import with_stored_position
+from tickwright.llm.frames import with_file_position
 from tickwright.llm.line_templates import drop_template_lines
 from tickwright.llm.simhash import drop_near_duplicates
 from tickwright.llm.toxicity import drop_rejected
@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``position`` in the mix and its ``token_ids``, with digests to audit them by."""
-    numbered = with_stored_position(docs, ["doc_id", "source", "text"])
+    numbered = with_file_position(docs, ["doc_id", "source", "text"])
     return queries.with_word_tokens(numbered, lexicon_from=docs).drop("text")
 
 

@@ -56,8 +56,10 @@ def test_the_mix_follows_its_schedules_whatever_the_partitions(spark, tiny_sizes
     assert max(Counter(number for number, *_ in mixed).values()) <= 3
 
 
-def test_sources_are_weighted_in_code_point_order(spark):
-    docs = documents(spark, [(1, "", source) for source in (None, "é", "b", "B", "", "b")])
+def test_sources_are_weighted_in_code_point_order_not_in_that_of_their_files(spark, tmp_path):
+    rows = [(1, "", source) for source in (None, "é", "b", "B", "", "b")]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
     expected = [("", [1, 1]), ("B", [1, 3]), ("b", [1, 5]), ("é", [1, 1]), (None, [1, 3])]
     assert_same_rows(ramped_schedules(docs), expected)
 

@@ -77,7 +77,10 @@ def test_fingerprints_are_hexadecimal_and_copies_share_a_group(spark, sample_dir
 def test_every_source_comes_within_half_a_document_of_its_target(spark, sample_dir):
     plan = queries.curriculum_mix(spark, sample_dir).toArrow().to_pandas()
     by_source = plan.groupby("source", dropna=False)
-    sources = by_source.agg({"target": "max", "taken": "sum", "size": "max"})
+    sources = by_source.agg({"target": "max", "taken": "sum", "size": "max", "source_size": "max"})
+    weights = 1 + np.arange(len(sources)) % 3
+    by_weight = weights * (sources["target"] / weights).max()
+    assert np.allclose(sources["target"], np.minimum(by_weight, 3 * sources["source_size"]))
     assert sources["target"].sum() == pytest.approx(plan["size"].sum())
     assert ((sources["taken"] - sources["target"]).abs() <= sources["size"] / 2).all()
     assert (plan["taken"] <= 3 * plan["size"]).all()

@@ -99,30 +99,39 @@ def most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
     return short
 
 
-def with_part_start(frame: DataFrame, part: str, amount: Column) -> DataFrame:
-    """Add ``part_start``, the sum of ``amount`` over all lesser parts of a stored table.
+def with_part_start(frame: DataFrame, part: str, size: Column) -> DataFrame:
+    """Add ``part_start``, the sum of the aggregate ``size`` over all lesser parts of a table.
 
-    Parts are files or partitions. Only their totals meet in one task.
+    Parts are files or partitions. Only their sizes meet in one task.
     """
     earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("part_start")
-    totals = frame.groupBy(part).agg(F.sum(amount).alias("total"))
-    return lookup(frame, totals.select(part, start), [part])
+    start = F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("part_start")
+    sizes = frame.groupBy(part).agg(size.alias("size"))
+    return lookup(frame, sizes.select(part, start), [part], "left")
 
 
-def with_stored_position(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some columns of each row and its ``position``, from 0, in the order in which it is stored.
+def with_position(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of each row, and its ``position`` from 0 in the frame's present order."""
+    index = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
+    return _positioned(cut_lineage(frame.select(*columns, F.spark_partition_id(), index)), columns)
 
-    Spark reads files in any order, so rows that come straight from Parquet are placed by the name
-    of their file and their index in it. Any other frame is first stored in its present order.
+
+def with_file_position(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same for Parquet files, in the order in which they were written.
+
+    Spark reads files in any order, so a row is placed by the name of its file and its index there.
+    Rows that come from no file keep their present order.
     """
     try:
-        metadata = frame.metadataColumn("_metadata")
-        rows = frame.select(*columns, metadata["file_path"], metadata["row_index"])
+        metadata = stored.metadataColumn("_metadata")
+        rows = stored.select(*columns, metadata["file_path"], metadata["row_index"])
     except AnalysisException:
-        index = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
-        rows = cut_lineage(frame.select(*columns, F.spark_partition_id(), index))
-    started = with_part_start(rows.toDF(*columns, "part", "index"), "part", F.lit(1))
+        return with_position(stored, columns)
+    return _positioned(rows, columns)
+
+
+def _positioned(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    started = with_part_start(rows.toDF(*columns, "part", "index"), "part", F.max("index") + 1)
     return started.select((F.col("part_start") + F.col("index")).alias("position"), *columns)
 
 

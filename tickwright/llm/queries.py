@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickwright.llm import curriculum, token_store
 from tickwright.llm.bpe import compile_lexicon
 from tickwright.llm.embedding_dedup import near_duplicate_vectors
-from tickwright.llm.frames import unwrapped, with_stored_position, wrapped
+from tickwright.llm.frames import unwrapped, with_position, wrapped
 from tickwright.llm.line_templates import drop_template_lines
 from tickwright.llm.pieces import read_tokenizer
 from tickwright.llm.pivot_search import quantized, top_inner_products
@@ -59,7 +59,7 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
 def ramped_schedules(docs: DataFrame) -> DataFrame:
     """Weights that start out equal and average 1, 2, 3, 1, ... over the sources, null last."""
     sources = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    ranked = with_stored_position(sources, ["source"])
+    ranked = with_position(sources, ["source"])
     return ranked.selectExpr("source", "array(1, 1 + 2 * (position % 3)) AS weights")
 
 

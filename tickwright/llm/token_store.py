@@ -55,7 +55,7 @@ def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFra
     ``start`` counts the ids of all earlier documents. The ids are an array or, if ``packed``, the
     bytes of little-endian unsigned 32-bit integers. A damaged block fails the job.
     """
-    blocks = with_part_start(spark.read.schema(_BLOCK).parquet(path), "shard", F.col("n_ids"))
+    blocks = with_part_start(spark.read.schema(_BLOCK).parquet(path), "shard", F.sum("n_ids"))
     needed = blocks.selectExpr("part_start + offset AS start", "doc_ids", "lengths", "code")
     ids_type = "binary" if packed else "array<int>"
     schema = f"doc_id long, start long, n_tokens long, token_ids {ids_type}"
