@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickwright.analytics.selection import minute_prices, minute_returns
 from tickwright.scaling.groups import lookup
 from tickwright.schemas import DOUBLE, INT, STRING, schema_of
-from tickwright.session import cut_lineage
+from tickwright.session import as_table, cut_lineage
 
 LOADING = schema_of(product_id=STRING, factor=INT, loading=DOUBLE, variance_share=DOUBLE)
 
@@ -75,7 +75,7 @@ def return_factors(
 
         kept, width = mixes[:, : 2 * width], len(errors)
         to_block = to_residuals / np.maximum(errors, _LEAST_SPAN * errors.max())
-        vectors = cut_lineage(
+        vectors = as_table(
             span.select(
                 "product_id",
                 _times(F.col("basis"), kept).alias("kept"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.scaling.groups import lookup
-from tickwright.session import SLICE_ROWS, cut_lineage
+from tickwright.session import SLICE_ROWS, as_table, cut_lineage
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     width = max(spark.sparkContext.defaultParallelism, to_bound_size)
     edges = edges.coalesce(width)
     while not _are_stars(edges):
-        for step in (_large_star, _small_star):
-            edges = cut_lineage(step(edges).distinct().coalesce(width))
+        edges = cut_lineage(_large_star(edges).distinct().coalesce(width))
+        edges = as_table(_small_star(edges).distinct().coalesce(width))
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     return edges.selectExpr("high AS node", "low AS component").union(centres)
 

@@ -111,6 +111,17 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_table(frame: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, for loops that join a frame with something derived from it.
+
+    A checkpoint keeps its plan's estimated size, which such a join squares. After twenty passes,
+    just multiplying those numbers stalls the planner. A written table has its true size.
+    """
+    path = scratch_dir(frame.sparkSession, "pass")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for several actions. Blocks lost with an executor are recomputed."""
