@@ -61,7 +61,7 @@ def _surviving_trades(
 def _served_bars(
     spark: SparkSession, runs: Iterable[Run], resolution: Resolution
 ) -> Iterator[DataFrame]:
-    """What is served after each run of one resolution's query. Later runs do not change it."""
+    """What is served after each run of one resolution's query."""
     folder = scratch_dir(spark, "bars")
     stores = BarStores.under(spark, folder)
     sink, state = stores.sink(resolution), f"{folder}/checkpoint"
@@ -108,7 +108,7 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def resumable_bar_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of the 15-minute bars at a stop mid-window and after the query has resumed."""
     runs = _runs(spark, data_dir, FIFTEEN_MINUTES, RESTART_AT)
-    at_the_stop, at_the_end = _served_bars(spark, runs, FIFTEEN_MINUTES)
+    at_the_stop, at_the_end = map(cut_lineage, _served_bars(spark, runs, FIFTEEN_MINUTES))
     return at_the_stop.union(at_the_end).select(*BAR_KEY, *BAR_MEASURES).distinct()
 
 
