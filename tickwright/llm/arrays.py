@@ -24,9 +24,14 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.StringArray]]:
-    """Whole texts, a few megabytes at a time, with their place in the batch."""
+    """Whole texts, a few megabytes at a time, with their place in the batch.
+
+    Workers are reused, and would hold on to the most memory that any job has ever needed of them.
+    What is free is therefore handed back after each batch.
+    """
     for rows in spans(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
         yield rows, texts[rows].cast(pa.string())
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_from(lengths: np.ndarray) -> np.ndarray:
