@@ -40,16 +40,16 @@ class Budget:
 
 
 def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target``, ``taken`` and ``positions`` to every document.
+    """Replace each ``text`` by ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
 
     ``docs`` has a ``source``. ``schedules`` has a row for each, null included, with an array of
     two or more ``weights``; a source without one is not taken. Sizes are in words. What a source
     cannot supply within ``max_epochs`` is shared out among the others by weight. The words taken
     of it miss its target by half a document at most. A document has a position from 0 to 1 for
     each time that it is taken, and one without words is never taken. Repeated rows count as
-    separate documents. The result depends on the rows and the seed only.
+    separate documents. The result depends on the rows and the seed only. No text is shuffled.
     """
-    placed = _placed(docs, schedules, budget)
+    placed = _placed(docs, schedules, budget, carry_text=False)
     measures = {name: F.col(name) for name in ("size", "source_size", "target")}
     taken = F.size("positions") * F.col("size")
     return unwrapped(placed, **measures, taken=taken, positions=F.col("positions"))
@@ -65,7 +65,9 @@ def _count_words(texts: pa.StringArray) -> pa.Array:
     return pc.list_value_length(arrays.split_words(texts)).cast(pa.int64())
 
 
-def _placed(docs: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:
+def _placed(
+    docs: DataFrame, schedules: DataFrame, budget: Budget, carry_text: bool = True
+) -> DataFrame:
     bucket_bits = (shuffle_width(docs.sparkSession) * _BUCKETS_PER_TASK).bit_length()
     rows = wrapped(
         docs,
@@ -74,6 +76,8 @@ def _placed(docs: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:
         size=map_texts(_count_words, "long"),
         draw=F.xxhash64(document_key(), F.lit(budget.seed)),
     ).withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
+    if not carry_text:
+        rows = rows.withColumn("row", F.col("row").dropFields("text"))
 
     buckets = cut_lineage(rows.groupBy("source", "bucket").agg(F.sum("size").alias("size")))
     sources = buckets.groupBy("source").agg(F.sum("size").alias("source_size"))

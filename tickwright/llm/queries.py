@@ -128,7 +128,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What training takes of every document and when, in the order of first appearance."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    plan = curriculum.plan_mix(docs, ramped_schedules(docs)).drop("text")
+    plan = curriculum.plan_mix(docs, ramped_schedules(docs))
     return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
