@@ -92,3 +92,20 @@ def test_a_full_or_stale_cache_changes_no_ids(monkeypatch):
     for _ in range(30):
         words = [*prose(rng, 12).split(), "long" * 20]
         assert cache.encode(pa.array([words]), spell).to_pylist() == [list("".join(words).encode())]
+
+
+@pytest.mark.parametrize("slot_bits", [1, 22])
+def test_the_cache_tells_apart_pieces_that_share_a_slot_or_a_beginning(monkeypatch, slot_bits):
+    monkeypatch.setattr(pieces, "_SLOT_BITS", slot_bits)
+    cache, asked = pieces.PieceCache(), []
+
+    def spell(new: pa.Array) -> pa.Array:
+        asked.append(len(new))
+        return pa.array([list(piece.encode()) for piece in new.to_pylist()], pa.list_(pa.int32()))
+
+    words = [letter * n + end for letter in "a\0ÿ" for n in range(35) for end in ("", "b")]
+    texts = pa.array([[], *([word] for word in words)], pa.list_(pa.string()))
+    for _ in range(2):
+        assert cache.encode(texts, spell).to_pylist() == [[], *(list(w.encode()) for w in words)]
+    assert asked[1] < asked[0]
+    assert cache.encode(texts[:1], spell).to_pylist() == [[]]

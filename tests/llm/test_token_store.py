@@ -83,6 +83,14 @@ def test_trailing_spaces_stay_together_whatever_text_follows():
     assert ids.to_pylist() == [[64, 60_000], [65]]
 
 
+def test_a_vocabulary_that_merges_the_separator_byte_gives_the_same_ids():
+    definition = json.loads(read_tokenizer(BYTE_TOKENIZER))
+    definition["model"]["vocab"]["aÿ"] = 60_000
+    definition["model"]["merges"].append(["a", "ÿ"])
+    ids = TextEncoder(json.dumps(definition)).encode(pa.array(["a", "b"]))
+    assert ids.to_pylist() == [[64], [65]]
+
+
 def test_documents_come_back_in_order_from_many_shards_and_blocks(spark, tmp_path):
     rng, definition = random.Random(16), read_tokenizer(BYTE_TOKENIZER)
     texts = [*ODD_TEXTS, *(prose(rng, 20) for _ in range(60)), prose(rng, 30_000)]

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable
-from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tickwright.llm import arrays
 
-_CACHED_PIECES, _LONGEST_CACHED = 400_000, 32
+_CACHED_PIECES, _SLOT_BITS = 800_000, 22
 # A full cache starts again after this many misses, in case the texts have changed in kind.
 _MISSES_UNTIL_STALE = 20 * _CACHED_PIECES
+# The keys of so many pieces stay in the processor's cache while they are looked up.
+_LOOKUP_PIECES = 4096
+
+# A piece's key is its first bytes, padded with 0xFF, which UTF-8 never holds.
+_KEY_BYTES = 32
+_PADDING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+_MULTIPLIERS = np.random.default_rng(0).integers(1 << 64, size=_KEY_BYTES // 8, dtype=np.uint64) | 1
+_ALL_EQUAL = np.ones(_KEY_BYTES // 8, bool).view(np.uint32)
 
 # Byte-level vocabularies write most bytes as themselves, and these as U+0100 and onwards.
 _HIDDEN_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
@@ -32,40 +37,99 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
 
 
 class PieceCache:
-    """Remembers the ids of a bounded number of short pieces. Those met first are the frequent."""
+    """Remembers the ids of a bounded number of short pieces. Those met first are the frequent.
+
+    It is a hash table held in arrays, so that a batch is looked up without a Python object per
+    piece. Keys are compared in full, and a piece whose slot is taken is simply not remembered.
+    """
 
     def __init__(self) -> None:
         self._clear()
 
+    def __reduce__(self) -> tuple:
+        return PieceCache, ()
+
     def _clear(self) -> None:
-        self._entries: dict[str, int] = {}
-        self._offsets, self._ids, self._misses = array("i", [0]), array("i"), 0
+        # Entry 0, at which all free slots point, is the empty piece.
+        self._entry_at = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys = np.empty((_CACHED_PIECES, _PADDING.shape[1]), np.uint64)
+        self._keys[0] = _PADDING[0]
+        self._bounds, self._ids = np.zeros(2, np.int32), np.zeros(0, np.int32)
+        self._size, self._misses = 1, 0
 
     def encode(
         self, texts: pa.ListArray, encode_new: Callable[[pa.StringArray], pa.ListArray]
     ) -> pa.ListArray:
         """The ids of texts that are given as lists of pieces, none of which a token can span."""
-        coded = texts.flatten().dictionary_encode()
-        pieces = coded.dictionary.to_numpy(zero_copy_only=False)
-        entry = np.fromiter(map(self._entries.get, pieces, repeat(-1)), np.int64, len(pieces))
-        new = coded.dictionary.filter(entry < 0)
-        new_ids = encode_new(new)
-        ids = arrays.interleave(entry < 0, new_ids, self._recall(entry[entry >= 0]))
-
-        is_short = pc.binary_length(new).to_numpy() <= _LONGEST_CACHED
-        self._remember(pieces[entry < 0][is_short], new_ids.filter(is_short))
-        return arrays.join_lists(ids.take(coded.indices), arrays.lengths_of(texts))
-
-    def _recall(self, entries: np.ndarray) -> pa.ListArray:
-        offsets, ids = (np.frombuffer(numbers, np.int32) for numbers in (self._offsets, self._ids))
-        return pa.ListArray.from_arrays(offsets, ids).take(entries)
-
-    def _remember(self, pieces: np.ndarray, ids: pa.ListArray) -> None:
-        self._misses += len(pieces)
         if self._misses > _MISSES_UNTIL_STALE:
             self._clear()
-        if len(self._entries) < _CACHED_PIECES:
-            self._entries.update(zip(pieces, count(len(self._entries))))
-            ends = len(self._ids) + np.cumsum(arrays.lengths_of(ids), dtype=np.int32)
-            self._offsets.frombytes(ends.tobytes())
-            self._ids.frombytes(ids.flatten().to_numpy().tobytes())
+        pieces = texts.flatten()
+        entries = self._find(pieces)
+        missed = np.flatnonzero(entries < 0)
+        new = pieces.take(missed).dictionary_encode()
+        entries[missed] = self._add(new.dictionary, encode_new)[new.indices.to_numpy()]
+
+        starts = self._bounds.take(entries)
+        lengths = self._bounds[1:].take(entries) - starts
+        ids = self._ids.take(arrays.ranges(starts, lengths))
+        return arrays.lists_of(ids, arrays.sums_by_list(lengths, arrays.lengths_of(texts)))
+
+    def _find(self, pieces: pa.StringArray) -> np.ndarray:
+        """The entry of each piece, or -1."""
+        found, keys_of = np.empty(len(pieces), np.intp), _key_reader(pieces)
+        for start in range(0, len(pieces), _LOOKUP_PIECES):
+            some = slice(start, start + _LOOKUP_PIECES)
+            keys = keys_of(some)
+            entries = self._entry_at.take(_slots(keys))
+            is_known = (self._keys.take(entries, axis=0) == keys).view(np.uint32) == _ALL_EQUAL
+            found[some] = np.where(is_known.ravel(), entries, -1)
+        return found
+
+    def _add(
+        self, pieces: pa.StringArray, encode_new: Callable[[pa.StringArray], pa.ListArray]
+    ) -> np.ndarray:
+        """Entries for distinct new pieces. Those that get no slot last until the next call."""
+        keys = _key_reader(pieces)(slice(None))
+        slots, (_, lengths) = _slots(keys), arrays.bytes_of(pieces)
+        fitting = np.flatnonzero((lengths < _KEY_BYTES) & (self._entry_at[slots] == 0))
+        _, first_for_slot = np.unique(slots[fitting], return_index=True)
+        is_kept = np.zeros(len(pieces), bool)
+        is_kept[fitting[first_for_slot[: _CACHED_PIECES - self._size]]] = True
+        kept, kept_first = np.flatnonzero(is_kept), np.argsort(~is_kept, kind="stable")
+
+        ids, end = encode_new(pieces.take(kept_first)), self._bounds[self._size]
+        bounds = end + arrays.offsets_from(arrays.lengths_of(ids))
+        self._ids = _written(self._ids, end, ids.flatten().to_numpy())
+        self._bounds = _written(self._bounds, self._size, bounds)
+
+        entries = np.empty(len(pieces), np.intp)
+        entries[kept_first] = self._size + np.arange(len(pieces))
+        self._entry_at[slots[kept]], self._keys[entries[kept]] = entries[kept], keys[kept]
+        self._size, self._misses = self._size + len(kept), self._misses + len(pieces)
+        return entries
+
+
+def _key_reader(pieces: pa.StringArray) -> Callable[[slice], np.ndarray]:
+    """A function that gives the keys of a run of the pieces, as rows of 64-bit words."""
+    data, lengths = arrays.bytes_of(pieces)
+    starts, padded = arrays.offsets_from(lengths)[:-1], np.pad(data, (0, _KEY_BYTES))
+    windows = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", padded, strides=(1,))
+
+    def keys_of(some: slice) -> np.ndarray:
+        padding = _PADDING.take(lengths[some], axis=0, mode="clip")
+        return windows[starts[some]].view(np.uint64).reshape(padding.shape) | padding
+
+    return keys_of
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys @ _MULTIPLIERS >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _written(buffer: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """The buffer with the values from ``at`` on, moved to one of twice the size if need be."""
+    if (end := int(at) + len(values)) > len(buffer):
+        buffer, before = np.empty(2 * end, buffer.dtype), buffer
+        buffer[:at] = before[:at]
+    buffer[at:end] = values
+    return buffer

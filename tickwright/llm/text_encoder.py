@@ -6,6 +6,8 @@ import codecs
 import json
 import string
 from collections.abc import Iterable
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,18 @@ from tickwright.llm.pieces import BYTE_LETTERS, PieceCache
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _ONE_LATIN_WORD = r"^ ?[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\x{24F}]+$"
-_SPACE, _LAST_MARK = ord(" "), ord("/")
+_LINE_FEED, _SPACE, _LAST_MARK = ord("\n"), ord(" "), ord("/")
+# UTF-8 never holds this byte, so it can keep apart the words that the model gets in one call.
+_SEPARATOR, _WORDS_PER_CALL = 0xFF, 8
+_WHOLE_WORD_SETTINGS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 class TextEncoder:
     """Encodes without special tokens, truncation or padding.
 
-    The plain byte-level splitter always begins a token at the space before a word, and at a mark
-    after a letter, so texts are cut there. Any other tokenizer gets them whole.
+    The plain byte-level splitter always begins a token at the space before a word, at a mark after
+    a letter, and on both sides of a line feed before a word, so texts are cut there. Any other
+    tokenizer gets them whole.
     """
 
     def __init__(self, definition: str):
@@ -35,7 +41,7 @@ class TextEncoder:
         self.vocabulary = max(self._tokenizer.get_vocab().values()) + 1
 
         parsed = json.loads(definition)
-        self._can_cut = _is_plain_byte_level(parsed)
+        self._can_cut = _is_plain_byte_level(parsed) and _can_separate(parsed["model"])
         special = {byte for token in parsed["added_tokens"] for byte in token["content"].encode()}
         visible = set(range(_SPACE + 1, 256)) - set(_WIDE_SPACE_LEADS)
         initials = {token["content"].encode()[0] for token in parsed["added_tokens"]}
@@ -50,11 +56,12 @@ class TextEncoder:
         data, lengths = arrays.bytes_of(texts)
         at = np.flatnonzero(data[1:-1] <= _LAST_MARK)
         before, byte, after = data.take(at), data[1:].take(at), data[2:].take(at)
-        before_word = (byte == _SPACE) & self._begins_word.take(after)
+        before_word = ((byte == _SPACE) | (byte == _LINE_FEED)) & self._begins_word.take(after)
         after_word = self._is_mark.take(byte) & self._is_letter.take(before)
 
         bounds, is_cut = arrays.offsets_from(lengths), np.zeros(len(data) + 1, bool)
         is_cut[1:][at] = before_word | after_word
+        is_cut[2:][at[before_word & (byte == _LINE_FEED)]] = True
         # A space that ends a text does not belong to the first word of the next.
         is_cut[bounds - 1] = False
         is_cut[bounds] = True
@@ -66,16 +73,20 @@ class TextEncoder:
     def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
         """Single words need no splitting, and go straight to the library's model."""
         is_word = pc.match_substring_regex(pieces, _ONE_LATIN_WORD).to_numpy(zero_copy_only=False)
-        data, lengths = arrays.bytes_of(pieces.filter(is_word))
-        letters, _ = codecs.charmap_decode(data, "strict", "".join(BYTE_LETTERS))
-        bounds, tokenize = arrays.offsets_from(lengths).tolist(), self._tokenizer.model.tokenize
-        ids, ends = [], [0]
-        for start, stop in zip(bounds, bounds[1:]):
-            ids += [token.id for token in tokenize(letters[start:stop])]
-            ends.append(len(ids))
-        words = arrays.lists_of(np.array(ids, np.int32), np.diff(ends))
+        words = self._encode_words(pieces.filter(is_word))
         return arrays.interleave(is_word, words, self._encode_whole(pieces.filter(~is_word)))
 
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        data, lengths = arrays.bytes_of(words)
+        separated = np.insert(data, np.cumsum(lengths), _SEPARATOR)
+        letters, _ = codecs.charmap_decode(separated, "strict", "".join(BYTE_LETTERS))
+        cuts = [*arrays.offsets_from(lengths + 1)[:-1:_WORDS_PER_CALL].tolist(), len(letters)]
+        model = self._tokenizer.model
+        calls = (model.tokenize(letters[start:stop]) for start, stop in zip(cuts, cuts[1:]))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(calls)), np.int32)
+        is_end = ids == model.token_to_id(BYTE_LETTERS[_SEPARATOR])
+        return arrays.lists_of(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
     def _encode_whole(self, texts: pa.StringArray) -> pa.ListArray:
         ids = [self._tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
@@ -96,6 +107,16 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _can_separate(model: dict) -> bool:
+    """Whether the separator is a token that merges with nothing, and words carry no affixes."""
+    return (
+        model.get("type", "BPE") == "BPE"
+        and not any(map(model.get, _WHOLE_WORD_SETTINGS))
+        and [token for token in model["vocab"] if BYTE_LETTERS[_SEPARATOR] in token]
+        == [BYTE_LETTERS[_SEPARATOR]]
+    )
+
+
 def _stands_alone(token: dict) -> bool:
     """Whether an added token is found whatever surrounds it, and never within a word."""
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
