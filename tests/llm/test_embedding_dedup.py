@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows, column_of, rows_of
 from tests.llm.corpus import embeddings, least_reachable, with_clashing_columns
-from tickwright.llm.binary_codes import Quantizer
+from tickwright.llm.binary_codes import Quantizer, tables_for
 from tickwright.llm.embedding_dedup import CodeSearch, near_duplicate_vectors
 
 
@@ -32,6 +32,24 @@ def test_estimates_are_unbiased_and_their_error_is_as_stated():
     assert np.std(found) == pytest.approx(np.mean(stated), rel=0.12)
 
 
+@pytest.mark.parametrize("cell_bits", [5, 16])
+def test_cells_reach_the_stated_recall_with_fewer_tables_than_sign_bits(cell_bits):
+    tables = tables_for(48, cell_bits, 0.9, recall=0.999)
+    pairs = pairs_at(0.9, 20_000, np.random.default_rng(21))
+    left, right = np.split(Quantizer.random(48, 64, tables, cell_bits, seed=1).cells(pairs), 2)
+    # Twenty misses are allowed for on average, and chance adds up to three standard deviations.
+    assert np.count_nonzero((left != right).all(axis=1)) <= 20 + 3 * math.sqrt(20)
+    assert 0 <= left.min() and left.max() < 2**cell_bits
+    same_signs = (1 - math.acos(0.9) / math.pi) ** cell_bits
+    assert tables < math.log(0.001) / math.log1p(-same_signs)
+
+
+def test_vectors_of_one_component_link_by_their_sign(spark):
+    rows = embeddings(spark, [(n, [float(n)]) for n in (-3, -2, -1, 1, 2, 3)])
+    found = near_duplicate_vectors(rows, CodeSearch(cell_rows=1))
+    assert column_of(found, "component_id", "vec_id") == [-3, -3, -3, 1, 1, 1]
+
+
 @pytest.mark.parametrize("search", [CodeSearch(), CodeSearch(cell_rows=64, tile_rows=50)])
 def test_links_and_groups_are_those_of_all_pairs(spark, search):
     rng = np.random.default_rng(18)

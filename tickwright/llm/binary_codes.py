@@ -6,8 +6,10 @@ the vector, with an error that the factor predicts (Gao and Long, "RaBitQ", 2024
 two codes from independent rotations. The product of one vector's first estimate and another's
 second is then unbiased too, and neither full vector is needed for it.
 
-Further sign bits assign each vector to one cell in each of several tables. Close vectors are
-likely to share a cell somewhere, and only those that do are compared.
+Further rotations assign each vector to one cell in each of several tables, by the half-axes that
+are nearest to it (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015). Close
+vectors are likely to share a cell somewhere, and only those that do are compared. Such cells part
+close vectors less often than as many cells of sign bits, so fewer tables have to be shuffled.
 """
 
 from __future__ import annotations
@@ -17,22 +19,28 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_MOST_BITS_PER_FRAME = 7
+_TRIAL_BATCHES, _TRIAL_PAIRS, _STANDARD_ERRORS = 40, 1000, 3
+
 
 @dataclass(frozen=True)
 class Quantizer:
-    """Two ``rotations`` of shape (dimension, code bits), and the ``planes`` of every table."""
+    """Two ``rotations`` of shape (dimension, code bits), and the ``frames`` of every table.
+
+    A frame's columns are orthonormal axes.
+    """
 
     rotations: np.ndarray
-    planes: np.ndarray
+    frames: list[list[np.ndarray]]
 
     @staticmethod
     def random(dimension: int, code_bits: int, tables: int, cell_bits: int, seed: int) -> Quantizer:
         """Codes get at least a bit per dimension; vectors count as padded with zeros to fit."""
         generator, bits = np.random.default_rng(seed), 8 * math.ceil(max(code_bits, dimension) / 8)
-        bases, triangles = np.linalg.qr(generator.standard_normal((2, bits, dimension)))
-        rotations = bases * np.sign(np.diagonal(triangles, axis1=1, axis2=2))[:, None, :]
-        planes = generator.standard_normal((tables, dimension, cell_bits))
-        return Quantizer(rotations.transpose(0, 2, 1).astype(np.float32, order="C"), planes)
+        rotations = np.array([_random_axes(generator, bits, dimension).T for _ in range(2)])
+        sizes = _frame_sizes(dimension, cell_bits)
+        frames = [[_random_axes(generator, dimension, n) for n in sizes] for _ in range(tables)]
+        return Quantizer(rotations, frames)
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of each vector's two codes, and its two correction factors."""
@@ -42,8 +50,12 @@ class Quantizer:
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Each vector's cell in every table."""
-        values = 1 << np.arange(self.planes.shape[2])
-        return np.column_stack([(units @ planes > 0) @ values for planes in self.planes])
+        units = units.astype(np.float32)
+        cells = np.zeros((len(self.frames), len(units)), np.int64)
+        for cell, frames in zip(cells, self.frames):
+            for axes in frames:
+                cell[:] = cell * 2 * axes.shape[1] + _nearest_half_axis(units @ axes)
+        return cells.T
 
     def estimates(self, codes: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Both estimates of each vector, and the variance of their errors in any one direction."""
@@ -59,7 +71,43 @@ class Quantizer:
         return np.sqrt((first + second) * (1 - cosine**2) + across)
 
 
-def tables_for(cell_bits: int, cosine: float, recall: float) -> int:
+def tables_for(dimension: int, cell_bits: int, cosine: float, recall: float) -> int:
     """How many tables give two vectors at this cosine a common cell with probability ``recall``."""
-    same_cell = (1 - math.acos(cosine) / math.pi) ** cell_bits
+    sizes = _frame_sizes(dimension, cell_bits)
+    same_cell = math.prod(_agreement(dimension, axes, cosine) for axes in sizes)
     return 1 if same_cell == 1 else math.ceil(math.log1p(-recall) / math.log1p(-same_cell))
+
+
+def _frame_sizes(dimension: int, cell_bits: int) -> list[int]:
+    """The axes in each frame of a table. Their half-axes combine into 2 ** ``cell_bits`` cells."""
+    most = min(_MOST_BITS_PER_FRAME, dimension.bit_length())
+    return [1 << min(most, left) - 1 for left in range(cell_bits, 0, -most)]
+
+
+def _random_axes(generator: np.random.Generator, dimension: int, count: int) -> np.ndarray:
+    basis, triangle = np.linalg.qr(generator.standard_normal((dimension, count)))
+    return (basis * np.sign(np.diagonal(triangle))).astype(np.float32)
+
+
+def _nearest_half_axis(along: np.ndarray) -> np.ndarray:
+    axis = np.abs(along).argmax(axis=1)
+    return 2 * axis + (along[np.arange(len(along)), axis] > 0)
+
+
+def _agreement(dimension: int, axes: int, cosine: float) -> float:
+    """A lower confidence bound on the chance that a pair at this cosine shares its half-axis.
+
+    There is no closed form. Any fixed pair in a random frame behaves as a random pair does in a
+    fixed frame, so the chance is found by trials that need no data.
+    """
+    if dimension == 1:
+        return 1.0
+    generator, agreed = np.random.default_rng(0), []
+    for _ in range(_TRIAL_BATCHES):
+        first, across = generator.standard_normal((2, _TRIAL_PAIRS, dimension))
+        first /= np.linalg.norm(first, axis=1, keepdims=True)
+        across -= first * (across * first).sum(axis=1, keepdims=True)
+        across /= np.linalg.norm(across, axis=1, keepdims=True)
+        second = cosine * first + math.sqrt(1 - cosine**2) * across
+        agreed.append(_nearest_half_axis(first[:, :axes]) == _nearest_half_axis(second[:, :axes]))
+    return np.mean(agreed) - _STANDARD_ERRORS * np.std(agreed) / math.sqrt(np.size(agreed))

@@ -96,10 +96,10 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CodeSearch = CodeSearc
 def _links(distinct: DataFrame, search: CodeSearch) -> DataFrame:
     """From each tile, every linked ``vector`` with its ``n_links`` and the ``root`` of its tree."""
     spark = distinct.sparkSession
-    rows, dimension = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    cell_bits = math.ceil(math.log2(max(rows / search.cell_rows, 1)))
-    tables = tables_for(cell_bits, search.threshold, search.recall)
-    quantizer = Quantizer.random(dimension or 1, search.code_bits, tables, cell_bits, search.seed)
+    rows, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    dimension, cell_bits = longest or 1, math.ceil(math.log2(max(rows / search.cell_rows, 1)))
+    tables = tables_for(dimension, cell_bits, search.threshold, search.recall)
+    quantizer = Quantizer.random(dimension, search.code_bits, tables, cell_bits, search.seed)
     shared = broadcast(spark, quantizer)
 
     def encode(vectors: pa.Array) -> pa.Array:
@@ -171,7 +171,7 @@ def _screen(tile: pa.Table, quantizer: Quantizer, search: CodeSearch) -> pa.Tabl
 
 def _confirm(tile: pa.Table, quantizer: Quantizer, search: CodeSearch) -> pa.Table:
     matrix, norms = _scaled(tile["embedding"], quantizer.rotations.shape[1])
-    earlier_cells = as_matrix(tile["cells"]).T[: tile["bucket"][0].as_py() % len(quantizer.planes)]
+    earlier_cells = as_matrix(tile["cells"]).T[: tile["bucket"][0].as_py() % len(quantizer.frames)]
     roots, n_links, copies = np.arange(len(tile)), np.zeros(len(tile), np.int64), tile["copies"]
     for left, right in possible_pairs(tile, quantizer, search):
         # A pair is counted in the first table that brings it together.
