@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickwright.llm import queries
 from tickwright.llm.curriculum import training_order
 from tickwright.llm.frames import with_file_position
-from tickwright.llm.line_templates import drop_template_lines
+from tickwright.llm.line_templates import TemplateTree, drop_template_lines
 from tickwright.llm.simhash import drop_near_duplicates
 from tickwright.llm.toxicity import drop_rejected
 from tickwright.session import build_session, scratch_dir
@@ -32,8 +32,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Every document without its recurring lines, and with ``n_chars`` brought up to date.
 
     Such lines stay in the first document that has them, so a text with many copies is not lost.
+    Two documents make a line recur. If it took more, the later of two copies could lose just a
+    footer, and then differ too much from the earlier one to be found as its near copy.
     """
-    cleaned = drop_template_lines(docs, keep_first=True, report=False)
+    tree = TemplateTree(min_documents=2)
+    cleaned = drop_template_lines(docs, tree, keep_first=True, report=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import rows_of
-from tests.llm.corpus import CLASHING, document_table, prose
+from tests.llm.corpus import CLASHING, document_table, documents, prose
 from tickwright.llm.pieces import read_tokenizer
 from tickwright.llm.queries import WORD_TOKENIZER
 from tickwright.session import session_settings
@@ -57,6 +58,17 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert rows_of(result.orderBy("position").select("position", "doc_id", "token_ids")) == expected
 
 
+@pytest.mark.parametrize("words", [2, 40])
+def test_one_of_two_copies_stays_if_it_is_the_first_to_hold_a_footer(spark, words):
+    rng = random.Random(21)
+    body, other, footer = prose(rng, words), prose(rng, 40), prose(rng, 20)
+    copy = f"{body}\n{footer}"
+    docs = documents(spark, [(1, copy), (2, copy), (3, f"{other}\n{footer}")])
+    cleaned = corpus_pipeline.drop_boilerplate(spark, docs, "")
+    unique = corpus_pipeline.drop_near_copies(spark, cleaned, "").where("text != ''")
+    assert sorted(rows_of(unique.select("doc_id", "text"))) == [(1, copy), (3, other)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(tmp_path, [], labelled=0)
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
