@@ -32,10 +32,10 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Every document without its recurring lines, and with ``n_chars`` brought up to date.
 
     Such lines stay in the first document that has them, so a text with many copies is not lost.
-    Two documents make a line recur. If it took more, the later of two copies could lose just a
-    footer, and then differ too much from the earlier one to be found as its near copy.
+    Two documents make a line recur, however short. If it took more, the later of two copies could
+    lose just a footer, and then differ too much from the earlier one to be found as its near copy.
     """
-    tree = TemplateTree(min_documents=2)
+    tree = TemplateTree(min_documents=2, short_tokens=0)
     cleaned = drop_template_lines(docs, tree, keep_first=True, report=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 

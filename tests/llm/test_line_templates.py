@@ -71,6 +71,16 @@ def test_any_division_of_the_leaves_gives_the_plain_result(spark, tiny_sizes, le
     assert_same_rows(cleaned.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("tree", IN_TASKS_AND_BY_JOINS)
+def test_two_documents_make_a_line_recur_unless_it_is_very_short(spark, tree):
+    rng = random.Random(10)
+    passage, own = prose(rng, 60), [f"{prose(rng, 30)}\nThank you" for _ in range(2)]
+    rows = [(n, f"{passage}\n{text}\nShare this page") for n, text in enumerate(own)]
+    cleaned = drop_template_lines(documents(spark, rows), tree)
+    assert column_of(cleaned, "text", "doc_id") == own
+    assert column_of(cleaned, "dropped_lines", "doc_id") == [[0, 3], [0, 3]]
+
+
 def test_templates_are_reported_with_their_variable_fields(spark):
     rows = [(n, f"Page {n} of 9\nSent by {name} from my phone") for n, name in enumerate("abc")]
     expected = [("Page <*> of 9", 3), ("Sent by <*> from my phone", 3)]

@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm import arrays
@@ -37,20 +37,30 @@ _LEAST_CROWD = 1000
 class TemplateTree:
     """A template recurs if it is in ``min_documents`` documents or more.
 
+    Lines of up to ``short_tokens`` tokens often match by chance, so these also have to be in
+    ``short_min_documents`` documents.
+
     Lines of one template agree in their number of tokens, in their ``leading_tokens`` and in at
     least the share ``similarity`` of all tokens. ``leaf_tokens`` is the most that a task takes of
     one leaf, and changes no result.
     """
 
-    min_documents: int = 3
+    min_documents: int = 2
     leading_tokens: int = 2
     similarity: float = 0.7
     leaf_tokens: int = 1_000_000
+    short_tokens: int = 2
+    short_min_documents: int = 3
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.similarity <= 1:
             raise ValueError("need min_documents >= 2, leading_tokens >= 0 and 0 < similarity <= 1")
 
+    def recurs(self, length: Column, documents: Column) -> Column:
+        """Whether a template of ``length`` tokens recurs if it is in so many ``documents``."""
+        beyond_chance = (length > self.short_tokens) | (documents >= self.short_min_documents)
+        return (documents >= self.min_documents) & beyond_chance
+
 
 def drop_template_lines(
     docs: DataFrame,
@@ -108,14 +118,15 @@ def recurring_lines(
     """The document ``key``, ``line`` number and hashed ``template`` of each line to be dropped."""
     lines = cut_lineage(_line_templates(docs, tree))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("first")
-    holders = lines.select("template", "key").distinct().groupBy("template")
-    recurring = holders.agg(F.count("*").alias("documents"), first)
-    found = lookup(lines, recurring.where(F.col("documents") >= tree.min_documents), ["template"])
+    holders = lines.select("template", "length", "key").distinct().groupBy("template", "length")
+    counted = holders.agg(F.count("*").alias("documents"), first)
+    recurring = counted.where(tree.recurs(F.col("length"), F.col("documents")))
+    found = lookup(lines, recurring.select("template", "first"), ["template"])
     return found.where("key != first" if keep_first else "true").select(*_LINE, "template")
 
 
 def _line_templates(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each line whose leaf has enough lines for one to recur."""
+    """The ``length`` and ``template`` of each line whose leaf has enough lines for one to recur."""
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, line int, leaf long, tokens array<int>"
@@ -124,7 +135,8 @@ def _line_templates(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     def in_tasks(some: DataFrame) -> DataFrame:
         leaves = some.repartition("leaf").sortWithinPartitions("leaf")
         general = leaves.mapInArrow(partial(_generalise_leaves, tree=tree), some.schema)
-        return general.select(*_LINE, F.xxhash64("tokens").alias("template"))
+        measured = general.withColumn("length", F.size("tokens"))
+        return measured.select(*_LINE, "length", F.xxhash64("tokens").alias("template"))
 
     crowded = _crowded_leaves(lines, tree)
     if crowded.isEmpty():
@@ -214,4 +226,5 @@ def _generalise_by_joins(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .withColumn("backbone", F.explode(F.array(backbone)))
         .select("shape", F.xxhash64(F.expr(general)).alias("template"))
     )
-    return lookup(lines.select(*_LINE, "shape"), templates, ["shape"]).select(*_LINE, "template")
+    measured = lines.select(*_LINE, F.size("tokens").alias("length"), "shape")
+    return lookup(measured, templates, ["shape"]).select(*_LINE, "length", "template")
