@@ -14,6 +14,12 @@ from tickwright.llm.line_templates import TemplateTree, drop_template_lines, rec
 IN_TASKS_AND_BY_JOINS = [TemplateTree(), TemplateTree(leaf_tokens=1)]
 
 
+def takes_in(template: tuple, form: tuple, tree: TemplateTree) -> bool:
+    is_covered = any(template) and all(t in (None, f) for t, f in zip(template, form))
+    agreeing = sum(t == f for t, f in zip(template, form))
+    return template == form or is_covered and agreeing >= tree.similarity * len(form)
+
+
 def brute_force(rows: list[tuple], tree: TemplateTree) -> list[tuple]:
     leaves = defaultdict(list)
     for number, text in rows:
@@ -24,8 +30,9 @@ def brute_force(rows: list[tuple], tree: TemplateTree) -> list[tuple]:
             if tokens:
                 leaves[len(tokens), *tokens[: tree.leading_tokens]].append((number, place, tokens))
 
-    users = defaultdict(set)
+    dropped = set()
     for (length, *_), lines in leaves.items():
+        users = defaultdict(set)
         support = Counter(field for *_, tokens in lines for field in enumerate(tokens))
         for number, place, tokens in lines:
             counts = [support[field] for field in enumerate(tokens)]
@@ -33,8 +40,12 @@ def brute_force(rows: list[tuple], tree: TemplateTree) -> list[tuple]:
             template = tuple(t if 2 * n > backbone else None for t, n in zip(tokens, counts))
             users[template].add((number, place))
 
-    recurring = (u for u in users.values() if len({n for n, _ in u}) >= tree.min_documents)
-    dropped = set().union(*recurring)
+        needed = max(tree.min_documents, tree.short_min_documents * (length <= tree.short_tokens))
+        for template in users:
+            fitting = set().union(*(users[f] for f in users if takes_in(template, f, tree)))
+            if len({n for n, _ in fitting}) >= needed:
+                dropped |= fitting
+
     return [
         (n, "\n".join(line for at, line in enumerate(text.split("\n")) if (n, at) not in dropped))
         for n, text in rows
@@ -81,6 +92,24 @@ def test_two_documents_make_a_line_recur_unless_it_is_very_short(spark, tree):
     assert column_of(cleaned, "dropped_lines", "doc_id") == [[0, 3], [0, 3]]
 
 
+@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(min_documents=3, leaf_tokens=1)])
+def test_the_most_common_value_of_a_field_counts_with_the_others(spark, tree):
+    rows = [(n, f"Posted by {name} in the news") for n, name in enumerate(["bo", "ana", "ana"])]
+    rows.append((3, "Posted by ana in the forum"))
+    # Neither variants within one document nor words in the place of too many numbers recur.
+    others = [(4, "Sent by cy today\nSent by cy today\nSent by di today")]
+    others += [(5, "Up to 5 10"), (6, "Up to no good")]
+    cleaned = drop_template_lines(documents(spark, rows + others), tree)
+    assert_same_rows(cleaned.select("doc_id", "text"), [(n, "") for n, _ in rows] + others)
+
+
+def test_common_and_rare_values_share_a_report_and_a_first_document(spark):
+    docs = documents(spark, [(n, f"Sent by {name} from my phone") for n, name in enumerate("abb")])
+    assert rows_of(recurring_templates(docs)) == [("Sent by <*> from my phone", 3)]
+    cleaned = drop_template_lines(docs, keep_first=True)
+    assert column_of(cleaned, "text", "doc_id") == ["Sent by a from my phone", "", ""]
+
+
 def test_templates_are_reported_with_their_variable_fields(spark):
     rows = [(n, f"Page {n} of 9\nSent by {name} from my phone") for n, name in enumerate("abc")]
     expected = [("Page <*> of 9", 3), ("Sent by <*> from my phone", 3)]

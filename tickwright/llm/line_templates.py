@@ -4,7 +4,11 @@ Lines descend a tree of fixed depth: first by their number of tokens, then by th
 Tokens that hold a digit are variable fields from the start. Within a leaf, a token's support is
 the number of lines that have it in the same place. A line's best supported tokens, a given share
 of them, are its backbone, and a token with half their support or less is a variable field too.
-What is left is the line's template. Unlike clustering line after line, this depends on no order.
+What is left is the line's form. Unlike clustering line after line, this depends on no order.
+
+A field's most common value can stay fixed in a form. So every form is a template that also takes
+in the other forms of its leaf which have all its fixed tokens, if it has any, and which agree with
+it in the given share of places. The documents of all these forms count together.
 
 Only hashes of tokens travel to the leaves. A leaf is normally generalised in one task. One that is
 too large for that gets the same templates from aggregations and joins.
@@ -19,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.llm import arrays
@@ -29,8 +33,10 @@ from tickwright.session import cut_lineage, shuffle_width
 
 _VARIABLE = 0
 _LINE = ("key", "line")
+_FIELD = ("leaf", "place", "token")
 # A leaf with fewer lines than this is not worth splitting just to even out the tasks.
 _LEAST_CROWD = 1000
+_TOKENS_COMPARED_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -115,18 +121,42 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 def recurring_lines(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
 ) -> DataFrame:
-    """The document ``key``, ``line`` number and hashed ``template`` of each line to be dropped."""
-    lines = cut_lineage(_line_templates(docs, tree))
-    first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("first")
-    holders = lines.select("template", "length", "key").distinct().groupBy("template", "length")
-    counted = holders.agg(F.count("*").alias("documents"), first)
-    recurring = counted.where(tree.recurs(F.col("length"), F.col("documents")))
-    found = lookup(lines, recurring.select("template", "first"), ["template"])
+    """The document ``key``, ``line`` number and hashed ``template`` of each line to be dropped.
+
+    A line that fits several recurring templates gets the one that takes in the most forms.
+    """
+    fitted = cut_lineage(_line_templates(docs, tree))
+    lines = fitted.where("form = template").drop("template")
+    fits = cut_lineage(fitted.select("form", "template").distinct())
+
+    # The first few documents of each form settle whether a template recurs, and which is its first.
+    by_id = F.struct(F.isnull("key.doc_id"), "key")
+    rank = F.row_number().over(Window.partitionBy("form").orderBy(by_id))
+    holders = lines.select("form", "length", "key").distinct().withColumn("rank", rank)
+    earliest = holders.where(F.col("rank") <= max(tree.min_documents, tree.short_min_documents))
+    recurring = (
+        lookup(fits, earliest, ["form"])
+        .groupBy("template", "length")
+        .agg(
+            F.count_distinct("key").alias("documents"),
+            F.count_if(F.col("rank") == 1).alias("forms"),
+            F.min(by_id).alias("first"),
+        )
+        .where(tree.recurs(F.col("length"), F.col("documents")))
+        .select("template", "forms", "first")
+    )
+    first = F.min("first")["key"].alias("first")
+    widest = F.max(F.struct("forms", "template"))["template"].alias("template")
+    verdicts = lookup(fits, recurring, ["template"]).groupBy("form").agg(first, widest)
+    found = lookup(lines, verdicts, ["form"])
     return found.where("key != first" if keep_first else "true").select(*_LINE, "template")
 
 
 def _line_templates(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``length`` and ``template`` of each line whose leaf has enough lines for one to recur."""
+    """The ``length`` and ``form`` of each line that may recur, with that form as its ``template``.
+
+    Further rows, one per pair, give each other ``template`` that takes a ``form`` in.
+    """
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, line int, leaf long, tokens array<int>"
@@ -134,9 +164,8 @@ def _line_templates(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
     def in_tasks(some: DataFrame) -> DataFrame:
         leaves = some.repartition("leaf").sortWithinPartitions("leaf")
-        general = leaves.mapInArrow(partial(_generalise_leaves, tree=tree), some.schema)
-        measured = general.withColumn("length", F.size("tokens"))
-        return measured.select(*_LINE, "length", F.xxhash64("tokens").alias("template"))
+        fitted = f"key {key_type}, line int, length int, form long, template long"
+        return leaves.mapInArrow(partial(_generalise_leaves, tree=tree), fitted)
 
     crowded = _crowded_leaves(lines, tree)
     if crowded.isEmpty():
@@ -198,13 +227,63 @@ def _generalise_leaves(
 
         # A place in a leaf is numbered by where the leaf's first line has it.
         places = arrays.ranges(np.repeat(starts[arrays.offsets_from(sizes)[:-1]], sizes), lengths)
-        fields = pa.array(places << 32 | tokens.view(np.uint32)).dictionary_encode().indices
+        fields = _numbered_fields(places, tokens)
         support = np.bincount(fields)[fields]
         falling = -np.sort((line << 32) - support) & 0xFFFFFFFF
         backbone = falling[starts + np.ceil(tree.similarity * lengths).astype(int) - 1]
         general = np.where(2 * support > backbone[line], tokens, _VARIABLE)
-        at = lines.column_names.index("tokens")
-        yield from lines.set_column(at, "tokens", arrays.lists_of(general, lengths)).to_batches()
+
+        hashes = arrays.hash_strings(arrays.binaries_of(general, lengths)).view(np.int64)
+        forms, firsts, form_of = np.unique(hashes, return_index=True, return_inverse=True)
+        formed = lines.select(_LINE).append_column("length", pa.array(lengths, pa.int32()))
+        formed = formed.append_column("form", pa.array(hashes))
+        may_recur = np.bincount(form_of) > 1
+        at = arrays.ranges(starts[firsts], lengths[firsts])
+        for narrow, wide in _fold(places[at], general[at], lengths[firsts], tree.similarity):
+            may_recur[narrow] = may_recur[wide] = True
+            folded = formed.take(firsts[narrow]).append_column("template", pa.array(forms[wide]))
+            yield from folded.to_batches()
+        own = formed.append_column("template", formed["form"])
+        yield from own.filter(may_recur[form_of]).to_batches()
+
+
+def _numbered_fields(places: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that are equal for the same token in the same place."""
+    return pa.array(places << 32 | tokens.view(np.uint32)).dictionary_encode().indices.to_numpy()
+
+
+def _fold(
+    places: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, similarity: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of distinct forms, by their numbers, of which the second takes in the first.
+
+    A template is compared only with the forms that have its rarest fixed token, and whose
+    variable places, as 64 bits, are among its own.
+    """
+    starts, is_variable = arrays.offsets_from(lengths)[:-1], tokens == _VARIABLE
+    variables = arrays.sums_by_list(is_variable, lengths)
+    gaps = np.bitwise_or.reduceat(is_variable.astype(np.int64) << (places & 63), starts)
+    templates = np.flatnonzero((variables > 0) & (variables < lengths))
+
+    fields = _numbered_fields(places, tokens)
+    counts = np.bincount(fields)
+    rarity = np.where(is_variable, np.iinfo(np.int64).max, counts[fields] << 32 | fields)
+    anchors = np.minimum.reduceat(rarity, starts)[templates] & 0xFFFFFFFF
+    held = np.flatnonzero(np.isin(fields, anchors))
+    held = held[np.argsort(fields[held])]
+    holders = starts.searchsorted(held, "right") - 1
+    begins, sizes = fields[held].searchsorted(anchors), counts[anchors]
+
+    for some in arrays.spans(sizes * lengths[templates], _TOKENS_COMPARED_AT_ONCE):
+        narrow = holders[arrays.ranges(begins[some], sizes[some])]
+        wide = np.repeat(templates[some], sizes[some])
+        may_fit = (variables[narrow] < variables[wide]) & ((gaps[narrow] & ~gaps[wide]) == 0)
+        narrow, wide = narrow[may_fit], wide[may_fit]
+        size = lengths[wide]
+        form, template = (tokens[arrays.ranges(starts[side], size)] for side in (narrow, wide))
+        clashes = arrays.sums_by_list((form != template) & (template != _VARIABLE), size)
+        fits = (clashes == 0) & (arrays.sums_by_list(form == template, size) >= similarity * size)
+        yield narrow[fits], wide[fits]
 
 
 def _generalise_by_joins(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -212,19 +291,59 @@ def _generalise_by_joins(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = lines.withColumn("shape", F.xxhash64("tokens"))
     shapes = cut_lineage(lines.groupBy("leaf", "shape", "tokens").count())
     fields = shapes.select("leaf", "shape", "count", F.posexplode("tokens").alias("place", "token"))
-    field = ["leaf", "place", "token"]
-    supported = lookup(fields, fields.groupBy(field).agg(F.sum("count").alias("support")), field)
+    supported = lookup(fields, fields.groupBy(*_FIELD).agg(F.sum("count").alias("support")), _FIELD)
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("fields")
     last_of_backbone = F.ceil(F.size("fields") * tree.similarity).cast("int")
     backbone = F.element_at(F.sort_array("fields.support", asc=False), last_of_backbone)
     general = f"transform(fields, f -> if(2 * f.support > backbone, f.token, {_VARIABLE}))"
-    templates = (
-        supported.groupBy("shape")
+    forms = cut_lineage(
+        supported.groupBy("leaf", "shape")
         .agg(in_order)
         # Unlike a plain column, a generated one is not worked out again for every token.
         .withColumn("backbone", F.explode(F.array(backbone)))
-        .select("shape", F.xxhash64(F.expr(general)).alias("template"))
+        .select("leaf", "shape", F.expr(general).alias("tokens"))
+        .withColumn("form", F.xxhash64("tokens"))
     )
     measured = lines.select(*_LINE, F.size("tokens").alias("length"), "shape")
-    return lookup(measured, templates, ["shape"]).select(*_LINE, "length", "template")
+    formed = lookup(measured, forms.select("shape", "form"), ["shape"])
+    own = formed.select(*_LINE, "length", "form", F.col("form").alias("template"))
+    folded = _fold_by_joins(cut_lineage(forms.drop("shape").distinct()), tree.similarity)
+    return own.unionByName(folded, allowMissingColumns=True)
+
+
+def _fold_by_joins(forms: DataFrame, similarity: float) -> DataFrame:
+    """Each ``form`` with each other ``template`` that takes it in, for leaves of any size.
+
+    The two meet by the template's rarest fixed token and the form's rarest variable place, its
+    ``gap``, which is -1 if it has none. Tokens are fetched only for the pairs that may fit.
+    """
+    fields = forms.select("leaf", "form", F.posexplode("tokens").alias("place", "token"))
+    is_variable = F.col("token") == _VARIABLE
+    traits = cut_lineage(
+        lookup(fields, fields.groupBy(*_FIELD).count(), _FIELD)
+        .groupBy("form")
+        .agg(
+            F.min_by(F.struct(*_FIELD), F.when(~is_variable, F.col("count"))).alias("anchor"),
+            F.min_by("place", F.when(is_variable, F.col("count"))).alias("gap"),
+            F.collect_list(F.when(is_variable, F.col("place"))).alias("places"),
+            F.expr(f"bit_or(shiftleft(bigint(token = {_VARIABLE}), place % 64))").alias("gaps"),
+        )
+        .fillna(-1, "gap")
+    )
+    narrow = forms.join(traits, "form").select(
+        "leaf", "form", "gap", "gaps", F.posexplode("tokens").alias("place", "token")
+    )
+    wide = traits.where("gap >= 0 AND anchor IS NOT NULL").selectExpr(
+        "anchor.*", "explode(array_append(places, -1)) AS gap", "form AS template", "gaps AS open"
+    )
+    pairs = lookup(narrow, wide, [*_FIELD, "gap"]).where("form != template AND (gaps & ~open) = 0")
+    covered = F.zip_with("tokens", "pattern", lambda own, its: (own == its) | (its == _VARIABLE))
+    equal = F.array_remove(F.zip_with("tokens", "pattern", lambda own, its: own == its), False)
+    return (
+        cut_lineage(pairs.select("form", "template"))
+        .join(forms.select("form", "tokens"), "form")
+        .join(forms.selectExpr("form AS template", "tokens AS pattern"), "template")
+        .where(F.array_min(covered) & (F.size(equal) >= similarity * F.size("tokens")))
+        .select("form", "template")
+    )
