@@ -109,3 +109,16 @@ def test_the_cache_tells_apart_pieces_that_share_a_slot_or_a_beginning(monkeypat
         assert cache.encode(texts, spell).to_pylist() == [[], *(list(w.encode()) for w in words)]
     assert asked[1] < asked[0]
     assert cache.encode(texts[:1], spell).to_pylist() == [[]]
+
+
+def test_the_cache_remembers_a_piece_whose_first_slot_is_taken(monkeypatch):
+    monkeypatch.setattr(pieces, "_slots", lambda keys: np.zeros(len(keys), np.int64))
+    cache, asked = pieces.PieceCache(), []
+
+    def spell(new: pa.Array) -> pa.Array:
+        asked.append(len(new))
+        return pa.array([list(piece.encode()) for piece in new.to_pylist()], pa.list_(pa.int32()))
+
+    for _ in range(3):
+        assert cache.encode(pa.array([["a", "b"]]), spell).to_pylist() == [list(b"ab")]
+    assert asked[-1] == 0

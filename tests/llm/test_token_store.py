@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tickwright.llm import range_coder
 from tickwright.llm.pieces import read_tokenizer
 from tickwright.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tickwright.llm.range_coder import MAX_VOCABULARY, CorruptBlock, decode_block, encode_block
@@ -53,6 +54,34 @@ def test_each_order_of_context_is_used():
     assert bits_per_id(np.array(ids), 50_000) < 1.5
 
 
+def test_coding_takes_few_lookups_and_loses_no_compression(monkeypatch):
+    ids, lookups, at = np.random.default_rng(17).zipf(1.3, 200_000) % 50_000, [], range_coder._at
+
+    def counted(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+        lookups.append(len(places))
+        return at(table, places)
+
+    monkeypatch.setattr(range_coder, "_at", counted)
+    block = encode_block(ids, 50_000)
+    assert sum(lookups) < 20 * len(ids)
+    assert len(block) <= 184_258
+    assert np.array_equal(decode_block(block), ids)
+
+
+@pytest.mark.parametrize("vocabulary", [256, 50_257, 65_536, 65_537])
+def test_the_highest_ids_come_back(vocabulary):
+    below_top = np.random.default_rng(18).zipf(1.3, 20_000) % vocabulary
+    bits_per_id(-below_top % vocabulary, vocabulary)
+
+
+def test_a_block_stored_lane_by_lane_is_read():
+    block = bytes.fromhex(
+        "54575231580200000c0000009ac06fc10c000c007d025106724253d1fb4658f69d71e3f7261a705011d664bb"
+        "60c9a8bf26bb950f04cd512752e137a69c922247542770923b7e1a21"
+    )
+    assert np.array_equal(decode_block(block), np.arange(600) ** 2 % 11)
+
+
 def test_damage_is_noticed():
     block = encode_block(np.arange(600) % 7, 10)
     # Deliberately corrupted: a flipped bit, a cut, and a wrong id checksum in a resealed block.
@@ -91,6 +120,27 @@ def test_a_vocabulary_that_merges_the_separator_byte_gives_the_same_ids():
     assert ids.to_pylist() == [[64], [65]]
 
 
+def test_a_vocabulary_that_merges_a_letter_with_a_space_gives_the_same_ids():
+    definition = json.loads(read_tokenizer(BYTE_TOKENIZER))
+    definition["model"]["vocab"]["aĠ"] = 60_000
+    definition["model"]["merges"].insert(0, ["a", "Ġ"])
+    ids = TextEncoder(json.dumps(definition)).encode(pa.array(["a b"]))
+    assert ids.to_pylist() == [[64, 275]]
+
+
+def test_a_mark_is_cut_from_a_word_that_ends_in_an_accent(monkeypatch):
+    encoder, asked = TextEncoder(read_tokenizer(BYTE_TOKENIZER)), []
+    encode_pieces = encoder._encode_pieces
+
+    def noted(pieces: pa.Array) -> pa.Array:
+        asked.extend(pieces.to_pylist())
+        return encode_pieces(pieces)
+
+    monkeypatch.setattr(encoder, "_encode_pieces", noted)
+    encoder.encode(pa.array([" café, café. café ×, café"]))
+    assert sorted(asked) == [" café", " ×,", ",", "."]
+
+
 def test_documents_come_back_in_order_from_many_shards_and_blocks(spark, tmp_path):
     rng, definition = random.Random(16), read_tokenizer(BYTE_TOKENIZER)
     texts = [*ODD_TEXTS, *(prose(rng, 20) for _ in range(60)), prose(rng, 30_000)]
@@ -108,6 +158,14 @@ def test_documents_come_back_in_order_from_many_shards_and_blocks(spark, tmp_pat
     assert spark.read.parquet(str(tmp_path / "store")).where("shard > 0 AND offset > 0").count() > 4
 
 
+@pytest.mark.parametrize("sizes", [[3], [10, 14], [10, 10, 5]])
+def test_a_short_rest_joins_the_last_block(spark, tmp_path, sizes):
+    docs, store = documents(spark, [(1, "")] * sum(sizes)), str(tmp_path / "store")
+    write_tokens(docs, store, read_tokenizer(BYTE_TOKENIZER), block_ids=10)
+    assert [row.n_ids for row in spark.read.parquet(store).orderBy("offset").collect()] == sizes
+    assert sorted(row.start for row in read_tokens(spark, store).collect()) == [*range(sum(sizes))]
+
+
 def test_an_empty_store(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path / "store"), read_tokenizer(BYTE_TOKENIZER))
     assert rows_of(read_tokens(spark, str(tmp_path / "store"), packed=True)) == []

@@ -40,7 +40,7 @@ class PieceCache:
     """Remembers the ids of a bounded number of short pieces. Those met first are the frequent.
 
     It is a hash table held in arrays, so that a batch is looked up without a Python object per
-    piece. Keys are compared in full, and a piece whose slot is taken is simply not remembered.
+    piece. Keys are compared in full, and a piece whose two slots are taken is not remembered.
     """
 
     def __init__(self) -> None:
@@ -51,7 +51,7 @@ class PieceCache:
 
     def _clear(self) -> None:
         # Entry 0, at which all free slots point, is the empty piece.
-        self._entry_at = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._entry_at = np.zeros((1 << _SLOT_BITS) + 1, np.int32)
         self._keys = np.empty((_CACHED_PIECES, _PADDING.shape[1]), np.uint64)
         self._keys[0] = _PADDING[0]
         self._bounds, self._ids = np.zeros(2, np.int32), np.zeros(0, np.int32)
@@ -64,23 +64,26 @@ class PieceCache:
         if self._misses > _MISSES_UNTIL_STALE:
             self._clear()
         pieces = texts.flatten()
-        entries = self._find(pieces)
+        entries = self._find(pieces, choice=0)
         missed = np.flatnonzero(entries < 0)
-        new = pieces.take(missed).dictionary_encode()
-        entries[missed] = self._add(new.dictionary, encode_new)[new.indices.to_numpy()]
+        rest = pieces.take(missed).dictionary_encode()
+        found = self._find(rest.dictionary, choice=1)
+        new = np.flatnonzero(found < 0)
+        found[new] = self._add(rest.dictionary.take(new), encode_new)
+        entries[missed] = found[rest.indices.to_numpy()]
 
         starts = self._bounds.take(entries)
         lengths = self._bounds[1:].take(entries) - starts
         ids = self._ids.take(arrays.ranges(starts, lengths))
         return arrays.lists_of(ids, arrays.sums_by_list(lengths, arrays.lengths_of(texts)))
 
-    def _find(self, pieces: pa.StringArray) -> np.ndarray:
-        """The entry of each piece, or -1."""
+    def _find(self, pieces: pa.StringArray, choice: int) -> np.ndarray:
+        """The entry of each piece if it is in the chosen one of its two slots, or else -1."""
         found, keys_of = np.empty(len(pieces), np.intp), _key_reader(pieces)
         for start in range(0, len(pieces), _LOOKUP_PIECES):
             some = slice(start, start + _LOOKUP_PIECES)
             keys = keys_of(some)
-            entries = self._entry_at.take(_slots(keys))
+            entries = self._entry_at[choice:].take(_slots(keys))
             is_known = (self._keys.take(entries, axis=0) == keys).view(np.uint32) == _ALL_EQUAL
             found[some] = np.where(is_known.ravel(), entries, -1)
         return found
@@ -91,6 +94,7 @@ class PieceCache:
         """Entries for distinct new pieces. Those that get no slot last until the next call."""
         keys = _key_reader(pieces)(slice(None))
         slots, (_, lengths) = _slots(keys), arrays.bytes_of(pieces)
+        slots += self._entry_at[slots] != 0
         fitting = np.flatnonzero((lengths < _KEY_BYTES) & (self._entry_at[slots] == 0))
         _, first_for_slot = np.unique(slots[fitting], return_index=True)
         is_kept = np.zeros(len(pieces), bool)

@@ -3,23 +3,26 @@
 A block is cut into lanes of up to ``LANE_IDS`` ids. Each lane has a range coder of its own and all
 advance together, so every step is a few array operations. The lanes share one model, which starts
 empty in each block and is re-estimated from all ids coded so far whenever their number has grown
-fourfold. The decoder does the same, so no model is stored. All arithmetic is exact.
+fourfold. The decoder does the same, so no model is stored. All arithmetic is exact: doubles are
+used for their speed, and no product or dividend needs more than 52 bits.
 
 The model mixes three predictions. Order 0 is the frequency of each id. Orders 1 and 2 give the
 usual successors of the last one or two ids a share that grows with the evidence for them, and
 spread the rest as the order below does. Mixing is done on cumulative frequencies, so an id has one
 interval, whose width is its mixed probability.
 
-A block holds, in little-endian order: the magic bytes ``TWR1``; the number of ids, the size of the
-vocabulary and the CRC-32 of the ids, in 32 bits each; the number of digits of every lane and then
-the digits, in 16 bits each; and the CRC-32 of all of that.
+A block holds, in little-endian order: the magic bytes ``TWR2``; the number of ids, the size of the
+vocabulary and the CRC-32 of the ids, in 32 bits each; the digits of all lanes in the order in which
+the decoder needs them, in 16 bits each; and the CRC-32 of all of that. ``TWR1`` blocks are read
+too. They have the number of digits of every lane, and then one lane's digits after the other's.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 
 import numpy as np
 
@@ -29,14 +32,15 @@ LANE_IDS = 512
 _ID_BITS = 21
 MAX_VOCABULARY = 1 << _ID_BITS
 
-_MAGIC, _HEADER, _TRAILER = b"TWR1", "<4sIII", "<I"
+_MAGIC, _HEADER, _TRAILER = b"TWR2", "<4sIII", "<I"
+_BY_LANE_MAGIC = b"TWR1"
 
 # Probabilities are parts of 2^26, and a coder's range stays from 2^32 to 2^48.
 _PRECISION = 26
 _WHOLE = 1 << _PRECISION
 _DIGIT_BITS, _RANGE_DIGITS = 16, 3
-_DIGIT_MASK = (1 << _DIGIT_BITS) - 1
-_FULL_RANGE = 1 << _DIGIT_BITS * _RANGE_DIGITS
+_BASE = float(1 << _DIGIT_BITS)
+_FULL_RANGE, _LEAST_RANGE = _BASE**_RANGE_DIGITS, _BASE ** (_RANGE_DIGITS - 1)
 # Each order leaves at least a quarter to the one below, so this width never shrinks to nothing.
 _LEAST_WIDTH = 16
 _OWN_SHARE = 3 * _WHOLE // 4
@@ -45,121 +49,276 @@ _FIRST_ORDER_SLOTS, _SECOND_ORDER_SLOTS = 64, 8
 _SECOND_ORDER_CONTEXTS = 1 << 19
 _GROWTH = 4
 
+# Most of a lookup's time is spent waiting for memory. These sizes keep the work in the processor's
+# cache, and have no bearing on a block's bytes.
+_CACHE_LINE, _STRIP_IDS, _TRANSPOSED_ROWS = 64, 8192, 16
+# Points that agree but for so many low bits share a guess at their slot, or at their id.
+_SLOT_GUESS_SHIFT, _ID_GUESS_SHIFT = 19, 10
+_SLOTS_PER_GUESS = 4
+# A row's successors are looked up by so many low bits of their ids.
+_DIRECT_BITS = 8
+
 
 class CorruptBlock(ValueError):
     """A block is not what the encoder wrote."""
 
 
+class _Slots:
+    """Rows of slots in one array of ``cells``. A slot is a key and, beside it, one or three values.
+
+    Keys rise along a row from -1. A row that fits in a cache line is bisected. In a longer one the
+    search starts from a guess, and the whole row is read only if the slot is not near that.
+    """
+
+    def __init__(self, keys: np.ndarray, *values: np.ndarray):
+        self._keys, self._slots, self._width = keys, keys.shape[1], 1 + len(values)
+        self._row_bits = (self._slots * self._width - 1).bit_length()
+        self.cells = _aligned(self._width * (keys.size + 1))
+        np.stack([keys, *values], axis=2, out=self.cells[: -self._width].reshape(*keys.shape, -1))
+        self.cells[-self._width] = -1
+        self._guesses = self._guess() if keys[0].nbytes > _CACHE_LINE else None
+        reach = self._slots if self._guesses is None else _SLOTS_PER_GUESS
+        steps = (self._width << bit for bit in reversed(range(reach.bit_length() - 1)))
+        self._steps = [(self.cells[step:], np.array(step, np.uint8)) for step in steps]
+
+    def _guess(self) -> np.ndarray:
+        """For each row and run of points, the cell in the row from which to look for them."""
+        spans = np.diff(self._keys - 1 >> _SLOT_GUESS_SHIFT, append=_WHOLE - 1 >> _SLOT_GUESS_SHIFT)
+        cells = self._width * np.minimum(np.arange(self._slots), self._slots - _SLOTS_PER_GUESS)
+        return np.tile(_narrowed(cells), len(spans)).repeat(spans.ravel())
+
+    def search(self, rows: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The cell of each row's last key that is not above the point."""
+        found = rows << self._row_bits
+        if self._guesses is None:
+            return self._bisect(found, points)
+        runs = rows << _PRECISION - _SLOT_GUESS_SHIFT
+        runs += (points >> _SLOT_GUESS_SHIFT).astype(np.intp)
+        found += _at(self._guesses, runs).astype(np.intp)
+        following = _at(self.cells[self._width :], self._bisect(found, points))
+        # Read as unsigned, the next row's first key is above all points.
+        (far,) = (following.view(np.uint32) <= points.view(np.uint32)).nonzero()
+        if len(far):
+            rows = rows[far]
+            passed = (_at(self._keys, rows) <= points[far, None]).sum(axis=1)
+            found[far] = (rows << self._row_bits) + self._width * (passed - 1)
+        return found
+
+    def last_values(self, rows: np.ndarray) -> np.ndarray:
+        """The last cell of each row."""
+        return _at(self.cells[(1 << self._row_bits) - 1 :], rows << self._row_bits)
+
+    def _bisect(self, found: np.ndarray, points: np.ndarray) -> np.ndarray:
+        for keys_ahead, step in self._steps:
+            found += ((_at(keys_ahead, found) <= points).view(np.uint8) * step).astype(np.intp)
+        return found
+
+
 class _Order:
-    """The successors that each context had more than once, in rows of slots sorted by id."""
+    """The successors that each context had more than once, in rows of slots sorted by id.
+
+    A pair is a context times the number of ids ``seen``, plus its successor's rank among those.
+    The array of pairs is used up.
+    """
 
-    def __init__(self, contexts: np.ndarray, ids: np.ndarray, n_contexts: int, slots: int):
-        pairs = contexts.astype(np.int64) << _ID_BITS | ids
+    def __init__(self, pairs: np.ndarray, seen: np.ndarray, n_contexts: int, slots: int):
         pairs.sort()
-        repeats = pairs[1:][pairs[1:] == pairs[:-1]]
-        starts, counts = arrays.runs(repeats)
-        pairs = repeats[starts]
-        firsts, lengths = arrays.runs(pairs >> _ID_BITS)
-        by_count = np.argsort(arrays.owners(lengths) * len(ids) - counts, kind="stable")
-        lengths = np.minimum(lengths, slots - 1)
-        kept = np.sort(by_count[arrays.ranges(firsts, lengths)])
-        self.contexts, self.ids = np.divmod(pairs[kept], MAX_VOCABULARY)
+        repeats = np.zeros(len(pairs) + 1, bool)
+        np.equal(pairs[1:], pairs[:-1], out=repeats[1:-1])
+        (edges,) = (repeats[1:] != repeats[:-1]).nonzero()
+        repeated, counts = _at(pairs, edges[::2]), edges[1::2] - edges[::2]
+        contexts = (repeated // len(seen)).astype(np.int64)
+        firsts, lengths = arrays.runs(contexts)
+        crowded, kept = lengths >= slots, np.ones(len(counts), bool)
+        rivals = arrays.ranges(firsts[crowded], lengths[crowded])
+        by_count = np.argsort(contexts[rivals] * len(pairs) - counts[rivals], kind="stable")
+        kept[rivals[by_count]] = rivals - firsts[crowded].repeat(lengths[crowded]) < slots - 1
+        kept, lengths = np.flatnonzero(kept), np.minimum(lengths, slots - 1)
+        self.contexts = contexts[kept]
+        self.ids = seen[repeated[kept] - self.contexts * len(seen)]
 
         # Row 0 stays empty, for all contexts without evidence.
         self.slots, self.n_rows = slots, len(lengths) + 1
         rows = np.arange(1, self.n_rows)
-        self.row_of = np.zeros(n_contexts, np.int32)
-        self.row_of[pairs[firsts] >> _ID_BITS] = rows
-        self._filled = arrays.ranges(rows * slots + 1, lengths)
-        self.id_at = self._table(self.ids, sentinel=-1, padding=MAX_VOCABULARY)
+        self.row_of = np.zeros(n_contexts, np.min_scalar_type(self.n_rows))
+        self.row_of[contexts[firsts]] = rows
+        self._rows, self._filled = rows.repeat(lengths), arrays.ranges(rows * slots + 1, lengths)
 
-        shares = counts[kept] * _OWN_SHARE // np.bincount(contexts)[self.contexts]
-        running = self._table(shares, 0, 0).reshape(-1, slots).cumsum(axis=1, dtype=np.int32)
-        self._own_end, self._lower_share = running.ravel(), _WHOLE - running[:, -1].astype(np.int64)
+        pairs //= len(seen)
+        starts, totals = arrays.runs(pairs)
+        totals = totals[_at(self.row_of, pairs[starts]) > 0]
+        shares = counts[kept] * _OWN_SHARE // totals.repeat(lengths)
+        self._own_ends = self._table(shares, 0, 0).cumsum(axis=1, dtype=np.int32)
+        self._weights = 1 - self._own_ends[:, -1] / _WHOLE
 
     def _table(self, values: np.ndarray, sentinel: int, padding: int) -> np.ndarray:
         table = np.full(self.n_rows * self.slots, padding, np.int32)
         table[:: self.slots], table[self._filled] = sentinel, values
-        return table
-
-    def index_starts(self, lower_starts: np.ndarray) -> None:
-        """Note where each successor begins in this mixture, given where it does one below."""
-        scaled = lower_starts * self._lower_share[self._filled // self.slots] >> _PRECISION
-        self.start_at = self._table(scaled + self._own_end[self._filled - 1], 0, _WHOLE)
-        self._lower_start_at = self._table(lower_starts, 0, _WHOLE)
-
-    def search(self, table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> tuple:
-        """Each row's last slot whose entry is not above the value, and the lower order's share."""
-        rows, values = rows.astype(np.intp), values.astype(np.int32, copy=False)
-        slot, step = rows * self.slots, self.slots
-        while step := step // 2:
-            slot += (_at(table[step:], slot) <= values).view(np.uint8) * np.uint8(step)
-        return slot, _at(self._lower_share, rows)
-
-    def mix(self, place: tuple, ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple:
+        return table.reshape(self.n_rows, self.slots)
+
+    def place_successors(self, start: np.ndarray, end: np.ndarray) -> None:
+        """Note the interval of each successor in this mixture, given that in the one below."""
+        weights, own_ends = self._weights[self._rows], self._own_ends.ravel()
+        self._lower_starts = start
+        self._starts = _weighted(start, weights) + own_ends[self._filled - 1]
+        self._ends = _weighted(end, weights) + own_ends[self._filled]
+
+    @cached_property
+    def _own_end_by_lower_start(self) -> _Slots:
+        return _Slots(self._table(self._lower_starts, -1, _WHOLE), self._own_ends)
+
+    @cached_property
+    def _own_end_by_start(self) -> _Slots:
+        return _Slots(self._table(self._starts, -1, _WHOLE), self._own_ends)
+
+    @cached_property
+    def _successor_by_start(self) -> _Slots:
+        starts, ends = self._table(self._starts, -1, _WHOLE), self._table(self._ends, 0, 0)
+        return _Slots(starts, ends, self._table(self.ids, 0, 0), self._own_ends)
+
+    @cached_property
+    def _successors(self) -> tuple:
+        """The number of a successor by its row and low bits, and each one's id and interval."""
+        places = self._rows << _DIRECT_BITS | self.ids & (1 << _DIRECT_BITS) - 1
+        by_width = np.argsort((self._ends - self._starts >> 11).astype(np.uint16), kind="stable")
+        numbers = np.zeros(self.n_rows << _DIRECT_BITS, np.min_scalar_type(len(places)))
+        numbers[places[by_width]] = by_width + 1
+        entries = np.full((len(places) + 1, 4), -1, np.int32)
+        entries[1:, 0], entries[1:, 1], entries[1:, 2] = self.ids, self._starts, self._ends
+        return numbers, entries
+
+    def look_up(self, rows: np.ndarray, ids: np.ndarray) -> tuple:
+        """The intervals of most listed ids, without a search, and which ids were missed."""
+        numbers, entries = self._successors
+        places = rows.astype(np.int32) << _DIRECT_BITS | ids & (1 << _DIRECT_BITS) - 1
+        listed, start, end, _ = _at(entries, _at(numbers, places)).T
+        return start, end, listed != ids
+
+    def mix(self, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple:
         """Carry the intervals of ids from the mixture below into this one."""
-        slot, share = place
-        own_start = _at(self._own_end, slot - (_at(self.id_at, slot) == ids))
-        own_end = _at(self._own_end, slot)
-        return (start * share >> _PRECISION) + own_start, (end * share >> _PRECISION) + own_end
-
-    def unmix(self, place: tuple, points: np.ndarray) -> np.ndarray:
-        """Points that lie in the intervals of the same ids in the mixture below."""
-        slot, share = place
-        scaled = ((points - _at(self._own_end, slot)) << _PRECISION) + (_WHOLE - 1)
-        return np.maximum(_quotient(scaled, share), _at(self._lower_start_at, slot))
+        rows, slots = rows.astype(np.intp), self._own_end_by_lower_start
+        found, weight = slots.search(rows, start), _at(self._weights, rows)
+        own_end = _at(slots.cells[1:], found)
+        own_start, (listed,) = own_end.copy(), (_at(slots.cells, found) == start).nonzero()
+        own_start[listed] = _at(slots.cells, _at(found, listed) - 1)
+        own_start += _weighted(start, weight)
+        own_end += _weighted(end, weight)
+        return own_start, own_end
+
+    def locate(self, rows: np.ndarray, points: np.ndarray, below: Callable) -> tuple:
+        """The ids at the points, and their intervals. ``below`` gives those of the order below."""
+        rows, slots = rows.astype(np.intp), self._own_end_by_start
+        found = slots.search(rows, points)
+        listed, own_end = _at(slots.cells, found), _at(slots.cells[1:], found)
+        found -= 1
+        own_start = _at(slots.cells, found)
+        # Where the slot's successor begins in the weighted mixture below; negative for a sentinel.
+        listed -= own_start
+        weight = (_WHOLE - slots.last_values(rows)).astype(np.float64)
+        weight *= 1 / _WHOLE
+
+        ids, start, end = below(_unweighted(np.maximum(points - own_end, listed), weight))
+        start, end = _weighted(start, weight), _weighted(end, weight)
+        own_start -= own_end
+        own_start *= (start == listed).astype(np.int32)
+        start += own_start
+        start += own_end
+        end += own_end
+        return ids, start, end
+
+    def locate_listed_first(self, rows: np.ndarray, points: np.ndarray, below: Callable) -> tuple:
+        """The same, but only ids that are not listed in their rows go to the order below."""
+        rows, slots = rows.astype(np.intp), self._successor_by_start
+        found = slots.search(rows, points)
+        start, end, ids = (_at(slots.cells[field:], found) for field in range(3))
+
+        (rest,) = (points >= end).nonzero()
+        own, weight = _at(slots.cells[3:], found[rest]), _at(self._weights, rows[rest])
+        ids[rest], *lower = below(_unweighted(points[rest] - own, weight))
+        start[rest], end[rest] = (_weighted(bound, weight) + own for bound in lower)
+        return ids, start, end
 
 
 class _Model:
     """The mixed prediction after a ``history`` of one row per step, below two rows of zeros."""
 
     def __init__(self, history: np.ndarray, vocabulary: int):
-        ids, last, before_last = history[2:].ravel(), history[1:-1].ravel(), history[:-2].ravel()
+        ids, last, before_last = _with_predecessors(history)
         # All ids share the weight of one more occurrence of each id that has been seen.
         counts = np.bincount(ids, minlength=vocabulary)
-        spare = _WHOLE - _LEAST_WIDTH * vocabulary
-        widths = counts * spare // (len(ids) + np.count_nonzero(counts) + 1)
-        self._bounds = arrays.offsets_from(widths + (_WHOLE - widths.sum()) // vocabulary)
-        self._first = _Order(last, ids, vocabulary, _FIRST_ORDER_SLOTS)
-        self._class_bits = (_SECOND_ORDER_CONTEXTS // self._first.n_rows).bit_length()
-        _, contexts = self._contexts(last, before_last)
-        n_contexts = self._first.n_rows << self._class_bits
-        self._second = _Order(contexts, ids, n_contexts, _SECOND_ORDER_SLOTS)
+        seen, spare = np.flatnonzero(counts > 0), _WHOLE - _LEAST_WIDTH * vocabulary
+        widths = np.zeros(vocabulary, np.int64)
+        widths[seen] = counts[seen] * spare // (len(ids) + len(seen) + 1)
+        widths += (_WHOLE - widths.sum()) // vocabulary
+        self._bounds = arrays.offsets_from(widths).astype(np.int32)
+        rank_of = np.zeros(vocabulary, np.uint32)
+        rank_of[seen] = np.arange(len(seen))
+        ranks = [_at(rank_of, ids[some]) for some in _strips(len(ids))]
+
+        def order(contexts_of: Callable, n_contexts: int, slots: int) -> _Order:
+            # Pairs that fit in 32 bits sort twice as fast.
+            pairs = np.empty(len(ids), np.uint32 if n_contexts * len(seen) < 1 << 32 else np.int64)
+            for some, own_ranks in zip(_strips(len(ids)), ranks):
+                pairs[some] = contexts_of(some).astype(pairs.dtype) * len(seen) + own_ranks
+            return _Order(pairs, seen, n_contexts, slots)
+
+        def second_contexts(some: slice) -> np.ndarray:
+            return self._contexts(last[some], before_last[some])[1]
+
+        first = self._first = order(last.__getitem__, vocabulary, _FIRST_ORDER_SLOTS)
+        first.place_successors(*self._plain_intervals(first.ids))
+        bits = self._class_bits = (_SECOND_ORDER_CONTEXTS // first.n_rows).bit_length()
+        second = self._second = order(second_contexts, first.n_rows << bits, _SECOND_ORDER_SLOTS)
+        second.place_successors(*self._first_order_intervals(second.contexts >> bits, second.ids))
 
     def _contexts(self, last: np.ndarray, before_last: np.ndarray) -> tuple:
         """First-order rows, and second-order contexts: these with the older id's low bits."""
         rows = _at(self._first.row_of, last)
-        return rows, rows << self._class_bits | before_last & (1 << self._class_bits) - 1
-
-    def _first_order_intervals(self, place: tuple, ids: np.ndarray) -> tuple:
-        return self._first.mix(place, ids, _at(self._bounds, ids), _at(self._bounds[1:], ids))
-
-    def intervals(self, ids: np.ndarray, last: np.ndarray, before_last: np.ndarray) -> tuple:
-        """Where the given ids start and end."""
-        first, second = self._first, self._second
-        rows, contexts = self._contexts(last, before_last)
-        lower = self._first_order_intervals(first.search(first.id_at, rows, ids), ids)
-        place = second.search(second.id_at, _at(second.row_of, contexts), ids)
-        return second.mix(place, ids, *lower)
-
-    def invert(self) -> None:
-        """Prepare for ``locate``."""
-        first, second = self._first, self._second
-        first.index_starts(self._bounds[first.ids])
-        place = first.search(first.id_at, second.contexts >> self._class_bits, second.ids)
-        second.index_starts(self._first_order_intervals(place, second.ids)[0])
+        contexts = rows.astype(np.int32)
+        contexts <<= self._class_bits
+        contexts |= before_last & (1 << self._class_bits) - 1
+        return rows, contexts
+
+    def _plain_intervals(self, ids: np.ndarray) -> tuple:
+        ids = ids.astype(np.intp, copy=False)
+        return _at(self._bounds, ids), _at(self._bounds[1:], ids)
+
+    def _first_order_intervals(self, rows: np.ndarray, ids: np.ndarray) -> tuple:
+        return self._first.mix(rows, *self._plain_intervals(ids))
+
+    def intervals(self, ids: np.ndarray, last: np.ndarray, before_last: np.ndarray) -> np.ndarray:
+        """Where the given ids start and end, worked out for one order after the other."""
+        start, end = intervals = np.empty((2, len(ids)), np.int32)
+        contexts, is_missed = np.empty(len(ids), np.int32), np.empty(len(ids), bool)
+        for some in _strips(len(ids)):
+            rows, contexts[some] = self._contexts(last[some], before_last[some])
+            start[some], end[some], is_missed[some] = self._first.look_up(rows, ids[some])
+        (missed,) = is_missed.nonzero()
+        for some in map(missed.__getitem__, _strips(len(missed))):
+            rows = _at(contexts, some) >> self._class_bits
+            start[some], end[some] = self._first_order_intervals(rows, _at(ids, some))
+        rows = [_at(self._second.row_of, contexts[some]) for some in _strips(len(ids))]
+        for some, own_rows in zip(_strips(len(ids)), rows):
+            start[some], end[some] = self._second.mix(own_rows, start[some], end[some])
+        return intervals
+
+    @cached_property
+    def _id_guesses(self) -> np.ndarray:
+        """For each run of points, the id that holds its last at order 0."""
+        ids = _narrowed(np.arange(len(self._bounds) - 1))
+        return ids.repeat(np.diff(np.append(self._bounds[:-1], _WHOLE) >> _ID_GUESS_SHIFT))
+
+    def _locate_plain(self, points: np.ndarray) -> tuple:
+        ids = _at(self._id_guesses, points >> _ID_GUESS_SHIFT).astype(np.intp)
+        (missed,) = (points < _at(self._bounds, ids)).nonzero()
+        ids[missed] = self._bounds[1:-1].searchsorted(points[missed], "right")
+        return ids, *self._plain_intervals(ids)
 
     def locate(self, points: np.ndarray, last: np.ndarray, before_last: np.ndarray) -> tuple:
         """The ids whose intervals hold the points, and where those start and end."""
-        first, second = self._first, self._second
         rows, contexts = self._contexts(last, before_last)
-        upper = second.search(second.start_at, _at(second.row_of, contexts), points)
-        points = second.unmix(upper, points)
-        lower = first.search(first.start_at, rows, points)
-        points, ids = first.unmix(lower, points), _at(first.id_at, lower[0]).astype(np.intp)
-        unlisted = np.flatnonzero(points >= _at(self._bounds, ids + 1))
-        ids[unlisted] = self._bounds[1:-1].searchsorted(points[unlisted], "right")
-        return ids, *second.mix(upper, ids, *self._first_order_intervals(lower, ids))
+        below = partial(self._first.locate_listed_first, rows, below=self._locate_plain)
+        return self._second.locate(_at(self._second.row_of, contexts), points, below)
 
 
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -170,51 +329,49 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         raise ValueError("an id lies outside the vocabulary")
     lanes, steps = _shape(len(ids))
     grid = np.zeros((2 + steps, lanes), np.int32)
-    grid[2:] = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T
+    _transpose(np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps), grid[2:])
 
     # A lane's code is the sum of its intervals' starts, each added at the digit it had reached.
-    sums = np.zeros((2 * steps + _RANGE_DIGITS, lanes), np.int64)
-    cells, cursor, extent = sums.ravel(), np.arange(lanes), np.full(lanes, _FULL_RANGE)
+    low, extent, shifts = np.zeros(lanes), np.full(lanes, _FULL_RANGE), []
     for model, period in _periods(grid, vocabulary):
-        for row in period:
-            start, end = model.intervals(grid[row], grid[row - 1], grid[row - 2])
-            unit = extent >> _PRECISION
-            np.add.at(cells, cursor, unit * start)
-            extent, digits = _widen(unit * (end - start))
-            cursor += digits * lanes
+        intervals = model.intervals(*_with_predecessors(grid[period.start - 2 : period.stop]))
+        for start, end in zip(*intervals.reshape(2, -1, lanes)):
+            unit = np.floor(extent * (1 / _WHOLE))
+            low += unit * start
+            np.multiply(unit, end - start, out=extent)
+            for shifted in _widen(extent):
+                shifts.append((shifted, _at(low, shifted).astype(np.int64)))
+                low[shifted] = 0
 
-    lengths = cursor // lanes + _RANGE_DIGITS
     header = struct.pack(_HEADER, _MAGIC, len(ids), vocabulary, _checksum(ids))
-    block = header + lengths.astype("<u2").tobytes() + _digits(sums, lengths).tobytes()
+    block = header + _digits(shifts, low).tobytes()
     return block + struct.pack(_TRAILER, zlib.crc32(block))
 
 
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block. Raises ``CorruptBlock`` if its bytes or its ids fail their checksums."""
     body, trailer = block[: -struct.calcsize(_TRAILER)], block[-struct.calcsize(_TRAILER) :]
-    if not body.startswith(_MAGIC) or struct.pack(_TRAILER, zlib.crc32(body)) != trailer:
+    is_intact = struct.pack(_TRAILER, zlib.crc32(body)) == trailer
+    if not (is_intact and body.startswith((_MAGIC, _BY_LANE_MAGIC))):
         raise CorruptBlock("a block's bytes do not match their checksum")
     _, n_ids, vocabulary, checksum = struct.unpack_from(_HEADER, body)
     lanes, steps = _shape(n_ids)
-    words = np.frombuffer(body + bytes(4), "<u2", offset=struct.calcsize(_HEADER)).astype(np.uint32)
-    two_digits = words[:-1] << _DIGIT_BITS | words[1:]
-    cursor = lanes + arrays.offsets_from(words[:lanes].astype(np.int64))[:-1]
-    code = words[cursor].astype(np.int64) << 2 * _DIGIT_BITS | two_digits[cursor + 1]
-    cursor += _RANGE_DIGITS
+    next_digits, code = _digit_reader(body, lanes), np.zeros(lanes)
+    for _ in range(_RANGE_DIGITS):
+        code = code * _BASE + next_digits(np.arange(lanes))
 
     grid, extent = np.zeros((2 + steps, lanes), np.int32), np.full(lanes, _FULL_RANGE)
     for model, period in _periods(grid, vocabulary):
-        model.invert()
         for row in period:
-            unit = extent >> _PRECISION
-            point = _quotient(code, unit)
+            unit = np.floor(extent * (1 / _WHOLE))
+            point = (code / unit).astype(np.int32)
             grid[row], start, end = model.locate(point, grid[row - 1], grid[row - 2])
-            extent, digits = _widen(unit * (end - start))
-            bits = digits * _DIGIT_BITS
-            code = (code - unit * start) << bits | _at(two_digits, cursor) >> 2 * _DIGIT_BITS - bits
-            cursor += digits
+            code -= unit * start
+            np.multiply(unit, end - start, out=extent)
+            for shifted in _widen(extent):
+                code[shifted] = _at(code, shifted) * _BASE + next_digits(shifted)
 
-    ids = grid[2:].T.ravel()[:n_ids]
+    ids = _transpose(grid[2:], np.empty((lanes, steps), np.int32)).ravel()[:n_ids]
     if _checksum(ids) != checksum:
         raise CorruptBlock("a block's ids do not match their checksum")
     return ids
@@ -235,31 +392,91 @@ def _periods(grid: np.ndarray, vocabulary: int) -> Iterator[tuple[_Model, range]
         done = until
 
 
-def _widen(extent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shift narrow ranges left by whole digits, and say by how many."""
-    digits = (extent < 1 << 2 * _DIGIT_BITS).astype(np.int64) + (extent < 1 << _DIGIT_BITS)
-    return extent << digits * _DIGIT_BITS, digits
+def _with_predecessors(grid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids from a grid's third row on, and those one and two steps before each."""
+    return grid[2:].ravel(), grid[1:-1].ravel(), grid[:-2].ravel()
+
+
+def _strips(n_ids: int) -> Iterator[slice]:
+    return (slice(start, start + _STRIP_IDS) for start in range(0, n_ids, _STRIP_IDS))
+
+
+def _transpose(matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
+    for row in range(0, len(matrix), _TRANSPOSED_ROWS):
+        out[:, row : row + _TRANSPOSED_ROWS] = matrix[row : row + _TRANSPOSED_ROWS].T
+    return out
 
 
-def _digits(sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Resolve the carries of three-digit sums, and lay the lanes' digits end to end."""
-    digits, carry = np.zeros((lengths.max(), len(lengths)), "<u2"), 0
-    for place in reversed(range(len(digits))):
-        if place >= _RANGE_DIGITS - 1:
-            carry = carry + sums[place - (_RANGE_DIGITS - 1)]
-        digits[place], carry = carry & _DIGIT_MASK, carry >> _DIGIT_BITS
-    return digits.T[np.arange(len(digits)) < lengths[:, None]]
+def _widen(extent: np.ndarray) -> Iterator[np.ndarray]:
+    """Shift narrow ranges left in place, a digit at a time, and give the lanes of each shift."""
+    (narrow,) = (extent < _LEAST_RANGE).nonzero()
+    while len(narrow):
+        extent[narrow] = wider = _at(extent, narrow) * _BASE
+        yield narrow
+        narrow = narrow[(wider < _LEAST_RANGE).nonzero()]
+
+
+def _digits(shifts: list[tuple[np.ndarray, np.ndarray]], last_sums: np.ndarray) -> np.ndarray:
+    """The digit that each shift brings in. Carries run back through the sums held before each."""
+    carry, digits = last_sums.astype(np.int64), []
+    for lanes, sums in reversed([(np.arange(len(carry)), 0)] * _RANGE_DIGITS + shifts):
+        carried = _at(carry, lanes)
+        digits.append(carried.astype("<u2"))
+        carry[lanes] = (carried >> _DIGIT_BITS) + sums
+    return np.concatenate(digits[::-1], dtype="<u2")
+
+
+def _digit_reader(body: bytes, n_lanes: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the next digit of each of some lanes."""
+    words, read = np.frombuffer(body, "<u2", offset=struct.calcsize(_HEADER)), 0
+
+    def in_order(lanes: np.ndarray) -> np.ndarray:
+        nonlocal read
+        read += len(lanes)
+        if read > len(words):
+            raise CorruptBlock("a block's digits end before its ids do")
+        return words[read - len(lanes) : read]
+
+    if body.startswith(_MAGIC):
+        return in_order
+    cursor = n_lanes + arrays.offsets_from(words[:n_lanes].astype(np.int64))
+
+    def by_lane(lanes: np.ndarray) -> np.ndarray:
+        cursor[lanes] += 1
+        return _at(words, cursor[lanes] - 1)
+
+    return by_lane
 
 
 def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Look up places that are known to lie in the table, at half the cost of checking them."""
-    return table.take(places, mode="wrap")
+    return table.take(places, 0, None, "wrap")
+
+
+def _weighted(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Where points of a lower mixture lie once it has shrunk to its weight."""
+    scaled = points.astype(np.float64)
+    scaled *= weights
+    return scaled.astype(np.int32)
+
+
+def _unweighted(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The last points of a lower mixture that shrink to the given ones."""
+    scaled = points.astype(np.float64)
+    scaled += 1 - 1 / _WHOLE
+    scaled /= weights
+    return scaled.astype(np.int32)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max()))
 
 
-def _quotient(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
-    """Integer division through doubles, which is much faster and exact below 2^52."""
-    return (dividend / divisor).astype(np.int64)
+def _aligned(n_cells: int) -> np.ndarray:
+    """Zeroed cells of 32 bits that begin at a cache line."""
+    cells = np.zeros(n_cells + _CACHE_LINE, np.int32)
+    return cells[-cells.ctypes.data % _CACHE_LINE // cells.itemsize :][:n_cells]
 
 
 def _checksum(ids: np.ndarray) -> int:
-    return zlib.crc32(ids.astype("<u4"))
+    return zlib.crc32(np.ascontiguousarray(ids, "<i4"))

@@ -36,7 +36,8 @@ def write_tokens(
     ``tokenizer`` is the JSON of a ``tokenizers`` file; no special tokens are added. A null or empty
     text is just the end id. Null ids come last, equal ids are ordered by a hash of their texts,
     and repeated rows are all written. A block ends with the document that brings it to
-    ``block_ids`` ids. The texts are shuffled once, into ranges of ids.
+    ``block_ids`` ids, or takes the rest of its shard if that has fewer than half as many. The texts
+    are shuffled once, into ranges of ids.
     """
     encoder = TextEncoder(tokenizer)
     if block_ids < 1 or not 0 <= end_id < encoder.vocabulary:
@@ -89,11 +90,28 @@ def _in_blocks(documents: Iterable[pa.RecordBatch], block_ids: int) -> Iterator[
         yield pa.concat_batches(held)
 
 
+def _without_short_tail(
+    blocks: Iterable[pa.RecordBatch], block_ids: int
+) -> Iterator[pa.RecordBatch]:
+    """A short block takes as many coding steps as a full one, so it joins the block before it."""
+    held = None
+    for block in blocks:
+        if held is None:
+            held = block
+        elif 2 * len(block["ids"].flatten()) < block_ids:
+            held = pa.concat_batches([held, block])
+        else:
+            yield held
+            held = block
+    if held is not None:
+        yield held
+
+
 def _write_shard(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int, block_ids: int
 ) -> Iterator[pa.RecordBatch]:
-    offset = 0
-    for block in _in_blocks(_tokenized(batches, encoder.value, end_id), block_ids):
+    offset, blocks = 0, _in_blocks(_tokenized(batches, encoder.value, end_id), block_ids)
+    for block in _without_short_tail(blocks, block_ids):
         ids = block["ids"].flatten().to_numpy()
         row = {
             "shard": pa.array([TaskContext.get().partitionId()], pa.int32()),
