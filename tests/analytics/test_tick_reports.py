@@ -129,3 +129,16 @@ def test_a_follower_may_come_exactly_at_the_delay(spark):
         microstructure.quote_drift_by_delay(ticks, (4, 5, 10)).drop("product_id"),
         [(4, 3, 0, None, None), (5, 3, 2, 4250.0, 6000.0), (10, 3, 2, 5500.0, 6000.0)],
     )
+
+
+def test_drift_skips_unusable_quotes_and_counts_each_instant_once(spark):
+    unusable = [tick(1, product_id=None), tick(event_time=None), tick(2, bid=None)]
+    unusable += [quote(3, math.nan, 100.0), quote(4, 101.0, 100.0)]
+    copies = [quote(0, 100.0, 100.0) | {"tick_id": 50}] * 2
+    tied = [quote(5, 150.0, 150.0) | {"tick_id": 61}, quote(5, 300.0, 300.0) | {"tick_id": 60}]
+    ticks = tick_frame(spark, *unusable, *copies, *tied, tick(product_id=" "))
+    assert_same_rows(
+        microstructure.quote_drift_by_delay(ticks, (5,)),
+        [(AAA, 5, 2, 1, 5000.0, 5000.0), ("", 5, 1, 0, None, None)],
+    )
+    assert microstructure.quote_drift_by_delay(tick_frame(spark)).isEmpty()

@@ -31,6 +31,22 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return explain(frame._jdf.queryExecution(), mode)
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a frame's plan, and count the rows that all its shuffles write."""
+    frame.collect()
+    rows, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+    return rows
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """Plain tuples, with timestamps as UTC datetimes whatever the machine's time zone."""
     if isinstance(result, DataFrame):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.builders import NOON, at, bar, bar_frame, frame, tick, tick_frame
-from tests.compare import column_of, plan_of
+from tests.compare import column_of, plan_of, shuffled_rows
 from tickwright.analytics.candles import range_bars
 from tickwright.analytics.microstructure import quote_drift_by_delay
 from tickwright.analytics.viewers import requested_bars
@@ -103,3 +103,8 @@ def test_all_the_jobs_of_a_step_together_scan_the_ticks_this_often(spark, step,
     given = tick_frame(spark, *(tick(second) for second in range(50)))
     step(given.mapInArrow(counting, given.schema)).collect()
     assert rows_read.value == 50 * scans
+
+
+def test_a_quote_is_shuffled_once_for_all_its_delays(spark):
+    given = tick_frame(spark, *(tick(second) for second in range(3000)))
+    assert 3000 <= shuffled_rows(quote_drift_by_delay(given)) < 1.25 * 3000

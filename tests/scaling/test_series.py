@@ -123,6 +123,26 @@ def test_an_asof_join_answers_with_the_latest_fact_so_far(spark, tiny_sizes):
     assert_same_rows(answered, [(key, time, n, latest(key, time)) for key, time, n in asked])
 
 
+@pytest.mark.parametrize("delays", [(0, 2, 25), (-7, 3, 3), ()])
+def test_a_frame_answers_its_own_questions_after_each_delay(spark, tiny_sizes, delays):
+    rng = random.Random(5)
+    seconds = [*rng.choices(range(60), k=150), *[20] * 100]
+    rows = [(rng.choice("aab"), s, rng.choice([None, s + rng.random()])) for s in seconds]
+    given = spark.createDataFrame(
+        [(key, at(second), value) for key, second, value in rows],
+        "key string, at timestamp, value double",
+    )
+
+    def latest(key, second):
+        known = (value for of, since, value in rows if of == key and since <= second)
+        return max(filter(None, known), default=None)
+
+    assert_same_rows(
+        asof_join(given, F.col("value"), ["key"], "at", "fact", delays=delays),
+        [(key, at(s), value, d, latest(key, s + d)) for key, s, value in rows for d in delays],
+    )
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("broadcast_rows", [2, 100], ids=["salted", "broadcast"])
 def test_a_lookup_equals_a_join_on_both_sides_of_its_size_limit(spark, points, how, broadcast_rows):

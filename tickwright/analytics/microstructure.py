quote_drift_by_delay: shuffle each quote once for all delays

Symptom: The query shuffled 182 MB for 0.07 GB of ticks.
Evidence: Its as-of join shuffled and sorted 5,554,632 rows (144 MB) for 1.39 million quotes: each quote once as a fact and once more per delay.
Fix: asof_join can join a frame with itself and answer several delays from one sorted row. A row is copied only to another slice in which one of its delays ends, so busy products stay spread without a broadcast.
Effect: at 1 GB of input CPU 533 -> 341 s, shuffle 1.74 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 370 -> 235 MB; at 6 GB of input CPU 2178 -> 1175 s, shuffle 10.52 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 604 -> 438 MB; with hot keys, at 1 GB of input CPU 519 -> 338 s, shuffle 1.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 370 -> 269 MB.

@@ -18,7 +18,7 @@ from tickwright.analytics.selection import (
 )
 from tickwright.config import FIFTEEN_MINUTES, FIVE_MINUTES, QUALITY_TIERS, Resolution
 from tickwright.functions.numbers import floor_to
-from tickwright.functions.times import MICROS, seconds_after, window_start
+from tickwright.functions.times import MICROS, window_start
 from tickwright.operators.scoring import with_mid_price
 from tickwright.scaling.asof import asof_join
 from tickwright.scaling.series import earlier, over_neighbours, so_far
@@ -111,16 +111,8 @@ def quote_drift_by_delay(ticks: DataFrame, delays: Sequence[int] = TIER_DELAYS)
     delay is found by an as-of join, so the work does not grow with the quotes in between.
     """
     standing = cut_lineage(standing_quotes(quotes(ticks)).select("product_id", "event_time", "mid"))
-    repeated = standing.withColumn("delay_seconds", F.explode(F.lit(list(delays))))
-    followed = asof_join(
-        repeated.withColumn("at", seconds_after("event_time", "delay_seconds")),
-        standing.selectExpr(
-            "product_id", "event_time AS at", "struct(event_time, mid) AS follower"
-        ),
-        QUOTES.keys,
-        "at",
-        "follower",
-    )
+    quote = F.struct("event_time", "mid")
+    followed = asof_join(standing, quote, QUOTES.keys, "event_time", "follower", delays=delays)
     drift = "IF(follower.event_time > event_time, abs(follower.mid / mid - 1) * 10000, NULL)"
     return (
         followed.withColumn("drift", F.expr(drift))

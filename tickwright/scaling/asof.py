@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions.times import MICROS, seconds_after
 from tickwright.scaling.series import with_running_max
-from tickwright.scaling.slices import Series, with_balanced_slices
+from tickwright.scaling.slices import SLICE, Series, with_balanced_slices
 
 # Rows of one side at one instant take any of this many turns, so that a burst can be sliced.
 _TURNS = 1024
@@ -16,28 +17,75 @@ _TURNS = 1024
 
 def asof_join(
     questions: DataFrame,
-    facts: DataFrame,
+    facts: DataFrame | Column,
     keys: Sequence[str],
     at: str,
     fact: str,
     like: DataFrame | None = None,
+    delays: Sequence[int] | None = None,
 ) -> DataFrame:
     """Give each question the greatest ``fact`` of its key that is known at or before its time.
 
     Both sides have the non-null ``keys`` and the timestamp ``at``. Make ``fact`` a struct that
     leads with whatever "latest" means; it is null for questions asked before any fact. ``like``
     may be a cheaper frame whose keys and times are distributed like those of both sides together.
+
+    To join a frame with itself, give as ``facts`` the column that each question states at its own
+    time. With ``delays``, a question is answered once for each, as of so many ``delay_seconds``
+    later. Either way a row is shuffled once per slice that needs it, not once per use.
     """
     carried = [name for name in questions.columns if name not in (*keys, at)]
-    known = facts.select(*keys, at, fact, _turn([fact]).alias("_turn"))
-    asked = questions.withColumn("_turn", _TURNS + _turn([at, *carried]))
-    events = known.unionByName(asked, allowMissingColumns=True)
-    if like is not None:
-        like = like.withColumn("_turn", 2 * _turn(like.columns))
-    series = Series(tuple(keys), (at, "_turn"))
-    sliced = with_balanced_slices(events, series, like)
-    answered = with_running_max(sliced, series, fact, F.col(fact))
-    return answered.where(F.col("_turn") >= _TURNS).select(*questions.columns, fact)
+    asked = questions.withColumns({"_turn": _turn([at, *carried]), "_asks": F.lit(True)})
+    if isinstance(facts, Column):
+        events = asked.withColumn(fact, facts)
+    else:
+        known = facts.select(*keys, at, fact, _turn([fact]).alias("_turn"))
+        events = known.unionByName(asked, allowMissingColumns=True)
+
+    keys, waits = tuple(keys), sorted(set(delays or [0]))
+    sliced = _in_needed_slices(events, keys, at, fact, waits, events if like is None else like)
+    timed = sliced.withColumn(at, F.unix_micros(at))
+    ahead = {f"_answer_{wait}": wait * MICROS for wait in waits}
+    answered = with_running_max(timed, Series(keys, (at,)), fact, F.col(fact), ahead)
+
+    delay, each_delay = F.col("_delay"), F.lit([0] if delays is None else list(delays))
+    labels = [] if delays is None else [delay.alias("delay_seconds")]
+
+    def of_delay(prefix: str) -> Column:
+        return F.coalesce(*(F.when(delay == wait, F.col(f"{prefix}_{wait}")) for wait in waits))
+
+    return (
+        answered.withColumn("_delay", F.explode(each_delay.cast("array<int>")))
+        .where(of_delay("_asked_in") == F.col(SLICE))
+        .withColumns({at: F.timestamp_micros(at), fact: of_delay("_answer")})
+        .select(*questions.columns, *labels, fact)
+    )
+
+
+def _in_needed_slices(
+    events: DataFrame, keys: tuple[str, ...], at: str, fact: str, waits: list[int], like: DataFrame
+) -> DataFrame:
+    """Each row once in every slice where it states its fact or is ``_asked_in`` after a wait.
+
+    Cuts are chosen from all those moments, so the questions that follow a burst are spread too.
+    """
+    moments = (
+        like.withColumn("_turn", 2 * _turn(like.columns))
+        .withColumn("_wait", F.explode(F.lit(sorted({0, *waits}))))
+        .withColumn(at, seconds_after(at, "_wait"))
+    )
+    dues = {f"_due_{wait}": seconds_after(at, F.lit(wait)) for wait in waits}
+    dated = events.withColumns({**dues, "_due_turn": _TURNS + F.col("_turn")})
+    asked_in = {f"_asked_in_{wait}": Series(keys, (f"_due_{wait}", "_due_turn")) for wait in waits}
+    needs = {name: F.when(F.col("_asks"), F.col(name)) for name in asked_in}
+    needs["_stated_in"] = F.when(F.isnotnull(fact), F.col(SLICE))
+    return (
+        with_balanced_slices(dated, Series(keys, (at, "_turn")), moments, also_by=asked_in)
+        .withColumns(needs)
+        .withColumn(SLICE, F.explode(F.array_distinct(F.array(*needs))))
+        .where(F.isnotnull(SLICE))
+        .withColumn(fact, F.when(F.col(SLICE) == F.col("_stated_in"), F.col(fact)))
+    )
 
 
 def _turn(columns: Sequence[str]) -> Column:

@@ -95,16 +95,27 @@ def _carries(
     )
 
 
-def with_running_max(sliced: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
+def with_running_max(
+    sliced: DataFrame,
+    series: Series,
+    name: str,
+    value: Column,
+    ahead: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Add the greatest non-null ``value`` of the series so far.
 
     With a struct that leads with the time, this carries the latest observation forward, which
-    makes an as-of join out of a union.
+    makes an as-of join out of a union. If the order is one whole number, ``ahead`` may name further
+    maxima to add, each of which reaches so far past the row, though never out of its slice.
     """
+    local = series.within_slice()
+    frames = {name: so_far(local)}
+    for other, distance in (ahead or {}).items():
+        frames[other] = local.rangeBetween(Window.unboundedPreceding, distance)
     return (
-        sliced.withColumn(name, F.max(value).over(so_far(series.within_slice())))
+        sliced.withColumns({column: F.max(value).over(rows) for column, rows in frames.items()})
         .join(_carries(sliced, series, F.max(value), F.max), [*series.keys, SLICE])
-        .withColumn(name, F.greatest(name, "_carry"))
+        .withColumns({column: F.greatest(column, "_carry") for column in frames})
         .drop("_carry")
     )
 

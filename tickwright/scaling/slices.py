@@ -7,6 +7,7 @@ A slice number never falls along a series, which is all that the operators in ``
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,7 +56,11 @@ def with_fixed_slices(frame: DataFrame, position: ColumnOrName, width: int) -> D
 
 
 def with_balanced_slices(
-    frame: DataFrame, series: Series, like: DataFrame | None = None, count: int | None = None
+    frame: DataFrame,
+    series: Series,
+    like: DataFrame | None = None,
+    count: int | None = None,
+    also_by: Mapping[str, Series] | None = None,
 ) -> DataFrame:
     """Slice series that are ordered by timestamps and numbers, however lopsided and bursty.
 
@@ -67,11 +72,21 @@ def with_balanced_slices(
     ``like`` is measured instead of ``frame`` if given: a frame with about the same distribution
     that is cheaper to scan, such as the same rows before they were deduplicated. ``count`` asks
     for about that many slices instead of leaving their number to the session's settings.
+    ``also_by`` names further columns to add: the slices in which other orders would put a row.
     """
     coordinates = _coordinates(frame, series)
     cuts = _choose_cuts((frame if like is None else like).select(*coordinates), count)
+    for name, other in (also_by or {}).items():
+        frame = _with_slice(frame, name, _coordinates(frame, other), cuts)
+    return _with_slice(frame, SLICE, coordinates, cuts)
+
+
+def _with_slice(
+    frame: DataFrame, name: str, coordinates: list[Column], cuts: np.ndarray
+) -> DataFrame:
+    """Add how many of the cuts lie at or before each row's coordinates."""
     if not len(cuts):
-        return frame.withColumn(SLICE, F.lit(0).cast("long"))
+        return frame.withColumn(name, F.lit(0).cast("long"))
 
     # Coordinates are folded into one number, for rows and cuts alike, until all cuts differ.
     place, cut_places, base = coordinates[0], cuts[:, 0], 2 * len(cuts) + 1
@@ -81,7 +96,7 @@ def with_balanced_slices(
         frame, major = _with_digit(frame, "_major", place, cut_places)
         frame, minor = _with_digit(frame, "_minor", coordinate, cut_values)
         place, cut_places = F.col("_major") * base + F.col("_minor"), major * base + minor
-    return _with_rank(frame, SLICE, place, cut_places).drop("_major", "_minor")
+    return _with_rank(frame, name, place, cut_places).drop("_major", "_minor")
 
 
 def _coordinates(frame: DataFrame, series: Series) -> list[Column]:
