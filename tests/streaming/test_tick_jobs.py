@@ -6,6 +6,7 @@ from tickwright.schemas import INT, STORED_TICK, schema_of
 from tickwright.streaming.dedupe import UniqueTicks
 from tickwright.streaming.lateness import LateTicks
 from tickwright.streaming.ordered import ConvertedPrices, PriceJumpAlerts, SilenceAlerts
+from tickwright.streaming.runtime import await_all
 from tickwright.streaming.windows import BarRevisions, ClosedBars, SlidingStats
 
 DELIVERED_TICK = schema_of(STORED_TICK, delivery=INT)
@@ -83,6 +84,24 @@ def test_a_trade_takes_a_rate_that_arrives_after_it(spark, tmp_path, ticks):
     assert column_of(job.tail.into(2), "tick_id") == [3]
 
 
+def test_converting_reads_each_tick_once_and_lets_go_of_the_batch(spark, tmp_path, ticks):
+    persisted = spark.sparkContext._jsc.getPersistentRDDs
+    job, before = ConvertedPrices(spark, str(tmp_path)), set(persisted())
+    query = job.start(ticks.deliver(tick(0), tick(20, 0.5, product_id="BBB-AAA"), tick(900)))
+    await_all([query])
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    assert set(persisted()) <= before
+
+
+def test_converting_keeps_repeats_and_skips_unusable_ticks(spark, tmp_path, ticks):
+    job, trade = ConvertedPrices(spark, str(tmp_path)), tick(20, 0.5, product_id="BBB-AAA")
+    unusable = [tick(product_id=None), tick(product_id=""), tick(event_time=None), tick(9, None)]
+    assert job.drain(ticks.deliver(*unusable)).isEmpty()
+    job.drain(ticks.deliver(tick(0), tick(0, 120.0), *[trade | {"tick_id": 50}] * 2))
+    converted = job.drain(ticks.deliver(*unusable))
+    assert rows_of(converted.select("tick_id", "cash_price")) == [(50, 60.0)] * 2
+
+
 def test_a_tick_from_before_the_settled_results_is_set_aside(spark, tmp_path, ticks):
     job = SilenceAlerts(spark, str(tmp_path))
     job.drain(ticks.deliver(tick(0), tick(400), tick(600)))

@@ -15,6 +15,7 @@ from abc import abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -177,6 +178,14 @@ class ConvertedPrices(OrderedJob):
     def prepare(self, trades: DataFrame) -> DataFrame:
         return trades.where(is_pair())
 
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Read and clean the batch once for all its uses. On disk it takes no memory from sorts."""
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            super().apply_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     def evaluate(self, ticks: DataFrame, newest: int) -> DataFrame:
         return conversion.convert_prices(ticks, self.cash_asset, self.max_rate_age_seconds)
 
