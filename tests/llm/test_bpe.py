@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.compare import rows_of
+from tests.compare import rows_of, shuffled_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tickwright.llm import pieces
+from tickwright.llm import arrays, bpe, pieces
 from tickwright.llm.bpe import compile_lexicon
 from tickwright.llm.merges import merge_rules
 from tickwright.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tickwright.llm.transducer import compile_words
+from tickwright.llm.word_splitter import WordSplitter
 
 WORDS = st.text("abc", max_size=5).map(str.encode)
 
@@ -26,6 +28,19 @@ def definition() -> str:
     return pieces.read_tokenizer(WORD_TOKENIZER)
 
 
+@pytest.fixture
+def word_counts(monkeypatch, definition):
+    """A function that gives the counts from which the lexicon of some documents is chosen."""
+
+    def of(docs):
+        counted = []
+        monkeypatch.setattr(bpe, "cut_lineage", lambda counts: counted.append(counts) or counts)
+        compile_lexicon(docs, definition)
+        return counted[-1]
+
+    return of
+
+
 @settings(database=None, deadline=None)
 @given(st.dictionaries(WORDS, st.lists(st.integers(0, 2), max_size=3)), st.lists(WORDS))
 def test_a_transducer_maps_just_its_words(entries, others):
@@ -76,6 +91,25 @@ def test_encoding_and_decoding_apart(spark, definition):
     assert rows_of(documents(spark, []).select(lexicon.round_trip())) == []
 
 
+def test_the_spellings_of_a_word_are_shuffled_as_one_row(spark, word_counts):
+    words = set(prose(random.Random(8), 100).split())
+    marks = ("", ".", ",", "!")
+    text = " ".join(w + mark for word in words for w in (word, word.title()) for mark in marks)
+    # Each of the two shuffles holds every word and mark once.
+    assert shuffled_rows(word_counts(documents(spark, [(1, text)]))) <= 2 * (len(words) + 3)
+
+
+def test_words_are_counted_as_if_every_piece_were_split_by_itself(spark, definition, word_counts):
+    letters = map(chr, range(0x500))
+    mixed = " ".join(f"a{c}B {c}1 .{c}. '{c} “ab” AB" for c in letters)
+    texts, splitter = [*ODD_TEXTS, mixed] * 2, WordSplitter(json.loads(definition))
+    every_piece = arrays.split_words(pa.array([text or "" for text in texts])).flatten()
+    expected = Counter(splitter.split(every_piece).flatten().to_pylist())
+    counts = word_counts(documents(spark, [(1, text) for text in texts]))
+    assert sorted(rows_of(counts)) == sorted(expected.items())
+    assert rows_of(word_counts(documents(spark, [(None, None), (1, ""), (1, " ")]))) == []
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="lower-case words"):
         compile_lexicon(documents(spark, []), pieces.read_tokenizer(BYTE_TOKENIZER))

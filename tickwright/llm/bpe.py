@@ -125,7 +125,11 @@ def compile_lexicon(docs: DataFrame, tokenizer: str, max_words: int = LEXICON_WO
 
 
 def _frequent_words(docs: DataFrame, splitter: WordSplitter, max_words: int) -> pa.Array:
-    pieces = count_items(docs, arrays.split_words, "string")
+    """Latin pieces are split before the shuffle, so that "Word", "word," and "word" travel as one.
+
+    Other scripts are far slower to split, and wait until each distinct piece is left only once.
+    """
+    pieces = count_items(docs, arrays.split_words, "string", splitter.split_latin)
     words = F.explode(map_texts(splitter.split, "array<string>", "item")).alias("item")
     counts = pieces.select(words, "count").groupBy("item").agg(F.sum("count").alias("count"))
     return most_frequent(cut_lineage(counts), max_words).toArrow()["item"].combine_chunks()

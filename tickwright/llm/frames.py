@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions import ColumnOrName
-from tickwright.llm.arrays import text_chunks
+from tickwright.llm.arrays import lengths_of, text_chunks
 from tickwright.scaling.groups import lookup
 from tickwright.session import cut_lineage
 
@@ -70,21 +71,36 @@ def unwrapped(frame: DataFrame, **results: Column) -> DataFrame:
 
 
 def count_items(
-    docs: DataFrame, items_of: Callable[[pa.StringArray], pa.ListArray], item_type: str
+    docs: DataFrame,
+    items_of: Callable[[pa.StringArray], pa.ListArray],
+    item_type: str,
+    parts_of: Callable[[pa.Array], pa.ListArray] | None = None,
 ) -> DataFrame:
-    """Every distinct ``item`` of the texts with its ``count``, added up before it is shuffled."""
+    """Every distinct ``item`` of the texts with its ``count``, added up before it is shuffled.
+
+    With ``parts_of``, the items' parts are counted instead. It sees an item once per chunk of text.
+    """
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_chunks(batch["text"]):
-                counts = pc.value_counts(items_of(texts).flatten())
-                yield pa.record_batch(counts.flatten(), ["item", "count"])
+                items, counts = pc.value_counts(items_of(texts).flatten()).flatten()
+                if parts_of is not None:
+                    items, counts = _count_parts(parts_of(items), counts)
+                yield pa.record_batch([items, counts], ["item", "count"])
 
     texts = docs.select(whole_text().alias("text"))
     partial = texts.mapInArrow(count_batches, f"item {item_type}, count long")
     return partial.groupBy("item").agg(F.sum("count").alias("count"))
 
 
+def _count_parts(parts: pa.ListArray, counts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The distinct parts of lists that occur so many times each, and how often each part occurs."""
+    coded = parts.flatten().dictionary_encode()
+    totals = np.bincount(coded.indices, np.repeat(counts.to_numpy(), lengths_of(parts)))
+    return coded.dictionary, pa.array(totals, pa.int64())
+
+
 def most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
     """The rows of the most frequent short items: few and small enough to broadcast.
 

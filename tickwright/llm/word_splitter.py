@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -52,13 +54,21 @@ class WordSplitter:
 
     def split(self, pieces: pa.StringArray) -> pa.ListArray:
         """The words and special tokens of pieces of text that hold no ASCII white space."""
+        return self._split(pieces, self._split_any)
+
+    def split_latin(self, pieces: pa.StringArray) -> pa.ListArray:
+        """The cheap part of ``split``. Other pieces stay whole, for ``split`` to finish later."""
+        return self._split(pieces, lambda rest: arrays.lists_of(rest, np.ones(len(rest), int)))
+
+    def _split(
+        self, pieces: pa.StringArray, split_rest: Callable[[pa.StringArray], pa.ListArray]
+    ) -> pa.ListArray:
         is_plain = pc.match_substring_regex(pieces, _PLAIN_LATIN)
         for token in self.special_ids:
             is_plain = pc.and_not(is_plain, pc.match_substring(pieces, token))
         is_plain = is_plain.to_numpy(zero_copy_only=False)
-        spaced = pc.replace_substring_regex(pc.utf8_lower(pieces.filter(is_plain)), _WORD, r" \0")
         return arrays.interleave(
-            is_plain, arrays.split_words(spaced), self._split_any(pieces.filter(~is_plain))
+            is_plain, _split_plain(pieces.filter(is_plain)), split_rest(pieces.filter(~is_plain))
         )
 
     def _split_any(self, pieces: pa.StringArray) -> pa.ListArray:
@@ -73,3 +83,11 @@ class WordSplitter:
         parts = map(self._special.split, pieces.to_pylist())
         words = [list(chain.from_iterable(map(words_of, some))) for some in parts]
         return pa.array(words, pa.list_(pa.string()))
+
+
+def _split_plain(pieces: pa.StringArray) -> pa.ListArray:
+    """The words of Latin pieces. Most are just letters, and so one word without any search."""
+    lower = pc.utf8_lower(pieces)
+    is_mixed = pc.invert(pc.utf8_is_alpha(lower))
+    spaced = pc.replace_substring_regex(lower.filter(is_mixed), _WORD, r" \0")
+    return arrays.split_words(pc.replace_with_mask(lower, is_mixed, pc.ascii_ltrim(spaced, " ")))
